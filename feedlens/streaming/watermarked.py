@@ -1,0 +1,64 @@
+"""Append-only streams that emit each window once, when the watermark has passed it.
+
+Spark keeps one small state row per user and open window, so no row holds a window's whole audience
+and the work per batch follows the batch alone. The price is that a row more than ``lateness`` behind
+the newest event may be left out; ``jobs`` has the streams that count every row.
+"""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from feedlens.functions.columns import sums
+from feedlens.functions.dates import utc_date
+from feedlens.functions.events import PLATFORMS, action_counts, ctr
+from feedlens.operators import monitoring
+from feedlens.periods import DAY
+from feedlens.streaming.incremental import Pace, start
+
+
+def _interval(duration: timedelta) -> str:
+    return f"{duration // timedelta(seconds=1)} seconds"
+
+
+def closed_days(feed: DataFrame, lateness: timedelta) -> DataFrame:
+    """DAU, views, likes and CTR of each finished day."""
+    return (
+        feed.withWatermark("time", _interval(lateness))
+        .groupBy(F.window("time", _interval(DAY)), "user_id")
+        .agg(*action_counts())
+        .groupBy("window")
+        .agg(F.count("*").alias("dau"), *sums("views", "likes"))
+        .select(utc_date("window.start").alias("event_date"), "dau", "views", "likes", ctr().alias("ctr"))
+    )
+
+
+def closed_windows(
+    events: DataFrame,
+    lateness: timedelta,
+    grain: timedelta = monitoring.MINUTE,
+    length: timedelta = monitoring.QUARTER_HOUR,
+) -> DataFrame:
+    """The ``window_summary`` of each finished window and platform, from a stream of ``app_events``."""
+    return (
+        events.where(F.col("os").isin(*PLATFORMS))
+        .withWatermark("time", _interval(lateness))
+        .groupBy(F.window("time", _interval(grain)), "os", "user_id")
+        .agg(*monitoring.user_presence())
+        .groupBy("window", "os")
+        .agg(*monitoring.point_metrics())
+        .groupBy(F.window("window", _interval(length)), "os")
+        .agg(monitoring.window_summary())
+        .where(F.col("points") > 0)
+        .select(F.col("window.start").alias("window_start"), "*")
+        .drop("window")
+    )
+
+
+def append_to(stream: DataFrame, target: str, state: str, pace: Pace = Pace()) -> StreamingQuery:
+    """Write an append-only stream to a Parquet folder, each row exactly once."""
+    return start(stream.writeStream.format("parquet").option("path", target), state, pace)
