@@ -18,7 +18,7 @@ from feedlens.functions.events import action_counts, ctr, pooled_ctr
 from feedlens.functions.hashing import stable_bucket
 from feedlens.operators.filters import in_period
 from feedlens.operators.frames import fan_out, literal_rows
-from feedlens.operators.joins import block_bound, join_periods, with_group_figures
+from feedlens.operators.joins import join_periods, with_group_figures
 from feedlens.operators.ranking import exact_median
 from feedlens.operators.significance import ARM_FLAGS, ARMS, in_arm
 from feedlens.periods import Period
@@ -38,22 +38,14 @@ class Experiments:
 
     table: DataFrame
     count: int
-    total_days: int
     span: Period | None
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Experiments:
         """Take experiments from rows with an id, inclusive dates, and control and test groups."""
-        days = F.datediff("end_date", "start_date") + 1
-        count, total_days, first, last = table.agg(
-            F.count("*"),
-            F.sum(F.greatest(days, F.lit(0))),
-            F.min("start_date"),
-            F.max("end_date"),
-        ).first()
-        columns = ("experiment_id", "start_date", "end_date", "control_group", "test_group")
-        span = Period(first, last) if total_days else None
-        return cls(table.select(*columns), count, total_days or 0, span)
+        count, first, last = table.agg(F.count("*"), F.min("start_date"), F.max("end_date")).first()
+        span = Period(first, max(first, last)) if count else None
+        return cls(table.select("experiment_id", "start_date", "end_date", "control_group", "test_group"), count, span)
 
     @classmethod
     def of_pairs(
@@ -65,12 +57,11 @@ class Experiments:
             [(number, period.start, period.end, *pair) for number, pair in enumerate(pairs, 1)],
             "experiment_id bigint, start_date date, end_date date, control_group int, test_group int",
         )
-        return cls(table, len(pairs), len(pairs) * period.days, period)
+        return cls(table, len(pairs), period)
 
     def during(self, events: DataFrame) -> DataFrame:
         """Each event once for every experiment that runs on its date, whatever its group."""
-        blocks = block_bound(self.count, self.total_days)
-        return join_periods(self._dated(events), self.table, max_blocks=blocks)
+        return join_periods(self._dated(events), self.table, max_periods=self.count)
 
     def enrolled(self, feed: DataFrame) -> DataFrame:
         """Each feed row once for every experiment it takes part in, with its arm flags."""
@@ -78,8 +69,7 @@ class Experiments:
         groups = self.table.withColumn(
             "exp_group", F.explode(F.array_distinct(F.array("control_group", "test_group")))
         ).withColumns({f"is_{arm}": group == F.col(f"{arm}_group") for arm in ARMS})
-        blocks = len(ARMS) * block_bound(self.count, self.total_days)
-        return join_periods(self._dated(feed), groups, ["exp_group"], max_blocks=blocks)
+        return join_periods(self._dated(feed), groups, ["exp_group"], len(ARMS) * self.count)
 
     def complete(self, results: DataFrame, counts: Sequence[str], **grid: Column) -> DataFrame:
         """Give every experiment a row per value of the ``grid`` generators, with 0 for ``counts``."""

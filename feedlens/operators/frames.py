@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedlens.functions.columns import ColumnOrName, column
-from feedlens.functions.dates import event_date
+from feedlens.functions.dates import date_literal, event_date
 from feedlens.periods import Period
 
 
@@ -28,7 +28,7 @@ def calendar(spark: SparkSession, period: Period | None) -> DataFrame:
     """One ``event_date`` row per date of the period."""
     offset = F.col("id").cast("int")
     start, days = (period.start, period.days) if period else (date.min, 0)
-    return spark.range(0, days, 1, 1).select(F.date_add(F.lit(start), offset).alias("event_date"))
+    return spark.range(0, days, 1, 1).select(F.date_add(date_literal(start), offset).alias("event_date"))
 
 
 def stack_rows(*frames: DataFrame) -> DataFrame:

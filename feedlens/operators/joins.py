@@ -19,8 +19,10 @@ BROADCAST_SETTING = "spark.feedlens.broadcastBytes"
 BROADCAST_BYTES = 32 * 1024 * 1024
 SALTS = 128
 
-# Periods are matched to dates through blocks of 2^5 = 32 days.
+# Periods are matched to dates through blocks of 2^5 = 32 days. Block numbers wrap around, so even
+# a period without a real end takes only this many.
 BLOCK_BITS = 5
+BLOCKS = 32
 
 
 def _row_bytes(df: DataFrame) -> int:
@@ -89,25 +91,22 @@ def _block(day: ColumnOrName) -> Column:
     return F.shiftright(F.unix_date(day), BLOCK_BITS)
 
 
-def block_bound(periods: int, total_days: int) -> int:
-    """The most blocks that so many periods, of so many days altogether, can touch."""
-    return 2 * periods + (total_days >> BLOCK_BITS)
-
-
 def join_periods(
-    rows: DataFrame, periods: DataFrame, on: Sequence[str] = (), max_blocks: int | None = None
+    rows: DataFrame, periods: DataFrame, on: Sequence[str] = (), max_periods: int | None = None
 ) -> DataFrame:
     """Pair each row with the periods whose ``start_date``..``end_date`` hold its ``event_date``.
 
     The range condition becomes an equi-join on blocks of days, so a row is only compared with the
-    periods that run near its date. ``max_blocks`` spares measuring them; see ``block_bound``.
+    periods that run near its date. A proven ``max_periods`` spares measuring them.
     """
-    blocks = periods.where(F.col("start_date") <= F.col("end_date")).withColumn(
-        "_block", F.explode(F.sequence(_block("start_date"), _block("end_date")))
-    )
-    nearby = join_lookup(
-        rows.withColumn("_block", _block("event_date")), blocks, [*on, "_block"], max_rows=max_blocks
-    )
-    return nearby.where(F.col("event_date").between(F.col("start_date"), F.col("end_date"))).drop(
-        "_block"
+    first = _block("start_date")
+    touched = F.sequence(first, F.least(_block("end_date"), first + BLOCKS - 1))
+    blocks = (
+        periods.where(F.col("start_date") <= F.col("end_date"))
+        .withColumn("_block", F.explode(touched))
+        .withColumn("_block", F.pmod("_block", F.lit(BLOCKS)))
     )
+    placed = rows.withColumn("_block", F.pmod(_block("event_date"), F.lit(BLOCKS)))
+    max_rows = None if max_periods is None else max_periods * BLOCKS
+    nearby = join_lookup(placed, blocks, [*on, "_block"], max_rows=max_rows).drop("_block")
+    return nearby.where(F.col("event_date").between(F.col("start_date"), F.col("end_date")))

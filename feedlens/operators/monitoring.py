@@ -142,16 +142,8 @@ def detect_anomalies(pairs: DataFrame, band_width: float = 1.0, band: str = "cur
     ``current`` band a single spike widens its own band; ``previous`` avoids that.
     """
     breaches = _breaches(band_width * F.col(BANDS[band]))
-    current, past = F.col("current_value"), F.col("past_value")
-    change = 100 * F.try_divide(current - past, past)
-    message = F.format_string(
-        "Alert: %s on %s is %s, against %s a day earlier%s",
-        "metric",
-        "os",
-        plain_number(current),
-        plain_number(past),
-        F.when(change.isNotNull(), F.format_string(" (%+.0f%%)", change)).otherwise(""),
-    )
+    values = plain_number("current_value"), plain_number("past_value")
+    message = F.format_string("Alert: %s on %s is %s, against %s a day earlier", "metric", "os", *values)
     return pairs.withColumns(
         {
             "is_tested": breaches.isNotNull(),

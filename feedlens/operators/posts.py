@@ -16,7 +16,7 @@ from feedlens.functions.dates import event_date
 from feedlens.functions.events import action_counts, ctr, is_like, is_view, pooled_ctr
 from feedlens.lineage import materialize
 from feedlens.operators.filters import between_dates
-from feedlens.operators.joins import block_bound, join_lookup, join_periods
+from feedlens.operators.joins import join_lookup, join_periods
 from feedlens.operators.slices import FEED_DIMENSIONS, SLICE, slice_totals, slice_users
 
 
@@ -76,15 +76,10 @@ def contest_winners(feed: DataFrame, contests: DataFrame, places: int = 3) -> Da
         .agg(*sums("likes", "views"))
     )
     winners = materialize(_leaders(entries, ["campaign_id"], "likes", places))
-    count, days, first, last = winners.agg(
-        F.count("*"),
-        F.zeroifnull(F.sum(F.datediff("end_date", "start_date") + 1)),
-        F.min("start_date"),
-        F.max("end_date"),
-    ).first()
+    count, first, last = winners.agg(F.count("*"), F.min("start_date"), F.max("end_date")).first()
     likes = between_dates(feed, first, last).where(is_like()).select(event_date(), "post_id", "user_id")
     return (
-        join_periods(likes, winners, ["post_id"], block_bound(count, days))
+        join_periods(likes, winners, ["post_id"], count)
         .groupBy("campaign_id", "place", "post_id", "likes", "views")
         .agg(F.count_distinct("user_id").alias("likers"))
     )
