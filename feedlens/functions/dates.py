@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import ColumnOrName, column
-from feedlens.periods import EPOCH, to_micros
+from feedlens.periods import EPOCH, MICROSECOND, to_micros
 
 SECONDS_PER_DAY = 86_400
 
@@ -42,12 +42,12 @@ def midnight(day: ColumnOrName) -> Column:
 
 def shift(time: ColumnOrName, by: timedelta) -> Column:
     """``time`` moved by an exact duration, unaffected by daylight saving."""
-    return F.timestamp_micros(F.unix_micros(time) + by // timedelta(microseconds=1))
+    return F.timestamp_micros(F.unix_micros(time) + by // MICROSECOND)
 
 
 def phase(time: ColumnOrName, cycle: timedelta, origin: datetime = EPOCH) -> Column:
     """Microseconds from the start of the current cycle to ``time``."""
-    length = cycle // timedelta(microseconds=1)
+    length = cycle // MICROSECOND
     return F.pmod(F.unix_micros(time) - to_micros(origin), F.lit(length))
 
 
@@ -56,6 +56,16 @@ def floor_time(time: ColumnOrName, step: timedelta, origin: datetime = EPOCH) ->
     return F.timestamp_micros(F.unix_micros(time) - phase(time, step, origin))
 
 
+def step_number(time: ColumnOrName, step: timedelta) -> Column:
+    """How many whole steps ``time`` lies after the epoch."""
+    return F.call_function("div", F.unix_micros(floor_time(time, step)), F.lit(step // MICROSECOND))
+
+
+def step_start(number: ColumnOrName, step: timedelta) -> Column:
+    """The instant at which the step with this ``step_number`` begins."""
+    return F.timestamp_micros(column(number) * (step // MICROSECOND))
+
+
 def week_start(day: ColumnOrName) -> Column:
     """The Monday of a date's week. The epoch fell on a Thursday, three days after one."""
     return F.date_sub(day, F.pmod(F.unix_date(day) + 3, F.lit(7)))

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import sums
-from feedlens.functions.dates import event_date, floor_time, midnight, phase, shift, utc_date
+from feedlens.functions.dates import event_date, floor_time, midnight, phase, step_number, step_start, utc_date
 from feedlens.functions.events import TRAFFIC_SOURCES, action_counts
 from feedlens.lineage import materialize
 from feedlens.operators.filters import on_dates
 from feedlens.operators.frames import calendar, date_span, each_of, melt, stack_rows
+from feedlens.operators.presence import pack_presence, unpack_presence
 from feedlens.operators.slices import ALL, AUDIENCE_DIMENSIONS, SLICE, slice_users
-from feedlens.periods import DAY
+from feedlens.periods import DAY, MICROSECOND
 
 ROLLING_WINDOWS = {"dau": 1, "wau": 7, "mau": 30}
 INTRADAY_LAGS = {"today": 0, "day_ago": 1, "week_ago": 7}
@@ -77,7 +78,7 @@ def intraday_comparison(
         F.datediff(F.lit(day), utc_date("start")).alias("lag"),
         "value",
     )
-    step = slot // timedelta(microseconds=1)
+    step = slot // MICROSECOND
     every_slot = feed.sparkSession.range(0, DAY // slot, 1, 1).select(
         F.timestamp_micros(opening + F.col("id") * step).alias("slot_start"),
         each_of(metrics).alias("metric"),
@@ -100,12 +101,12 @@ def users_online(
     """
     if lookback % tick:
         raise ValueError("lookback must be a whole number of ticks")
-    visits = events.select(floor_time("time", tick).alias("slot"), "user_id").distinct()
-    ticks = F.array(*[shift("slot", tick * ahead) for ahead in range(1, lookback // tick + 1)])
+    reached = events.withColumn("ahead", each_of(range(1, lookback // tick + 1)))
+    packed = pack_presence(reached, step_number("time", tick) + F.col("ahead"), (), [["user_id"]])
     busiest = Window.partitionBy(utc_date("tick")).orderBy(F.desc("users"), "tick")
     return (
-        visits.select(F.explode(ticks).alias("tick"), "user_id")
-        .groupBy("tick")
-        .agg(F.count_distinct("user_id").alias("users"))
+        unpack_presence(packed)
+        .groupBy(step_start("step", tick).alias("tick"))
+        .agg(F.count("*").alias("users"))
         .withColumn("is_daily_peak", F.row_number().over(busiest) == 1)
     )

@@ -13,7 +13,8 @@ from feedlens.functions.text import label
 from feedlens.lineage import materialize
 from feedlens.operators.filters import in_period, on_dates
 from feedlens.operators.frames import literal_rows
-from feedlens.operators.slices import ALL, AUDIENCE_DIMENSIONS, SLICE, explode_slices, slice_users
+from feedlens.operators.series import daily_metrics
+from feedlens.operators.slices import ALL, AUDIENCE_DIMENSIONS, SLICE, explode_slices
 from feedlens.periods import DAY, Period
 
 STEP_SCHEMA = (
@@ -29,16 +30,14 @@ def drill_down(
     dimensions: Sequence[str] = AUDIENCE_DIMENSIONS,
 ) -> DataFrame:
     """Rank each dimension's slices by their change in users against the mean of the days before."""
-    dated = in_period(events, Period(day - baseline_days * DAY, day)).withColumn(
-        "event_date", event_date()
-    )
+    recent = in_period(events, Period(day - baseline_days * DAY, day))
     on_day, users = F.col("event_date") == F.lit(day), F.col("users")
     totals = (
-        slice_users(dated, ["event_date"], dimensions)
+        daily_metrics(recent, ["dau"], dimensions)
         .groupBy(*SLICE)
         .agg(
-            F.sum(F.when(on_day, users).otherwise(0)).alias("users"),
-            F.sum(F.when(on_day, 0).otherwise(users)).alias("earlier"),
+            F.sum(F.when(on_day, F.col("dau")).otherwise(0)).alias("users"),
+            F.sum(F.when(on_day, 0).otherwise(F.col("dau"))).alias("earlier"),
         )
     )
     # The change times the number of days is a whole number, so equal changes tie exactly.

@@ -89,7 +89,7 @@ def density(
         )
         .where(F.col("low") < F.col("high"))
     )
-    kernels = spread(values.groupBy(*by, value).count(), *by, value)
+    kernels = spread(values.groupBy(*by, value).count(), value)
     low, high, bandwidth = F.col("low"), F.col("high"), F.col("bandwidth")
     x = low + (high - low) * F.col("grid_point") / (points - 1)
     distance = (x - F.col(value)) / bandwidth

@@ -16,6 +16,7 @@ from feedlens.functions.columns import sums
 from feedlens.functions.dates import event_date
 from feedlens.functions.events import action_counts, ctr, pooled_ctr
 from feedlens.functions.hashing import stable_bucket
+from feedlens.lineage import materialize
 from feedlens.operators.filters import in_period
 from feedlens.operators.frames import fan_out, literal_rows
 from feedlens.operators.joins import join_periods, with_group_figures
@@ -45,7 +46,9 @@ class Experiments:
         """Take experiments from rows with an id, inclusive dates, and control and test groups."""
         count, first, last = table.agg(F.count("*"), F.min("start_date"), F.max("end_date")).first()
         span = Period(first, max(first, last)) if count else None
-        return cls(table.select("experiment_id", "start_date", "end_date", "control_group", "test_group"), count, span)
+        listed = table.select("experiment_id", "start_date", "end_date", "control_group", "test_group")
+        # Spark infers this filter for some uses of the table only, which would keep them from sharing one scan.
+        return cls(listed.where(F.isnotnull("experiment_id")), count, span)
 
     @classmethod
     def of_pairs(
@@ -164,15 +167,17 @@ def by_arm(units: DataFrame) -> DataFrame:
 
 def group_summary(units: DataFrame, experiments: Experiments) -> DataFrame:
     """Size, totals, and pooled, mean and median CTR of both arms of every experiment."""
-    keys, members = [*EXPERIMENT, "arm"], by_arm(units)
-    totals = members.groupBy(*keys).agg(
-        F.count("*").alias("users"),
-        F.count("ctr").alias("users_with_ctr"),
+    keys, users = [*EXPERIMENT, "arm"], F.col("users")
+    counts = materialize(by_arm(units).groupBy(*keys, "ctr").agg(F.count("*").alias("users"), *sums("views", "likes")))
+    users_with_ctr = F.sum(F.when(F.isnotnull("ctr"), users))
+    totals = counts.groupBy(*keys).agg(
+        F.sum(users).alias("users"),
+        users_with_ctr.alias("users_with_ctr"),
         *sums("views", "likes"),
         pooled_ctr().alias("pooled_ctr"),
-        F.avg("ctr").alias("mean_ctr"),
+        (F.sum(F.col("ctr") * users) / users_with_ctr).alias("mean_ctr"),
     )
-    medians = exact_median(members, "ctr", keys).withColumnRenamed("median", "median_ctr")
+    medians = exact_median(counts, "ctr", "users", keys).withColumnRenamed("median", "median_ctr")
     arms = fan_out("arm", {arm: {"exp_group": f"{arm}_group"} for arm in ARMS})
     return (
         experiments.table.select(*EXPERIMENT, arms)

@@ -135,7 +135,7 @@ def forecast(
     gives nulls.
     """
     recent = F.array_compact(F.slice(F.reverse("values"), 1, horizon))
-    packed = pack_series(spread(series, *by), by, regressors).withColumns(
+    packed = pack_series(series, by, regressors).withColumns(
         {"train_days": F.size("values"), "recent_mean": F.try_divide(_total(recent), F.size(recent))}
     )
     predicted = _predict(packed.where(F.col("train_days") > 0), horizon, len(regressors), estimators, model)
@@ -155,7 +155,7 @@ def grid_search(series: DataFrame, by: Sequence[str], model: DampedTrend = Dampe
     }
     sse, share = (F.col(f"_fit.{name}")[F.col("point")] for name in ("sse", "share"))
     return (
-        pack_series(spread(series, *by), by)
+        pack_series(series, by)
         .withColumn("_fit", _batched(compute, ["sse", "share"])("values", "regressors"))
         .select("*", fan_out("point", points))
         .select(*by, "alpha", "beta", "gamma", sse.alias("sse"), (share > 0).alias("is_best"))

@@ -18,7 +18,8 @@ from feedlens.functions.events import (
     one_if,
 )
 from feedlens.operators.frames import fan_out
-from feedlens.operators.slices import FEED_DIMENSIONS, slice_users
+from feedlens.operators.series import KPI_METRICS, daily_metrics
+from feedlens.operators.slices import FEED_DIMENSIONS, SLICE
 
 PRODUCTS = ("feed", "messenger")
 
@@ -41,9 +42,8 @@ def feed_kpis(feed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def feed_kpis_by_slice(feed: DataFrame, dimensions: Sequence[str] = FEED_DIMENSIONS) -> DataFrame:
     """``feed_kpis`` for every slice of several dimensions, from one scan."""
-    dated = feed.withColumn("event_date", event_date())
-    figures = slice_users(dated, ["event_date"], dimensions, action_counts())
-    return figures.withColumnRenamed("users", "dau").withColumn("ctr", ctr())
+    figures = daily_metrics(feed, KPI_METRICS, dimensions)
+    return figures.select("event_date", *SLICE, *KPI_METRICS, ctr().alias("ctr"))
 
 
 def messenger_kpis(messages: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -25,22 +25,29 @@ def _conversations(messages: DataFrame, by: Sequence[str]) -> DataFrame:
     return delivered.groupBy(event_date(), "user_id", "receiver_id", *by).count()
 
 
-def messages_sent(messages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per date, sender and ``by``: ``messages_sent``, and distinct receivers as ``users_sent``."""
+def _sent(conversations: DataFrame, by: Sequence[str]) -> DataFrame:
+    return conversations.groupBy("event_date", "user_id", *by).agg(
+        F.sum("count").alias("messages_sent"), F.count("*").alias("users_sent")
+    )
+
+
+def _received(conversations: DataFrame, by: Sequence[str]) -> DataFrame:
+    senders = F.count_distinct("user_id") if by else F.count("*")
     return (
-        _conversations(messages, by)
-        .groupBy("event_date", "user_id", *by)
-        .agg(F.sum("count").alias("messages_sent"), F.count("*").alias("users_sent"))
+        conversations.groupBy("event_date", "receiver_id")
+        .agg(F.sum("count").alias("messages_received"), senders.alias("users_received"))
+        .withColumnRenamed("receiver_id", "user_id")
     )
 
 
+def messages_sent(messages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per date, sender and ``by``: ``messages_sent``, and distinct receivers as ``users_sent``."""
+    return _sent(_conversations(messages, by), by)
+
+
 def messages_received(messages: DataFrame) -> DataFrame:
     """Per date and receiver: ``messages_received``, and distinct senders as ``users_received``."""
-    return (
-        _conversations(messages, ())
-        .groupBy("event_date", F.col("receiver_id").alias("user_id"))
-        .agg(F.sum("count").alias("messages_received"), F.count("*").alias("users_received"))
-    )
+    return _received(_conversations(messages, ()), ())
 
 
 def message_activity(messages: DataFrame, by: Sequence[str] = (), how: str = "full") -> DataFrame:
@@ -49,7 +56,8 @@ def message_activity(messages: DataFrame, by: Sequence[str] = (), how: str = "fu
     ``by`` splits the sent side by the sender's attributes. What the user received is then repeated
     on each of their rows.
     """
-    sent, received = messages_sent(messages, by), messages_received(messages)
+    conversations = _conversations(messages, by)
+    sent, received = _sent(conversations, by), _received(conversations, by)
     return sent.join(received, ["event_date", "user_id"], how).fillna(0, list(MESSAGE_COUNTS))
 
 

@@ -14,18 +14,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import sums
-from feedlens.functions.dates import floor_time, phase, shift
+from feedlens.functions.dates import floor_time, phase, shift, step_number, step_start
 from feedlens.functions.events import PLATFORMS, pooled_ctr
 from feedlens.functions.ratios import rounded_ratio
 from feedlens.functions.statistics import variance
 from feedlens.functions.text import label, plain_number
 from feedlens.operators.frames import each_of, fan_out, literal_rows, melt
 from feedlens.operators.kpis import PRODUCTS
+from feedlens.operators.presence import pack_presence, unpack_presence
 from feedlens.periods import DAY, EPOCH
 
 MINUTE = timedelta(minutes=1)
 QUARTER_HOUR = timedelta(minutes=15)
-HEALTH_METRICS = ("feed_users", "messenger_users", "views", "likes", "messages", "ctr")
+EVENT_COUNTS = ("views", "likes", "messages")
+HEALTH_METRICS = ("feed_users", "messenger_users", *EVENT_COUNTS, "ctr")
+PRODUCT_USER = ("in_feed", "in_messenger", "user_id")
 WINDOW = ("window_start", "os", "metric")
 ALERT = (*WINDOW, "current_value", "past_value", "message")
 
@@ -37,36 +40,34 @@ TOLERANCE = 1e-9
 CTR_PLACES = 3
 
 
-def user_presence() -> list[Column]:
-    """Aggregates over ``app_events`` that say what one user did. They can be applied repeatedly."""
-    flags = [F.bool_or(f"in_{product}").alias(f"in_{product}") for product in PRODUCTS]
-    return [*flags, *sums("views", "likes", "messages")]
-
-
 def point_metrics() -> list[Column]:
-    """Aggregates that turn one ``user_presence`` row per user into the six health metrics."""
+    """Aggregates that give a point's six health metrics, from rows that hold each user once per product."""
     users = [F.count_if(f"in_{product}").alias(f"{product}_users") for product in PRODUCTS]
-    return [*users, *sums("views", "likes", "messages"), pooled_ctr().alias("ctr")]
+    return [*users, *sums(*EVENT_COUNTS), pooled_ctr().alias("ctr")]
 
 
-def user_points(
-    events: DataFrame, grain: timedelta | None = MINUTE, platforms: Sequence[str] | None = PLATFORMS
+def pack_points(
+    events: DataFrame,
+    grain: timedelta = MINUTE,
+    platforms: Sequence[str] | None = PLATFORMS,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """``app_events`` reduced to one row per user and point, with ``time`` floored to the grain.
-
-    Without a grain each distinct time is a point. Without ``platforms`` every OS is kept.
-    """
+    """``app_events`` as packed presence per OS. Without ``platforms`` every OS is kept."""
     if platforms is not None:
         events = events.where(F.col("os").isin(*platforms))
-    time = F.col("time") if grain is None else floor_time("time", grain)
-    return events.groupBy(time.alias("time"), label("os").alias("os"), "user_id").agg(*user_presence())
+    labelled = events.withColumn("os", label("os"))
+    return pack_presence(labelled, step_number("time", grain), [*by, "os"], [PRODUCT_USER], EVENT_COUNTS)
+
+
+def unpack_points(packed: DataFrame, grain: timedelta = MINUTE) -> DataFrame:
+    return unpack_presence(packed).groupBy(step_start("step", grain).alias("time"), "os").agg(*point_metrics())
 
 
 def monitor_points(
-    events: DataFrame, grain: timedelta | None = MINUTE, platforms: Sequence[str] | None = PLATFORMS
+    events: DataFrame, grain: timedelta = MINUTE, platforms: Sequence[str] | None = PLATFORMS
 ) -> DataFrame:
-    """The six health metrics per ``time`` and ``os`` with rows; see ``user_points``."""
-    return user_points(events, grain, platforms).groupBy("time", "os").agg(*point_metrics())
+    """The six health metrics per ``time``, floored to the grain, and ``os`` with rows."""
+    return unpack_points(pack_points(events, grain, platforms), grain)
 
 
 def window_summary() -> Column:

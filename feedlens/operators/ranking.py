@@ -77,12 +77,14 @@ def midranks(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     return join_groups(rows, ranks, keys).drop("_salt")
 
 
-def exact_median(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """The ``median`` of each group's non-null values; of an even count, the middle two's mean."""
-    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).count()
+def exact_median(counts: DataFrame, value: str, weight: str, by: Sequence[str] = ()) -> DataFrame:
+    """The ``median`` of each group's non-null values, each of which occurs ``weight`` times.
+
+    ``counts`` has one row per group and value. Of an even count, the middle two are averaged.
+    """
     before, total = F.col("before"), F.col("total")
     return (
-        running_total(counts, "count", by, value_block(value), value)
+        running_total(counts.where(F.isnotnull(value)), weight, by, value_block(value), value)
         .where((2 * before <= total) & (2 * (before + F.col("tied")) >= total))
         .groupBy(*by)
         .agg(F.avg(value).alias("median"))

@@ -50,8 +50,7 @@ def replicate_sums(
                 yield pd.DataFrame(dict(zip(schema.names, [*group, numbers, *totals])))
 
     return (
-        spread(cells, *key)
-        .withColumn("seed", random_bits(seed, *key))
+        spread(cells.withColumn("seed", random_bits(seed, *key)), "seed")
         .sortWithinPartitions(*by)
         .mapInPandas(partial_sums, schema)
         .groupBy(*by, "replicate")

@@ -12,67 +12,56 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import sums
 from feedlens.functions.dates import dates_between, event_date
-from feedlens.functions.events import action_counts, ctr, one_if
+from feedlens.functions.events import action_flags, ctr, one_if
 from feedlens.operators.filters import in_period
 from feedlens.operators.frames import literal_rows, melt, stack_rows
 from feedlens.operators.joins import join_lookup
-from feedlens.operators.kpis import feed_kpis_by_slice
-from feedlens.operators.slices import (
-    ALL,
-    FEED_DIMENSIONS,
-    SLICE,
-    attributes,
-    explode_slices,
-    slice_users,
-)
+from feedlens.operators.presence import merge_presence, pack_presence, unpack_presence
+from feedlens.operators.slices import ALL, FEED_DIMENSIONS, SLICE, attributes, explode_slices
 from feedlens.periods import Period
 
+KPI_METRICS = ("dau", "views", "likes")
 COUNT_METRICS = ("dau", "posts", "views", "likes")
 METRICS = (*COUNT_METRICS, "post_ctr")
 CAMPAIGN_KINDS = ("flashmob", "ads")
 
 
-def daily_metrics(feed: DataFrame, dimensions: Sequence[str] = (ALL,)) -> DataFrame:
-    """All of ``METRICS`` per slice and date with rows, from one scan.
+def daily_metrics(
+    feed: DataFrame, metrics: Sequence[str] = METRICS, dimensions: Sequence[str] = FEED_DIMENSIONS
+) -> DataFrame:
+    """Some of ``METRICS`` per slice and date with rows, from one scan that does only what they need.
 
-    ``posts`` counts distinct posts and ``post_ctr`` is the plain mean CTR of those with a view.
-    Every event is counted towards its user and, separately, towards its post.
+    ``posts`` counts distinct posts and ``post_ctr`` is the plain mean CTR of those with a view. A user
+    or post seen with several values of an attribute counts once under each.
     """
-    shared = ["event_date", *attributes(dimensions)]
-    grains = [[*shared, "user_id"], [*shared, "post_id"]]
-    entities = (
-        feed.withColumn("event_date", event_date())
-        .groupingSets(grains, *shared, "user_id", "post_id")
-        .agg((F.grouping("post_id") == 1).alias("is_user"), *action_counts())
+    per_post = "post_ctr" in metrics
+    counts = ["views", "likes"] if per_post or {"views", "likes"} & set(metrics) else []
+    packed = pack_presence(
+        feed.select("*", *action_flags()) if counts else feed,
+        step=F.unix_date(event_date()),
+        by=attributes(dimensions),
+        identities=[["user_id"], ["post_id"]] if "posts" in metrics and not per_post else [["user_id"]],
+        counts=counts,
+        detail=["post_id"] if per_post else [],
     )
-    is_user = F.col("is_user")
+    sliced = explode_slices(packed, dimensions)
+    if attributes(dimensions):
+        sliced = merge_presence(sliced, counts)
+    definitions = {
+        "dau": F.count("user_id"),
+        "posts": F.count("post_id"),
+        "views": F.sum("views"),
+        "likes": F.sum("likes"),
+        "post_ctr": F.avg(F.when(F.isnotnull("post_id"), ctr())),
+    }
     return (
-        explode_slices(entities, dimensions)
-        .groupBy(*SLICE, "event_date", "is_user", "user_id", "post_id")
-        .agg(*sums("views", "likes"))
-        .groupBy(*SLICE, "event_date")
-        .agg(
-            F.count_if(is_user).alias("dau"),
-            F.count("post_id").alias("posts"),
-            *[F.sum(F.when(is_user, F.col(name))).alias(name) for name in ("views", "likes")],
-            F.avg(F.when(F.col("post_id").isNotNull(), ctr())).alias("post_ctr"),
-        )
+        unpack_presence(sliced)
+        .groupBy(*SLICE, F.date_from_unix_date("step").alias("event_date"))
+        .agg(*[definitions[metric].alias(metric) for metric in metrics])
     )
 
 
-def daily_users(feed: DataFrame, dimensions: Sequence[str] = FEED_DIMENSIONS) -> DataFrame:
-    """Only ``dau`` per slice and date with rows."""
-    dated = feed.withColumn("event_date", event_date())
-    return slice_users(dated, ["event_date"], dimensions).withColumnRenamed("users", "dau")
-
-
-def _measure(feed: DataFrame, metrics: Sequence[str], dimensions: Sequence[str]) -> DataFrame:
-    """The cheaper of the two aggregations that covers ``metrics``."""
-    return (daily_users if set(metrics) == {"dau"} else daily_metrics)(feed, dimensions)
-
-
 def fill_gaps(
     series: DataFrame,
     by: Sequence[str],
@@ -103,7 +92,7 @@ def fill_gaps(
 
 def metric_series(feed: DataFrame, dimensions: Sequence[str] = FEED_DIMENSIONS) -> DataFrame:
     """Every slice's ``METRICS`` in long form, gap-free from its first to its last date."""
-    filled = fill_gaps(daily_metrics(feed, dimensions), SLICE, COUNT_METRICS)
+    filled = fill_gaps(daily_metrics(feed, METRICS, dimensions), SLICE, COUNT_METRICS)
     return melt(filled, [*SLICE, "event_date", "is_gap"], METRICS).select(
         *SLICE, "metric", "event_date", "value", "is_gap"
     )
@@ -116,7 +105,7 @@ def slice_history(
     dimensions: Sequence[str] = FEED_DIMENSIONS,
 ) -> DataFrame:
     """A ``value`` per slice with rows in the period, metric and date of the whole period."""
-    daily = _measure(in_period(feed, period), metrics, dimensions)
+    daily = daily_metrics(in_period(feed, period), metrics, dimensions)
     filled = fill_gaps(daily, SLICE, COUNT_METRICS, period.start, period.end)
     return melt(filled, [*SLICE, "event_date"], metrics)
 
@@ -147,7 +136,7 @@ def fixed_history(
     named = [value for value in values if value != ALL]
     dimensions = [ALL] * (ALL in values) + [attribute] * bool(named)
     daily = (
-        _measure(in_period(feed, period), metrics, dimensions)
+        daily_metrics(in_period(feed, period), metrics, dimensions)
         .where((F.col("dimension") == ALL) | F.col("dimension_value").isin(named))
         .withColumnRenamed("dimension_value", attribute)
     )
@@ -159,8 +148,8 @@ def kpi_history(feed: DataFrame, period: Period, dimensions: Sequence[str] = FEE
     """Like ``slice_history`` of DAU, views and likes, for every slice that has rows at any time."""
     combinations = feed.select(*attributes(dimensions)).distinct()
     slices = explode_slices(combinations, dimensions).distinct()
-    daily = feed_kpis_by_slice(in_period(feed, period), dimensions)
-    return _on_every_date(daily, slices, period, ("dau", "views", "likes"))
+    daily = daily_metrics(in_period(feed, period), KPI_METRICS, dimensions)
+    return _on_every_date(daily, slices, period, KPI_METRICS)
 
 
 def series_coverage(days: DataFrame, by: Sequence[str], min_train: int, horizon: int) -> DataFrame:

@@ -47,14 +47,7 @@ def slice_totals(
     return explode_slices(combinations, dimensions).groupBy(*keys, *SLICE).agg(*sums(*names))
 
 
-def slice_users(
-    events: DataFrame, keys: Sequence[str], dimensions: Sequence[str], counts: Sequence[Column] = ()
-) -> DataFrame:
-    """Distinct ``users`` per key and slice, beside any additive ``counts``.
-
-    A user seen with several values of an attribute counts once under each.
-    """
-    grain = [*keys, "user_id"]
-    per_user = slice_totals(events, grain, dimensions, [F.count("*").alias("_rows"), *counts])
-    names = [name for name in per_user.columns if name not in (*grain, *SLICE, "_rows")]
-    return per_user.groupBy(*keys, *SLICE).agg(F.count("*").alias("users"), *sums(*names))
+def slice_users(events: DataFrame, keys: Sequence[str], dimensions: Sequence[str]) -> DataFrame:
+    """Distinct ``users`` per key and slice. A user seen with several values counts under each."""
+    profiles = events.select(*keys, "user_id", *attributes(dimensions)).distinct()
+    return explode_slices(profiles, dimensions).groupBy(*keys, *SLICE).agg(F.count_distinct("user_id").alias("users"))

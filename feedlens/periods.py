@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta, timezone
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 DAY = timedelta(days=1)
+MICROSECOND = timedelta(microseconds=1)
 
 # English month names, so that labels do not depend on the machine's locale.
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
@@ -68,7 +69,7 @@ def as_utc(moment: datetime) -> datetime:
 
 def to_micros(moment: datetime) -> int:
     """Microseconds since the Unix epoch."""
-    return (as_utc(moment) - EPOCH) // timedelta(microseconds=1)
+    return (as_utc(moment) - EPOCH) // MICROSECOND
 
 
 def from_micros(micros: int) -> datetime:

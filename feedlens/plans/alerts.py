@@ -14,7 +14,7 @@ from feedlens.operators import monitoring
 from feedlens.operators.filters import recent_window
 from feedlens.operators.frames import literal_rows, melt, stack_rows
 from feedlens.operators.kpis import app_events
-from feedlens.periods import DAY, as_utc
+from feedlens.periods import DAY, MICROSECOND, as_utc
 from feedlens.sources.logs import Source, read_feed, read_messages
 from feedlens.sources.outbox import Outbox
 
@@ -51,7 +51,7 @@ def check_for_alerts(
     start, offsets = end - length, (timedelta(0), DAY)
     logs = read_feed(spark, feed), read_messages(spark, messages)
     events = app_events(*[recent_window(log, end, length, offsets) for log in logs])
-    points = materialize(monitoring.monitor_points(events, grain=None))
+    points = materialize(monitoring.monitor_points(events, grain=MICROSECOND))
     blanks = [(start - offset, os) for offset in offsets for os in PLATFORMS]
     windows = monitoring.window_stats(
         stack_rows(points, literal_rows(spark, blanks, "time timestamp, os string")), length, start

@@ -42,24 +42,22 @@ class LineLoader:
         Stored lines are recognised by ``line_id``. They are looked for only under the dates and
         within the id range of these lines, so the check does not grow with the table.
         """
-        parsed = parse_lines(lines, self.fields).withColumn("event_date", event_date())
         is_sound = F.col("status") == LOADED
-        parsed = parsed.withColumn("raw_line", F.when(~is_sound, F.col("raw_line"))).persist()
-        try:
-            low, high, dates = parsed.agg(
-                F.min("line_id"), F.max("line_id"), F.collect_set("event_date")
-            ).first()
-
-            def unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
-                return rows.join(stored.where(F.col("line_id").between(low, high)), "line_id", "left_anti")
-
-            sound = unseen(parsed.where(is_sound), self.events.read_partitions(dates))
-            # Rebalancing gathers a small date into one file and splits a large one over many tasks.
-            self.events.append(sound.withColumn("loaded_at", F.current_timestamp()).hint("rebalance", "event_date"))
-            damaged = unseen(parsed.where(~is_sound), self.quarantine.read())
-            self.quarantine.append(damaged.withColumnRenamed("status", "reason").hint("rebalance"))
-        finally:
-            parsed.unpersist()
+        parsed = materialize(
+            parse_lines(lines, self.fields).withColumns(
+                {"event_date": event_date(), "raw_line": F.when(~is_sound, F.col("raw_line"))}
+            )
+        )
+        low, high, dates = parsed.agg(F.min("line_id"), F.max("line_id"), F.collect_set("event_date")).first()
+
+        def unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
+            return rows.join(stored.where(F.col("line_id").between(low, high)), "line_id", "left_anti")
+
+        # Rebalancing gathers a small date into one file and splits a large one over many tasks.
+        sound = unseen(parsed.where(is_sound), self.events.read_partitions(dates))
+        self.events.append(sound.withColumn("loaded_at", F.current_timestamp()).hint("rebalance", "event_date"))
+        damaged = unseen(parsed.where(~is_sound), self.quarantine.read())
+        self.quarantine.append(damaged.withColumnRenamed("status", "reason").hint("rebalance"))
 
     def outcomes(self) -> DataFrame:
         """Every stored line's ``status``, with its fields if it was loaded."""

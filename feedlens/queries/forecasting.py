@@ -44,7 +44,7 @@ def series_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def regressor_frame(spark: SparkSession, folder: str) -> DataFrame:
     """Each slice's DAU with four weeks of future dates, and flags for past and planned campaigns."""
-    daily = materialize(series.daily_users(feed(spark, folder)))
+    daily = materialize(series.daily_metrics(feed(spark, folder), ["dau"]))
     history = date_span(daily) or HISTORY
     frame = series.future_frame(daily, SLICE, ["dau"], history.end, HORIZON)
     return series.with_campaign_flags(frame, campaigns(spark, folder), _with_future(history))

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the default INT96, this type carries the statistics that time filters prune by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Above this many groups per task, sketch aggregates sort their input. The default is 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -50,19 +50,17 @@ def maintain(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        reduced = reduce(batch).hint("rebalance", partition).persist()
+        reduced, seen = reduce(batch).hint("rebalance", partition), Observation()
         parts = PartitionedTable(batch.sparkSession, f"{state}/parts", reduced.schema, partition)
-        try:
-            touched = sorted(row[0] for row in reduced.select(partition).distinct().collect())
-            (
-                reduced.withColumn("batch", F.lit(batch_id))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(partition, "batch")
-                .parquet(parts.location)
-            )
-        finally:
-            reduced.unpersist()
+        (
+            reduced.observe(seen, F.collect_set(partition).alias("touched"))
+            .withColumn("batch", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition, "batch")
+            .parquet(parts.location)
+        )
+        touched = sorted(seen.get["touched"])
         if touched:
             publish(parts.read_partitions(touched), touched)
 

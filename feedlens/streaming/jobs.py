@@ -20,6 +20,7 @@ from feedlens.functions.events import ctr
 from feedlens.functions.ratios import rounded_ratio
 from feedlens.operators import kpis, monitoring
 from feedlens.operators.experiments import UNIT, Experiments, experiment_units
+from feedlens.operators.presence import merge_presence
 from feedlens.operators.reports import CTR_PLACES
 from feedlens.operators.scorecards import ctr_scorecard
 from feedlens.periods import DAY
@@ -134,10 +135,11 @@ def _monitor(
     events: DataFrame, history: PartitionedTable, state: str, pace: Pace, then: Callable[[list[date]], None]
 ) -> StreamingQuery:
     def reduce(batch: DataFrame) -> DataFrame:
-        return monitoring.user_points(batch).withColumn("event_date", event_date())
+        return monitoring.pack_points(batch.withColumn("event_date", event_date()), by=["event_date"])
 
     def publish(parts: DataFrame, dates: list[date]) -> None:
-        windows = monitoring.window_stats(monitoring.monitor_points(parts)).where(F.col("points") > 0)
+        points = monitoring.unpack_points(merge_presence(parts, monitoring.EVENT_COUNTS))
+        windows = monitoring.window_stats(points).where(F.col("points") > 0)
         history.replace(windows.withColumn("event_date", utc_date("window_start")), dates)
         then(dates)
 

@@ -47,8 +47,8 @@ def closed_windows(
     return (
         events.where(F.col("os").isin(*PLATFORMS))
         .withWatermark("time", _interval(lateness))
-        .groupBy(F.window("time", _interval(grain)), "os", "user_id")
-        .agg(*monitoring.user_presence())
+        .groupBy(F.window("time", _interval(grain)), "os", *monitoring.PRODUCT_USER)
+        .agg(*sums(*monitoring.EVENT_COUNTS))
         .groupBy("window", "os")
         .agg(*monitoring.point_metrics())
         .groupBy(F.window("window", _interval(length)), "os")
