@@ -21,6 +21,7 @@ from feedlens.operators.forecasting import forecast
 from feedlens.operators.frames import melt
 from feedlens.operators.joins import join_groups
 from feedlens.operators.series import COUNT_METRICS, daily_metrics
+from feedlens.operators.slices import ALL
 from feedlens.periods import Period
 
 TRAINING_DAYS = 11
@@ -159,7 +160,7 @@ def finished_campaign_series(
         )
     )
     needed = [row.event_date for row in days.select("event_date").distinct().collect()]
-    measured = days.join(daily_metrics(on_dates(feed, needed)), "event_date", "left")
+    measured = days.join(daily_metrics(on_dates(feed, needed), COUNT_METRICS, [ALL]), "event_date", "left")
     return melt(measured.fillna(0, list(COUNT_METRICS)), days.columns, COUNT_METRICS)
 
 

@@ -61,7 +61,7 @@ class Uplift:
 def apply_uplift(users: DataFrame, uplift: Uplift = Uplift(), seed: int = 0) -> DataFrame:
     """Play the uplift out on real users, adding ``eligible``, ``extra_views`` and ``views_after``."""
     eligible, luck = F.col("views") >= uplift.min_views, uniform(seed, "user_id")
-    choice = F.floor(luck / uplift.chance * len(uplift.gains)).cast("int")
+    choice = F.floor(uniform(seed, "user_id", F.lit("gain")) * len(uplift.gains)).cast("int")
     extra = F.when(eligible & (luck < uplift.chance), F.lit(list(uplift.gains))[choice]).otherwise(0)
     return users.withColumns(
         {"eligible": eligible, "extra_views": extra, "views_after": F.col("views") + extra}

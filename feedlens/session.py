@@ -20,6 +20,9 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Above this many groups per task, sketch aggregates sort their input. The default is 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A job runs many small queries; these spare it recompiling and describing their stages.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -36,6 +39,21 @@ def build_session(
     return builder.getOrCreate()
 
 
+def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on this machine, sized so that tables of a few megabytes still use every core."""
+    sizing = {
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "4m",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "1m",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        # Listing a local folder is faster than starting a job to do it.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    }
+    return build_session(master=f"local[{cores}]", settings={**sizing, **(settings or {})})
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether tasks run inside the application's own JVM rather than on separate executors."""
     return spark.sparkContext.master.partition("[")[0] == "local"

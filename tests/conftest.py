@@ -3,22 +3,15 @@ import os
 import pytest
 
 from feedlens.operators.joins import BROADCAST_SETTING
-from feedlens.session import build_session
+from feedlens.session import local_session
 from tests import awkward
 from tests.support import settings, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "feedlens-tests",
-        "local[*]",
-        {
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        },
-    )
+    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
+    session = local_session(8, "6g", warehouse)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -52,3 +45,8 @@ def empty_logs(tmp_path_factory):
     tables = awkward.awkward_tables()
     listed = {name: tables[name] for name in ("experiments", "campaigns")}
     return write_tables(tmp_path_factory.mktemp("empty"), **listed)
+
+
+@pytest.fixture(scope="session")
+def small_tables():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

@@ -5,13 +5,19 @@ from __future__ import annotations
 import math
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from feedlens.operators.experiments import Experiments
+from feedlens.operators.frames import literal_rows
+from feedlens.periods import Period
 from feedlens.sources import schemas
 
 TABLES = {
@@ -68,8 +74,11 @@ def messages_of(spark, records):
 
 
 def write_file(path, records, schema):
-    Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(records, schema), path)
+    """Write a Parquet file that appears all at once, as a running stream needs it to."""
+    unfinished = Path(path).with_name("_unfinished")
+    unfinished.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow(records, schema), unfinished)
+    unfinished.rename(path)
 
 
 def write_tables(folder, **tables):
@@ -143,3 +152,36 @@ def settings(spark, values):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def units_of(spark, control, test):
+    """The units of one experiment, from each arm's ``(likes, views)`` pairs."""
+    arms = [(0, pair) for pair in control] + [(1, pair) for pair in test]
+    units = [
+        (1, group, group == 0, group == 1, user, int(views), int(likes), likes / views if views else None)
+        for user, (group, (likes, views)) in enumerate(arms)
+    ]
+    schema = (
+        "experiment_id long, exp_group int, is_control boolean, is_test boolean,"
+        " user_id long, views long, likes long, ctr double"
+    )
+    week = Period(day("05-01"), day("05-07"))
+    return literal_rows(spark, units, schema), Experiments.of_pairs(spark, week, [(0, 1)])
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at(owner, name, call=1):
+    """Expect the body to be stopped as it makes the given call of a function or method."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stop_or_continue(*arguments, **options):
+        if next(calls) == call:
+            raise Stopped("stopped on purpose")
+        return original(*arguments, **options)
+
+    with mock.patch.object(owner, name, stop_or_continue), pytest.raises(Exception, match="stopped on purpose"):
+        yield
