@@ -56,14 +56,18 @@ def each_of(values: Sequence[object]) -> Column:
     return F.explode(F.lit(list(values)))
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks it takes to keep the cluster busy."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def spread(df: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Deal rows out over all cores by key, ahead of work that is heavy for their small size.
 
     Adaptive execution sizes partitions by bytes and would otherwise give such rows to one task.
+    Spark skips this step if the rows were just grouped by the very same keys.
     """
-    spark = df.sparkSession
-    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(shuffle_width, spark.sparkContext.defaultParallelism), *keys)
+    return df.repartition(parallelism(df.sparkSession), *keys)
 
 
 def date_span(df: DataFrame, day: ColumnOrName = "event_date") -> Period | None:

@@ -72,14 +72,10 @@ def active_users(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return events.groupBy(event_date(), *by).agg(F.count_distinct("user_id").alias("users"))
 
 
-def app_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Both logs as one, each row with the product it is ``in_`` and what it adds to the counts.
-
-    Aggregating this union takes the place of joining the logs, so neither can multiply or hide the
-    other's rows.
-    """
+def stack_products(feed_counts: DataFrame, messages: DataFrame) -> DataFrame:
+    """``app_events`` from feed rows that already carry their ``views`` and ``likes``."""
     shared, nothing = ("time", "user_id", "os", "source"), F.lit(0)
-    feed_rows = feed.select(*shared, *action_flags()).withColumns(
+    feed_rows = feed_counts.select(*shared, "views", "likes").withColumns(
         {"messages": nothing, "in_feed": F.lit(True), "in_messenger": F.lit(False)}
     )
     message_rows = messages.select(*shared, one_if(is_delivered()).alias("messages")).withColumns(
@@ -88,8 +84,17 @@ def app_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return feed_rows.unionByName(message_rows)
 
 
-def app_kpis(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Every daily figure of both products, for the dates with rows in either log.
+def app_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Both logs as one, each row with the product it is ``in_`` and what it adds to the counts.
+
+    Aggregating this union takes the place of joining the logs, so neither can multiply or hide the
+    other's rows.
+    """
+    return stack_products(feed.select("*", *action_flags()), messages)
+
+
+def app_kpis(events: DataFrame) -> DataFrame:
+    """Every daily figure of both products, for the dates with any ``app_events``.
 
     The columns are ``feed_dau``, ``messenger_dau``, ``both_dau``, ``views``, ``likes``,
     ``messages``, ``ctr``, and each product's users by traffic source, such as ``feed_ads``.
@@ -102,10 +107,8 @@ def app_kpis(feed: DataFrame, messages: DataFrame) -> DataFrame:
         for source in TRAFFIC_SOURCES
     }
     counts = sums("views", "likes", "messages")
-    user_days = (
-        app_events(feed, messages)
-        .groupBy(event_date(), "user_id")
-        .agg(*[F.bool_or(member).alias(name) for name, member in audiences.items()], *counts)
+    user_days = events.groupBy(event_date(), "user_id").agg(
+        *[F.bool_or(member).alias(name) for name, member in audiences.items()], *counts
     )
     return (
         user_days.groupBy("event_date")
@@ -120,13 +123,13 @@ def app_kpis(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 def both_dau(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Daily users with a row in both logs, for the dates that have any."""
-    return app_kpis(feed, messages).select("event_date", "both_dau").where(F.col("both_dau") > 0)
+    return app_kpis(app_events(feed, messages)).select("event_date", "both_dau").where(F.col("both_dau") > 0)
 
 
 def product_overlap(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Each day's users split into feed only, messenger only and both. Receiving is not using."""
     feed_users, messenger_users, both = F.col("feed_dau"), F.col("messenger_dau"), F.col("both_dau")
-    return app_kpis(feed, messages).select(
+    return app_kpis(app_events(feed, messages)).select(
         "event_date",
         (feed_users - both).alias("feed_only"),
         (messenger_users - both).alias("messenger_only"),
@@ -145,7 +148,7 @@ def traffic_by_source(feed: DataFrame, messages: DataFrame) -> DataFrame:
         for product in PRODUCTS
     }
     return (
-        app_kpis(feed, messages)
+        app_kpis(app_events(feed, messages))
         .select("event_date", fan_out("log_name", logs))
         .where(F.col("users") > 0)
         .select("log_name", "event_date", *TRAFFIC_SOURCES)

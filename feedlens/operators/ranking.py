@@ -30,7 +30,7 @@ def value_block(value: ColumnOrName) -> Column:
 
 
 def running_total(
-    df: DataFrame, weight: str, by: Sequence[str], block: Column, order: str
+    df: DataFrame, weight: str, by: Sequence[str], block: Column, *order: ColumnOrName
 ) -> DataFrame:
     """Accumulate ``weight`` through each ``by`` group, in the order of ``block`` and ``order``.
 
@@ -49,7 +49,7 @@ def running_total(
             F.sum("_weight").over(group).alias("total"),
         )
     )
-    inside = Window.partitionBy(*by, "_block").orderBy(order)
+    inside = Window.partitionBy(*by, "_block").orderBy(*order)
     tied = F.sum(weight).over(inside.rangeBetween(Window.currentRow, Window.currentRow))
     local = blocked.withColumns({"before": F.sum(weight).over(inside) - tied, "tied": tied})
     return (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from feedlens.operators.significance import ARMS, mann_whitney, welch_test
 
 AA_REPLICATES = 10_000
 BOOTSTRAP_REPLICATES = 2_000
-TESTS = {"mann_whitney": mann_whitney, "welch": welch_test}
+TESTS = {"mann_whitney": partial(mann_whitney, bounded=True), "welch": welch_test}
 
 
 def _numbers(first: int, last: int) -> Column:

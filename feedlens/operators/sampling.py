@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
@@ -19,22 +19,28 @@ from feedlens.functions.hashing import random_bits
 from feedlens.functions.ratios import whole_quotient
 from feedlens.lineage import materialize
 from feedlens.operators.experiments import EXPERIMENT, Experiments, arm_sizes, by_arm
-from feedlens.operators.frames import fan_out, spread, stack_rows
+from feedlens.operators.frames import fan_out, parallelism, spread, stack_rows
 from feedlens.operators.joins import broadcast_if_small
 from feedlens.operators.ranking import running_total
 from feedlens.operators.significance import ARMS
 
-LINE_BLOCKS = 16_384
 SAMPLE_SIZE = 500
 
+# The line is cut into this many pieces per task. Their number does not affect any result.
+PIECES_PER_TASK = 16
+
 
 def _line_up(df: DataFrame, weight: str, by: Sequence[str], key: str) -> DataFrame:
-    return running_total(df, weight, by, F.pmod(F.xxhash64(key), F.lit(LINE_BLOCKS)), key)
+    """A running total in the order of the key's hash, which cuts into even blocks whatever the keys are."""
+    spot = F.shiftrightunsigned(F.xxhash64(key), 32)
+    block = F.shiftright(spot * PIECES_PER_TASK * parallelism(df.sparkSession), 32)
+    return running_total(df, weight, by, block, spot, key)
 
 
-def _distinct_places(seed: pd.Series, users: pd.Series, size: pd.Series) -> pd.Series:
-    draws = zip(seed, users, size)
-    return pd.Series([np.random.default_rng(s).choice(n, k, replace=False) for s, n, k in draws])
+def _distinct_places(seed: pa.Array, users: pa.Array, size: pa.Array) -> pa.Array:
+    draws = zip(seed.to_pylist(), users.to_pylist(), size.to_pylist())
+    places = [np.random.default_rng(bits).choice(among, count, replace=False) for bits, among, count in draws]
+    return pa.array(places, pa.list_(pa.int64()))
 
 
 def sample_sizes(units: DataFrame, experiments: Experiments, wanted: int = SAMPLE_SIZE) -> DataFrame:
@@ -65,7 +71,7 @@ def subsamples(units: DataFrame, sizes: DataFrame, replicates: int, seed: int) -
             "ctr",
         )
     )
-    pick = F.pandas_udf(_distinct_places, ArrayType(LongType()))
+    pick = F.arrow_udf(_distinct_places, ArrayType(LongType()))
     places = pick(random_bits(seed, *EXPERIMENT, "replicate", "is_test"), "users", "sample_size")
     arms = fan_out("is_test", {arm == "test": {"users": f"{arm}_users"} for arm in ARMS})
     requests = sizes.where(F.col("sample_size") > 0).withColumn(
@@ -92,7 +98,7 @@ def weighted_sample(df: DataFrame, key: str, weight: str, size: int, seed: int)
     """
     line = materialize(_line_up(df.where(F.col(weight) > 0), weight, (), key))
     total = line.agg(F.max("total")).first()[0] or 1
-    length = F.lit(-(-total // LINE_BLOCKS))
+    length = F.lit(total // (PIECES_PER_TASK * parallelism(df.sparkSession)) + 1)
 
     def segment(point: Column) -> Column:
         return whole_quotient(point, length)

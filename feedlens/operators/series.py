@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.dates import dates_between, event_date
-from feedlens.functions.events import action_flags, ctr, one_if
+from feedlens.functions.events import PLATFORMS, action_flags, ctr, one_if
 from feedlens.operators.filters import in_period
 from feedlens.operators.frames import literal_rows, melt, stack_rows
 from feedlens.operators.joins import join_lookup
@@ -110,11 +110,18 @@ def slice_history(
     return melt(filled, [*SLICE, "event_date"], metrics)
 
 
-def _on_every_date(daily: DataFrame, series: DataFrame, period: Period, metrics: Sequence[str]) -> DataFrame:
-    """The long form of ``daily`` for each row of ``series`` and each date, even without any data."""
+def on_every_date(
+    daily: DataFrame, period: Period, metrics: Sequence[str] = METRICS, series: DataFrame | None = None
+) -> DataFrame:
+    """The long form of ``daily_metrics`` for every date of the period, even if there are no rows at all.
+
+    ``series`` lists the keys of the series that must exist. Without it there is only one.
+    """
+    if series is None:
+        series = daily.sparkSession.range(0, 1, 1, 1).drop("id")
     keys = [*series.columns, "event_date"]
     zeros = series.select(
-        "*",
+        *series.columns,
         F.explode(F.sequence(F.lit(period.start), F.lit(period.end))).alias("event_date"),
         *[F.lit(0).alias(name) for name in metrics if name in COUNT_METRICS],
     )
@@ -122,26 +129,22 @@ def _on_every_date(daily: DataFrame, series: DataFrame, period: Period, metrics:
     return melt(filled, keys, metrics)
 
 
-def fixed_history(
-    feed: DataFrame,
-    period: Period,
-    metrics: Sequence[str] = METRICS,
-    attribute: str = "os",
-    values: Sequence[str] = (ALL,),
-) -> DataFrame:
-    """Like ``slice_history`` for given values of one attribute, even those without any rows.
+def overall_history(feed: DataFrame, period: Period, metrics: Sequence[str] = METRICS) -> DataFrame:
+    """A ``value`` of the whole feed per metric and date of the period."""
+    return on_every_date(daily_metrics(in_period(feed, period), metrics, [ALL]), period, metrics)
 
-    The value ``all`` stands for the whole feed.
-    """
-    named = [value for value in values if value != ALL]
-    dimensions = [ALL] * (ALL in values) + [attribute] * bool(named)
+
+def platform_history(
+    feed: DataFrame, period: Period, metrics: Sequence[str] = COUNT_METRICS, platforms: Sequence[str] = PLATFORMS
+) -> DataFrame:
+    """A ``value`` per given ``os``, metric and date of the period. The platform ``all`` is the whole feed."""
+    named = [platform for platform in platforms if platform != ALL]
     daily = (
-        daily_metrics(in_period(feed, period), metrics, dimensions)
+        daily_metrics(in_period(feed, period), metrics, [ALL, "os"] if ALL in platforms else ["os"])
         .where((F.col("dimension") == ALL) | F.col("dimension_value").isin(named))
-        .withColumnRenamed("dimension_value", attribute)
+        .withColumnRenamed("dimension_value", "os")
     )
-    wanted = literal_rows(feed.sparkSession, [(value,) for value in values], f"{attribute} string")
-    return _on_every_date(daily, wanted, period, metrics)
+    return on_every_date(daily, period, metrics, literal_rows(feed.sparkSession, zip(platforms), "os string"))
 
 
 def kpi_history(feed: DataFrame, period: Period, dimensions: Sequence[str] = FEED_DIMENSIONS) -> DataFrame:
@@ -149,7 +152,7 @@ def kpi_history(feed: DataFrame, period: Period, dimensions: Sequence[str] = FEE
     combinations = feed.select(*attributes(dimensions)).distinct()
     slices = explode_slices(combinations, dimensions).distinct()
     daily = daily_metrics(in_period(feed, period), KPI_METRICS, dimensions)
-    return _on_every_date(daily, slices, period, KPI_METRICS)
+    return on_every_date(daily, period, KPI_METRICS, slices)
 
 
 def series_coverage(days: DataFrame, by: Sequence[str], min_train: int, horizon: int) -> DataFrame:

@@ -88,11 +88,12 @@ def mann_whitney_from_counts(counts: DataFrame) -> DataFrame:
     ).drop("ties")
 
 
-def mann_whitney(units: DataFrame, value: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
+def mann_whitney(units: DataFrame, value: ColumnOrName, by: Sequence[str] = (), bounded: bool = False) -> DataFrame:
     """The Mann-Whitney rank-sum test per group.
 
     ``u`` counts the pairs in which the control value is greater, plus half the tied pairs. It is
     built up from distinct values to blocks of values to the group, so no task sorts a whole group.
+    Groups of a ``bounded`` size, such as fixed-size samples, can do without the blocks.
     """
     size = (F.col("n_control") + F.col("n_test")).cast("double")
     values = (
@@ -107,5 +108,7 @@ def mann_whitney(units: DataFrame, value: ColumnOrName, by: Sequence[str] = ())
             }
         )
     )
+    if bounded:
+        return mann_whitney_from_counts(_merge_runs(values, by, "_value"))
     blocks = _merge_runs(values, [*by, "_block"], "_value")
     return mann_whitney_from_counts(_merge_runs(blocks, by, "_block"))

@@ -45,6 +45,10 @@ class Period:
     def days(self) -> int:
         return (self.end - self.start).days + 1
 
+    def joined(self, other: Period) -> Period:
+        """The shortest period that holds both."""
+        return Period(min(self.start, other.start), max(self.end, other.end))
+
     def dates(self) -> list[date]:
         return [self.start + offset * DAY for offset in range(self.days)]
 

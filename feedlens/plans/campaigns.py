@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.functions.dates import event_date
+from feedlens.lineage import materialize
 from feedlens.operators import impact
 from feedlens.operators.filters import in_period
 from feedlens.operators.frames import date_span
-from feedlens.operators.series import fixed_history
+from feedlens.operators.series import daily_metrics, on_every_date
+from feedlens.operators.slices import ALL
 from feedlens.periods import DAY, Period
 from feedlens.sources.logs import Source, read_feed
-from feedlens.sources.tables import deliver
+from feedlens.sources.tables import deliver_all
 
 FOLLOW_DAYS = 21
 
@@ -27,16 +28,19 @@ def run_campaign_impact(
 ) -> DataFrame:
     """Compare five daily feed metrics during a campaign with the level of the days before it.
 
-    Delivers ``series``, ``daily_effects`` with their running sums, and ``lasting_effect``: the
-    ``follow_days`` from the campaign's start against a seasonal forecast made on its eve, from up
-    to ``history_days`` of history.
+    Delivers the returned ``average_effects``, ``daily_effects`` with their running sums, and
+    ``lasting_effect``: the ``follow_days`` from the campaign's start against a seasonal forecast made
+    on its eve, from up to ``history_days`` of history.
     """
-    wanted = Period(during.start - history_days * DAY, during.start + (follow_days - 1) * DAY)
-    events = read_feed(spark, feed)
-    logged = date_span(in_period(events, wanted), event_date()) or during
-    history = Period(min(logged.start, before.start), max(logged.end, during.end))
-    series = deliver(fixed_history(events, history).drop("os"), output, "series")
-    window = impact.around_campaign(series, before, during)
-    deliver(impact.daily_effects(window, ["metric"]), output, "daily_effects")
-    deliver(impact.lasting_effect(series, ["metric"], during, follow_days), output, "lasting_effect")
-    return impact.average_effects(window, ["metric"])
+    studied = Period(before.start, during.end)
+    wanted = studied.joined(Period(during.start - history_days * DAY, during.start + (follow_days - 1) * DAY))
+    daily = materialize(daily_metrics(in_period(read_feed(spark, feed), wanted), dimensions=[ALL]))
+    # Outside the two periods, dates before the log begins or after it ends are unknown rather than idle.
+    series = on_every_date(daily, studied.joined(date_span(daily) or studied))
+    window, by = impact.around_campaign(series, before, during), ["metric"]
+    return deliver_all(
+        output,
+        average_effects=impact.average_effects(window, by),
+        daily_effects=impact.daily_effects(window, by),
+        lasting_effect=impact.lasting_effect(series, by, during, follow_days),
+    )["average_effects"]

@@ -11,7 +11,7 @@ from feedlens.operators.distributions import histogram
 from feedlens.operators.experiments import EXPERIMENT, Experiments, experiment_units
 from feedlens.periods import Period
 from feedlens.sources.logs import Source, read_experiments, read_feed
-from feedlens.sources.tables import deliver
+from feedlens.sources.tables import deliver, deliver_all
 
 
 def _deliver_units(
@@ -36,13 +36,16 @@ def run_aa_test(
     """Check the split: how often do subsamples of two untreated groups differ in CTR?
 
     A sound split gives about the significance level. Delivers ``units``, ``sample_sizes``,
-    ``p_values`` and ``p_value_histogram``.
+    ``p_values``, ``p_value_histogram`` and the returned ``verdict``.
     """
     units, experiments = _deliver_units(spark, feed, output, period, [groups])
     sizes = deliver(sampling.sample_sizes(units, experiments, sample_size), output, "sample_sizes")
     p_values = deliver(resampling.aa_p_values(units, sizes, replicates, test, seed), output, "p_values")
-    deliver(resampling.p_value_histogram(p_values, sizes), output, "p_value_histogram")
-    return resampling.false_positive_rate(p_values, sizes, significance).drop(*EXPERIMENT)
+    return deliver_all(
+        output,
+        p_value_histogram=resampling.p_value_histogram(p_values, sizes),
+        verdict=resampling.false_positive_rate(p_values, sizes, significance).drop(*EXPERIMENT),
+    )["verdict"]
 
 
 def run_ab_test(
@@ -56,13 +59,17 @@ def run_ab_test(
 ) -> DataFrame:
     """Test whether CTR differs between a control and a test group, by five tests and a bootstrap.
 
-    Delivers ``units``, ``bootstrap``, ``bootstrap_histogram`` and ``ctr_histograms``.
+    Delivers ``units``, ``bootstrap``, ``bootstrap_histogram``, ``ctr_histograms`` and the returned ``verdict``.
     """
     units, experiments = _deliver_units(spark, feed, output, period, [groups])
-    bootstrap = deliver(resampling.poisson_bootstrap(units, replicates, seed), output, "bootstrap")
-    deliver(histogram(bootstrap, "diff"), output, "bootstrap_histogram")
-    deliver(scorecards.metric_histograms(units, experiments, ["ctr", "smoothed_ctr"]), output, "ctr_histograms")
-    return scorecards.method_comparison(units, experiments).drop(*EXPERIMENT)
+    results = deliver_all(
+        output,
+        bootstrap=resampling.poisson_bootstrap(units, replicates, seed),
+        ctr_histograms=scorecards.metric_histograms(units, experiments, ["ctr", "smoothed_ctr"]),
+        verdict=scorecards.method_comparison(units, experiments).drop(*EXPERIMENT),
+    )
+    deliver(histogram(results["bootstrap"], "diff"), output, "bootstrap_histogram")
+    return results["verdict"]
 
 
 def run_linearized_test(
@@ -70,13 +77,16 @@ def run_linearized_test(
 ) -> DataFrame:
     """Test pairs of control and test groups on linearized likes beside raw CTR.
 
-    Delivers ``units`` and ``histograms``, in which the pairs are numbered from 1.
+    Delivers ``units`` and ``histograms``, in which the pairs are numbered from 1, and the returned ``verdict``.
     """
     units, experiments = _deliver_units(spark, feed, output, period, pairs)
-    deliver(scorecards.metric_histograms(units, experiments, ["ctr", "linear_likes"]), output, "histograms")
     groups = experiments.table.select(*EXPERIMENT, "control_group", "test_group")
     tests = scorecards.linearization_comparison(units, experiments)
-    return groups.join(tests, list(EXPERIMENT)).drop(*EXPERIMENT)
+    return deliver_all(
+        output,
+        histograms=scorecards.metric_histograms(units, experiments, ["ctr", "linear_likes"]),
+        verdict=groups.join(tests, list(EXPERIMENT)).drop(*EXPERIMENT),
+    )["verdict"]
 
 
 def run_bootstrap(
@@ -89,9 +99,10 @@ def run_bootstrap(
 ) -> DataFrame:
     """Give every experiment a 95% interval for its difference in pooled CTR.
 
-    Delivers ``units`` and ``bootstrap``, which holds each replicate's two CTRs and their difference.
+    Delivers ``units``, ``bootstrap`` with each replicate's two CTRs and their difference, and the
+    returned ``intervals``.
     """
     listed = Experiments.from_table(read_experiments(spark, experiments))
     units = deliver(experiment_units(read_feed(spark, feed), listed), output, "units")
     bootstrap = deliver(resampling.poisson_bootstrap(units, replicates, seed), output, "bootstrap")
-    return resampling.bootstrap_interval(units, bootstrap)
+    return deliver(resampling.bootstrap_interval(units, bootstrap), output, "intervals")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,26 +9,19 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import forecasting, posterior
 from feedlens.operators.forecasting import Folds
+from feedlens.operators.frames import fan_out
 from feedlens.operators.posterior import Sampling
 from feedlens.operators.scoring import compare_models, forecast_scores
-from feedlens.operators.series import (
-    fixed_history,
-    future_frame,
-    period_flag,
-    series_coverage,
-    slice_history,
-)
+from feedlens.operators.series import future_frame, overall_history, period_flag, series_coverage, slice_history
 from feedlens.operators.slices import SLICE
 from feedlens.periods import Period
 from feedlens.sources.logs import Source, read_feed
-from feedlens.sources.tables import deliver
+from feedlens.sources.tables import deliver, deliver_all
 
 REGRESSOR = "flashmob"
 RIVALS = forecasting.model_names(REGRESSOR)
 YARDSTICK = "last_week"
 
-logger = logging.getLogger(__name__)
-
 
 def _backtest_rivals(
     history: DataFrame, by: Sequence[str], flashmobs: Sequence[Period], folds: Folds
@@ -40,6 +32,17 @@ def _backtest_rivals(
     return rivals.unionByName(naive.where(F.col("model") == YARDSTICK))
 
 
+def _verdicts(scores: DataFrame) -> DataFrame:
+    """Each rival's WMAPE beside the yardstick's. Without any score all tie, and the first name wins."""
+    wmapes = fan_out("model", {name: {"backtest_wmape": name} for name in RIVALS})
+    return (
+        scores.where(F.col("metric") == "wmape")
+        .select(wmapes, F.col(YARDSTICK).alias("baseline_wmape"), "winner")
+        .withColumn("is_best", F.col("model") == F.coalesce("winner", F.lit(min(RIVALS))))
+        .drop("winner")
+    )
+
+
 def run_dau_forecast(
     spark: SparkSession,
     feed: Source,
@@ -50,28 +53,26 @@ def run_dau_forecast(
 ) -> DataFrame:
     """Forecast feed DAU with four models, backtest each, and mark the one with the least WMAPE.
 
-    ``flashmobs`` may include planned ones. Delivers ``history``, its ``coverage``, every fold's
-    ``predictions``, and the six ``scores`` of all models side by side.
+    ``flashmobs`` may include planned ones. Delivers ``history``, its ``coverage`` with the first and
+    last date, every fold's ``predictions``, the six ``scores`` of all models side by side, and the
+    returned ``forecast``.
     """
     by, folds = ["metric"], Folds(horizon=horizon)
-    logger.info("forecasting DAU from the history of %s to %s", history.start, history.end)
-    past = deliver(fixed_history(read_feed(spark, feed), history, ["dau"]).drop("os"), output, "history")
-    deliver(series_coverage(past.where(F.col("value") > 0), by, folds.min_train, horizon), output, "coverage")
-    predictions = deliver(_backtest_rivals(past, by, flashmobs, folds), output, "predictions")
-    scores = deliver(compare_models(forecast_scores(predictions), (), RIVALS, [YARDSTICK]), output, "scores")
-    verdicts = (
-        scores.where(F.col("metric") == "wmape")
-        .unpivot([YARDSTICK, "winner"], RIVALS, "model", "backtest_wmape")
-        .select(
-            "model",
-            "backtest_wmape",
-            F.col(YARDSTICK).alias("baseline_wmape"),
-            (F.col("model") == F.coalesce("winner", F.lit(min(RIVALS)))).alias("is_best"),
-        )
-    )
+    past = deliver(overall_history(read_feed(spark, feed), history, ["dau"]), output, "history")
+    predictions = deliver_all(
+        output,
+        coverage=series_coverage(past.where(F.col("value") > 0), by, folds.min_train, horizon),
+        predictions=_backtest_rivals(past, by, flashmobs, folds),
+    )["predictions"]
+    scores = compare_models(forecast_scores(predictions), (), RIVALS, [YARDSTICK])
     frame = future_frame(past, by, ["value"], history.end, horizon).withColumn(REGRESSOR, period_flag(*flashmobs))
-    forecasts = forecasting.run_rivals(forecasting.forecast, frame, by, REGRESSOR, horizon=horizon)
-    return forecasts.drop(*by, "baseline", "recent_mean").join(verdicts, "model", "left").fillna(False, ["is_best"])
+    forecast = (
+        forecasting.run_rivals(forecasting.forecast, frame, by, REGRESSOR, horizon=horizon)
+        .select("model", "event_date", "forecast", "lower", "upper")
+        .join(_verdicts(scores), "model", "left")
+        .fillna(False, ["is_best"])
+    )
+    return deliver_all(output, scores=scores, forecast=forecast)["forecast"]
 
 
 def run_model_comparison(
@@ -106,15 +107,13 @@ def run_posterior_forecast(
 ) -> DataFrame:
     """Forecast every slice's DAU from posterior draws, with skewed bands and a convergence check.
 
-    Delivers the ``draws``, each with its parameters and forecast path, and ``convergence`` per
-    parameter. The returned ``r_hat`` is the worst of a slice's parameters.
+    Delivers the ``draws``, each with its parameters and forecast path, their ``bands``, and
+    ``convergence`` per parameter. The returned ``r_hat`` is the worst of a slice's parameters.
     """
     past = slice_history(read_feed(spark, feed), history, ["dau"])
     draws = deliver(posterior.posterior_draws(past, SLICE, horizon, sampling), output, "draws")
-    checks = deliver(posterior.convergence(draws, SLICE, sampling), output, "convergence")
-    worst = checks.groupBy(*SLICE).agg(F.max("r_hat").alias("r_hat"))
-    return (
-        posterior.posterior_bands(draws, SLICE)
-        .join(worst, list(SLICE))
-        .withColumn("converged", F.col("r_hat") < posterior.CONVERGED_BELOW)
+    results = deliver_all(
+        output, bands=posterior.posterior_bands(draws, SLICE), convergence=posterior.convergence(draws, SLICE, sampling)
     )
+    worst = results["convergence"].groupBy(*SLICE).agg(F.max("r_hat").alias("r_hat"))
+    return results["bands"].join(worst, list(SLICE)).withColumn("converged", F.col("r_hat") < posterior.CONVERGED_BELOW)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedlens.concurrency import together
 from feedlens.functions.dates import event_date
 from feedlens.lineage import materialize
 from feedlens.operators.extracts import LOADED, extract_fields, parse_lines
@@ -54,11 +55,15 @@ class LineLoader:
         def unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
             return rows.join(stored.where(F.col("line_id").between(low, high)), "line_id", "left_anti")
 
-        # Rebalancing gathers a small date into one file and splits a large one over many tasks.
         sound = unseen(parsed.where(is_sound), self.events.read_partitions(dates))
-        self.events.append(sound.withColumn("loaded_at", F.current_timestamp()).hint("rebalance", "event_date"))
-        damaged = unseen(parsed.where(~is_sound), self.quarantine.read())
-        self.quarantine.append(damaged.withColumnRenamed("status", "reason").hint("rebalance"))
+        stamped = sound.withColumn("loaded_at", F.current_timestamp())
+        damaged = unseen(parsed.where(~is_sound), self.quarantine.read()).withColumnRenamed("status", "reason")
+        # Rebalancing gathers a small date into one file and splits a large one over many tasks.
+        together(
+            lines.sparkSession,
+            lambda: self.events.append(stamped.hint("rebalance", "event_date")),
+            lambda: self.quarantine.append(damaged.hint("rebalance")),
+        )
 
     def outcomes(self) -> DataFrame:
         """Every stored line's ``status``, with its fields if it was loaded."""

@@ -7,12 +7,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.functions.dates import midnight
 from feedlens.lineage import materialize
 from feedlens.operators import reports
 from feedlens.operators.activity import user_export
 from feedlens.operators.filters import arrived, between_dates, except_dates, in_period
 from feedlens.operators.frames import literal_rows, stack_rows
-from feedlens.operators.kpis import app_kpis, feed_kpis
+from feedlens.operators.kpis import app_events, app_kpis, feed_kpis, stack_products
 from feedlens.periods import DAY, Period, as_utc
 from feedlens.sources.exports import export_csv
 from feedlens.sources.logs import Source, read_feed, read_messages
@@ -54,9 +55,10 @@ def send_feed_report(spark: SparkSession, run_date: date, feed: Source, outbox:
     week, mail = Period.before(run_date, WEEK_DAYS), Outbox(spark, outbox)
     days = materialize(feed_kpis(in_period(read_feed(spark, feed), week)))
     digest, heading = reports.feed_digests(_last_day(days, week)), reports.trend_heading(week)
+    trend = literal_rows(spark, [(week.end, heading)], "event_date date, message string")
     # Charts go first, so that no message is ever sent ahead of its attachment.
     mail.attach(FEED_TREND, str(week.end), reports.chart_data(days, reports.FEED_CHARTS))
-    mail.post(FEED_TREND, literal_rows(spark, [(week.end, heading)], "event_date date, message string"), "event_date")
+    mail.post(FEED_TREND, trend, "event_date")
     mail.post(FEED_DIGEST, digest, "event_date")
     return stack_rows(
         digest.withColumn("section", F.lit("digest")),
@@ -83,10 +85,11 @@ def send_app_report(
     Returns the digest's figures and every chart's points as ``section``, ``series`` and ``value``.
     """
     week, mail = Period.before(run_date, WEEK_DAYS), Outbox(spark, outbox)
-    logs = read_feed(spark, feed), read_messages(spark, messages)
-    days = materialize(reports.with_idle_days(app_kpis(*[in_period(log, week) for log in logs]), week))
+    message_log = read_messages(spark, messages)
+    # The export holds all that the report needs of the feed, which is therefore read only once.
+    readers = export_users(spark, run_date, feed, message_log, export_folder).withColumn("time", midnight("event_date"))
+    days = materialize(reports.with_idle_days(app_kpis(stack_products(readers, in_period(message_log, week))), week))
     digest, charts = reports.app_digests(_last_day(days, week)), reports.chart_data(days, reports.APP_CHARTS)
-    export_users(spark, run_date, *logs, export_folder)
     mail.attach(APP_DIGEST, str(week.end), charts)
     _post_app_digests(mail, digest, run_date)
     figures = {"digest": {name: name for name in reports.APP_FIGURES.values()}}
@@ -106,5 +109,5 @@ def catch_up_digests(
     unsent = [
         except_dates(between_dates(arrived(log, before=run_at), end=run_date - DAY), sent) for log in logs
     ]
-    _post_app_digests(mail, reports.app_digests(app_kpis(*unsent)), run_date)
+    _post_app_digests(mail, reports.app_digests(app_kpis(app_events(*unsent))), run_date)
     return mail.read(APP_DIGEST, STORED_APP_DIGEST)

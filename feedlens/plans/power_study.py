@@ -11,7 +11,7 @@ from feedlens.operators.filters import in_period
 from feedlens.operators.power import SIGNIFICANCE, Uplift, even_split_power
 from feedlens.periods import Period
 from feedlens.sources.logs import Source, read_feed
-from feedlens.sources.tables import deliver
+from feedlens.sources.tables import deliver, deliver_all
 
 
 def enrolled_users(feed: DataFrame, period: Period) -> DataFrame:
@@ -29,9 +29,12 @@ def run_power_study(
 ) -> DataFrame:
     """Work out the chance that an even split of the audience would detect the uplift in likes.
 
-    Delivers ``users``, ``views_distribution`` and ``ctr_distribution``.
+    Delivers ``users``, ``views_distribution``, ``ctr_distribution`` and the returned ``power``.
     """
     users = deliver(enrolled_users(read_feed(spark, feed), period), output, "users")
-    deliver(views_distribution(users), output, "views_distribution")
-    deliver(ctr_distribution(users), output, "ctr_distribution")
-    return even_split_power(users, uplift, significance)
+    return deliver_all(
+        output,
+        views_distribution=views_distribution(users),
+        ctr_distribution=ctr_distribution(users),
+        power=even_split_power(users, uplift, significance),
+    )["power"]

@@ -39,7 +39,7 @@ def impact_by_slice(spark: SparkSession, folder: str) -> DataFrame:
 
 def lasting_effect(spark: SparkSession, folder: str) -> DataFrame:
     """Three weeks from the flashmob's start, against a forecast made on its eve."""
-    history = series.fixed_history(feed(spark, folder), Period(HISTORY.start, ASSESSED_THROUGH))
+    history = series.overall_history(feed(spark, folder), Period(HISTORY.start, ASSESSED_THROUGH))
     return impact.lasting_effect(materialize(history), ["metric"], FLASHMOB, FOLLOW_DAYS)
 
 

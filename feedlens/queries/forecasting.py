@@ -13,7 +13,7 @@ from feedlens.operators.damped_trend import DampedTrend
 from feedlens.operators.forecasting import HORIZON, Folds
 from feedlens.operators.frames import date_span
 from feedlens.operators.scoring import forecast_scores
-from feedlens.operators.series import CAMPAIGN_KINDS, COUNT_METRICS
+from feedlens.operators.series import CAMPAIGN_KINDS
 from feedlens.operators.slices import ALL, FEED_DIMENSIONS, SLICE, slice_totals
 from feedlens.periods import DAY, Period
 from feedlens.plans import forecasts as jobs
@@ -66,7 +66,7 @@ def campaign_regressor_forecast(spark: SparkSession, folder: str) -> DataFrame:
     def flagged(days: DataFrame) -> DataFrame:
         return series.with_campaign_flags(days, planned, _with_future(HISTORY))
 
-    history = series.fixed_history(feed(spark, folder), HISTORY, COUNT_METRICS, "os", PLATFORMS)
+    history = series.platform_history(feed(spark, folder), HISTORY)
     frame = flagged(series.future_frame(history, by, ["value"], HISTORY.end, HORIZON))
     return flagged(forecasting.forecast(frame, by, regressors=CAMPAIGN_KINDS)).select(
         *by, "event_date", *CAMPAIGN_KINDS, "forecast", "lower", "upper", "baseline"
@@ -87,7 +87,7 @@ def averaged_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Every fold's predictions of four metrics, per platform and overall."""
     by = ["os", "metric"]
-    history = series.fixed_history(feed(spark, folder), HISTORY, COUNT_METRICS, "os", (*PLATFORMS, ALL))
+    history = series.platform_history(feed(spark, folder), HISTORY, platforms=(*PLATFORMS, ALL))
     return forecasting.backtest(history, by).select(
         *by, "train_days", "horizon", "event_date", "actual", "last_week", "forecast"
     )

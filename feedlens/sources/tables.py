@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedlens.concurrency import together
 from feedlens.lineage import materialize
 from feedlens.sources import files
 from feedlens.sources.logs import split_source
@@ -26,6 +28,12 @@ def deliver(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def deliver_all(folder: str, **results: DataFrame) -> dict[str, DataFrame]:
+    """``deliver`` several independent results at once, each under its keyword."""
+    spark = next(iter(results.values())).sparkSession
+    return dict(zip(results, together(spark, *[partial(deliver, df, folder, name) for name, df in results.items()])))
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files under a declared schema. It expects one writer at a time."""
@@ -86,12 +94,12 @@ class PartitionedTable(Table):
             for value in set(stored) - filled:
                 self._clear(rows.drop(self.partition).limit(0), value)
         writers = max(1, min(len(values), self.spark.sparkContext.defaultParallelism))
-        self._overwrite(rows.repartition(writers, self.partition))
+        self._overwrite(rows.repartition(writers, F.xxhash64(self.partition)))
 
     def mark_finished(self, values: Collection[object]) -> None:
         """Record that partitions are complete. Replacing a partition removes its mark."""
-        for value in values:
-            files.touch(self.spark, f"{self._folder(value)}/{FINISHED_MARKER}")
+        marks = [f"{self._folder(value)}/{FINISHED_MARKER}" for value in values]
+        together(self.spark, *[partial(files.touch, self.spark, mark) for mark in marks])
 
     def unfinished(self, values: Collection[object]) -> list[object]:
         """Those of the partitions that are missing, or whose last load did not get to its end."""
