@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,3 +19,8 @@ def column(value: ColumnOrName) -> Column:
 def sums(*names: str) -> list[Column]:
     """Aggregates that add up each named column under its own name."""
     return [F.sum(name).alias(name) for name in names]
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether any of the conditions holds; false if there are none."""
+    return reduce(operator.or_, conditions, F.lit(False))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import ColumnOrName, column
 
+SIGNIFICANCE = 0.05
 SPECIAL_FUNCTIONS = "org.apache.commons.math3.special"
 
 

@@ -21,6 +21,9 @@ from feedlens.periods import DAY, MICROSECOND
 ROLLING_WINDOWS = {"dau": 1, "wau": 7, "mau": 30}
 INTRADAY_LAGS = {"today": 0, "day_ago": 1, "week_ago": 7}
 
+# A user counts as online for this long after an event.
+ONLINE_FOR = timedelta(minutes=15)
+
 
 def rolling_active_users(events: DataFrame, windows: Mapping[str, int] = ROLLING_WINDOWS) -> DataFrame:
     """Exact distinct users in the trailing days of each window, for every date of the log.
@@ -93,7 +96,7 @@ def intraday_comparison(
 def users_online(
     events: DataFrame,
     tick: timedelta = timedelta(minutes=5),
-    lookback: timedelta = timedelta(minutes=15),
+    lookback: timedelta = ONLINE_FOR,
 ) -> DataFrame:
     """Distinct users with an event in ``[tick - lookback, tick)``, at every tick that has any.
 

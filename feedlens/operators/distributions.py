@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import ColumnOrName, column
 from feedlens.functions.ratios import floor_percent, whole_quotient
-from feedlens.operators.frames import spread
-from feedlens.operators.joins import join_lookup, with_group_figures
+from feedlens.operators.frames import each_from, spread
+from feedlens.operators.joins import join_figures, with_group_figures
 
 # Keeps a value that lies on a bin's edge from slipping into the bin below by rounding.
 EDGE_TOLERANCE = 1e-9
@@ -63,7 +63,7 @@ def histogram(
     Each ``by`` group has its own bins from ``low`` to ``high``. The ``split`` groups within it
     share them, so that their bars can be drawn over each other.
     """
-    values = df.select(*by, *split, value).where(F.col(value).isNotNull())
+    values = df.where(F.col(value).isNotNull())
     extremes = F.min(value).alias("low"), F.max(value).alias("high")
     number = bin_number(value, F.col("low"), F.col("high"), bins).alias("bin")
     ranged = with_group_figures(values, by, *extremes, max_groups=max_groups)
@@ -71,7 +71,7 @@ def histogram(
 
 
 def density(
-    df: DataFrame, value: str, by: Sequence[str], points: int = 200, max_groups: int | None = None
+    df: DataFrame, value: str, by: Sequence[str] = (), points: int = 200, max_groups: int | None = None
 ) -> DataFrame:
     """A Gaussian kernel density per group, on a grid from its least to its greatest value.
 
@@ -79,15 +79,11 @@ def density(
     with the distinct values rather than the rows. A constant group has no curve.
     """
     values = df.select(*by, value).where(F.col(value).isNotNull())
-    shapes = (
-        values.groupBy(*by)
-        .agg(
-            F.count("*").alias("n"),
-            F.min(value).alias("low"),
-            F.max(value).alias("high"),
-            (F.stddev_samp(value) * F.count("*") ** -0.2).alias("bandwidth"),
-        )
-        .where(F.col("low") < F.col("high"))
+    shapes = values.groupBy(*by).agg(
+        F.count("*").alias("n"),
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
+        (F.stddev_samp(value) * F.count("*") ** -0.2).alias("bandwidth"),
     )
     kernels = spread(values.groupBy(*by, value).count(), value)
     low, high, bandwidth = F.col("low"), F.col("high"), F.col("bandwidth")
@@ -95,8 +91,9 @@ def density(
     distance = (x - F.col(value)) / bandwidth
     height = F.exp(-distance * distance / 2) / (bandwidth * math.sqrt(2 * math.pi))
     return (
-        join_lookup(kernels, shapes, by, max_rows=max_groups, nulls_match=True)
-        .withColumn("grid_point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+        join_figures(kernels, shapes, by, max_groups)
+        .where(low < high)
+        .withColumn("grid_point", each_from(0, points - 1))
         .groupBy(*by, "grid_point")
         .agg(
             F.max(x).alias("x"),

@@ -5,14 +5,12 @@ A line holds tab-separated fields without quoting or escapes. Nothing is trimmed
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructType, TimestampType
 
+from feedlens.functions.columns import any_of
+
 NULL_MARKER = "\\N"
 LOADED = "loaded"
 REQUIRED = ("user_id", "time")
@@ -35,10 +33,6 @@ def _typed(text: Column, kind: DataType) -> Column:
     return F.nullif(text, F.lit(NULL_MARKER))
 
 
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
-
-
 def parse_lines(lines: DataFrame, fields: StructType) -> DataFrame:
     """Add each line's ``status`` and its typed fields, which are null unless it is ``loaded``.
 
@@ -50,7 +44,7 @@ def parse_lines(lines: DataFrame, fields: StructType) -> DataFrame:
 
     def unreadable(kind: type[DataType]) -> Column:
         names = [field.name for field in fields if isinstance(field.dataType, kind)]
-        return _any(F.isnull(name) & (texts[name] != NULL_MARKER) for name in names)
+        return any_of(F.isnull(name) & (texts[name] != NULL_MARKER) for name in names)
 
     status = (
         F.when(F.isnull("raw_line") | (F.col("raw_line") == ""), "empty")
@@ -58,7 +52,7 @@ def parse_lines(lines: DataFrame, fields: StructType) -> DataFrame:
         .when(F.size(parts) != len(fields), "field_count")
         .when(unreadable(IntegralType), "bad_number")
         .when(unreadable(TimestampType), "bad_time")
-        .when(_any(F.isnull(name) for name in REQUIRED), "missing_value")
+        .when(any_of(F.isnull(name) for name in REQUIRED), "missing_value")
         .otherwise(LOADED)
     )
     kept = [F.when(F.col("status") == LOADED, F.col(name)).alias(name) for name in fields.names]

@@ -6,14 +6,13 @@ Dates become literal ranges on ``time``, which reach the file scan. A log that i
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Collection, Sequence
 from datetime import date, datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.functions.columns import any_of
 from feedlens.functions.dates import date_literal, instant, midnight, utc_date
 from feedlens.periods import Period, covering_periods
 
@@ -29,10 +28,6 @@ def _within(events: DataFrame, period: Period) -> Column:
     return inside
 
 
-def _any(conditions: Sequence[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
-
-
 def in_period(events: DataFrame, period: Period | None) -> DataFrame:
     """The events on the dates of ``period``; all of them if it is ``None``."""
     return events if period is None else events.where(_within(events, period))
@@ -55,7 +50,7 @@ def yesterday(events: DataFrame, run_date: date) -> DataFrame:
 def on_dates(events: DataFrame, dates: Collection[date]) -> DataFrame:
     """The events on any of ``dates``, which may lie far apart."""
     ranges = covering_periods(dates, SCAN_RANGES)
-    covered = events.where(_any([_within(events, period) for period in ranges]))
+    covered = events.where(any_of([_within(events, period) for period in ranges]))
     if sum(period.days for period in ranges) == len(set(dates)):
         return covered
     return covered.where(utc_date("time").isin(list(dates)))
@@ -64,7 +59,7 @@ def on_dates(events: DataFrame, dates: Collection[date]) -> DataFrame:
 def except_dates(events: DataFrame, dates: Collection[date]) -> DataFrame:
     """The events on none of ``dates``. The scan skips the longest runs of them."""
     runs = sorted(covering_periods(dates, len(dates)), key=lambda run: -run.days)
-    events = events.where(~_any([_within(events, run) for run in runs[:SCAN_RANGES]]))
+    events = events.where(~any_of([_within(events, run) for run in runs[:SCAN_RANGES]]))
     scattered = [day for run in runs[SCAN_RANGES:] for day in run.dates()]
     return events.where(~utc_date("time").isin(scattered)) if scattered else events
 
@@ -77,7 +72,7 @@ def recent_window(
 ) -> DataFrame:
     """The events in ``[until - length, until)``, moved back by each of ``offsets``."""
     time, ends = F.col("time"), [until - offset for offset in offsets]
-    return events.where(_any([(time >= instant(e - length)) & (time < instant(e)) for e in ends]))
+    return events.where(any_of([(time >= instant(e - length)) & (time < instant(e)) for e in ends]))
 
 
 def arrived(events: DataFrame, since: datetime | None = None, before: datetime | None = None) -> DataFrame:

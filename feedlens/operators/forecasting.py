@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.statistics import critical_z
 from feedlens.operators.damped_trend import DampedTrend, fit, predict, weights
-from feedlens.operators.frames import each_of, fan_out, spread
+from feedlens.operators.frames import each_from, each_of, fan_out, spread
 
 HORIZON = 28
 ESTIMATORS = ("best", "averaged")
@@ -76,7 +76,7 @@ def _total(numbers: Column) -> Column:
 
 
 def _days_ahead(packed: DataFrame, horizon: int) -> DataFrame:
-    return packed.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).withColumn(
+    return packed.withColumn("horizon", each_from(1, horizon)).withColumn(
         "event_date", F.date_add("first_date", F.col("train_days") + F.col("horizon") - 1)
     )
 

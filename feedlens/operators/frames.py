@@ -56,6 +56,13 @@ def each_of(values: Sequence[object]) -> Column:
     return F.explode(F.lit(list(values)))
 
 
+def each_from(first: int | date, last: int | date) -> Column:
+    """A generator that repeats a row for each number or date from ``first`` to ``last``."""
+    if last < first:
+        raise ValueError(f"there is nothing from {first} to {last}")
+    return F.explode(F.sequence(F.lit(first), F.lit(last)))
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks it takes to keep the cluster busy."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -8,13 +8,12 @@ column expression.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.dates import event_date
-from feedlens.functions.statistics import critical_z, normal_tail, variance
+from feedlens.functions.statistics import SIGNIFICANCE, critical_z, normal_tail, variance
 from feedlens.lineage import materialize
 from feedlens.operators.filters import on_dates
 from feedlens.operators.forecasting import forecast
@@ -122,7 +121,7 @@ def total_effects(series: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def average_effects(series: DataFrame, by: Sequence[str], significance: float = 0.05) -> DataFrame:
+def average_effects(series: DataFrame, by: Sequence[str], significance: float = SIGNIFICANCE) -> DataFrame:
     """Actual against predicted daily mean over the campaign, with its predictive interval.
 
     ``p_value`` is below half the significance level exactly when the actual mean lies outside the

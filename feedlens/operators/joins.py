@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import ColumnOrName
 from feedlens.lineage import materialize
+from feedlens.operators.frames import each_from
 
 BROADCAST_SETTING = "spark.feedlens.broadcastBytes"
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -60,31 +61,36 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` without gathering the rows of any key in one task.
 
-    ``max_rows`` is a proven bound on a lookup of fixed-width columns. Without it the lookup is
-    computed and measured first. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``max_rows`` is a proven bound on a lookup of fixed-width columns. Unless that settles the matter,
+    the lookup is computed and measured first. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     join = join_groups if nulls_match else DataFrame.join
-    if max_rows is None:
-        lookup = materialize(lookup)
-        size = _measure(lookup)
-    else:
-        size = max_rows * _row_bytes(lookup)
-    if _fits(lookup, size):
+    if max_rows is not None and _fits(lookup, max_rows * _row_bytes(lookup)):
+        return join(rows, F.broadcast(lookup), list(on), how)
+    lookup = materialize(lookup)
+    if _fits(lookup, _measure(lookup)):
         return join(rows, F.broadcast(lookup), list(on), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    copies = lookup.withColumn("_salt", each_from(0, SALTS - 1))
     return join(salted, copies, [*on, "_salt"], how).drop("_salt")
 
 
+def join_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str], max_groups: int | None = None) -> DataFrame:
+    """Add to each row the one row of ``figures`` that describes its ``by`` group, or the whole table."""
+    if by:
+        return join_lookup(rows, figures, by, max_rows=max_groups, nulls_match=True)
+    overall = figures.select(F.struct(*figures.columns)).scalar()
+    return rows.withColumn("_overall", overall).select(*rows.columns, "_overall.*")
+
+
 def with_group_figures(
     rows: DataFrame, by: Sequence[str], *figures: Column, max_groups: int | None = None
 ) -> DataFrame:
-    """Add aggregates of each ``by`` group to all its rows: a window that scales to huge groups."""
-    groups = rows.groupBy(*by).agg(*figures)
-    if by:
-        return join_lookup(rows, groups, by, max_rows=max_groups, nulls_match=True)
-    overall = groups.select(F.struct(*groups.columns)).scalar()
-    return rows.withColumn("_overall", overall).select(*rows.columns, "_overall.*")
+    """Add aggregates of each ``by`` group to all its rows: a window that scales to huge groups.
+
+    With a proven ``max_groups`` this stays one lazy plan. Without it ``rows`` is computed twice.
+    """
+    return join_figures(rows, rows.groupBy(*by).agg(*figures), by, max_groups)
 
 
 def _block(day: ColumnOrName) -> Column:

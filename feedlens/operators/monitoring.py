@@ -143,8 +143,16 @@ def detect_anomalies(pairs: DataFrame, band_width: float = 1.0, band: str = "cur
     ``current`` band a single spike widens its own band; ``previous`` avoids that.
     """
     breaches = _breaches(band_width * F.col(BANDS[band]))
-    values = plain_number("current_value"), plain_number("past_value")
-    message = F.format_string("Alert: %s on %s is %s, against %s a day earlier", "metric", "os", *values)
+    current, past = F.col("current_value"), F.col("past_value")
+    percent = F.round(F.try_divide(100 * (current - past), past)).cast("long")
+    message = F.format_string(
+        "Alert: %s on %s is %s, against %s a day earlier%s",
+        "metric",
+        "os",
+        plain_number(current),
+        plain_number(past),
+        F.when(percent.isNotNull(), F.format_string(" (%+d%%)", percent)).otherwise(""),
+    )
     return pairs.withColumns(
         {
             "is_tested": breaches.isNotNull(),

@@ -18,12 +18,12 @@ from feedlens.functions.columns import ColumnOrName, column
 from feedlens.functions.events import one_if
 from feedlens.functions.hashing import uniform
 from feedlens.functions.ratios import floor_percent, whole_quotient
-from feedlens.functions.statistics import critical_z, normal_tail, variance
+from feedlens.functions.statistics import SIGNIFICANCE, critical_z, normal_tail, variance
+from feedlens.operators.distributions import value_distribution
 from feedlens.operators.frames import each_of, fan_out
-from feedlens.operators.replicates import replicate_sums
+from feedlens.operators.replicates import merge_cells, replicate_sums
 from feedlens.operators.significance import welch_from_moments
 
-SIGNIFICANCE = 0.05
 POWER_REPLICATES = 20_000
 
 
@@ -39,19 +39,20 @@ class Uplift:
         if not 0 <= self.chance <= 1 or not self.gains or min(self.gains) < 1:
             raise ValueError("an uplift needs a chance from 0 to 1 and at least one positive gain")
 
-    def outcomes(self) -> list[tuple[int, float]]:
+    def outcomes(self) -> dict[int, float]:
         """Each number of extra views an eligible user can get, with its probability."""
-        return [(0, 1 - self.chance), *[(g, self.chance / len(self.gains)) for g in self.gains]]
+        shares = {gain: self.gains.count(gain) / len(self.gains) for gain in self.gains}
+        return {0: 1 - self.chance} | {gain: self.chance * share for gain, share in shares.items()}
 
     def moment(self, order: int) -> float:
-        return sum(gain**order * probability for gain, probability in self.outcomes())
+        return sum(gain**order * probability for gain, probability in self.outcomes().items())
 
     def extra_likes(self, ctr: float) -> list[float]:
         """The probabilities of 0, 1, ... extra likes for an eligible user with this CTR."""
         return [
             sum(
                 probability * math.comb(gain, likes) * ctr**likes * (1 - ctr) ** (gain - likes)
-                for gain, probability in self.outcomes()
+                for gain, probability in self.outcomes().items()
                 if gain >= likes
             )
             for likes in range(max(self.gains) + 1)
@@ -68,6 +69,21 @@ def apply_uplift(users: DataFrame, uplift: Uplift = Uplift(), seed: int = 0) ->
     )
 
 
+def expected_views(users: DataFrame, uplift: Uplift = Uplift()) -> DataFrame:
+    """The exact share of users with each number of views, without and with the uplift."""
+    outcomes = {gain: {"probability": F.lit(float(p))} for gain, p in uplift.outcomes().items()}
+    gain, is_eligible = F.col("gain"), F.col("views") >= uplift.min_views
+    return (
+        value_distribution(users, "views")
+        .select("*", fan_out("gain", outcomes))
+        .groupBy((F.col("views") + F.when(is_eligible, gain).otherwise(0)).alias("views"))
+        .agg(
+            F.sum(F.when(gain == 0, F.col("p")).otherwise(0.0)).alias("control_share"),
+            F.sum(F.col("p") * F.col("probability")).alias("test_share"),
+        )
+    )
+
+
 def likes_moments(
     users: DataFrame, uplift: Uplift = Uplift(), thresholds: Sequence[int] = ()
 ) -> DataFrame:
@@ -184,7 +200,7 @@ def sample_size_search(
 _SPLIT_SUMS = [f"{side}_{power}" for side in ("control", "plain", "lifted") for power in range(3)]
 
 
-def _split_sums(users: DataFrame, uplift: Uplift, replicates: int, seed: int) -> DataFrame:
+def _split_sums(cells: DataFrame, uplift: Uplift, replicates: int, seed: int) -> DataFrame:
     def split(random: np.random.Generator, count: int, views: float, likes: float) -> np.ndarray:
         tested = random.binomial(count, 0.5, replicates)
         chances = np.clip(uplift.extra_likes(min(1.0, likes / views) if views else 0.0), 0, 1)
@@ -192,7 +208,7 @@ def _split_sums(users: DataFrame, uplift: Uplift, replicates: int, seed: int) ->
         lifted = np.einsum("pg,rg->pr", powers, random.multinomial(tested, chances))
         return np.concatenate([powers[:, :1] * (count - tested), powers[:, :1] * tested, lifted])
 
-    return replicate_sums(users, ["tier"], split, _SPLIT_SUMS, seed)
+    return replicate_sums(cells, ["tier"], split, _SPLIT_SUMS, seed)
 
 
 def empirical_power(
@@ -206,12 +222,13 @@ def empirical_power(
     """The share of random splits of the real users in which a t-test on likes detects the uplift.
 
     Unlike ``likes_moments`` this keeps each user's own pairing of views and CTR, and assumes no
-    normality. One set of splits serves all ``thresholds``. ``users`` is read twice.
+    normality. One set of splits serves all ``thresholds``.
     """
     thresholds = list(thresholds or [uplift.min_views])
     views, threshold = F.col("views"), F.col("min_views")
     highest_reached = F.greatest(F.lit(-1), *[F.when(views >= t, t) for t in thresholds])
-    splits = _split_sums(users.withColumn("tier", highest_reached), uplift, replicates, seed)
+    cells = merge_cells(users.withColumn("tier", highest_reached), ["tier"])
+    splits = _split_sums(cells, uplift, replicates, seed)
 
     def test_sum(power: int) -> Column:
         lifted = F.when(F.col("tier") >= threshold, F.col(f"lifted_{power}"))
@@ -233,9 +250,9 @@ def empirical_power(
         )
     )
     detections = tests.groupBy("min_views").agg(F.count_if(F.col("p") < significance).alias("hits"))
-    reach = {t: {"eligible_users": F.count_if(views >= t)} for t in thresholds}
+    reach = {t: {"eligible_users": F.zeroifnull(F.sum(F.when(views >= t, F.col("users"))))} for t in thresholds}
     return (
-        users.agg(fan_out("min_views", reach), F.count("*").alias("users"))
+        cells.agg(fan_out("min_views", reach), F.zeroifnull(F.sum("users")).alias("users"))
         .join(detections, "min_views", "left")
         .select(
             "min_views",

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import sums
+from feedlens.operators.frames import each_from
 
 BLOCK_STEPS = 64
 
@@ -52,7 +53,7 @@ def unpack_presence(packed: DataFrame) -> DataFrame:
     """One row per packed row and ``step`` it is present in, so a plain ``count`` is a distinct one."""
     offset = F.col("_offset")
     return (
-        packed.withColumn("_offset", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_STEPS - 1))))
+        packed.withColumn("_offset", each_from(0, BLOCK_STEPS - 1))
         .where(F.getbit("steps", offset) == 1)
         .withColumn("step", F.col("block") + offset)
         .drop("block", "steps", "_offset")

@@ -17,24 +17,29 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from feedlens.functions.columns import sums
 from feedlens.functions.hashing import random_bits
-from feedlens.operators.frames import spread
+from feedlens.lineage import materialize
+from feedlens.operators.frames import parallelism
 
 # Given a generator and a cell's users, views and likes: one row of replicates for each output.
 CellDraw = Callable[[np.random.Generator, int, float, float], np.ndarray]
 
+# A task returns a full set of replicates, which is only worth it for this many cells or more.
+CELLS_PER_TASK = 100
 
-def replicate_sums(
-    units: DataFrame, by: Sequence[str], draw: CellDraw, outputs: Sequence[str], seed: int
-) -> DataFrame:
-    """Add up what ``draw`` gives for each cell, per ``by`` group and ``replicate`` (from 1).
+
+def merge_cells(units: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The number of ``users`` per group and pair of ``views`` and ``likes``, computed once."""
+    return materialize(units.groupBy(*by, "views", "likes").agg(F.count("*").alias("users")))
+
+
+def replicate_sums(cells: DataFrame, by: Sequence[str], draw: CellDraw, outputs: Sequence[str], seed: int) -> DataFrame:
+    """Add up what ``draw`` gives for each of ``merge_cells``, per group and ``replicate`` (from 1).
 
     Each cell has a generator of its own, seeded by its key, so neither partitioning nor a retried
     task changes the result.
     """
-    key = [*by, "views", "likes"]
-    cells = units.groupBy(*key).agg(F.count("*").alias("users"))
     schema = StructType(
-        [units.schema[name] for name in by]
+        [cells.schema[name] for name in by]
         + [StructField("replicate", IntegerType())]
         + [StructField(name, DoubleType()) for name in outputs]
     )
@@ -49,8 +54,10 @@ def replicate_sums(
                 numbers = np.arange(1, totals.shape[1] + 1, dtype=np.int32)
                 yield pd.DataFrame(dict(zip(schema.names, [*group, numbers, *totals])))
 
+    tasks = min(cells.count() // CELLS_PER_TASK + 1, parallelism(cells.sparkSession))
     return (
-        spread(cells.withColumn("seed", random_bits(seed, *key)), "seed")
+        cells.withColumn("seed", random_bits(seed, *by, "views", "likes"))
+        .repartitionByRange(tasks, *by, "seed")
         .sortWithinPartitions(*by)
         .mapInPandas(partial_sums, schema)
         .groupBy(*by, "replicate")

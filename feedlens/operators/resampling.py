@@ -5,11 +5,12 @@ from __future__ import annotations
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.operators.experiments import EXPERIMENT, arm_ctrs, by_arm
-from feedlens.operators.replicates import replicate_sums
+from feedlens.operators.frames import each_from
+from feedlens.operators.replicates import merge_cells, replicate_sums
 from feedlens.operators.sampling import subsamples
 from feedlens.operators.significance import ARMS, mann_whitney, welch_test
 
@@ -18,10 +19,6 @@ BOOTSTRAP_REPLICATES = 2_000
 TESTS = {"mann_whitney": partial(mann_whitney, bounded=True), "welch": welch_test}
 
 
-def _numbers(first: int, last: int) -> Column:
-    return F.explode(F.sequence(F.lit(first), F.lit(last)))
-
-
 def aa_p_values(
     units: DataFrame,
     sizes: DataFrame,
@@ -36,7 +33,7 @@ def aa_p_values(
     """
     keys = [*EXPERIMENT, "replicate"]
     tests = TESTS[test](subsamples(units, sizes, replicates, seed), "ctr", keys)
-    every = sizes.select(*EXPERIMENT, _numbers(1, replicates).alias("replicate"))
+    every = sizes.select(*EXPERIMENT, each_from(1, replicates).alias("replicate"))
     return every.join(tests.select(*keys, "p"), keys, "left")
 
 
@@ -54,7 +51,7 @@ def p_value_histogram(p_values: DataFrame, sizes: DataFrame, bins: int = 100) ->
     """Replicates per equal bin of [0, 1], empty bins included. An undefined ``p`` counts as 1."""
     number = F.least(F.floor(F.coalesce("p", F.lit(1.0)) * bins), F.lit(bins - 1)).cast("int")
     hits = p_values.groupBy(*EXPERIMENT, number.alias("bin")).agg(F.count("*").alias("hits"))
-    every = sizes.select(*EXPERIMENT, _numbers(0, bins - 1).alias("bin"), "sample_size")
+    every = sizes.select(*EXPERIMENT, each_from(0, bins - 1).alias("bin"), "sample_size")
     return every.join(hits, [*EXPERIMENT, "bin"], "left").fillna(0, ["hits"])
 
 
@@ -69,7 +66,8 @@ def poisson_bootstrap(
     def weigh(random: np.random.Generator, users: int, views: float, likes: float) -> np.ndarray:
         return np.outer([views, likes], random.poisson(users, replicates))
 
-    totals = replicate_sums(by_arm(units), [*EXPERIMENT, "arm"], weigh, ["views", "likes"], seed)
+    arms = [*EXPERIMENT, "arm"]
+    totals = replicate_sums(merge_cells(by_arm(units), arms), arms, weigh, ["views", "likes"], seed)
     return (
         totals.withColumns({f"is_{arm}": F.col("arm") == arm for arm in ARMS})
         .groupBy(*EXPERIMENT, "replicate")

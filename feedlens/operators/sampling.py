@@ -19,7 +19,7 @@ from feedlens.functions.hashing import random_bits
 from feedlens.functions.ratios import whole_quotient
 from feedlens.lineage import materialize
 from feedlens.operators.experiments import EXPERIMENT, Experiments, arm_sizes, by_arm
-from feedlens.operators.frames import fan_out, parallelism, spread, stack_rows
+from feedlens.operators.frames import each_from, fan_out, parallelism, spread, stack_rows
 from feedlens.operators.joins import broadcast_if_small
 from feedlens.operators.ranking import running_total
 from feedlens.operators.significance import ARMS
@@ -75,7 +75,7 @@ def subsamples(units: DataFrame, sizes: DataFrame, replicates: int, seed: int) -
     places = pick(random_bits(seed, *EXPERIMENT, "replicate", "is_test"), "users", "sample_size")
     arms = fan_out("is_test", {arm == "test": {"users": f"{arm}_users"} for arm in ARMS})
     requests = sizes.where(F.col("sample_size") > 0).withColumn(
-        "replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates)))
+        "replicate", each_from(1, replicates)
     )
     draws = (
         spread(requests, *EXPERIMENT, "replicate")

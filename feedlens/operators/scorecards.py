@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import sums
 from feedlens.functions.events import action_counts, ctr, is_delivered, one_if
-from feedlens.functions.statistics import normal_tail
+from feedlens.functions.statistics import SIGNIFICANCE, normal_tail
 from feedlens.operators.distributions import histogram
 from feedlens.operators.experiments import (
     EXPERIMENT,
@@ -31,7 +31,6 @@ from feedlens.operators.significance import (
 )
 from feedlens.operators.slices import SLICE, slice_totals
 
-SIGNIFICANCE = 0.05
 RAW_METRICS = ("views", "likes", "ctr")
 ALL_METRICS = (*RAW_METRICS, "smoothed_ctr", "linear_likes")
 SEGMENTS = ("os", "source", "country", "gender")
@@ -116,7 +115,7 @@ def metric_histograms(
     units: DataFrame, experiments: Experiments, metrics: Sequence[str], bins: int = 100
 ) -> DataFrame:
     """Histograms of per-user metrics, on bins that an experiment's two groups share."""
-    values = melt(with_adjusted_metrics(units, experiments), [*EXPERIMENT, "exp_group"], metrics)
+    values = melt(with_adjusted_metrics(units, experiments), UNIT, metrics)
     charts = experiments.count * len(metrics)
     bars = histogram(values, "value", [*EXPERIMENT, "metric"], ["exp_group"], bins, charts)
     return bars.withColumnRenamed("count", "users")

@@ -30,7 +30,9 @@ def forecast_scores(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame
     )
 
 
-def compare_models(scores: DataFrame, by: Sequence[str], rivals: Sequence[str], yardsticks: Sequence[str] = ()) -> DataFrame:
+def compare_models(
+    scores: DataFrame, by: Sequence[str], rivals: Sequence[str], yardsticks: Sequence[str] = ()
+) -> DataFrame:
     """One row per series and ``metric`` with a column per model, and the rival that scores least.
 
     Ties go to the first name in alphabetical order. ``yardsticks`` are shown but cannot win.

@@ -12,10 +12,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.functions.columns import any_of
 from feedlens.functions.dates import dates_between, event_date
 from feedlens.functions.events import PLATFORMS, action_flags, ctr, one_if
 from feedlens.operators.filters import in_period
-from feedlens.operators.frames import literal_rows, melt, stack_rows
+from feedlens.operators.frames import each_from, literal_rows, melt, stack_rows
 from feedlens.operators.joins import join_lookup
 from feedlens.operators.presence import merge_presence, pack_presence, unpack_presence
 from feedlens.operators.slices import ALL, FEED_DIMENSIONS, SLICE, attributes, explode_slices
@@ -122,7 +123,7 @@ def on_every_date(
     keys = [*series.columns, "event_date"]
     zeros = series.select(
         *series.columns,
-        F.explode(F.sequence(F.lit(period.start), F.lit(period.end))).alias("event_date"),
+        each_from(period.start, period.end).alias("event_date"),
         *[F.lit(0).alias(name) for name in metrics if name in COUNT_METRICS],
     )
     filled = stack_rows(daily, zeros).groupBy(*keys).agg(*[F.max(name).alias(name) for name in metrics])
@@ -179,10 +180,7 @@ def series_coverage(days: DataFrame, by: Sequence[str], min_train: int, horizon:
 
 def period_flag(*periods: Period) -> Column:
     """1 where ``event_date`` lies in any of the periods, else 0."""
-    flag = F.lit(False)
-    for period in periods:
-        flag |= F.col("event_date").between(period.start, period.end)
-    return one_if(flag)
+    return one_if(any_of(F.col("event_date").between(period.start, period.end) for period in periods))
 
 
 def with_campaign_flags(

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlens.functions.statistics import SIGNIFICANCE
 from feedlens.operators import resampling, sampling, scorecards
 from feedlens.operators.distributions import histogram
 from feedlens.operators.experiments import EXPERIMENT, Experiments, experiment_units
@@ -30,7 +31,7 @@ def run_aa_test(
     sample_size: int = sampling.SAMPLE_SIZE,
     replicates: int = resampling.AA_REPLICATES,
     test: str = "mann_whitney",
-    significance: float = scorecards.SIGNIFICANCE,
+    significance: float = SIGNIFICANCE,
     seed: int = 0,
 ) -> DataFrame:
     """Check the split: how often do subsamples of two untreated groups differ in CTR?

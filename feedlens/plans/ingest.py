@@ -39,9 +39,9 @@ class LineLoader:
         )
 
     def load(self, lines: DataFrame) -> None:
-        """Store each line once, however often it is offered and wherever an earlier load stopped.
+        """Store the lines that are not stored yet, wherever an earlier load of them stopped.
 
-        Stored lines are recognised by ``line_id``. They are looked for only under the dates and
+        Lines are told apart by ``line_id``. They are looked for only under the dates and
         within the id range of these lines, so the check does not grow with the table.
         """
         is_sound = F.col("status") == LOADED

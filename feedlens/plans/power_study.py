@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.functions.statistics import SIGNIFICANCE
 from feedlens.operators.distributions import ctr_distribution, views_distribution
 from feedlens.operators.experiments import user_totals
 from feedlens.operators.filters import in_period
-from feedlens.operators.power import SIGNIFICANCE, Uplift, even_split_power
+from feedlens.operators.power import Uplift, even_split_power
 from feedlens.periods import Period
 from feedlens.sources.logs import Source, read_feed
 from feedlens.sources.tables import deliver, deliver_all

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators import audience, cohorts, diagnosis, posts, sketches
-from feedlens.operators.filters import trailing_days
+from feedlens.operators.filters import recent_window, trailing_days
+from feedlens.operators.slices import FEED_DIMENSIONS, slice_users
 from feedlens.periods import DAY
-from feedlens.queries.dataset import RUN_DATE, feed
+from feedlens.queries.dataset import CHECK_TIME, RUN_DATE, feed
 
 DROP_DAY = date(2024, 5, 7)
 
@@ -41,6 +42,11 @@ def users_online(spark: SparkSession, folder: str) -> DataFrame:
     return audience.users_online(feed(spark, folder))
 
 
+def users_online_now(spark: SparkSession, folder: str) -> DataFrame:
+    """The users of the fifteen minutes before the check time, overall and per slice."""
+    return slice_users(recent_window(feed(spark, folder), CHECK_TIME, audience.ONLINE_FOR), (), FEED_DIMENSIONS)
+
+
 def retention_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """Day-by-day retention of each day's new users, paid against organic."""
     return cohorts.retention_by_source(feed(spark, folder))

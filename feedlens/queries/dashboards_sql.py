@@ -63,6 +63,12 @@ FROM (
     GROUP BY tick)
 """
 
+USERS_ONLINE_NOW = f"""
+WITH {LOGS}
+SELECT dimension, dimension_value, count(DISTINCT user_id) AS users
+FROM {FEED_SLICES} WHERE time >= '2024-05-19 17:45:00' AND time < '2024-05-19 18:00:00' GROUP BY ALL
+"""
+
 RETENTION_BY_SOURCE = f"""
 WITH {LOGS},
 users AS (

@@ -14,8 +14,9 @@ def _number(name: str) -> str:
     return f"regexp_replace(printf('%.6f', {name}), '\\.?0+$', '')"
 
 
-ALERT_MESSAGE = f"""printf('Alert: %s on %s is %s, against %s a day earlier',
-    metric, os, {_number("current_value")}, {_number("past_value")})"""
+ALERT_MESSAGE = f"""printf('Alert: %s on %s is %s, against %s a day earlier%s',
+    metric, os, {_number("current_value")}, {_number("past_value")},
+    coalesce(printf(' (%+d%%)', round(100 * (current_value - past_value) / nullif(past_value, 0))::BIGINT), ''))"""
 
 
 def windows(point: str = _MINUTE) -> str:

@@ -45,6 +45,11 @@ def uplift_what_if(spark: SparkSession, folder: str) -> DataFrame:
     return power.apply_uplift(_enrolled_users(spark, folder).drop("likes"))
 
 
+def uplift_views_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How views per user are expected to be distributed in the control and the test group."""
+    return power.expected_views(_enrolled_users(spark, folder))
+
+
 def power_study_job(spark: SparkSession, folder: str) -> DataFrame:
     """The power to detect the recommender's effect with the audience split in half."""
     output = scratch_folder(spark, "power-study")
@@ -64,4 +69,4 @@ def sample_size_search(spark: SparkSession, folder: str) -> DataFrame:
 
 def empirical_power(spark: SparkSession, folder: str) -> DataFrame:
     """The power found by splitting the real users 20,000 times, for three view thresholds."""
-    return power.empirical_power(materialize(_enrolled_users(spark, folder)), thresholds=(1, 10, 50))
+    return power.empirical_power(_enrolled_users(spark, folder), thresholds=(1, 10, 50))

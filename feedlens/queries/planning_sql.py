@@ -36,6 +36,14 @@ moments AS (
                  (SELECT avg(rate) FROM rates) AS c1, (SELECT avg(rate * rate) FROM rates) AS c2
           FROM outcomes))"""
 
+EXPECTED_VIEWS = f"""
+WITH {_MOMENTS}
+SELECT views, count(*) FILTER (arm = 'control') / (SELECT count(*) FROM outcomes) AS control_share,
+       count(*) FILTER (arm = 'test') / (SELECT count(*) FROM outcomes) AS test_share
+FROM (SELECT 'control' AS arm, views FROM outcomes UNION ALL SELECT 'test', lifted FROM outcomes)
+GROUP BY views
+"""
+
 _SHIFT = "(test_mean - control_mean) * sqrt(nullif(group_size, 0) / nullif(control_var + test_var, 0))"
 _Z = "1.959963984540054::DOUBLE"
 _POWER = f"abs((shift > {_Z})::INT - {normal_tail(f'abs({_Z} - shift)')}) + {normal_tail(f'{_Z} + shift')}"

@@ -73,7 +73,8 @@ def read_stream(
         # Spark streams folders and patterns only, so a lone file becomes a pattern that matches it.
         folder, slash, file_name = files.escape_glob(location).rpartition("/")
         location = f"{folder}{slash}{{{file_name}}}"
-    return reader.load(location, kind, schema, **TEXT_FORMATS.get(kind, {}))
+    # Date folders may appear at any time, and must not change the stream's columns when they do.
+    return reader.load(location, kind, schema, recursiveFileLookup=True, **TEXT_FORMATS.get(kind, {}))
 
 
 def read_feed(spark: SparkSession, source: Source) -> DataFrame:

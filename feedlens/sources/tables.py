@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from feedlens.lineage import materialize
 from feedlens.sources import files
 from feedlens.sources.logs import split_source
 
+Partition = date | int
+
 FINISHED_MARKER = "_FINISHED"
 
 
@@ -51,7 +54,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows; none if the table is missing."""
-        return self._load([self.location] if self.exists() else [])
+        return self.read_folders([self.location] if self.exists() else [])
 
     def append(self, rows: DataFrame) -> None:
         rows.to(self.schema).write.mode("append").parquet(self.location)
@@ -60,7 +63,8 @@ class Table:
         """Add the rows whose key is not stored yet, and leave stored rows as they are."""
         self.append(rows.join(self.read(), list(key), "left_anti") if self.exists() else rows)
 
-    def _load(self, paths: Sequence[str]) -> DataFrame:
+    def read_folders(self, paths: Sequence[str]) -> DataFrame:
+        """The rows under some of the table's folders."""
         reader = self.spark.read.schema(self.schema)
         if paths:
             reader = reader.option("basePath", self.location)
@@ -73,14 +77,14 @@ class PartitionedTable(Table):
 
     partition: str = "event_date"
 
-    def read_partitions(self, values: Collection[object]) -> DataFrame:
+    def read_partitions(self, values: Collection[Partition]) -> DataFrame:
         """The rows of some partitions, without listing the files of the others."""
-        return self._load([self._folder(value) for value in self._stored(values)])
+        return self.read_folders([self._folder(value) for value in self._stored(values)])
 
     def append(self, rows: DataFrame) -> None:
         rows.to(self.schema).write.mode("append").partitionBy(self.partition).parquet(self.location)
 
-    def replace(self, rows: DataFrame, values: Collection[object]) -> None:
+    def replace(self, rows: DataFrame, values: Collection[Partition]) -> None:
         """Make ``rows`` the whole content of these partitions, and write no other.
 
         Spark stages the new files and swaps them in only after all of them are written. Each
@@ -96,31 +100,31 @@ class PartitionedTable(Table):
         writers = max(1, min(len(values), self.spark.sparkContext.defaultParallelism))
         self._overwrite(rows.repartition(writers, F.xxhash64(self.partition)))
 
-    def mark_finished(self, values: Collection[object]) -> None:
+    def mark_finished(self, values: Collection[Partition]) -> None:
         """Record that partitions are complete. Replacing a partition removes its mark."""
         marks = [f"{self._folder(value)}/{FINISHED_MARKER}" for value in values]
         together(self.spark, *[partial(files.touch, self.spark, mark) for mark in marks])
 
-    def unfinished(self, values: Collection[object]) -> list[object]:
+    def unfinished(self, values: Collection[Partition]) -> list[Partition]:
         """Those of the partitions that are missing, or whose last load did not get to its end."""
         marks = files.find(self.spark, self.location, f"*/{FINISHED_MARKER}")
         finished = {mark.split("/")[-2] for mark in marks}
         return [value for value in values if self._name(value) not in finished]
 
-    def _name(self, value: object) -> str:
+    def _name(self, value: Partition) -> str:
         return f"{self.partition}={value}"
 
-    def _folder(self, value: object) -> str:
+    def _folder(self, value: Partition) -> str:
         return f"{self.location}/{self._name(value)}"
 
-    def _stored(self, values: Collection[object]) -> list[object]:
+    def _stored(self, values: Collection[Partition]) -> list[Partition]:
         return [value for value in values if files.exists(self.spark, self._folder(value))]
 
     def _overwrite(self, rows: DataFrame) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.partition).parquet(self.location)
 
-    def _clear(self, no_rows: DataFrame, value: object) -> None:
+    def _clear(self, no_rows: DataFrame, value: Partition) -> None:
         no_rows.write.mode("overwrite").parquet(self._folder(value))
 
 
@@ -141,23 +145,23 @@ class CatalogTable(PartitionedTable):
         return self.spark.catalog.tableExists(self.location)
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.location).select(*self.schema.names) if self.exists() else self._load([])
+        return self.spark.table(self.location).select(*self.schema.names) if self.exists() else self.read_folders([])
 
-    def read_partitions(self, values: Collection[object]) -> DataFrame:
+    def read_partitions(self, values: Collection[Partition]) -> DataFrame:
         return self.read().where(F.col(self.partition).isin(list(values)))
 
     def append(self, rows: DataFrame) -> None:
         self.create()
         rows.to(self.spark.table(self.location).schema).write.insertInto(self.location)
 
-    def mark_finished(self, values: Collection[object]) -> None:
+    def mark_finished(self, values: Collection[Partition]) -> None:
         pass
 
-    def unfinished(self, values: Collection[object]) -> list[object]:
+    def unfinished(self, values: Collection[Partition]) -> list[Partition]:
         stored = set(self._stored(values))
         return [value for value in values if value not in stored]
 
-    def replace(self, rows: DataFrame, values: Collection[object]) -> None:
+    def replace(self, rows: DataFrame, values: Collection[Partition]) -> None:
         """Overwrite the partitions one by one, by name, whatever the session's overwrite mode."""
         self.create()
         rows = materialize(rows.to(self.spark.table(self.location).schema))
@@ -169,7 +173,7 @@ class CatalogTable(PartitionedTable):
                 rows=rows.where(F.col(self.partition) == F.lit(value)).drop(self.partition),
             )
 
-    def _stored(self, values: Collection[object]) -> list[object]:
+    def _stored(self, values: Collection[Partition]) -> list[Partition]:
         if not self.exists():
             return []
         listed = self.spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", args={"name": self.location})

@@ -8,22 +8,31 @@ read again, so the work per batch does not grow with the history and executors h
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from feedlens.sources.tables import PartitionedTable
+from feedlens.lineage import materialize
+from feedlens.sources import files
+from feedlens.sources.tables import Partition, Table
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream runs: every ``interval``, such as ``1 minute``, or else until it has caught up."""
+    """How a stream runs: every ``interval``, such as ``1 minute``, or else until it has caught up.
+
+    A partition's parts are merged into one total after ``merge_after`` batches, which bounds the
+    number of folders that a batch reads.
+    """
 
     interval: str | None = None
     files_per_batch: int | None = None
+    merge_after: int = 16
 
 
 def start(writer: DataStreamWriter, state: str, pace: Pace) -> StreamingQuery:
@@ -34,34 +43,71 @@ def start(writer: DataStreamWriter, state: str, pace: Pace) -> StreamingQuery:
     return writer.trigger(processingTime=pace.interval).start()
 
 
-def maintain(
-    stream: DataFrame,
-    reduce: Callable[[DataFrame], DataFrame],
-    publish: Callable[[DataFrame, list], None],
-    state: str,
-    pace: Pace,
-    partition: str = "event_date",
-) -> StreamingQuery:
-    """Start a stream that files ``reduce(batch)`` and then calls ``publish(parts, touched)``.
+@dataclass(frozen=True)
+class _Shelf:
+    """Partial aggregates on shared storage, in one folder per partition and batch."""
 
-    ``touched`` lists the partitions that the batch had rows for, and ``parts`` holds what all
-    batches so far have filed under them. A replayed batch overwrites its own files, so it counts
-    once as long as ``publish`` replaces what it writes.
-    """
+    spark: SparkSession
+    location: str
+    schema: StructType
+    partition: str
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        reduced, seen = reduce(batch).hint("rebalance", partition), Observation()
-        parts = PartitionedTable(batch.sparkSession, f"{state}/parts", reduced.schema, partition)
+    def file(self, rows: DataFrame, batch_id: int) -> list[Partition]:
+        """Store rows under a batch, in place of an earlier attempt's, and return their partitions."""
+        seen = Observation()
         (
-            reduced.observe(seen, F.collect_set(partition).alias("touched"))
+            rows.hint("rebalance", self.partition)
+            .observe(seen, F.collect_set(self.partition).alias("partitions"))
             .withColumn("batch", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition, "batch")
-            .parquet(parts.location)
+            .partitionBy(self.partition, "batch")
+            .parquet(self.location)
         )
-        touched = sorted(seen.get["touched"])
-        if touched:
-            publish(parts.read_partitions(touched), touched)
+        return sorted(seen.get["partitions"])
+
+    def batches(self, value: Partition) -> list[int]:
+        return [int(path.rpartition("=")[2]) for path in files.find(self.spark, self._folder(value), "batch=*")]
+
+    def read(self, batches: Mapping[Partition, Sequence[int]]) -> DataFrame:
+        folders = [f"{self._folder(value)}/batch={batch}" for value, numbers in batches.items() for batch in numbers]
+        return Table(self.spark, self.location, self.schema).read_folders(folders)
+
+    def _folder(self, value: Partition) -> str:
+        return f"{self.location}/{self.partition}={value}"
+
+
+@dataclass(frozen=True)
+class RunningAggregate:
+    """An aggregate that is kept up to date partition by partition.
+
+    ``reduce`` turns a batch of events into partial aggregates, and ``merge`` combines those of
+    several batches into rows of the same shape. ``publish`` receives the merged rows of the
+    partitions that a batch touched, and their list. It must replace what it writes, because a batch
+    is replayed after a failure.
+    """
+
+    reduce: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
+    publish: Callable[[DataFrame, list[Partition]], None]
+    partition: str = "event_date"
+
+    def follow(self, stream: DataFrame, state: str, pace: Pace) -> StreamingQuery:
+        """Start the stream, or resume it if ``state`` has been used before."""
+        return start(stream.writeStream.foreachBatch(partial(self._absorb, state, pace)), state, pace)
 
-    return start(stream.writeStream.foreachBatch(handle), state, pace)
+    def _absorb(self, state: str, pace: Pace, batch: DataFrame, batch_id: int) -> None:
+        reduced = self.reduce(batch)
+        parts = _Shelf(batch.sparkSession, f"{state}/parts", reduced.schema, self.partition)
+        totals = _Shelf(batch.sparkSession, f"{state}/totals", reduced.schema, self.partition)
+        touched = parts.file(reduced, batch_id)
+        if not touched:
+            return
+        # A total stands for all parts up to its batch. One left by a failed attempt at this batch may be incomplete.
+        latest = {value: sorted(n for n in totals.batches(value) if n < batch_id)[-1:] for value in touched}
+        newer = {value: [n for n in parts.batches(value) if n > max(latest[value], default=-1)] for value in touched}
+        merged = self.merge(totals.read(latest).unionByName(parts.read(newer)))
+        if crowded := [value for value in touched if len(newer[value]) >= pace.merge_after]:
+            merged = materialize(merged)
+            totals.file(merged.where(F.col(self.partition).isin(crowded)), batch_id)
+        self.publish(merged, touched)

@@ -6,8 +6,9 @@ without losing or repeating a row, and late rows amend the dates they belong to.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from feedlens.sources.logs import Source, read_experiments, read_stream
 from feedlens.sources.outbox import Outbox, with_message_id
 from feedlens.sources.schemas import BIGINT, DATE, DOUBLE, INSTANT, INT, TEXT, schema_of
 from feedlens.sources.tables import PartitionedTable
-from feedlens.streaming.incremental import Pace, maintain, start
+from feedlens.streaming.incremental import Pace, RunningAggregate, start
 
 LIVE_ALERTS = "live_alerts"
 
@@ -84,12 +85,14 @@ def stream_daily_kpis(
     """Keep one row per date with the feed's DAU, views, likes and rounded CTR."""
     table = PartitionedTable(spark, target, DAILY_KPIS)
 
-    def publish(parts: DataFrame, dates: list[date]) -> None:
-        user_days = parts.groupBy("event_date", "user_id").agg(*sums("views", "likes"))
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("event_date", "user_id").agg(*sums("views", "likes"))
+
+    def publish(user_days: DataFrame, dates: list[date]) -> None:
         days = kpis.kpis_of_user_days(user_days)
         table.replace(days.withColumn("ctr", rounded_ratio("likes", "views", CTR_PLACES)), dates)
 
-    return maintain(feed_stream(spark, feed, pace), kpis.user_feed_activity, publish, state, pace)
+    return RunningAggregate(kpis.user_feed_activity, merge, publish).follow(feed_stream(spark, feed, pace), state, pace)
 
 
 def stream_both_dau(
@@ -97,17 +100,19 @@ def stream_both_dau(
 ) -> StreamingQuery:
     """Keep one row per date with the users of both products, whichever row of theirs comes first."""
     table = PartitionedTable(spark, target, BOTH_DAU)
-    products = [F.bool_or(flag).alias(flag) for flag in ("in_feed", "in_messenger")]
+
+    def merge(rows: DataFrame) -> DataFrame:
+        flags = [F.bool_or(flag).alias(flag) for flag in ("in_feed", "in_messenger")]
+        return rows.groupBy("event_date", "user_id").agg(*flags)
 
     def reduce(events: DataFrame) -> DataFrame:
-        return events.groupBy(event_date(), "user_id").agg(*products)
+        return merge(events.withColumn("event_date", event_date()))
 
-    def publish(parts: DataFrame, dates: list[date]) -> None:
-        users = parts.groupBy("event_date", "user_id").agg(*products)
-        both = users.where(F.col("in_feed") & F.col("in_messenger"))
+    def publish(user_days: DataFrame, dates: list[date]) -> None:
+        both = user_days.where(F.col("in_feed") & F.col("in_messenger"))
         table.replace(both.groupBy("event_date").agg(F.count("*").alias("both_dau")), dates)
 
-    return maintain(app_stream(spark, feed, messages, pace), reduce, publish, state, pace)
+    return RunningAggregate(reduce, merge, publish).follow(app_stream(spark, feed, messages, pace), state, pace)
 
 
 def stream_experiment_scorecard(
@@ -124,34 +129,35 @@ def stream_experiment_scorecard(
         listed = Experiments.from_table(read_experiments(events.sparkSession, experiments))
         return experiment_units(events, listed).drop("ctr")
 
-    def publish(parts: DataFrame, touched: list[int]) -> None:
-        units = parts.groupBy(*UNIT).agg(*sums("views", "likes")).withColumn("ctr", ctr())
-        table.replace(ctr_scorecard(units), touched)
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*UNIT).agg(*sums("views", "likes"))
 
-    return maintain(feed_stream(spark, feed, pace), reduce, publish, state, pace, table.partition)
+    def publish(units: DataFrame, touched: list[int]) -> None:
+        table.replace(ctr_scorecard(units.withColumn("ctr", ctr())), touched)
 
+    return RunningAggregate(reduce, merge, publish, table.partition).follow(feed_stream(spark, feed, pace), state, pace)
 
-def _monitor(
-    events: DataFrame, history: PartitionedTable, state: str, pace: Pace, then: Callable[[list[date]], None]
-) -> StreamingQuery:
-    def reduce(batch: DataFrame) -> DataFrame:
-        return monitoring.pack_points(batch.withColumn("event_date", event_date()), by=["event_date"])
 
-    def publish(parts: DataFrame, dates: list[date]) -> None:
-        points = monitoring.unpack_points(merge_presence(parts, monitoring.EVENT_COUNTS))
-        windows = monitoring.window_stats(points).where(F.col("points") > 0)
-        history.replace(windows.withColumn("event_date", utc_date("window_start")), dates)
-        then(dates)
+def _pack_by_date(events: DataFrame) -> DataFrame:
+    return monitoring.pack_points(events.withColumn("event_date", event_date()), by=["event_date"])
+
+
+def _merge_points(parts: DataFrame) -> DataFrame:
+    return merge_presence(parts, monitoring.EVENT_COUNTS)
+
 
-    return maintain(events, reduce, publish, state, pace)
+def _store_windows(history: PartitionedTable, packed: DataFrame, dates: list[date]) -> None:
+    windows = monitoring.window_stats(monitoring.unpack_points(packed)).where(F.col("points") > 0)
+    history.replace(windows.withColumn("event_date", utc_date("window_start")), dates)
 
 
 def stream_monitor_windows(
     spark: SparkSession, feed: Source, messages: Source, history: str, state: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Keep a history of quarter-hour statistics of the six health metrics per platform."""
-    table = PartitionedTable(spark, history, WINDOW_HISTORY)
-    return _monitor(app_stream(spark, feed, messages, pace), table, state, pace, lambda dates: None)
+    publish = partial(_store_windows, PartitionedTable(spark, history, WINDOW_HISTORY))
+    events = app_stream(spark, feed, messages, pace)
+    return RunningAggregate(_pack_by_date, _merge_points, publish).follow(events, state, pace)
 
 
 def _with_neighbours(dates: Collection[date], days: int) -> set[date]:
@@ -177,7 +183,8 @@ def stream_alerts(
     windows = PartitionedTable(spark, history, WINDOW_HISTORY)
     alerts = PartitionedTable(spark, Outbox(spark, outbox).folder(LIVE_ALERTS), ALERTS)
 
-    def judge(changed: list[date]) -> None:
+    def publish(packed: DataFrame, changed: list[date]) -> None:
+        _store_windows(windows, packed, changed)
         dates = _with_neighbours(changed, 1)
         pairs = monitoring.pair_windows(windows.read_partitions(_with_neighbours(dates, -1)))
         raised = (
@@ -187,7 +194,8 @@ def stream_alerts(
         )
         alerts.replace(with_message_id(raised, LIVE_ALERTS, *monitoring.alert_key()), dates)
 
-    return _monitor(app_stream(spark, feed, messages, pace), windows, state, pace, judge)
+    events = app_stream(spark, feed, messages, pace)
+    return RunningAggregate(_pack_by_date, _merge_points, publish).follow(events, state, pace)
 
 
 def _stream_lines(

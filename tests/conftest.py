@@ -2,10 +2,9 @@ import os
 
 import pytest
 
-from feedlens.operators.joins import BROADCAST_SETTING
 from feedlens.session import local_session
 from tests import awkward
-from tests.support import settings, write_tables
+from tests.support import UNHELPFUL, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -19,14 +18,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def unhelpful_spark(spark):
-    """The session far from UTC, and with every table too large to broadcast."""
-    values = {
-        "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "3",
-        BROADCAST_SETTING: "-1",
-    }
-    with settings(spark, values):
+    with settings(spark, UNHELPFUL):
         yield spark
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from itertools import count
@@ -17,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from feedlens.operators.experiments import Experiments
 from feedlens.operators.frames import literal_rows
+from feedlens.operators.joins import BROADCAST_SETTING
 from feedlens.periods import Period
 from feedlens.sources import schemas
 
@@ -29,6 +31,14 @@ TABLES = {
     "campaigns": schemas.CAMPAIGNS,
 }
 
+# Settings that put a session far from UTC, and make every table too large to broadcast.
+UNHELPFUL = {
+    "spark.sql.session.timeZone": "America/St_Johns",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "3",
+    BROADCAST_SETTING: "-1",
+}
+
 
 def at(text):
     """A UTC time in 2024, from ``05-19 17:45``."""
@@ -185,3 +195,17 @@ def stopped_at(owner, name, call=1):
 
     with mock.patch.object(owner, name, stop_or_continue), pytest.raises(Exception, match="stopped on purpose"):
         yield
+
+
+@contextmanager
+def computed_ahead(request, test, compute):
+    """A future of ``compute(**parameters)`` for each selected case of a test.
+
+    Queries on small tables mostly wait for Spark to plan them, so several at once finish much sooner.
+    """
+    pool = ThreadPoolExecutor(5)
+    try:
+        cases = [item for item in request.session.items if item.function is test]
+        yield {case: pool.submit(compute, **case.callspec.params) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)

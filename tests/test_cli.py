@@ -38,7 +38,8 @@ def test_batch_jobs_queries_and_streams_run(spark, awkward_tables, tmp_path, cap
     assert "Feed report for 19 May 2024" in capsys.readouterr().out
     cli.main(["query", "--name", "product_overlap", "--tables", awkward_tables, "--output", str(tmp_path)])
     cli.main(["stream-daily-kpis", "--feed", feed, "--target", f"{tmp_path}/days", "--state", f"{tmp_path}/state"])
-    assert spark.read.parquet(f"{tmp_path}/product_overlap").count() >= spark.read.parquet(f"{tmp_path}/days").count() > 0
+    for table in ("product_overlap", "days"):
+        assert spark.read.parquet(f"{tmp_path}/{table}").count() >= 80
 
 
 def test_queries_are_found_by_name_and_documented(spark):

@@ -184,9 +184,9 @@ def test_a_retried_check_stores_each_alert_and_its_chart_once(spark, tmp_path):
     outbox = Outbox(spark, str(tmp_path))
     for _ in range(2):
         alerts.check_for_alerts(spark, at("05-19 18:00"), *logs, outbox.location)
-    assert rows(outbox.read("alerts"), "message") == [("Alert: views on iOS is 3, against 9 a day earlier",)]
+    assert rows(outbox.read("alerts"), "message") == [("Alert: views on iOS is 3, against 9 a day earlier (-67%)",)]
     chart = spark.read.parquet(outbox.attachment("alerts", "20240519T174500"))
-    assert rows(chart, "metric", "time", "value") == [("views", at("05-19 17:52"), 1), ("views", at("05-19 17:52:01"), 2)]
+    assert rows(chart) == [("iOS", "views", at("05-19 17:52"), 1), ("iOS", "views", at("05-19 17:52:01"), 2)]
 
 
 def test_lines_are_stored_once_however_loads_overlap_or_stop(spark, awkward_tables, tmp_path):

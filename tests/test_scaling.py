@@ -11,11 +11,11 @@ from pyspark.sql.classic.dataframe import DataFrame
 from feedlens.functions.dates import event_date
 from feedlens.operators import joins, kpis, ranking, sampling
 from feedlens.operators.filters import yesterday
-from feedlens.queries import dashboards, engagement, streams
+from feedlens.queries import streams
 from feedlens.queries.catalog import standard_queries
 from feedlens.queries.dataset import RUN_DATE, feed
 from feedlens.sources.logs import read_feed
-from tests.support import settings
+from tests.support import computed_ahead, settings
 
 BATCH_QUERIES = {name: query for name, query in standard_queries().items() if query.__module__ != streams.__name__}
 
@@ -34,10 +34,10 @@ FEED_SCANS = {
 
 def final_plan(df):
     """The plan as adaptive execution ran it."""
-    fresh = df.select("*")
-    fresh._jdf.queryExecution().toRdd().count()
-    text, kept, skip_from = fresh._jdf.queryExecution().executedPlan().toString(), [], None
-    for line in text.splitlines():
+    execution = df.select("*")._jdf.queryExecution()
+    execution.toRdd().count()
+    kept, skip_from = [], None
+    for line in re.split(r"\n(?=[ :+])", execution.executedPlan().toString()):
         depth = len(line) - len(line.lstrip(" :+-"))
         if "== Initial Plan ==" in line and skip_from is None:
             skip_from = depth
@@ -47,39 +47,53 @@ def final_plan(df):
     return "\n".join(kept)
 
 
-def all_plans(query, spark, folder):
-    """The plans of a query's result and of everything it checkpoints, collects or stores on the way."""
-    plans = []
+@pytest.fixture(scope="module")
+def all_plans(spark, realistic_tables):
+    """Gives the plans of a query's result and of all it checkpoints, collects or stores on the way."""
+    recorded = {}
 
     def recording(owner, name, frame_of=lambda df: df):
         original = getattr(owner, name)
 
         def record(self, *arguments, **options):
-            plans.append(final_plan(frame_of(self)))
+            if (plans := recorded.get(frame_of(self).sparkSession)) is not None:
+                plans.append(final_plan(frame_of(self)))
             return original(self, *arguments, **options)
 
         return mock.patch.object(owner, name, record)
 
+    def plans_of(name):
+        session = spark.newSession()
+        session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+        plans = recorded[session] = []
+        plans.append(final_plan(BATCH_QUERIES[name](session, realistic_tables)))
+        return "\n".join(plans)
+
     with (
-        settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}),
         recording(DataFrame, "checkpoint"),
         recording(DataFrame, "collect"),
         recording(DataFrameWriter, "parquet", lambda writer: writer._df),
         recording(DataFrameWriter, "jdbc", lambda writer: writer._df),
     ):
-        plans.append(final_plan(query(spark, folder)))
-    return "\n".join(plans)
+        yield plans_of
+
+
+@pytest.fixture(scope="module")
+def query_plans(request, all_plans):
+    with computed_ahead(request, test_no_query_pairs_all_rows_runs_python_per_row_or_rescans, all_plans) as plans:
+        yield plans
 
 
 @pytest.mark.parametrize("name", BATCH_QUERIES)
-def test_no_query_pairs_all_rows_runs_python_per_row_or_rescans_the_feed(spark, small_tables, name):
-    plans = all_plans(BATCH_QUERIES[name], spark, small_tables)
+def test_no_query_pairs_all_rows_runs_python_per_row_or_rescans(request, query_plans, name):
+    plans = query_plans[request.node].result()
+    assert "FileScan" in plans
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plans)
     assert len(re.findall(r"FileScan.*feed_actions", plans)) <= FEED_SCANS.get(name, 1)
 
 
-def test_dates_and_columns_reach_the_scan(spark, small_tables):
-    plan = all_plans(engagement.weekly_feed_kpis, spark, small_tables)
+def test_dates_and_columns_reach_the_scan(all_plans):
+    plan = all_plans("weekly_feed_kpis")
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(time,.*LessThan\(time,", plan)
     assert "ReadSchema: struct<user_id:bigint,action:string,time:timestamp>" in plan
 
@@ -92,8 +106,8 @@ def test_a_log_stored_by_date_is_pruned_to_its_partitions(spark, small_tables, t
     assert re.search(r"PartitionFilters: [^\]]*>= 2024-05-19[^\]]*<= 2024-05-19", plan)
 
 
-def test_top_lists_are_trimmed_before_they_are_shuffled(spark, small_tables):
-    assert re.search("WindowGroupLimit.*Partial", all_plans(dashboards.top_posts_weekly, spark, small_tables))
+def test_top_lists_are_trimmed_before_they_are_shuffled(all_plans):
+    assert re.search("WindowGroupLimit.*Partial", all_plans("top_posts_weekly"))
 
 
 @pytest.fixture

@@ -4,8 +4,9 @@ from datetime import timedelta
 
 import pytest
 
+from feedlens.operators.frames import literal_rows
 from feedlens.operators.monitoring import ALERT
-from feedlens.plans.ingest import LineLoader
+from feedlens.plans.ingest import LineLoader, load_feed_lines
 from feedlens.queries import engagement_sql, experiments_sql, reporting_sql, streams_sql
 from feedlens.queries.dataset import path
 from feedlens.sources import schemas
@@ -27,7 +28,7 @@ from tests.support import (
     write_file,
 )
 
-FILE_BY_FILE = Pace(files_per_batch=1)
+FILE_BY_FILE = Pace(files_per_batch=1, merge_after=2)
 
 
 class Site:
@@ -73,7 +74,8 @@ def test_daily_kpis(spark, site, awkward_tables):
 
 
 def test_users_of_both_products(spark, site, awkward_tables):
-    site.run_in_pieces(lambda: jobs.stream_both_dau(spark, site.feed, site.messages, site.table, site.state))
+    pace = Pace(merge_after=1)
+    site.run_in_pieces(lambda: jobs.stream_both_dau(spark, site.feed, site.messages, site.table, site.state, pace))
     assert_matches_sql(Table(spark, site.table, jobs.BOTH_DAU).read(), engagement_sql.BOTH_PRODUCTS_DAU, awkward_tables)
 
 
@@ -84,7 +86,8 @@ def test_experiment_scorecard(spark, site, awkward_tables):
 
 
 def test_windows_and_alerts(spark, site, awkward_tables):
-    site.run_in_pieces(lambda: jobs.stream_alerts(spark, site.feed, site.messages, site.table, site.outbox, site.state))
+    folders = site.feed, site.messages, site.table, site.outbox, site.state
+    site.run_in_pieces(lambda: jobs.stream_alerts(spark, *folders, pace=FILE_BY_FILE))
     history = Table(spark, site.table, jobs.WINDOW_HISTORY).read().drop("shown_value", "event_date")
     assert_matches_sql(history, streams_sql.WINDOW_HISTORY, awkward_tables)
     standing = Outbox(spark, site.outbox).read(jobs.LIVE_ALERTS, jobs.ALERTS).select(*ALERT)
@@ -121,12 +124,14 @@ def test_late_rows_raise_amend_and_withdraw_an_alert(spark, site):
     assert after("05-18 10:07", 3) == []
 
 
-def test_a_running_stream_picks_up_new_files(spark, site):
+def test_a_running_stream_picks_up_new_files_and_loaded_dates(spark, site):
     stream = jobs.stream_both_dau(spark, site.feed, site.messages, site.table, site.state, Pace("100 milliseconds"))
     try:
-        for arrivals in [{"message_actions": [message(1, None, "05-19 23:00")]}, {"feed_actions": [action(1, "05-19 01:00")]}]:
-            site.arrive(**arrivals)
-            stream.processAllAvailable()
+        site.arrive(message_actions=[message(1, None, "05-19 23:00")])
+        stream.processAllAvailable()
+        line = "1\t2\tview\t2024-05-19 01:00:00\tiOS\tads\tVelmora\t0\t1\t30"
+        load_feed_lines(spark, literal_rows(spark, [(1, "a.tsv", line)], schemas.LINES), site.feed, site.outbox)
+        stream.processAllAvailable()
     finally:
         stream.stop()
     assert rows(Table(spark, site.table, jobs.BOTH_DAU).read()) == [(day("05-19"), 1)]
