@@ -42,6 +42,7 @@ JOBS: dict[str, Callable[..., object]] = {
     "backfill-slice-report": slice_report.backfill_report,
     "restate-slice-report": slice_report.restate_report,
     "user-summary": user_summary.merge_user_summary,
+    "publish-slice-report": database_report.publish_slice_report,
     "publish-group-activity": database_report.publish_group_activity,
     "feed-report": morning_reports.send_feed_report,
     "app-report": morning_reports.send_app_report,

@@ -51,6 +51,7 @@ class Fit(NamedTuple):
     """What each parameter set makes of each series."""
 
     sse: np.ndarray  # sum of squared one-step errors
+    misfit: np.ndarray  # the same plus the ridge penalties
     freedom: np.ndarray  # observations left after those spent on the season
     log_evidence: np.ndarray  # likelihood, with coefficients and noise integrated out
     baseline: np.ndarray  # prediction per day ahead, with future regressors at 0
@@ -114,13 +115,14 @@ def fit(model: DampedTrend, values: np.ndarray, regressors: np.ndarray, paramete
     remainder = ahead[:, :, 0] - (coefficients * ahead[:, :, 1:]).sum(2)
     effects = coefficients * inputs[..., days:]
     freedom = seen.sum((2, 3)) - model.season
-    misfit = sse + (penalty * coefficients[..., 0] ** 2).sum(-1) + ERROR_FLOOR
+    misfit = sse + (penalty * coefficients[..., 0] ** 2).sum(-1)
     alpha, beta, gamma = (parameters[..., index, None] for index in range(3))
     later = alpha + beta * np.cumsum(model.damping**steps) + gamma * (steps % model.season == 0)
     return Fit(
         sse=sse,
+        misfit=misfit,
         freedom=freedom,
-        log_evidence=-(np.maximum(freedom, 1) * np.log(misfit) + np.linalg.slogdet(precision)[1]) / 2,
+        log_evidence=-(np.maximum(freedom, 1) * np.log(misfit + ERROR_FLOOR) + np.linalg.slogdet(precision)[1]) / 2,
         baseline=remainder + effects[:, :, 0],
         lift=effects[:, :, 1:].sum(2),
         echo=np.concatenate([np.ones_like(alpha), later[..., :-1]], -1),

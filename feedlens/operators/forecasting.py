@@ -54,6 +54,12 @@ def pack_series(series: DataFrame, by: Sequence[str], regressors: Sequence[str]
     )
 
 
+def regressor_matrix(packed: np.ndarray, regressors: int, days: int) -> np.ndarray:
+    """Rows of packed ``regressors`` as series by regressor by day, with 0 on the days they do not reach."""
+    padded = np.pad(packed, [(0, 0), (0, days * regressors - packed.shape[1])])
+    return padded.reshape(len(packed), days, regressors).swapaxes(1, 2)
+
+
 def _batched(compute: Callable[..., Sequence[np.ndarray]], outputs: Sequence[str]) -> Callable[..., Column]:
     """A UDF of a values and a regressors array that hands equally long rows to ``compute`` together."""
 
@@ -90,9 +96,7 @@ def _predict(
     parts = ("baseline", "lift", "deviation")
 
     def compute(values: np.ndarray, inputs: np.ndarray) -> list[np.ndarray]:
-        count, days = len(values), values.shape[1] + horizon
-        padded = np.pad(inputs, [(0, 0), (0, days * regressors - inputs.shape[1])])
-        fitted = fit(model, values, padded.reshape(count, days, regressors).swapaxes(1, 2), model.grid())
+        fitted = fit(model, values, regressor_matrix(inputs, regressors, values.shape[1] + horizon), model.grid())
         return [part for estimator in estimators for part in predict(fitted, values, estimator)]
 
     train_days = F.col("train_days")

@@ -70,32 +70,32 @@ def monitor_points(
     return unpack_points(pack_points(events, grain, platforms), grain)
 
 
-def window_summary() -> Column:
-    """An aggregate over a window's points that gives one row per ``metric``.
+def summarize_points(points: DataFrame, window: Column) -> DataFrame:
+    """One row per ``window``, OS and ``metric``.
 
     ``points`` counts the non-null values, which ``mean_value`` and ``std_value`` describe.
     ``window_value`` is their sum, or for CTR the pooled ratio; ``shown_value`` is how alerts print it.
     """
+    is_ctr, total = F.col("metric") == "ctr", F.zeroifnull(F.sum("value"))
     shown_ctr = rounded_ratio(F.sum("likes"), F.sum("views"), CTR_PLACES)
-    summaries = {}
-    for metric in HEALTH_METRICS:
-        total = F.zeroifnull(F.sum(metric)).cast("double")
-        summaries[metric] = {
-            "points": F.count(metric).cast("int"),
-            "mean_value": F.avg(metric),
-            "std_value": F.sqrt(variance(metric)),
-            "window_value": pooled_ctr() if metric == "ctr" else total,
-            "shown_value": shown_ctr if metric == "ctr" else total,
-        }
-    return fan_out("metric", summaries)
+    return (
+        melt(points, points.columns, HEALTH_METRICS)
+        .groupBy(window, "os", "metric")
+        .agg(
+            F.count("value").cast("int").alias("points"),
+            F.avg("value").alias("mean_value"),
+            F.sqrt(variance("value")).alias("std_value"),
+            F.when(is_ctr, pooled_ctr()).otherwise(total).alias("window_value"),
+            F.when(is_ctr, shown_ctr).otherwise(total).alias("shown_value"),
+        )
+    )
 
 
-def window_stats(
-    points: DataFrame, length: timedelta = QUARTER_HOUR, origin: datetime = EPOCH
-) -> DataFrame:
-    """``window_summary`` per half-open window and OS. One window starts at ``origin``."""
-    start = floor_time("time", length, origin).alias("window_start")
-    return points.groupBy(start, "os").agg(window_summary())
+def window_stats(points: DataFrame, length: timedelta = QUARTER_HOUR, origin: datetime = EPOCH) -> DataFrame:
+    """``summarize_points`` over half-open windows, one of which starts at ``origin``."""
+    # Gathering each window's points first moves them once, rather than once per metric.
+    placed = points.withColumn("window_start", floor_time("time", length, origin)).repartition("window_start", "os")
+    return summarize_points(placed, F.col("window_start"))
 
 
 def day_before(name: str, lag: timedelta = DAY) -> Column:

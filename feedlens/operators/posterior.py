@@ -11,8 +11,9 @@ by independence Metropolis-Hastings, with a proposal that each chain tunes in it
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -21,15 +22,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedlens.functions.hashing import random_bits
-from feedlens.operators.damped_trend import DampedTrend, Fit, fit
-from feedlens.operators.forecasting import HORIZON, pack_series
-from feedlens.operators.frames import each_of, melt, spread
+from feedlens.operators.damped_trend import DampedTrend, fit
+from feedlens.operators.forecasting import HORIZON, pack_series, regressor_matrix
+from feedlens.operators.frames import each_from, melt, spread
 
 PARAMETERS = ("alpha", "beta", "gamma", "sigma")
 
 # The upper ends of the priors: of alpha, of beta as a share of alpha, and of gamma.
 PRIOR_LIMITS = (1.0, 0.5, 0.5)
 
+# The proposal is a logistic, refitted after each warm-up stage. Its scale is a share of the spread
+# seen so far that makes it somewhat wider than the posterior, so that the tails are covered.
+WARMUP_STAGES = 2
+PROPOSAL_WIDTH = 0.7
+LEAST_SCALE = 0.6
+
+# A chain keeps one in this many of its states.
+THINNING = 3
+
 # Chains count as converged below this split R-hat.
 CONVERGED_BELOW = 1.05
 
@@ -54,66 +64,75 @@ def _smoothing(position: np.ndarray) -> np.ndarray:
     return np.stack([alpha, alpha * beta_share, gamma], -1)
 
 
-def _run_chain(
-    model: DampedTrend, values: np.ndarray, horizon: int, sampling: Sampling, random: np.random.Generator
-) -> dict[str, Sequence]:
-    logs, no_regressors = np.log1p(values)[None], np.empty((1, 0, len(values) + horizon))
+def _walk(
+    weigh: Callable[[np.ndarray], np.ndarray], sampling: Sampling, random: np.random.Generator
+) -> np.ndarray:
+    """One chain of smoothing parameters, given their log likelihood. All proposals are weighed at once."""
 
-    def propose(centre: np.ndarray, scale: np.ndarray, count: int) -> tuple[np.ndarray, Fit, np.ndarray]:
+    def propose(centre: np.ndarray, scale: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         steps = random.logistic(size=(count, 3))
         position = centre + scale * steps
-        fitted = fit(model, logs, no_regressors, _smoothing(position))
-        return position, fitted, fitted.log_evidence[0] + _logistic_density(position) - _logistic_density(steps)
+        return position, weigh(_smoothing(position)) + _logistic_density(position) - _logistic_density(steps)
 
-    position, _, merit = propose(np.zeros(3), np.ones(3), sampling.warmup)
-    share = np.exp(merit - merit.max())
-    centre = np.average(position, 0, share)
-    # A logistic of scale 0.7 s is about a quarter wider than a spread of s, so the tails are covered.
-    scale = np.maximum(0.7 * np.sqrt(np.average((position - centre) ** 2, 0, share)), 0.3)
+    centre, scale = np.zeros(3), np.ones(3)
+    for _ in range(WARMUP_STAGES):
+        position, merit = propose(centre, scale, sampling.warmup // WARMUP_STAGES)
+        share = np.exp(merit - merit.max())
+        centre = np.average(position, 0, share)
+        scale = np.maximum(PROPOSAL_WIDTH * np.sqrt(np.average((position - centre) ** 2, 0, share)), LEAST_SCALE)
 
-    position, fitted, merit = propose(centre, scale, 2 * sampling.draws)
+    position, merit = propose(centre, scale, THINNING * sampling.draws)
     visited, current = [], 0
     for candidate, slack in enumerate(random.exponential(size=len(merit))):
         current = candidate if merit[candidate] + slack > merit[current] else current
         visited.append(current)
-    kept = visited[1::2]
+    return _smoothing(position[visited[THINNING - 1 :: THINNING]])
 
-    sigma = np.sqrt(fitted.sse[0, kept] / random.chisquare(max(fitted.freedom.item(), 1), len(kept)))
-    shocks = random.normal(size=(len(kept), horizon))
-    wander = np.array([np.convolve(s, echo)[:horizon] for s, echo in zip(shocks, fitted.echo[kept])])
-    wander += fitted.sway[0, kept, 0] * random.normal(size=(len(kept), 1))
-    paths = np.maximum(np.expm1(fitted.baseline[0, kept] + sigma[:, None] * wander), 0)
-    return dict(zip(PARAMETERS, [*_smoothing(position[kept]).T, sigma]), path=list(paths))
+
+def _run_chain(
+    model: DampedTrend, values: np.ndarray, regressors: np.ndarray, sampling: Sampling, random: np.random.Generator
+) -> dict[str, Sequence]:
+    """Draws of the parameters, and for each a path with its own shocks and errors in the coefficients."""
+    fit_under = partial(fit, model, np.log1p(values)[None], regressors)
+    parameters = _walk(lambda candidates: fit_under(candidates).log_evidence[0], sampling, random)
+    fitted = fit_under(parameters)
+    draws, coefficients, horizon = fitted.sway[0].shape
+    sigma = np.sqrt(fitted.misfit[0] / random.chisquare(max(fitted.freedom.item(), 1), draws))
+    shocks = np.array([np.convolve(random.normal(size=horizon), echo)[:horizon] for echo in fitted.echo])
+    slips = (fitted.sway[0] * random.normal(size=(draws, coefficients, 1))).sum(1)
+    paths = np.expm1(fitted.baseline[0] + fitted.lift[0] + sigma[:, None] * (shocks + slips))
+    return dict(zip(PARAMETERS, [*parameters.T, sigma]), path=list(np.maximum(paths, 0)))
 
 
 def posterior_draws(
     series: DataFrame,
     by: Sequence[str],
     horizon: int = HORIZON,
+    regressors: Sequence[str] = (),
     sampling: Sampling = Sampling(),
     model: DampedTrend = DampedTrend(),
 ) -> DataFrame:
-    """One row per series, ``chain`` and ``draw``: the parameters, and a ``path`` from ``path_start`` on."""
-    chains = pack_series(series, by).select(
-        *by,
-        F.date_add("first_date", F.size("values")).alias("path_start"),
-        each_of(range(1, sampling.chains + 1)).alias("chain"),
-        "values",
+    """One row per series, ``chain`` and ``draw``: the parameters, and a ``path`` from ``path_start`` on.
+
+    The input is that of ``forecasting.forecast``.
+    """
+    chains = pack_series(series, by, regressors).withColumns(
+        {"path_start": F.date_add("first_date", F.size("values")), "chain": each_from(1, sampling.chains)}
     )
-    labels = chains.drop("values").schema
+    labels = [*by, "path_start", "chain"]
     drawn = ["draw int", *[f"{name} double" for name in PARAMETERS], "path array<double>"]
-    schema = StructType([*labels, *StructType.fromDDL(", ".join(drawn))])
-    names = labels.names
+    schema = StructType([*chains.select(*labels).schema, *StructType.fromDDL(", ".join(drawn))])
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in (row for batch in batches for row in batch.to_dict("records")):
-            random = np.random.default_rng(row["seed"])
-            draws = _run_chain(model, row["values"].astype(float), horizon, sampling, random)
+            values = row["values"].astype(float)
+            inputs = regressor_matrix(row["regressors"].astype(float)[None], len(regressors), len(values) + horizon)
+            draws = _run_chain(model, values, inputs, sampling, np.random.default_rng(row["seed"]))
             numbers = np.arange(1, sampling.draws + 1, dtype=np.int32)
-            yield pd.DataFrame({**{name: row[name] for name in names}, "draw": numbers, **draws})
+            yield pd.DataFrame({**{name: row[name] for name in labels}, "draw": numbers, **draws})
 
     seeded = chains.withColumn("seed", random_bits(sampling.seed, *by, "chain"))
-    return spread(seeded, *by, "chain").mapInPandas(sample, schema)
+    return spread(seeded, "seed").mapInPandas(sample, schema)
 
 
 def convergence(draws: DataFrame, by: Sequence[str], sampling: Sampling = Sampling()) -> DataFrame:

@@ -102,6 +102,7 @@ def run_posterior_forecast(
     feed: Source,
     output: str,
     history: Period,
+    flashmobs: Sequence[Period] = (),
     horizon: int = forecasting.HORIZON,
     sampling: Sampling = Sampling(),
 ) -> DataFrame:
@@ -111,7 +112,8 @@ def run_posterior_forecast(
     ``convergence`` per parameter. The returned ``r_hat`` is the worst of a slice's parameters.
     """
     past = slice_history(read_feed(spark, feed), history, ["dau"])
-    draws = deliver(posterior.posterior_draws(past, SLICE, horizon, sampling), output, "draws")
+    frame = future_frame(past, SLICE, ["value"], history.end, horizon).withColumn(REGRESSOR, period_flag(*flashmobs))
+    draws = deliver(posterior.posterior_draws(frame, SLICE, horizon, [REGRESSOR], sampling), output, "draws")
     results = deliver_all(
         output, bands=posterior.posterior_bands(draws, SLICE), convergence=posterior.convergence(draws, SLICE, sampling)
     )

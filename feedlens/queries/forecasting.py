@@ -113,4 +113,4 @@ def dau_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
 def posterior_forecast_draws(spark: SparkSession, folder: str) -> DataFrame:
     """Every slice's DAU four weeks ahead from 1,000 posterior paths, with a convergence check."""
     output = scratch_folder(spark, "posterior-forecast")
-    return jobs.run_posterior_forecast(spark, feed(spark, folder), output, HISTORY)
+    return jobs.run_posterior_forecast(spark, feed(spark, folder), output, HISTORY, [FLASHMOB])

@@ -20,12 +20,16 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Database:
-    """Connection settings. ``properties`` are passed to JDBC, such as ``user`` and ``password``."""
+    """Connection settings. ``properties`` are passed to JDBC, such as ``user`` and ``password``.
+
+    ``text_type`` replaces Spark's column type for text where that is a CLOB, which cannot be compared.
+    """
 
     url: str
     schema: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    text_type: str | None = None
 
     def read_query(
         self, spark: SparkSession, query: str, split: tuple[str, object, object] | None = None
@@ -68,6 +72,9 @@ class Database:
 
     def _append(self, rows: DataFrame, table: str) -> None:
         writer = rows.write.option("numPartitions", self.connections)
+        texts = [name for name, kind in rows.dtypes if kind == "string"]
+        if self.text_type and texts:
+            writer = writer.option("createTableColumnTypes", ", ".join(f"{name} {self.text_type}" for name in texts))
         writer.jdbc(self.url, table, "append", dict(self.properties))
 
     @contextmanager
@@ -97,4 +104,4 @@ def embedded_database(spark: SparkSession) -> Database:
     logger.warning("using a stand-in for the report database: %s", limit)
     # Derby would otherwise leave a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return Database(f"jdbc:derby:memory:feedlens_{uuid.uuid4().hex};create=true", "reports")
+    return Database(f"jdbc:derby:memory:feedlens_{uuid.uuid4().hex};create=true", "reports", text_type="VARCHAR(32672)")

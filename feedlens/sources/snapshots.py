@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedlens.sources import files
+from feedlens.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -30,8 +31,8 @@ class SnapshotTable:
     def read(self) -> DataFrame:
         """The current version; no rows before the first."""
         version, _ = self._current()
-        paths = [self._folder(version)] if version else []
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        folder = self._folder(version)
+        return Table(self.spark, folder, self.schema).read_folders([folder] if version else [])
 
     def commit(self, rows: DataFrame, position: int) -> None:
         version = self._current()[0] + 1

@@ -65,9 +65,10 @@ class Table:
 
     def read_folders(self, paths: Sequence[str]) -> DataFrame:
         """The rows under some of the table's folders."""
-        reader = self.spark.read.schema(self.schema)
-        if paths:
-            reader = reader.option("basePath", self.location)
+        if not paths:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            return self.spark.range(1).select(*nulls).limit(0)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.location)
         return reader.parquet(*paths).select(*self.schema.names)
 
 

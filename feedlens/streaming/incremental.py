@@ -106,7 +106,9 @@ class RunningAggregate:
         # A total stands for all parts up to its batch. One left by a failed attempt at this batch may be incomplete.
         latest = {value: sorted(n for n in totals.batches(value) if n < batch_id)[-1:] for value in touched}
         newer = {value: [n for n in parts.batches(value) if n > max(latest[value], default=-1)] for value in touched}
-        merged = self.merge(totals.read(latest).unionByName(parts.read(newer)))
+        merged = totals.read(latest).unionByName(parts.read(newer))
+        if any(len(latest[value] + newer[value]) > 1 for value in touched):
+            merged = self.merge(merged)
         if crowded := [value for value in touched if len(newer[value]) >= pace.merge_after]:
             merged = materialize(merged)
             totals.file(merged.where(F.col(self.partition).isin(crowded)), batch_id)

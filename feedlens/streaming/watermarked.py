@@ -43,16 +43,17 @@ def closed_windows(
     grain: timedelta = monitoring.MINUTE,
     length: timedelta = monitoring.QUARTER_HOUR,
 ) -> DataFrame:
-    """The ``window_summary`` of each finished window and platform, from a stream of ``app_events``."""
-    return (
+    """The statistics of each finished window and platform, from a stream of ``app_events``."""
+    points = (
         events.where(F.col("os").isin(*PLATFORMS))
         .withWatermark("time", _interval(lateness))
         .groupBy(F.window("time", _interval(grain)), "os", *monitoring.PRODUCT_USER)
         .agg(*sums(*monitoring.EVENT_COUNTS))
         .groupBy("window", "os")
         .agg(*monitoring.point_metrics())
-        .groupBy(F.window("window", _interval(length)), "os")
-        .agg(monitoring.window_summary())
+    )
+    return (
+        monitoring.summarize_points(points, F.window("window", _interval(length)))
         .where(F.col("points") > 0)
         .select(F.col("window.start").alias("window_start"), "*")
         .drop("window")

@@ -220,6 +220,14 @@ def test_publishing_to_a_database_twice_changes_nothing(spark, awkward_logs, awk
     assert_matches_sql(totals, reporting_sql.GROUP_TOTALS, awkward_tables)
 
 
+def test_the_slice_report_makes_the_trip_to_a_database_intact(spark, awkward_logs, tmp_path):
+    stored = slice_report.load_daily_report(spark, RUN_DATE, *awkward_logs, str(tmp_path))
+    database = embedded_database(spark)
+    for _ in range(2):
+        database_report.publish_slice_report(spark, str(tmp_path), database, Period.before(RUN_DATE, 3))
+    assert rows(database.read_query(spark, "SELECT * FROM {db}.slice_report")) == rows(stored)
+
+
 def test_the_aa_job_delivers_every_p_value_and_their_histogram(spark, realistic_tables, tmp_path):
     feed = dataset.feed(spark, realistic_tables)
     verdict = experiments.run_aa_test(spark, feed, str(tmp_path), BASELINE_WEEK, (2, 3), 20, replicates=500).first()
