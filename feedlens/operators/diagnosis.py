@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedlens.functions.dates import event_date
@@ -13,6 +13,7 @@ from feedlens.functions.text import label
 from feedlens.lineage import materialize
 from feedlens.operators.filters import in_period, on_dates
 from feedlens.operators.frames import literal_rows
+from feedlens.operators.ranking import with_places
 from feedlens.operators.series import daily_metrics
 from feedlens.operators.slices import ALL, AUDIENCE_DIMENSIONS, SLICE, explode_slices
 from feedlens.periods import DAY, Period
@@ -42,14 +43,13 @@ def drill_down(
     )
     # The change times the number of days is a whole number, so equal changes tie exactly.
     scaled_change = baseline_days * users - F.col("earlier")
-    order = Window.partitionBy("dimension").orderBy(scaled_change, "dimension_value")
-    return totals.select(
+    return with_places(totals, ["dimension"], scaled_change, "dimension_value").select(
         *SLICE,
         users,
         (F.col("earlier") / baseline_days).alias("baseline_users"),
         (scaled_change / baseline_days).alias("change"),
         F.try_divide(scaled_change, "earlier").alias("rel_change"),
-        F.row_number().over(order).alias("place"),
+        F.col("place").cast("int"),
     )
 
 

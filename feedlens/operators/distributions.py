@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.columns import ColumnOrName, column
 from feedlens.functions.ratios import floor_percent, whole_quotient
 from feedlens.operators.frames import each_from, spread
-from feedlens.operators.joins import join_figures, with_group_figures
+from feedlens.operators.joins import join_figures, salt, with_group_figures
 
 # Keeps a value that lies on a bin's edge from slipping into the bin below by rounding.
 EDGE_TOLERANCE = 1e-9
@@ -85,7 +85,7 @@ def density(
         F.max(value).alias("high"),
         (F.stddev_samp(value) * F.count("*") ** -0.2).alias("bandwidth"),
     )
-    kernels = spread(values.groupBy(*by, value).count(), value)
+    kernels = spread(values.groupBy(*by, value).count(), *by, salt(value))
     low, high, bandwidth = F.col("low"), F.col("high"), F.col("bandwidth")
     x = low + (high - low) * F.col("grid_point") / (points - 1)
     distance = (x - F.col(value)) / bandwidth

@@ -62,26 +62,20 @@ class Experiments:
         )
         return cls(table, len(pairs), period)
 
-    def during(self, events: DataFrame) -> DataFrame:
-        """Each event once for every experiment that runs on its date, whatever its group."""
-        return join_periods(self._dated(events), self.table, max_periods=self.count)
-
     def enrolled(self, feed: DataFrame) -> DataFrame:
         """Each feed row once for every experiment it takes part in, with its arm flags."""
         group = F.col("exp_group")
         groups = self.table.withColumn(
             "exp_group", F.explode(F.array_distinct(F.array("control_group", "test_group")))
         ).withColumns({f"is_{arm}": group == F.col(f"{arm}_group") for arm in ARMS})
-        return join_periods(self._dated(feed), groups, ["exp_group"], len(ARMS) * self.count)
+        dated = in_period(feed, self.span).withColumn("event_date", event_date())
+        return join_periods(dated, groups, ["exp_group"], len(ARMS) * self.count)
 
     def complete(self, results: DataFrame, counts: Sequence[str], **grid: Column) -> DataFrame:
         """Give every experiment a row per value of the ``grid`` generators, with 0 for ``counts``."""
         rows = self.table.select(*EXPERIMENT, *[value.alias(name) for name, value in grid.items()])
         return rows.join(results, rows.columns, "left").fillna(0, list(counts))
 
-    def _dated(self, events: DataFrame) -> DataFrame:
-        return in_period(events, self.span).withColumn("event_date", event_date())
-
 
 def user_totals(feed: DataFrame) -> DataFrame:
     """``views`` and ``likes`` of every user with a row of any action."""

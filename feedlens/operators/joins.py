@@ -39,6 +39,11 @@ def _measure(df: DataFrame) -> int:
     return df.agg(F.sum(sum(texts, F.lit(_row_bytes(df))))).first()[0] or 0
 
 
+def salt(*columns: str) -> Column:
+    """One of ``SALTS`` numbers that split a hot key. It is a hash, so a retried task picks the same."""
+    return F.pmod(F.hash(*columns), F.lit(SALTS))
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark a frame of fixed-width columns for broadcast if at most ``max_rows`` of them fit."""
     return F.broadcast(df) if _fits(df, max_rows * _row_bytes(df)) else df
@@ -70,7 +75,7 @@ def join_lookup(
     lookup = materialize(lookup)
     if _fits(lookup, _measure(lookup)):
         return join(rows, F.broadcast(lookup), list(on), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
+    salted = rows.withColumn("_salt", salt(*rows.columns))
     copies = lookup.withColumn("_salt", each_from(0, SALTS - 1))
     return join(salted, copies, [*on, "_salt"], how).drop("_salt")
 

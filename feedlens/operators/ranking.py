@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import ColumnOrName, column
-from feedlens.operators.joins import SALTS, join_groups
+from feedlens.lineage import materialize
+from feedlens.operators.joins import join_groups, salt
 
 BLOCKS_PER_DOUBLING = 512
 SMALLEST_SCALE = 1e-9
@@ -59,15 +60,23 @@ def running_total(
     )
 
 
+def with_places(df: DataFrame, by: Sequence[str], *order: ColumnOrName) -> DataFrame:
+    """Number the rows of each group from 1 as ``place``, in an order that may include text.
+
+    The blocks are sampled ranges. They are checkpointed, because sampling again could move them.
+    """
+    ranges = df.repartitionByRange(*by, *order).withColumns({"_range": F.spark_partition_id(), "_one": F.lit(1)})
+    counted = running_total(materialize(ranges), "_one", by, F.col("_range"), *order)
+    return counted.select(*df.columns, (F.col("before") + 1).alias("place"))
+
+
 def midranks(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Rank the non-null values of each group from 1, adding ``midrank`` and ``tie_size``.
 
     Tied rows share the mean of their positions. Ranks are worked out on counts per value and
     joined back with a salt, since one value, such as a CTR of 0, may hold a third of the rows.
     """
-    rows = df.where(F.col(value).isNotNull()).withColumn(
-        "_salt", F.pmod(F.hash(*df.columns), F.lit(SALTS))
-    )
+    rows = df.where(F.col(value).isNotNull()).withColumn("_salt", salt(*df.columns))
     keys = [*by, value, "_salt"]
     ranks = running_total(rows.groupBy(*keys).count(), "count", by, value_block(value), value).select(
         *keys,

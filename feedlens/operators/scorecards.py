@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import sums
-from feedlens.functions.events import action_counts, ctr, is_delivered, one_if
+from feedlens.functions.dates import event_date
+from feedlens.functions.events import action_counts, ctr, one_if
 from feedlens.functions.statistics import SIGNIFICANCE, normal_tail
 from feedlens.operators.distributions import histogram
 from feedlens.operators.experiments import (
@@ -20,7 +21,8 @@ from feedlens.operators.experiments import (
     unit_buckets,
     with_adjusted_metrics,
 )
-from feedlens.operators.frames import each_of, melt, stack_rows
+from feedlens.operators.filters import in_period
+from feedlens.operators.frames import each_of, melt
 from feedlens.operators.significance import (
     ARM_FLAGS,
     ARMS,
@@ -121,17 +123,19 @@ def metric_histograms(
     return bars.withColumnRenamed("count", "users")
 
 
-def _arm_membership() -> list[Column]:
-    return [F.bool_or(flag).alias(flag) for flag in ARM_FLAGS]
+def _participants(feed: DataFrame, experiments: Experiments) -> DataFrame:
+    """One row per experiment and user, with the arms they were seen in and the experiment's dates."""
+    arms = [F.bool_or(flag).alias(flag) for flag in ARM_FLAGS]
+    dates = F.min("start_date").alias("start"), F.max("end_date").alias("end")
+    return experiments.enrolled(feed).groupBy(*EXPERIMENT, "user_id").agg(*arms, *dates)
 
 
 def split_balance(
     feed: DataFrame, experiments: Experiments, significance: float = SIGNIFICANCE
 ) -> DataFrame:
     """Test each experiment's arm sizes against a fair split, and count the users in both arms."""
-    users = experiments.enrolled(feed).groupBy(*EXPERIMENT, "user_id").agg(*_arm_membership())
     in_both = F.count_if(F.col("is_control") & F.col("is_test")).alias("both_users")
-    sizes = users.groupBy(*EXPERIMENT).agg(*arm_sizes(), in_both)
+    sizes = _participants(feed, experiments).groupBy(*EXPERIMENT).agg(*arm_sizes(), in_both)
     control, test = F.col("control_users"), F.col("test_users")
     return (
         experiments.complete(sizes, [*ARM_SIZES, "both_users"])
@@ -157,12 +161,18 @@ def segment_effects(
 
 def messenger_guardrail(feed: DataFrame, messages: DataFrame, experiments: Experiments) -> DataFrame:
     """The t-test on how many messages a feed experiment's units sent while it ran."""
-    user = [*EXPERIMENT, "user_id"]
-    rows = stack_rows(
-        experiments.enrolled(feed).select(*user, *ARM_FLAGS),
-        experiments.during(messages.where(is_delivered())).select(*user, F.lit(1).alias("sent")),
+    sender_days = (
+        in_period(messages, experiments.span)
+        .groupBy(F.col("user_id").alias("sender"), event_date())
+        .agg(F.count("receiver_id").alias("sent"))
+    )
+    while_enrolled = [F.col("sender") == F.col("user_id"), F.col("event_date").between(F.col("start"), F.col("end"))]
+    users = (
+        _participants(feed, experiments)
+        .join(sender_days, while_enrolled, "left")
+        .groupBy(*EXPERIMENT, "user_id", *ARM_FLAGS)
+        .agg(F.zeroifnull(F.sum("sent")).alias("messages"))
     )
-    users = rows.groupBy(*user).agg(*_arm_membership(), F.count("sent").alias("messages"))
     tests = welch_test(users, "messages", EXPERIMENT, beside=arm_sizes())
     return experiments.complete(
         tests.select(*EXPERIMENT, *ARM_SIZES, "control_mean", "test_mean", "t", "p"), ARM_SIZES

@@ -14,6 +14,7 @@ from feedlens.lineage import materialize
 from feedlens.operators.extracts import LOADED, extract_fields, parse_lines
 from feedlens.operators.frames import stack_rows
 from feedlens.sources import schemas
+from feedlens.sources.catalog import CatalogTable
 from feedlens.sources.logs import Source, read_lines
 from feedlens.sources.schemas import BIGINT, DATE, TEXT, schema_of
 from feedlens.sources.tables import PartitionedTable, Table, partitioned_table
@@ -26,7 +27,7 @@ class LineLoader:
     """Sorts lines into a log's table, stored by date, and a quarantine for the damaged ones."""
 
     fields: StructType
-    events: PartitionedTable
+    events: PartitionedTable | CatalogTable
     quarantine: Table
 
     @classmethod

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -22,6 +24,9 @@ from pyspark.sql.types import (
 BIGINT, INT, DOUBLE = LongType(), IntegerType(), DoubleType()
 TEXT, DATE, INSTANT = StringType(), DateType(), TimestampType()
 
+# Output tables are partitioned by a date or an id.
+Partition = date | int
+
 
 def schema_of(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +13,9 @@ from pyspark.sql.types import StructType
 from feedlens.concurrency import together
 from feedlens.lineage import materialize
 from feedlens.sources import files
+from feedlens.sources.catalog import CatalogTable
 from feedlens.sources.logs import split_source
-
-Partition = date | int
+from feedlens.sources.schemas import Partition
 
 FINISHED_MARKER = "_FINISHED"
 
@@ -37,6 +36,11 @@ def deliver_all(folder: str, **results: DataFrame) -> dict[str, DataFrame]:
     return dict(zip(results, together(spark, *[partial(deliver, df, folder, name) for name, df in results.items()])))
 
 
+def overwrite_partitions(rows: DataFrame, location: str, *columns: str) -> None:
+    """Replace just the partitions that ``rows`` has rows for, once all new files are written."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(location)
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files under a declared schema. It expects one writer at a time."""
@@ -88,8 +92,7 @@ class PartitionedTable(Table):
     def replace(self, rows: DataFrame, values: Collection[Partition]) -> None:
         """Make ``rows`` the whole content of these partitions, and write no other.
 
-        Spark stages the new files and swaps them in only after all of them are written. Each
-        partition becomes one file, so this is for aggregates rather than for events.
+        Each partition becomes one file, so this is for aggregates rather than for events.
         """
         rows, stored = rows.to(self.schema), self._stored(values)
         if stored:
@@ -97,9 +100,9 @@ class PartitionedTable(Table):
             rows = materialize(rows)
             filled = {row[0] for row in rows.select(self.partition).distinct().collect()}
             for value in set(stored) - filled:
-                self._clear(rows.drop(self.partition).limit(0), value)
+                rows.drop(self.partition).limit(0).write.mode("overwrite").parquet(self._folder(value))
         writers = max(1, min(len(values), self.spark.sparkContext.defaultParallelism))
-        self._overwrite(rows.repartition(writers, F.xxhash64(self.partition)))
+        overwrite_partitions(rows.repartition(writers, F.xxhash64(self.partition)), self.location, self.partition)
 
     def mark_finished(self, values: Collection[Partition]) -> None:
         """Record that partitions are complete. Replacing a partition removes its mark."""
@@ -121,70 +124,10 @@ class PartitionedTable(Table):
     def _stored(self, values: Collection[Partition]) -> list[Partition]:
         return [value for value in values if files.exists(self.spark, self._folder(value))]
 
-    def _overwrite(self, rows: DataFrame) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.partition).parquet(self.location)
-
-    def _clear(self, no_rows: DataFrame, value: Partition) -> None:
-        no_rows.write.mode("overwrite").parquet(self._folder(value))
-
-
-class CatalogTable(PartitionedTable):
-    """A partitioned table in Spark's catalog, where ``location`` is its name.
-
-    The catalog lists a partition only once it is committed, so no marks are needed.
-    """
-
-    def create(self) -> None:
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema.toDDL()}) USING parquet"
-            f" PARTITIONED BY ({self.partition})",
-            args={"name": self.location},
-        )
-
-    def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.location)
-
-    def read(self) -> DataFrame:
-        return self.spark.table(self.location).select(*self.schema.names) if self.exists() else self.read_folders([])
-
-    def read_partitions(self, values: Collection[Partition]) -> DataFrame:
-        return self.read().where(F.col(self.partition).isin(list(values)))
-
-    def append(self, rows: DataFrame) -> None:
-        self.create()
-        rows.to(self.spark.table(self.location).schema).write.insertInto(self.location)
-
-    def mark_finished(self, values: Collection[Partition]) -> None:
-        pass
-
-    def unfinished(self, values: Collection[Partition]) -> list[Partition]:
-        stored = set(self._stored(values))
-        return [value for value in values if value not in stored]
-
-    def replace(self, rows: DataFrame, values: Collection[Partition]) -> None:
-        """Overwrite the partitions one by one, by name, whatever the session's overwrite mode."""
-        self.create()
-        rows = materialize(rows.to(self.spark.table(self.location).schema))
-        for value in values:
-            self.spark.sql(
-                f"INSERT OVERWRITE IDENTIFIER(:name) PARTITION ({self.partition} = '{value}')"
-                " SELECT * FROM {rows}",
-                args={"name": self.location},
-                rows=rows.where(F.col(self.partition) == F.lit(value)).drop(self.partition),
-            )
-
-    def _stored(self, values: Collection[Partition]) -> list[Partition]:
-        if not self.exists():
-            return []
-        listed = self.spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", args={"name": self.location})
-        names = {row[0] for row in listed.collect()}
-        return [value for value in values if self._name(value) in names]
-
 
 def partitioned_table(
     spark: SparkSession, target: str, schema: StructType, partition: str = "event_date"
-) -> PartitionedTable:
+) -> PartitionedTable | CatalogTable:
     """The table at a path, or for ``table:<name>`` the one in the catalog."""
     kind, location = split_source(target)
     if kind == "table":

@@ -19,7 +19,8 @@ from pyspark.sql.types import StructType
 
 from feedlens.lineage import materialize
 from feedlens.sources import files
-from feedlens.sources.tables import Partition, Table
+from feedlens.sources.schemas import Partition
+from feedlens.sources.tables import Table, overwrite_partitions
 
 
 @dataclass(frozen=True)
@@ -55,15 +56,8 @@ class _Shelf:
     def file(self, rows: DataFrame, batch_id: int) -> list[Partition]:
         """Store rows under a batch, in place of an earlier attempt's, and return their partitions."""
         seen = Observation()
-        (
-            rows.hint("rebalance", self.partition)
-            .observe(seen, F.collect_set(self.partition).alias("partitions"))
-            .withColumn("batch", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.partition, "batch")
-            .parquet(self.location)
-        )
+        sized = rows.hint("rebalance", self.partition).observe(seen, F.collect_set(self.partition).alias("partitions"))
+        overwrite_partitions(sized.withColumn("batch", F.lit(batch_id)), self.location, self.partition, "batch")
         return sorted(seen.get["partitions"])
 
     def batches(self, value: Partition) -> list[int]:

@@ -127,5 +127,8 @@ def test_a_key_with_half_of_the_rows_or_weight_is_spread_over_the_tasks(wide_spa
     table = wide_spark.range(60_000).withColumn("key", F.when(number % 2 == 0, 0).otherwise(number % 500))
     assert largest_share(joins.with_group_figures(table, ["key"], F.count("*").alias("rows"))) < 0.15
     assert largest_share(ranking.midranks(table, "key")) < 0.15
+    places = ranking.with_places(table, [], "key", "id")
+    assert largest_share(places) < 0.4
+    assert [row.place for row in places.orderBy("key", "id").collect()] == list(range(1, 60_001))
     weighted = wide_spark.range(20_000).withColumn("weight", F.when(number == 0, 20_000).otherwise(1))
     assert largest_share(sampling.weighted_sample(weighted, "id", "weight", 30_000, seed=0)) < 0.15
