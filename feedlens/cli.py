@@ -68,11 +68,11 @@ JOBS: dict[str, Callable[..., object]] = {
 }
 
 
-def numbers(text: str) -> tuple[int, ...]:
+def _numbers(text: str) -> tuple[int, ...]:
     return tuple(int(part) for part in text.split(","))
 
 
-def assignments(text: str) -> dict[str, str]:
+def _assignments(text: str) -> dict[str, str]:
     return dict(part.split("=", 1) for part in text.split(","))
 
 
@@ -84,8 +84,8 @@ VALUE_TYPES: dict[object, tuple[Callable[[str], object], str]] = {
     date: (date.fromisoformat, "DATE"),
     datetime: (datetime.fromisoformat, "TIME"),
     Period: (Period.parse, "DATE..DATE"),
-    tuple: (numbers, "N,N"),
-    Mapping: (assignments, "KEY=VALUE,..."),
+    tuple: (_numbers, "N,N"),
+    Mapping: (_assignments, "KEY=VALUE,..."),
 }
 
 
@@ -104,6 +104,25 @@ def _is_settings(kind: object) -> bool:
     return dataclasses.is_dataclass(kind) and kind not in VALUE_TYPES
 
 
+def _value_options(kind: object) -> dict[str, object]:
+    """What argparse needs to read and check one value of a type."""
+    origin, members = typing.get_origin(kind), typing.get_args(kind)
+    if origin is typing.Literal:
+        return {"choices": members}
+    parse, placeholder = VALUE_TYPES[origin or kind]
+
+    def convert(text: str) -> object:
+        try:
+            value = parse(text)
+        except ValueError as error:
+            raise argparse.ArgumentTypeError(str(error)) from error
+        if origin is tuple and Ellipsis not in members and len(value) != len(members):
+            raise argparse.ArgumentTypeError(f"expected {len(members)} numbers")
+        return value
+
+    return {"type": convert, "metavar": placeholder}
+
+
 def _add_options(parser: argparse.ArgumentParser, target: Callable[..., object], prefix: str = "") -> None:
     for parameter, kind in _parameters(target):
         name = prefix + parameter.name
@@ -111,15 +130,11 @@ def _add_options(parser: argparse.ArgumentParser, target: Callable[..., object],
             _add_options(parser, kind, f"{name}_")
             continue
         several = typing.get_origin(kind) is Sequence
-        item = typing.get_args(kind)[0] if several else kind
-        parse, placeholder = VALUE_TYPES[typing.get_origin(item) or item]
-        required = parameter.default is parameter.empty
         parser.add_argument(
             f"--{name.replace('_', '-')}",
-            type=parse,
+            **_value_options(typing.get_args(kind)[0] if several else kind),
             nargs="+" if several else None,
-            metavar=placeholder,
-            required=required,
+            required=parameter.default is parameter.empty,
             default=argparse.SUPPRESS,
             help=f"default: {parameter.default}" if isinstance(parameter.default, (str, int, float)) else None,
         )

@@ -31,7 +31,8 @@ def rolling_active_users(events: DataFrame, windows: Mapping[str, int] = ROLLING
     Each visit stands for its user until their next one, so no user is counted twice. Visits are
     counted by date and days to the next; only those few counts are spread over the dates they reach.
     """
-    visits = events.select(event_date(), "user_id").distinct()
+    packed = pack_presence(events, F.unix_date(event_date()), (), [["user_id"]])
+    visits = unpack_presence(packed.repartition("user_id")).withColumn("event_date", F.date_from_unix_date("step"))
     next_visit = F.lead("event_date").over(Window.partitionBy("user_id").orderBy("event_date"))
     reach = F.least(F.datediff(next_visit, "event_date"), F.lit(max(windows.values())))
     stays = materialize(visits.withColumn("reach", reach).groupBy("event_date", "reach").count())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import sums
 from feedlens.functions.dates import dates_between, event_date
-from feedlens.functions.events import TRAFFIC_SOURCES, action_counts, sighting
+from feedlens.functions.events import TRAFFIC_SOURCES, action_counts
 from feedlens.lineage import materialize
 
 
@@ -19,24 +19,35 @@ def _last_date(activity: DataFrame) -> Column:
     return activity.select(F.max("event_date")).scalar()
 
 
+def _source_sighting() -> Column:
+    """``sighting("source")`` as one number, which is far cheaper to take the minimum of.
+
+    Its low three bits tell where the source sorts among the known ones, odd places being those very
+    sources. That is all it takes to settle ties, as all other sources read the same.
+    """
+    source = F.col("source")
+    place = sum((source >= known).cast("int") + (source > known).cast("int") for known in TRAFFIC_SOURCES)
+    return F.unix_micros("time") * 8 + place
+
+
+def _sighted_source(sighting: Column) -> Column:
+    place = F.pmod(sighting, F.lit(8))
+    known = [F.when(place == 2 * index + 1, name) for index, name in enumerate(sorted(TRAFFIC_SOURCES))]
+    return F.coalesce(*known, F.lit("other"))
+
+
 def retention_by_source(feed: DataFrame) -> DataFrame:
     """The share of each day's new users who come back exactly ``day_number`` days later.
 
     A user's source is the first one known for them; anything but paid or organic reads ``other``.
     """
-    visits = (
-        feed.groupBy("user_id", event_date(), "source")
-        .agg(F.min("time").alias("time"))
-        .groupBy("user_id", "event_date")
-        .agg(F.min(sighting("source")).alias("source"))
-    )
+    visits = feed.groupBy("user_id", event_date()).agg(F.min(_source_sighting()).alias("sighting"))
     lifetime = Window.partitionBy("user_id")
-    source = F.min("source").over(lifetime)["value"]
     cohort = ["cohort_date", "source"]
     activity = materialize(
         visits.select(
             F.min("event_date").over(lifetime).alias("cohort_date"),
-            F.when(source.isin(*TRAFFIC_SOURCES), source).otherwise("other").alias("source"),
+            _sighted_source(F.min("sighting").over(lifetime)).alias("source"),
             "event_date",
         )
         .groupBy(*cohort, "event_date")

@@ -20,7 +20,7 @@ from feedlens.periods import Period
 def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: str | StructType) -> DataFrame:
     """A few rows of parameters as a local relation, which needs no Python worker to be read."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(declared.names, row)) for row in rows]
+    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
 
 

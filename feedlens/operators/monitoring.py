@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ ALERT = (*WINDOW, "current_value", "past_value", "message")
 
 # The column that each kind of band takes its standard deviation from.
 BANDS = {"current": "current_std", "previous": "past_std"}
+Band = Literal["current", "previous"]
 
 # Means that differ by rounding alone must not breach a band of zero width.
 TOLERANCE = 1e-9
@@ -136,7 +138,7 @@ def _breaches(width: Column) -> Column:
     return F.abs(F.col("current_mean") - F.col("past_mean")) > width + TOLERANCE
 
 
-def detect_anomalies(pairs: DataFrame, band_width: float = 1.0, band: str = "current") -> DataFrame:
+def detect_anomalies(pairs: DataFrame, band_width: float = 1.0, band: Band = "current") -> DataFrame:
     """Add ``is_tested``, ``is_alert`` and the alert's ``message`` to paired windows.
 
     A pair alerts when its means differ by more than ``band_width`` standard deviations. With the

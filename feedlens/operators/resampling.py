@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from typing import Literal
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ from feedlens.operators.significance import ARMS, mann_whitney, welch_test
 
 AA_REPLICATES = 10_000
 BOOTSTRAP_REPLICATES = 2_000
+
+TestName = Literal["mann_whitney", "welch"]
 TESTS = {"mann_whitney": partial(mann_whitney, bounded=True), "welch": welch_test}
 
 
@@ -23,7 +26,7 @@ def aa_p_values(
     units: DataFrame,
     sizes: DataFrame,
     replicates: int = AA_REPLICATES,
-    test: str = "mann_whitney",
+    test: TestName = "mann_whitney",
     seed: int = 0,
 ) -> DataFrame:
     """The ``p`` of a test on CTR between fresh subsamples of both arms, for every replicate.

@@ -39,7 +39,7 @@ def check_for_alerts(
     messages: Source,
     outbox: str,
     band_width: float = 1.0,
-    band: str = "current",
+    band: monitoring.Band = "current",
 ) -> DataFrame:
     """Compare the last quarter hour with the same one yesterday, and put alerts into the outbox.
 

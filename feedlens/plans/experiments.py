@@ -30,7 +30,7 @@ def run_aa_test(
     groups: tuple[int, int],
     sample_size: int = sampling.SAMPLE_SIZE,
     replicates: int = resampling.AA_REPLICATES,
-    test: str = "mann_whitney",
+    test: resampling.TestName = "mann_whitney",
     significance: float = SIGNIFICANCE,
     seed: int = 0,
 ) -> DataFrame:

@@ -87,7 +87,10 @@ class RunningAggregate:
     partition: str = "event_date"
 
     def follow(self, stream: DataFrame, state: str, pace: Pace) -> StreamingQuery:
-        """Start the stream, or resume it if ``state`` has been used before."""
+        """Start the stream, or resume it if ``state`` has been used before.
+
+        Spark cannot prune columns across ``foreachBatch``, so select those that ``reduce`` needs first.
+        """
         return start(stream.writeStream.foreachBatch(partial(self._absorb, state, pace)), state, pace)
 
     def _absorb(self, state: str, pace: Pace, batch: DataFrame, batch_id: int) -> None:

@@ -92,7 +92,8 @@ def stream_daily_kpis(
         days = kpis.kpis_of_user_days(user_days)
         table.replace(days.withColumn("ctr", rounded_ratio("likes", "views", CTR_PLACES)), dates)
 
-    return RunningAggregate(kpis.user_feed_activity, merge, publish).follow(feed_stream(spark, feed, pace), state, pace)
+    events = feed_stream(spark, feed, pace).select("time", "user_id", "action")
+    return RunningAggregate(kpis.user_feed_activity, merge, publish).follow(events, state, pace)
 
 
 def stream_both_dau(
@@ -100,19 +101,17 @@ def stream_both_dau(
 ) -> StreamingQuery:
     """Keep one row per date with the users of both products, whichever row of theirs comes first."""
     table = PartitionedTable(spark, target, BOTH_DAU)
+    flags = ("in_feed", "in_messenger")
 
     def merge(rows: DataFrame) -> DataFrame:
-        flags = [F.bool_or(flag).alias(flag) for flag in ("in_feed", "in_messenger")]
-        return rows.groupBy("event_date", "user_id").agg(*flags)
-
-    def reduce(events: DataFrame) -> DataFrame:
-        return merge(events.withColumn("event_date", event_date()))
+        return rows.groupBy("event_date", "user_id").agg(*[F.bool_or(flag).alias(flag) for flag in flags])
 
     def publish(user_days: DataFrame, dates: list[date]) -> None:
         both = user_days.where(F.col("in_feed") & F.col("in_messenger"))
         table.replace(both.groupBy("event_date").agg(F.count("*").alias("both_dau")), dates)
 
-    return RunningAggregate(reduce, merge, publish).follow(app_stream(spark, feed, messages, pace), state, pace)
+    events = app_stream(spark, feed, messages, pace).select(event_date(), "user_id", *flags)
+    return RunningAggregate(merge, merge, publish).follow(events, state, pace)
 
 
 def stream_experiment_scorecard(
@@ -125,9 +124,9 @@ def stream_experiment_scorecard(
     """
     table = PartitionedTable(spark, target, SCORECARD, "experiment_id")
 
-    def reduce(events: DataFrame) -> DataFrame:
-        listed = Experiments.from_table(read_experiments(events.sparkSession, experiments))
-        return experiment_units(events, listed).drop("ctr")
+    def reduce(batch: DataFrame) -> DataFrame:
+        listed = Experiments.from_table(read_experiments(batch.sparkSession, experiments))
+        return experiment_units(batch, listed).drop("ctr")
 
     def merge(parts: DataFrame) -> DataFrame:
         return parts.groupBy(*UNIT).agg(*sums("views", "likes"))
@@ -135,7 +134,8 @@ def stream_experiment_scorecard(
     def publish(units: DataFrame, touched: list[int]) -> None:
         table.replace(ctr_scorecard(units.withColumn("ctr", ctr())), touched)
 
-    return RunningAggregate(reduce, merge, publish, table.partition).follow(feed_stream(spark, feed, pace), state, pace)
+    events = feed_stream(spark, feed, pace).select("time", "user_id", "action", "exp_group")
+    return RunningAggregate(reduce, merge, publish, table.partition).follow(events, state, pace)
 
 
 def _pack_by_date(events: DataFrame) -> DataFrame:
@@ -156,7 +156,7 @@ def stream_monitor_windows(
 ) -> StreamingQuery:
     """Keep a history of quarter-hour statistics of the six health metrics per platform."""
     publish = partial(_store_windows, PartitionedTable(spark, history, WINDOW_HISTORY))
-    events = app_stream(spark, feed, messages, pace)
+    events = app_stream(spark, feed, messages, pace).drop("source")
     return RunningAggregate(_pack_by_date, _merge_points, publish).follow(events, state, pace)
 
 
@@ -172,7 +172,7 @@ def stream_alerts(
     outbox: str,
     state: str,
     band_width: float = 1.0,
-    band: str = "current",
+    band: monitoring.Band = "current",
     pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Keep the window history, and in the outbox one alert per window that is unlike yesterday's.
@@ -194,7 +194,7 @@ def stream_alerts(
         )
         alerts.replace(with_message_id(raised, LIVE_ALERTS, *monitoring.alert_key()), dates)
 
-    events = app_stream(spark, feed, messages, pace)
+    events = app_stream(spark, feed, messages, pace).drop("source")
     return RunningAggregate(_pack_by_date, _merge_points, publish).follow(events, state, pace)
 
 

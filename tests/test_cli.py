@@ -24,6 +24,20 @@ def test_options_become_typed_arguments():
     assert arguments == expected | {"uplift": Uplift(min_views=30, gains=(1, 2, 3))}
 
 
+@pytest.mark.parametrize(
+    ("mistake", "complaint"),
+    [
+        ("--groups 1", "expected 2 numbers"),
+        ("--test t", "invalid choice"),
+        ("--period 2024-04-04..2024-03-01", "before its start"),
+    ],
+)
+def test_mistakes_are_caught_before_anything_runs(mistake, complaint, capsys):
+    with pytest.raises(SystemExit):
+        cli.parse_command(f"aa-test --feed logs --output out --period 2024-03-22 --groups 2,3 {mistake}".split())
+    assert complaint in capsys.readouterr().err
+
+
 def test_settings_can_come_from_a_file(tmp_path):
     # The account is made up for the test.
     (tmp_path / "db").write_text("--database-url=jdbc:x\n--database-schema=s\n--database-properties=user=u,password=p=")

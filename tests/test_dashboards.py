@@ -1,4 +1,4 @@
-"""The estimates against exact counts, and the root-cause search against plain Python."""
+"""The estimates against exact counts, cohort ties, and the root-cause search against plain Python."""
 
 from bisect import bisect_left, bisect_right
 from fractions import Fraction
@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlens.operators import sketches
+from feedlens.operators.cohorts import retention_by_source
 from feedlens.operators.diagnosis import root_cause
 from feedlens.operators.slices import AUDIENCE_DIMENSIONS
 from feedlens.queries import dashboards, dataset
@@ -83,6 +84,15 @@ def test_quantiles_are_actual_values_of_about_the_right_rank(spark, folder):
         assert min(abs(place - users * percentile / 100) for place in places) <= 0.005 * users + 1
 
 
+def test_the_first_source_of_a_cohort_is_settled_by_time_and_then_by_code_point(spark):
+    tied = [("ads", "Ads"), ("ads", "ads "), ("organic", "b"), ("organic", "zebra"), (None, "organic"), (None, None)]
+    events = [action(user, f"05-0{user} 10:00", source=s) for user, pair in enumerate(tied, 1) for s in pair]
+    events += [action(user, "05-09 10:00", source="ads") for user in range(1, 7)]
+    first_days = retention_by_source(feed_of(spark, events)).where(F.col("day_number") == 0)
+    sources = [source for _, source in rows(first_days, "cohort_date", "source")]
+    assert sources == ["other", "ads", "other", "organic", "organic", "ads"]
+
+
 def narrow_by_hand(events, examined, baseline):
     def figures(segment):
         before, after = ({e["user_id"] for e in segment if e["event_date"] == date} for date in (baseline, examined))
