@@ -7,6 +7,7 @@ salt otherwise.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -44,9 +45,16 @@ def salt(*columns: str) -> Column:
     return F.pmod(F.hash(*columns), F.lit(SALTS))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark a frame of fixed-width columns for broadcast if at most ``max_rows`` of them fit."""
-    return F.broadcast(df) if _fits(df, max_rows * _row_bytes(df)) else df
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Checkpoint a frame of fixed-width columns, and broadcast it if it is within Spark's own threshold.
+
+    Spark has no statistics on a checkpoint, and would only find that out after shuffling the other side.
+    """
+    setting = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    threshold = int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    stored = materialize(df)
+    return F.broadcast(stored) if stored.count() * _row_bytes(stored) <= threshold else stored
 
 
 def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -61,15 +61,13 @@ def subsamples(units: DataFrame, sizes: DataFrame, replicates: int, seed: int) -
     ``sizes`` comes from ``sample_sizes``. Replicates and the ``draw`` within them count from 1.
     """
     viewers = by_arm(units.where(F.col("views") > 0)).withColumn("_one", F.lit(1))
-    line = materialize(
-        _line_up(viewers, "_one", [*EXPERIMENT, "arm"], "user_id").select(
-            *EXPERIMENT,
-            (F.col("arm") == "test").alias("is_test"),
-            F.col("before").alias("place"),
-            "exp_group",
-            "user_id",
-            "ctr",
-        )
+    line = _line_up(viewers, "_one", [*EXPERIMENT, "arm"], "user_id").select(
+        *EXPERIMENT,
+        (F.col("arm") == "test").alias("is_test"),
+        F.col("before").alias("place"),
+        "exp_group",
+        "user_id",
+        "ctr",
     )
     pick = F.arrow_udf(_distinct_places, ArrayType(LongType()))
     places = pick(random_bits(seed, *EXPERIMENT, "replicate", "is_test"), "users", "sample_size")
@@ -83,7 +81,7 @@ def subsamples(units: DataFrame, sizes: DataFrame, replicates: int, seed: int) -
         .select(*EXPERIMENT, "replicate", "is_test", F.posexplode(places).alias("draw", "place"))
     )
     return (
-        draws.join(broadcast_if_small(line, line.count()), [*EXPERIMENT, "is_test", "place"])
+        draws.join(broadcast_if_small(line), [*EXPERIMENT, "is_test", "place"])
         .withColumns({"draw": F.col("draw") + 1, "is_control": ~F.col("is_test")})
         .drop("place")
     )

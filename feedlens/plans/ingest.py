@@ -59,12 +59,7 @@ class LineLoader:
         sound = unseen(parsed.where(is_sound), self.events.read_partitions(dates))
         stamped = sound.withColumn("loaded_at", F.current_timestamp())
         damaged = unseen(parsed.where(~is_sound), self.quarantine.read()).withColumnRenamed("status", "reason")
-        # Rebalancing gathers a small date into one file and splits a large one over many tasks.
-        together(
-            lines.sparkSession,
-            lambda: self.events.append(stamped.hint("rebalance", "event_date")),
-            lambda: self.quarantine.append(damaged.hint("rebalance")),
-        )
+        together(lines.sparkSession, lambda: self.events.append(stamped), lambda: self.quarantine.append(damaged))
 
     def outcomes(self) -> DataFrame:
         """Every stored line's ``status``, with its fields if it was loaded."""

@@ -43,7 +43,7 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
     """A session on this machine, sized so that tables of a few megabytes still use every core."""
     sizing = {
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:InitialRAMPercentage=8 -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "4m",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "1m",

@@ -177,7 +177,7 @@ def stream_alerts(
 ) -> StreamingQuery:
     """Keep the window history, and in the outbox one alert per window that is unlike yesterday's.
 
-    A changed window is judged again, and so is the next day's window, which it is the yardstick of.
+    A changed window is tested again, and so is the next day's window, which it is the yardstick of.
     An alert keeps its ``message_id`` when it is amended, and disappears when it no longer holds.
     """
     windows = PartitionedTable(spark, history, WINDOW_HISTORY)

@@ -77,6 +77,13 @@ def test_a_lookup_is_broadcast_only_while_its_text_fits(spark):
         assert not is_broadcast(5_000)
 
 
+@pytest.mark.parametrize(("threshold", "hinted"), [("10MB", True), ("16k", True), ("15000b", False), ("-1", False)])
+def test_a_growing_table_is_broadcast_only_within_the_session_threshold(spark, threshold, hinted):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        plan = joins.broadcast_if_small(spark.range(1_000))._jdf.queryExecution().analyzed().toString()
+    assert ("broadcast" in plan) == hinted
+
+
 def test_periods_match_exactly_the_dates_they_hold(either_join):
     chance = random.Random(1)
     some_day = [date(1969, 1, 1) + timedelta(chance.randrange(3_000)) for _ in range(300)]
