@@ -9,6 +9,7 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
@@ -171,6 +172,8 @@ def parse_command(argv: Sequence[str] | None = None) -> tuple[str, dict[str, obj
 def main(argv: Sequence[str] | None = None) -> None:
     """Run a job to its end and print the first rows of its result."""
     name, arguments = parse_command(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("feedlens").setLevel(logging.INFO)
     result = JOBS[name](build_session(f"feedlens {name}"), **arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

@@ -33,7 +33,8 @@ class DampedTrend:
     """The model's settings, with the grid of smoothing parameters to try.
 
     ``plain_line`` gives the textbook variant: the line is fitted to the raw values and extended
-    undamped. It suits long, steady series, but overshoots after short ones.
+    undamped. It suits long, steady series, but overshoots after short ones. ``spike_limit`` is
+    explained at ``tame_spikes``; ``None`` takes every value at face value.
     """
 
     season: int = 7
@@ -42,6 +43,7 @@ class DampedTrend:
     betas: tuple[float, ...] = (0.0, 0.05)
     gammas: tuple[float, ...] = (0.0, 0.1, 0.3)
     plain_line: bool = False
+    spike_limit: float | None = 2.0
 
     def grid(self) -> np.ndarray:
         return np.array(list(product(self.alphas, self.betas, self.gammas)))
@@ -65,6 +67,22 @@ def _mean(values: np.ndarray, seen: np.ndarray, default: np.ndarray | float) ->
     return np.where(count > 0, (values * seen).sum(-1) / np.maximum(count, 1), default)
 
 
+def tame_spikes(model: DampedTrend, values: np.ndarray, regressors: np.ndarray) -> np.ndarray:
+    """Keep a one-day burst, such as a bot or a replayed batch, from setting the level and the season.
+
+    A day is cut down to ``spike_limit`` times the greatest of its two neighbours and the series' usual
+    peak, the height it reaches about once per season. Days with a regressor on are left alone, and so
+    is a series too sparse to have a usual peak.
+    """
+    days = values.shape[1]
+    if model.spike_limit is None or days < max(model.season, 2):
+        return values
+    padded = np.pad(np.nan_to_num(values), [(0, 0), (1, 1)])
+    usual_peak = np.sort(padded)[:, -max(days // model.season, 2), None]
+    ceiling = model.spike_limit * np.maximum(usual_peak, np.maximum(padded[:, :-2], padded[:, 2:]))
+    return np.where((usual_peak > 0) & ~regressors[..., :days].any(1), np.minimum(values, ceiling), values)
+
+
 def _smooth(
     model: DampedTrend, columns: np.ndarray, seen: np.ndarray, parameters: np.ndarray, horizon: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.statistics import critical_z
-from feedlens.operators.damped_trend import DampedTrend, fit, predict, weights
+from feedlens.operators.damped_trend import DampedTrend, fit, predict, tame_spikes, weights
 from feedlens.operators.frames import each_from, each_of, fan_out, spread
 
 HORIZON = 28
@@ -96,7 +96,9 @@ def _predict(
     parts = ("baseline", "lift", "deviation")
 
     def compute(values: np.ndarray, inputs: np.ndarray) -> list[np.ndarray]:
-        fitted = fit(model, values, regressor_matrix(inputs, regressors, values.shape[1] + horizon), model.grid())
+        inputs = regressor_matrix(inputs, regressors, values.shape[1] + horizon)
+        values = tame_spikes(model, values, inputs)
+        fitted = fit(model, values, inputs, model.grid())
         return [part for estimator in estimators for part in predict(fitted, values, estimator)]
 
     train_days = F.col("train_days")
@@ -150,7 +152,8 @@ def grid_search(series: DataFrame, by: Sequence[str], model: DampedTrend = Dampe
     """Each series' squared one-step error ``sse`` at every point of the grid, marking the best."""
 
     def compute(values: np.ndarray, _: np.ndarray) -> list[np.ndarray]:
-        fitted = fit(model, values, np.empty((len(values), 0, values.shape[1] + 1)), model.grid())
+        no_regressors = np.empty((len(values), 0, values.shape[1] + 1))
+        fitted = fit(model, tame_spikes(model, values, no_regressors), no_regressors, model.grid())
         return [fitted.sse, weights(fitted, values, "best")]
 
     points = {

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ REGRESSOR = "flashmob"
 RIVALS = forecasting.model_names(REGRESSOR)
 YARDSTICK = "last_week"
 
+logger = logging.getLogger(__name__)
+
 
 def _backtest_rivals(
     history: DataFrame, by: Sequence[str], flashmobs: Sequence[Period], folds: Folds
@@ -58,6 +61,7 @@ def run_dau_forecast(
     returned ``forecast``.
     """
     by, folds = ["metric"], Folds(horizon=horizon)
+    logger.info("forecasting DAU from its history of %s to %s", history.start, history.end)
     past = deliver(overall_history(read_feed(spark, feed), history, ["dau"]), output, "history")
     predictions = deliver_all(
         output,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from feedlens.sources.tables import PartitionedTable, Table, partitioned_table
 
 QUARANTINE = StructType([*schemas.LINES, *schema_of(reason=TEXT)])
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LineLoader:
@@ -51,7 +54,10 @@ class LineLoader:
                 {"event_date": event_date(), "raw_line": F.when(~is_sound, F.col("raw_line"))}
             )
         )
-        low, high, dates = parsed.agg(F.min("line_id"), F.max("line_id"), F.collect_set("event_date")).first()
+        low, high, dates, count, rejected = parsed.agg(
+            F.min("line_id"), F.max("line_id"), F.collect_set("event_date"), F.count("*"), F.count_if(~is_sound)
+        ).first()
+        logger.info("parsed %d lines, of which %d cannot be loaded", count, rejected)
 
         def unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
             return rows.join(stored.where(F.col("line_id").between(low, high)), "line_id", "left_anti")

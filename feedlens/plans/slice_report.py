@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -22,6 +23,8 @@ REPORT = schema_of(
     event_date=DATE, dimension=TEXT, dimension_value=TEXT, **dict.fromkeys(COUNTS, BIGINT)
 )
 
+logger = logging.getLogger(__name__)
+
 
 def _open(
     spark: SparkSession, feed: Source, messages: Source, target: str, arrived_before: datetime | None
@@ -36,6 +39,7 @@ def _load_dates(logs: Sequence[DataFrame], table: PartitionedTable, dates: Seque
     user_days = user_day_activity(*[on_dates(log, dates) for log in logs])
     table.replace(slice_report(user_days), dates)
     table.mark_finished(dates)
+    logger.info("stored the slice report of %d dates from %s to %s", len(dates), dates[0], dates[-1])
 
 
 def load_daily_report(

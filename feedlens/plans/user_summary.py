@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -28,6 +29,8 @@ SUMMARY = schema_of(
     messages=BIGINT,
 )
 
+logger = logging.getLogger(__name__)
+
 
 def _unmerged(logs: Sequence[DataFrame], table: SnapshotTable, before: datetime | None) -> list[DataFrame]:
     position = table.position()
@@ -64,4 +67,5 @@ def merge_user_summary(
     for end in _batch_ends(_unmerged(logs, table, arrived_before)):
         batch = _unmerged(logs, table, from_micros(end))
         table.commit(user_summary(*batch, earlier=table.read()), end)
+        logger.info("merged the rows that arrived before %s", from_micros(end))
     return read_user_summary(spark, target)

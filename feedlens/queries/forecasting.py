@@ -19,7 +19,7 @@ from feedlens.periods import DAY, Period
 from feedlens.plans import forecasts as jobs
 from feedlens.queries.dataset import FLASHMOB, HISTORY, campaigns, feed
 
-TEXTBOOK_MODEL = DampedTrend(plain_line=True)
+TEXTBOOK_MODEL = DampedTrend(plain_line=True, spike_limit=None)
 
 
 def _slice_dau(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,7 +37,12 @@ def touch(spark: SparkSession, path: str) -> None:
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern."""
     system, located = _locate(spark, f"{escape_glob(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in system.globStatus(located) or ())
+    matches = system.globStatus(located)
+    if not matches:
+        return []
+    # One string comes out of the JVM far faster than thousands of objects.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    return getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\n", paths).split("\n")
 
 
 def escape_glob(path: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -19,6 +20,8 @@ from feedlens.sources.schemas import Partition
 
 FINISHED_MARKER = "_FINISHED"
 
+logger = logging.getLogger(__name__)
+
 
 def deliver(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Store a job's result as ``folder/name``, replacing an earlier run's, and read it back.
@@ -27,6 +30,7 @@ def deliver(df: DataFrame, folder: str, name: str) -> DataFrame:
     """
     path = f"{folder}/{name}"
     df.write.mode("overwrite").parquet(path)
+    logger.info("delivered %s", path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -8,6 +8,7 @@ read again, so the work per batch does not grow with the history and executors h
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -22,6 +23,8 @@ from feedlens.sources import files
 from feedlens.sources.schemas import Partition
 from feedlens.sources.tables import Table, overwrite_partitions
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -110,3 +113,4 @@ class RunningAggregate:
             merged = materialize(merged)
             totals.file(merged.where(F.col(self.partition).isin(crowded)), batch_id)
         self.publish(merged, touched)
+        logger.info("batch %d updated %d partitions from %s to %s", batch_id, len(touched), touched[0], touched[-1])

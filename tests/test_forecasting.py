@@ -101,6 +101,22 @@ def test_plain_patterns_are_continued_and_degenerate_series_survive(spark):
     assert_ordered_bands(forecasts.where(F.col("name") != "unknown"))
 
 
+def test_a_one_day_burst_is_tamed_but_a_weekly_peak_or_a_new_level_is_not(spark):
+    def burst(on):
+        return weekly(79) + 5_000 * (np.arange(79) == on)
+
+    peaks = np.resize([900.0, 1, 1, 1, 1, 1, 1], 107)
+    shifted = np.where(np.arange(79) < 72, 100.0, 1_000.0)
+    history = series_of(spark, first=burst(0), middle=burst(40), last=burst(78), peaks=peaks[:79], shifted=shifted)
+    found = by_name(forecasting.forecast(history, ["name"]), "forecast")
+    for name in ("first", "middle"):
+        assert found[name][0] == pytest.approx(weekly(107)[79:], rel=0.15)
+    # The very last day might be the start of a new level, so what is left of its burst still counts.
+    assert WEEK.mean() < found["last"].mean() < 2 * WEEK.mean()
+    assert found["peaks"][0] == pytest.approx(peaks[79:])
+    assert found["shifted"].mean() > 900
+
+
 def test_bands_hold_about_nine_in_ten_held_out_days(spark):
     random = np.random.default_rng(0)
     truth = {f"s{n}": weekly(107) + random.normal(0, 6, 107) + np.cumsum(random.normal(0, 1, 107)) for n in range(60)}
