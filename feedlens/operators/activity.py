@@ -23,9 +23,7 @@ EXPORT_ATTRIBUTES = ("country", "exp_group", "os", "source")
 def _feed_part(feed: DataFrame) -> DataFrame:
     # Grouping by the profile keeps this pass over the largest table a hash aggregate; taking the
     # latest sighting directly would sort every row.
-    profiles = feed.groupBy(event_date(), "user_id", *PROFILE).agg(
-        F.max("time").alias("time"), *action_counts()
-    )
+    profiles = feed.groupBy(event_date(), "user_id", *PROFILE).agg(F.max("time").alias("time"), *action_counts())
     return profiles.withColumns({name: sighting(name) for name in PROFILE}).drop("time")
 
 

@@ -87,10 +87,7 @@ def intraday_comparison(
         F.timestamp_micros(opening + F.col("id") * step).alias("slot_start"),
         each_of(metrics).alias("metric"),
     )
-    values = [
-        F.sum(F.when(F.col("lag") == lag, F.col("value")).otherwise(0)).alias(name)
-        for name, lag in lags.items()
-    ]
+    values = [F.sum(F.when(F.col("lag") == lag, F.col("value")).otherwise(0)).alias(name) for name, lag in lags.items()]
     return stack_rows(observed, every_slot).groupBy("slot_start", "metric").agg(*values)
 
 

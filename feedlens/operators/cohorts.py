@@ -76,9 +76,7 @@ def _activity_by_arrival(feed: DataFrame) -> DataFrame:
     return (
         feed.groupBy("user_id", event_date())
         .agg(paid, *action_counts())
-        .withColumns(
-            {"first_date": F.first("event_date").over(history), "paid": F.first("paid").over(history)}
-        )
+        .withColumns({"first_date": F.first("event_date").over(history), "paid": F.first("paid").over(history)})
         .groupBy("first_date", "paid", "event_date")
         .agg(F.count("*").alias("active_users"), *sums("views", "likes"))
     )
@@ -98,9 +96,7 @@ def campaign_cohort_activity(feed: DataFrame, campaigns: DataFrame) -> DataFrame
         .withColumn("first_date", F.explode(dates_between("since", "end_date")))
     )
     won = F.col("paid") & (F.col("first_date") >= F.col("start_date"))
-    members = activity.join(arrivals, "first_date").withColumn(
-        "cohort", F.when(won, "campaign").otherwise("other")
-    )
+    members = activity.join(arrivals, "first_date").withColumn("cohort", F.when(won, "campaign").otherwise("other"))
     cohort, counts = ["campaign_id", "cohort"], ["active_users", "views", "likes"]
     every_day = (
         members.where(F.col("event_date") == F.col("first_date"))

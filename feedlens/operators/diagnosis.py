@@ -93,9 +93,7 @@ def root_cause(
     log is read once, and each step fetches a single row.
     """
     on_day = (event_date() == F.lit(day)).alias("on_day")
-    visitors = materialize(
-        on_dates(events, [baseline_day, day]).select(on_day, "user_id", *dimensions).distinct()
-    )
+    visitors = materialize(on_dates(events, [baseline_day, day]).select(on_day, "user_id", *dimensions).distinct())
     nobody = Row(dimension=ALL, dimension_value=ALL, baseline_users=0, users=0, loss_rate=None)
     path, unused = [_losses(visitors, [ALL]).first() or nobody], list(dimensions)
     # A segment that lost everyone cannot be narrowed to a worse one.

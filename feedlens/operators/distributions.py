@@ -36,9 +36,7 @@ def views_distribution(users: DataFrame) -> DataFrame:
 
 def ctr_distribution(users: DataFrame) -> DataFrame:
     """Users with views per CTR, floored to whole percent."""
-    percents = users.where(F.col("views") > 0).withColumn(
-        "ctr_percent", floor_percent("likes", "views")
-    )
+    percents = users.where(F.col("views") > 0).withColumn("ctr_percent", floor_percent("likes", "views"))
     return value_distribution(percents, "ctr_percent").select(
         "ctr_percent", (F.col("ctr_percent") / 100).alias("ctr"), "users", "p"
     )

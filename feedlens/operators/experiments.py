@@ -51,9 +51,7 @@ class Experiments:
         return cls(listed.where(F.isnotnull("experiment_id")), count, span)
 
     @classmethod
-    def of_pairs(
-        cls, spark: SparkSession, period: Period, pairs: Sequence[tuple[int, int]]
-    ) -> Experiments:
+    def of_pairs(cls, spark: SparkSession, period: Period, pairs: Sequence[tuple[int, int]]) -> Experiments:
         """One experiment per ``(control, test)`` pair over the same period, numbered from 1."""
         table = literal_rows(
             spark,
@@ -94,15 +92,10 @@ def arm_sizes() -> list[Column]:
 
 def arm_ctrs() -> list[Column]:
     """The aggregates ``control_ctr`` and ``test_ctr``: each arm's total likes over total views."""
-    return [
-        F.try_divide(F.sum(in_arm(arm, "likes")), F.sum(in_arm(arm, "views"))).alias(f"{arm}_ctr")
-        for arm in ARMS
-    ]
+    return [F.try_divide(F.sum(in_arm(arm, "likes")), F.sum(in_arm(arm, "views"))).alias(f"{arm}_ctr") for arm in ARMS]
 
 
-def with_adjusted_metrics(
-    units: DataFrame, experiments: Experiments, prior_views: float = PRIOR_VIEWS
-) -> DataFrame:
+def with_adjusted_metrics(units: DataFrame, experiments: Experiments, prior_views: float = PRIOR_VIEWS) -> DataFrame:
     """Add two less noisy stand-ins for a unit's CTR, and the pooled CTRs they rest on.
 
     ``smoothed_ctr`` shrinks it towards ``group_ctr``, that of the unit's own group, so users with
@@ -121,9 +114,7 @@ def with_adjusted_metrics(
     base_likes, base_views = F.col("_control_likes"), F.col("_control_views")
     own_likes = F.when(F.col("is_control"), base_likes).otherwise(F.col("_test_likes"))
     own_views = F.when(F.col("is_control"), base_views).otherwise(F.col("_test_views"))
-    smoothed = F.try_divide(
-        likes * own_views + prior_views * own_likes, (views + prior_views) * own_views
-    )
+    smoothed = F.try_divide(likes * own_views + prior_views * own_likes, (views + prior_views) * own_views)
     return with_group_figures(units, EXPERIMENT, *totals, max_groups=experiments.count).select(
         *units.columns,
         F.try_divide(own_likes, own_views).alias("group_ctr"),

@@ -143,9 +143,7 @@ def average_effects(series: DataFrame, by: Sequence[str], significance: float =
     )
 
 
-def finished_campaign_series(
-    feed: DataFrame, campaigns: DataFrame, training_days: int = TRAINING_DAYS
-) -> DataFrame:
+def finished_campaign_series(feed: DataFrame, campaigns: DataFrame, training_days: int = TRAINING_DAYS) -> DataFrame:
     """The feed's count metrics before and during every campaign that has ended.
 
     Only those dates, whose number the calendar bounds, are aggregated.

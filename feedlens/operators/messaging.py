@@ -65,11 +65,7 @@ def degree_distribution(messages: DataFrame) -> DataFrame:
     """How many users write to (``out``) or hear from (``in``) each number of different people."""
     edges = messages.where(is_delivered()).select("user_id", "receiver_id").distinct()
     ends = {"out": {"person": "user_id"}, "in": {"person": "receiver_id"}}
-    degrees = (
-        edges.select(fan_out("direction", ends))
-        .groupBy("direction", "person")
-        .agg(F.count("*").alias("degree"))
-    )
+    degrees = edges.select(fan_out("direction", ends)).groupBy("direction", "person").agg(F.count("*").alias("degree"))
     return value_distribution(degrees, "degree", ["direction"], max_groups=len(ends)).select(
         "direction", "degree", "users", F.col("p").alias("share")
     )

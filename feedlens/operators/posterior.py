@@ -64,9 +64,7 @@ def _smoothing(position: np.ndarray) -> np.ndarray:
     return np.stack([alpha, alpha * beta_share, gamma], -1)
 
 
-def _walk(
-    weigh: Callable[[np.ndarray], np.ndarray], sampling: Sampling, random: np.random.Generator
-) -> np.ndarray:
+def _walk(weigh: Callable[[np.ndarray], np.ndarray], sampling: Sampling, random: np.random.Generator) -> np.ndarray:
     """One chain of smoothing parameters, given their log likelihood. All proposals are weighed at once."""
 
     def propose(centre: np.ndarray, scale: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:

@@ -48,15 +48,11 @@ def mean_post_ctr(feed: DataFrame) -> DataFrame:
     )
 
 
-def top_posts(
-    feed: DataFrame, places: int = 10, dimensions: Sequence[str] = FEED_DIMENSIONS
-) -> DataFrame:
+def top_posts(feed: DataFrame, places: int = 10, dimensions: Sequence[str] = FEED_DIMENSIONS) -> DataFrame:
     """Each slice's most viewed posts, ties going to the least id, with their distinct viewers."""
     totals = slice_totals(_with_post(feed), ["post_id"], dimensions, action_counts())
     top = materialize(_leaders(totals, SLICE, "views", places))
-    top_views = join_lookup(
-        feed.where(is_view()), top.select("post_id"), ["post_id"], "left_semi", top.count()
-    )
+    top_views = join_lookup(feed.where(is_view()), top.select("post_id"), ["post_id"], "left_semi", top.count())
     viewers = slice_users(top_views, ["post_id"], dimensions).withColumnRenamed("users", "viewers")
     return top.join(viewers, [*SLICE, "post_id"]).select(
         *SLICE, "place", "post_id", "views", "likes", "viewers", ctr().alias("ctr")
@@ -66,9 +62,7 @@ def top_posts(
 def contest_winners(feed: DataFrame, contests: DataFrame, places: int = 3) -> DataFrame:
     """The posts that first appeared during each contest and gathered the most likes before its end."""
     entry = ["campaign_id", "post_id"]
-    post_days = _post_days(feed).withColumn(
-        "first_date", F.min("event_date").over(Window.partitionBy("post_id"))
-    )
+    post_days = _post_days(feed).withColumn("first_date", F.min("event_date").over(Window.partitionBy("post_id")))
     entries = (
         join_periods(post_days, contests.select("campaign_id", "start_date", "end_date"))
         .where(F.col("first_date") >= F.col("start_date"))

@@ -64,9 +64,7 @@ def apply_uplift(users: DataFrame, uplift: Uplift = Uplift(), seed: int = 0) ->
     eligible, luck = F.col("views") >= uplift.min_views, uniform(seed, "user_id")
     choice = F.floor(uniform(seed, "user_id", F.lit("gain")) * len(uplift.gains)).cast("int")
     extra = F.when(eligible & (luck < uplift.chance), F.lit(list(uplift.gains))[choice]).otherwise(0)
-    return users.withColumns(
-        {"eligible": eligible, "extra_views": extra, "views_after": F.col("views") + extra}
-    )
+    return users.withColumns({"eligible": eligible, "extra_views": extra, "views_after": F.col("views") + extra})
 
 
 def expected_views(users: DataFrame, uplift: Uplift = Uplift()) -> DataFrame:
@@ -84,9 +82,7 @@ def expected_views(users: DataFrame, uplift: Uplift = Uplift()) -> DataFrame:
     )
 
 
-def likes_moments(
-    users: DataFrame, uplift: Uplift = Uplift(), thresholds: Sequence[int] = ()
-) -> DataFrame:
+def likes_moments(users: DataFrame, uplift: Uplift = Uplift(), thresholds: Sequence[int] = ()) -> DataFrame:
     """The exact mean and variance of a user's likes in both arms, one row per ``min_views``.
 
     Likes are Binomial(V, C). V is a random user's views; C is, independently, the CTR of a random
@@ -145,9 +141,7 @@ def with_power(moments: DataFrame, group_size: ColumnOrName, significance: float
     )
 
 
-def even_split_power(
-    users: DataFrame, uplift: Uplift = Uplift(), significance: float = SIGNIFICANCE
-) -> DataFrame:
+def even_split_power(users: DataFrame, uplift: Uplift = Uplift(), significance: float = SIGNIFICANCE) -> DataFrame:
     """The power of an experiment that splits an audience like this one in half."""
     half = whole_quotient("users", F.lit(2))
     return with_power(likes_moments(users, uplift), half, significance).select(
@@ -184,15 +178,10 @@ def sample_size_search(
     significance: float = SIGNIFICANCE,
 ) -> DataFrame:
     """The least group size that reaches each power target, null where the uplift has no effect."""
-    targets = {
-        percent: {"shift": F.lit(required_shift(percent / 100, significance))}
-        for percent in target_percents
-    }
+    targets = {percent: {"shift": F.lit(required_shift(percent / 100, significance))} for percent in target_percents}
     moments = likes_moments(users, uplift, thresholds).select("*", fan_out("target_percent", targets))
     needed = F.when(_signal() > 0, F.greatest(F.ceil((F.col("shift") / _signal()) ** 2), F.lit(1)))
-    return with_power(moments, needed, significance).select(
-        "min_views", "target_percent", "group_size", "power"
-    )
+    return with_power(moments, needed, significance).select("min_views", "target_percent", "group_size", "power")
 
 
 # For control users, test users as they are, and test users with the uplift: their number, and the

@@ -30,9 +30,7 @@ def value_block(value: ColumnOrName) -> Column:
     return F.floor(F.signum(value) * doublings * BLOCKS_PER_DOUBLING)
 
 
-def running_total(
-    df: DataFrame, weight: str, by: Sequence[str], block: Column, *order: ColumnOrName
-) -> DataFrame:
+def running_total(df: DataFrame, weight: str, by: Sequence[str], block: Column, *order: ColumnOrName) -> DataFrame:
     """Accumulate ``weight`` through each ``by`` group, in the order of ``block`` and ``order``.
 
     Adds ``before``, the weight of all earlier rows; ``tied``, that of the rows sharing this one's

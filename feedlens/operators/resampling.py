@@ -58,9 +58,7 @@ def p_value_histogram(p_values: DataFrame, sizes: DataFrame, bins: int = 100) ->
     return every.join(hits, [*EXPERIMENT, "bin"], "left").fillna(0, ["hits"])
 
 
-def poisson_bootstrap(
-    units: DataFrame, replicates: int = BOOTSTRAP_REPLICATES, seed: int = 0
-) -> DataFrame:
+def poisson_bootstrap(units: DataFrame, replicates: int = BOOTSTRAP_REPLICATES, seed: int = 0) -> DataFrame:
     """Both arms' pooled CTR and their ``diff`` per replicate, with Poisson(1) weights on units.
 
     The weights of ``k`` identical units add up to one Poisson(k) draw.

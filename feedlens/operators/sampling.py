@@ -72,9 +72,7 @@ def subsamples(units: DataFrame, sizes: DataFrame, replicates: int, seed: int) -
     pick = F.arrow_udf(_distinct_places, ArrayType(LongType()))
     places = pick(random_bits(seed, *EXPERIMENT, "replicate", "is_test"), "users", "sample_size")
     arms = fan_out("is_test", {arm == "test": {"users": f"{arm}_users"} for arm in ARMS})
-    requests = sizes.where(F.col("sample_size") > 0).withColumn(
-        "replicate", each_from(1, replicates)
-    )
+    requests = sizes.where(F.col("sample_size") > 0).withColumn("replicate", each_from(1, replicates))
     draws = (
         spread(requests, *EXPERIMENT, "replicate")
         .select("*", arms)

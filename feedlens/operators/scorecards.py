@@ -43,9 +43,7 @@ ARM_SIZES = ("control_users", "test_users")
 RESIDUE = 1e-15
 
 
-def welch_scorecard(
-    units: DataFrame, experiments: Experiments, metrics: Sequence[str] = ALL_METRICS
-) -> DataFrame:
+def welch_scorecard(units: DataFrame, experiments: Experiments, metrics: Sequence[str] = ALL_METRICS) -> DataFrame:
     """A t-test for each experiment and per-user metric."""
     values = melt(with_adjusted_metrics(units, experiments), [*EXPERIMENT, *ARM_FLAGS], metrics)
     keys = [*EXPERIMENT, "metric"]
@@ -77,9 +75,7 @@ def bucket_tests(buckets: DataFrame, experiments: Experiments) -> DataFrame:
         F.col("p").alias("welch_p"),
     )
     ranks = _p_value(mann_whitney(buckets, "bucket_ctr", EXPERIMENT), "mann_p")
-    return experiments.complete(welch, ["control_buckets", "test_buckets"]).join(
-        ranks, list(EXPERIMENT), "left"
-    )
+    return experiments.complete(welch, ["control_buckets", "test_buckets"]).join(ranks, list(EXPERIMENT), "left")
 
 
 def _p_value(tests: DataFrame, name: str) -> DataFrame:
@@ -113,9 +109,7 @@ def linearization_comparison(units: DataFrame, experiments: Experiments) -> Data
     )
 
 
-def metric_histograms(
-    units: DataFrame, experiments: Experiments, metrics: Sequence[str], bins: int = 100
-) -> DataFrame:
+def metric_histograms(units: DataFrame, experiments: Experiments, metrics: Sequence[str], bins: int = 100) -> DataFrame:
     """Histograms of per-user metrics, on bins that an experiment's two groups share."""
     values = melt(with_adjusted_metrics(units, experiments), UNIT, metrics)
     charts = experiments.count * len(metrics)
@@ -130,9 +124,7 @@ def _participants(feed: DataFrame, experiments: Experiments) -> DataFrame:
     return experiments.enrolled(feed).groupBy(*EXPERIMENT, "user_id").agg(*arms, *dates)
 
 
-def split_balance(
-    feed: DataFrame, experiments: Experiments, significance: float = SIGNIFICANCE
-) -> DataFrame:
+def split_balance(feed: DataFrame, experiments: Experiments, significance: float = SIGNIFICANCE) -> DataFrame:
     """Test each experiment's arm sizes against a fair split, and count the users in both arms."""
     in_both = F.count_if(F.col("is_control") & F.col("is_test")).alias("both_users")
     sizes = _participants(feed, experiments).groupBy(*EXPERIMENT).agg(*arm_sizes(), in_both)
@@ -145,9 +137,7 @@ def split_balance(
     )
 
 
-def segment_effects(
-    feed: DataFrame, experiments: Experiments, dimensions: Sequence[str] = SEGMENTS
-) -> DataFrame:
+def segment_effects(feed: DataFrame, experiments: Experiments, dimensions: Sequence[str] = SEGMENTS) -> DataFrame:
     """The t-test on CTR within each segment, uncorrected for multiple testing.
 
     A unit's CTR in a segment counts only its rows with that attribute value.
@@ -174,9 +164,7 @@ def messenger_guardrail(feed: DataFrame, messages: DataFrame, experiments: Exper
         .agg(F.zeroifnull(F.sum("sent")).alias("messages"))
     )
     tests = welch_test(users, "messages", EXPERIMENT, beside=arm_sizes())
-    return experiments.complete(
-        tests.select(*EXPERIMENT, *ARM_SIZES, "control_mean", "test_mean", "t", "p"), ARM_SIZES
-    )
+    return experiments.complete(tests.select(*EXPERIMENT, *ARM_SIZES, "control_mean", "test_mean", "t", "p"), ARM_SIZES)
 
 
 def _standing_sums(feed: DataFrame, experiments: Experiments) -> DataFrame:

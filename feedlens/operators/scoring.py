@@ -37,9 +37,7 @@ def compare_models(
 
     Ties go to the first name in alphabetical order. ``yardsticks`` are shown but cannot win.
     """
-    columns = [
-        F.max(F.when(F.col("model") == name, F.col("value"))).alias(name) for name in (*yardsticks, *rivals)
-    ]
+    columns = [F.max(F.when(F.col("model") == name, F.col("value"))).alias(name) for name in (*yardsticks, *rivals)]
     entries = [
         F.when(F.isnotnull(name), F.struct(F.col(name).alias("score"), F.lit(name).alias("name")))
         for name in rivals

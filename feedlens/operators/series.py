@@ -187,9 +187,7 @@ def with_campaign_flags(
     series: DataFrame, campaigns: DataFrame, period: Period, kinds: Sequence[str] = CAMPAIGN_KINDS
 ) -> DataFrame:
     """Add a column per kind: 1 on the dates of ``period`` that any such campaign covers, else 0."""
-    days = dates_between(
-        F.greatest("start_date", F.lit(period.start)), F.least("end_date", F.lit(period.end))
-    )
+    days = dates_between(F.greatest("start_date", F.lit(period.start)), F.least("end_date", F.lit(period.end)))
     flags = (
         campaigns.select(F.explode(days).alias("event_date"), "kind")
         .groupBy("event_date")

@@ -46,9 +46,7 @@ def welch_from_moments(moments: DataFrame) -> DataFrame:
     control, test = F.try_divide("control_var", n_control), F.try_divide("test_var", n_test)
     noise = F.when((n_control > 1) & (n_test > 1) & (control + test > 0), control + test)
     difference = F.col("control_mean") - F.col("test_mean")
-    slack = F.try_divide((control / noise) ** 2, n_control - 1) + F.try_divide(
-        (test / noise) ** 2, n_test - 1
-    )
+    slack = F.try_divide((control / noise) ** 2, n_control - 1) + F.try_divide((test / noise) ** 2, n_test - 1)
     return moments.withColumns(
         {"mean_diff": difference, "t": difference / F.sqrt(noise), "df": 1 / slack}
     ).withColumn("p", student_p("t", "df"))
@@ -83,9 +81,7 @@ def mann_whitney_from_counts(counts: DataFrame) -> DataFrame:
     untied = F.try_divide(n * n * n - n - F.col("ties"), n * (n - 1))
     deviation = F.sqrt(pairs * F.when(untied > 0, untied) / 12)
     z = F.greatest(F.abs(F.col("u") - pairs / 2) - 0.5, F.lit(0.0)) / deviation
-    return counts.withColumns(
-        {"u": F.when(pairs.isNotNull(), F.col("u")), "p": 2 * normal_tail(z)}
-    ).drop("ties")
+    return counts.withColumns({"u": F.when(pairs.isNotNull(), F.col("u")), "p": 2 * normal_tail(z)}).drop("ties")
 
 
 def mann_whitney(units: DataFrame, value: ColumnOrName, by: Sequence[str] = (), bounded: bool = False) -> DataFrame:

@@ -27,9 +27,7 @@ def attributes(dimensions: Sequence[str]) -> list[str]:
 
 def explode_slices(df: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Repeat each row for every slice it is in, replacing the attributes by the slice's name."""
-    values = {
-        name: {"dimension_value": F.lit(ALL) if name == ALL else label(name)} for name in dimensions
-    }
+    values = {name: {"dimension_value": F.lit(ALL) if name == ALL else label(name)} for name in dimensions}
     others = [name for name in df.columns if name not in dimensions]
     return df.select(*others, fan_out("dimension", values))
 

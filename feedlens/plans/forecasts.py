@@ -26,9 +26,7 @@ YARDSTICK = "last_week"
 logger = logging.getLogger(__name__)
 
 
-def _backtest_rivals(
-    history: DataFrame, by: Sequence[str], flashmobs: Sequence[Period], folds: Folds
-) -> DataFrame:
+def _backtest_rivals(history: DataFrame, by: Sequence[str], flashmobs: Sequence[Period], folds: Folds) -> DataFrame:
     flagged = history.withColumn(REGRESSOR, period_flag(*flashmobs))
     rivals = forecasting.run_rivals(forecasting.backtest, flagged, by, REGRESSOR, folds=folds)
     naive = forecasting.naive_backtest(history, by, folds)

@@ -66,9 +66,7 @@ def send_feed_report(spark: SparkSession, run_date: date, feed: Source, outbox:
     ).select("section", *days.columns, "message")
 
 
-def export_users(
-    spark: SparkSession, run_date: date, feed: Source, messages: Source, export_folder: str
-) -> DataFrame:
+def export_users(spark: SparkSession, run_date: date, feed: Source, messages: Source, export_folder: str) -> DataFrame:
     """Write the past week's activity per user and day as CSV, and return the exported rows."""
     week = Period.before(run_date, WEEK_DAYS)
     logs = read_feed(spark, feed), read_messages(spark, messages)
@@ -96,9 +94,7 @@ def send_app_report(
     return reports.chart_data(digest, figures).unionByName(charts)
 
 
-def catch_up_digests(
-    spark: SparkSession, run_at: datetime, feed: Source, messages: Source, outbox: str
-) -> DataFrame:
+def catch_up_digests(spark: SparkSession, run_at: datetime, feed: Source, messages: Source, outbox: str) -> DataFrame:
     """Add the digest of both products for every past date the outbox lacks, and return them all.
 
     Only rows that had arrived by ``run_at`` count. Dates that already have a digest are not read.
@@ -106,8 +102,6 @@ def catch_up_digests(
     run_date, mail = as_utc(run_at).date(), Outbox(spark, outbox)
     logs = read_feed(spark, feed), read_messages(spark, messages)
     sent = [row.event_date for row in mail.read(APP_DIGEST, schema_of(event_date=DATE)).collect()]
-    unsent = [
-        except_dates(between_dates(arrived(log, before=run_at), end=run_date - DAY), sent) for log in logs
-    ]
+    unsent = [except_dates(between_dates(arrived(log, before=run_at), end=run_date - DAY), sent) for log in logs]
     _post_app_digests(mail, reports.app_digests(app_kpis(app_events(*unsent))), run_date)
     return mail.read(APP_DIGEST, STORED_APP_DIGEST)

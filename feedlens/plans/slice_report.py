@@ -19,9 +19,7 @@ from feedlens.sources.logs import Source, read_feed, read_messages
 from feedlens.sources.schemas import BIGINT, DATE, TEXT, schema_of
 from feedlens.sources.tables import PartitionedTable, partitioned_table
 
-REPORT = schema_of(
-    event_date=DATE, dimension=TEXT, dimension_value=TEXT, **dict.fromkeys(COUNTS, BIGINT)
-)
+REPORT = schema_of(event_date=DATE, dimension=TEXT, dimension_value=TEXT, **dict.fromkeys(COUNTS, BIGINT))
 
 logger = logging.getLogger(__name__)
 
@@ -42,9 +40,7 @@ def _load_dates(logs: Sequence[DataFrame], table: PartitionedTable, dates: Seque
     logger.info("stored the slice report of %d dates from %s to %s", len(dates), dates[0], dates[-1])
 
 
-def load_daily_report(
-    spark: SparkSession, run_date: date, feed: Source, messages: Source, target: str
-) -> DataFrame:
+def load_daily_report(spark: SparkSession, run_date: date, feed: Source, messages: Source, target: str) -> DataFrame:
     """Store the slice report of the day before the run date, replacing only that date."""
     logs, table = _open(spark, feed, messages, target, None)
     _load_dates(logs, table, [run_date - DAY])

@@ -54,9 +54,7 @@ def slice_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """Four metrics of every slice four weeks ahead, beside their mean of the last four weeks."""
     history = series.slice_history(feed(spark, folder), HISTORY)
     by = [*SLICE, "metric"]
-    return forecasting.forecast(history, by).select(
-        *by, "event_date", "recent_mean", "forecast", "lower", "upper"
-    )
+    return forecasting.forecast(history, by).select(*by, "event_date", "recent_mean", "forecast", "lower", "upper")
 
 
 def campaign_regressor_forecast(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,10 +25,7 @@ CTR = f"{LIKES} / nullif({VIEWS}, 0)"
 def sliced(table: str, *dimensions: str) -> str:
     """A subquery with every row of ``table`` once per dimension, beside its ``dimension_value``."""
     values = {name: f"coalesce({name}::VARCHAR, 'unknown')" for name in dimensions} | {"all": "'all'"}
-    copies = [
-        f"SELECT '{name}' AS dimension, {values[name]} AS dimension_value, * FROM {table}"
-        for name in dimensions
-    ]
+    copies = [f"SELECT '{name}' AS dimension, {values[name]} AS dimension_value, * FROM {table}" for name in dimensions]
     return f"({' UNION ALL '.join(copies)})"
 
 

@@ -31,9 +31,7 @@ class Database:
     connections: int = 8
     text_type: str | None = None
 
-    def read_query(
-        self, spark: SparkSession, query: str, split: tuple[str, object, object] | None = None
-    ) -> DataFrame:
+    def read_query(self, spark: SparkSession, query: str, split: tuple[str, object, object] | None = None) -> DataFrame:
         """A query's result with the database's column types. ``{db}`` stands for the schema.
 
         ``split`` names a numeric or date column and its rough bounds, to read ranges of it over

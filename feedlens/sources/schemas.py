@@ -87,9 +87,7 @@ def check_schema(found: StructType, declared: StructType, name: str) -> None:
         if kind is None:
             problems.append(f"column {field.name} is missing")
         elif kind != wanted and kind not in CONVERTIBLE.get(wanted, ()):
-            problems.append(
-                f"column {field.name} is {kind.simpleString()}, not {wanted.simpleString()}"
-            )
+            problems.append(f"column {field.name} is {kind.simpleString()}, not {wanted.simpleString()}")
     if problems:
         raise SchemaError(f"{name}: {'; '.join(problems)}")
 
@@ -98,11 +96,7 @@ def conform(df: DataFrame, declared: StructType, name: str) -> DataFrame:
     """Check ``df`` and give its declared columns their declared types."""
     found = df.schema
     check_schema(found, declared, name)
-    conversions = {
-        field.name: _convert(field)
-        for field in declared
-        if found[field.name].dataType != field.dataType
-    }
+    conversions = {field.name: _convert(field) for field in declared if found[field.name].dataType != field.dataType}
     return df.withColumns(conversions) if conversions else df
 
 
