@@ -186,16 +186,18 @@ def sample_size_search(
 
 # For control users, test users as they are, and test users with the uplift: their number, and the
 # sums of their likes and squared likes.
-_SPLIT_SUMS = [f"{side}_{power}" for side in ("control", "plain", "lifted") for power in range(3)]
+_TOTALS = ("users", "likes", "squares")
+_SPLIT_SUMS = [f"{side}_{total}" for side in ("control", "plain", "lifted") for total in _TOTALS]
 
 
 def _split_sums(cells: DataFrame, uplift: Uplift, replicates: int, seed: int) -> DataFrame:
     def split(random: np.random.Generator, count: int, views: float, likes: float) -> np.ndarray:
         tested = random.binomial(count, 0.5, replicates)
         chances = np.clip(uplift.extra_likes(min(1.0, likes / views) if views else 0.0), 0, 1)
-        powers = (likes + np.arange(len(chances))) ** np.arange(3)[:, None]
-        lifted = np.einsum("pg,rg->pr", powers, random.multinomial(tested, chances))
-        return np.concatenate([powers[:, :1] * (count - tested), powers[:, :1] * tested, lifted])
+        # What one user adds to each total with 0, 1, ... extra likes.
+        adds = (likes + np.arange(len(chances))) ** np.arange(len(_TOTALS))[:, None]
+        lifted = np.einsum("te,re->tr", adds, random.multinomial(tested, chances))
+        return np.concatenate([adds[:, :1] * (count - tested), adds[:, :1] * tested, lifted])
 
     return replicate_sums(cells, ["tier"], split, _SPLIT_SUMS, seed)
 
@@ -219,9 +221,9 @@ def empirical_power(
     cells = merge_cells(users.withColumn("tier", highest_reached), ["tier"])
     splits = _split_sums(cells, uplift, replicates, seed)
 
-    def test_sum(power: int) -> Column:
-        lifted = F.when(F.col("tier") >= threshold, F.col(f"lifted_{power}"))
-        return F.sum(lifted.otherwise(F.col(f"plain_{power}")))
+    def test_sum(total: str) -> Column:
+        lifted = F.when(F.col("tier") >= threshold, F.col(f"lifted_{total}"))
+        return F.sum(lifted.otherwise(F.col(f"plain_{total}")))
 
     def moments(arm: str, n: Column, total: Column, squares: Column) -> list[Column]:
         return [
@@ -234,8 +236,8 @@ def empirical_power(
         splits.withColumn("min_views", each_of(thresholds))
         .groupBy("min_views", "replicate")
         .agg(
-            *moments("control", *[F.sum(f"control_{power}") for power in range(3)]),
-            *moments("test", *[test_sum(power) for power in range(3)]),
+            *moments("control", *[F.sum(f"control_{total}") for total in _TOTALS]),
+            *moments("test", *[test_sum(total) for total in _TOTALS]),
         )
     )
     detections = tests.groupBy("min_views").agg(F.count_if(F.col("p") < significance).alias("hits"))

@@ -40,9 +40,10 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     matches = system.globStatus(located)
     if not matches:
         return []
-    # One string comes out of the JVM far faster than thousands of objects.
+    # One string, "{path,path}", comes out of the JVM far faster than thousands of objects.
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
-    return getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\n", paths).split("\n")
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return re.split(f",(?={system.getUri().getScheme()}:)", listing[1:-1])
 
 
 def escape_glob(path: str) -> str:

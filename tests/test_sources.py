@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedlens import lineage
 from feedlens.operators.frames import literal_rows
 from feedlens.periods import Period
-from feedlens.sources import logs, schemas
+from feedlens.sources import files, logs, schemas
 from feedlens.sources.database import embedded_database
 from feedlens.sources.exports import export_csv
 from feedlens.sources.outbox import Outbox
@@ -77,6 +77,14 @@ def test_replacing_partitions_keeps_the_others_and_can_empty_one(spark, tmp_path
     assert table.unfinished([FIRST, day("06-01")]) == [day("06-01")]
 
 
+def test_files_are_found_under_a_folder_with_an_odd_name(spark, tmp_path):
+    folder = f"{tmp_path}/a, b [1]"
+    assert files.find(spark, folder, "*") == []
+    for name in ("one", "two"):
+        files.touch(spark, f"{folder}/{name}")
+    assert sorted(files.find(spark, folder, "*")) == [f"file:{folder}/one", f"file:{folder}/two"]
+
+
 def test_a_failed_replacement_leaves_the_partition_as_it_was(spark, tmp_path):
     table = partitioned_table(spark, f"{tmp_path}/report", DAILY)
     table.replace(daily(spark, (FIRST, 1)), [FIRST])
