@@ -22,6 +22,7 @@ from feedlens.periods import Period
 from feedlens.plans import (
     alerts,
     campaigns,
+    dashboards,
     database_report,
     experiments,
     forecasts,
@@ -39,6 +40,7 @@ JOBS: dict[str, Callable[..., object]] = {
     "query": run_query,
     "load-feed-lines": ingest.load_feed_lines,
     "load-message-lines": ingest.load_message_lines,
+    "check-logs": ingest.check_logs,
     "slice-report": slice_report.load_daily_report,
     "backfill-slice-report": slice_report.backfill_report,
     "restate-slice-report": slice_report.restate_report,
@@ -50,13 +52,17 @@ JOBS: dict[str, Callable[..., object]] = {
     "user-export": morning_reports.export_users,
     "catch-up-digests": morning_reports.catch_up_digests,
     "alert-check": alerts.check_for_alerts,
+    "dashboards": dashboards.refresh_dashboards,
+    "explain-drop": dashboards.explain_drop,
     "aa-test": experiments.run_aa_test,
     "ab-test": experiments.run_ab_test,
     "linearized-test": experiments.run_linearized_test,
+    "scorecards": experiments.run_scorecards,
     "bootstrap": experiments.run_bootstrap,
     "power-study": power_study.run_power_study,
     "campaign-impact": campaigns.run_campaign_impact,
     "dau-forecast": forecasts.run_dau_forecast,
+    "slice-forecast": forecasts.run_slice_forecast,
     "model-comparison": forecasts.run_model_comparison,
     "posterior-forecast": forecasts.run_posterior_forecast,
     "stream-feed-lines": streams.stream_feed_lines,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Iterable
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column
@@ -21,6 +22,11 @@ def sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
+def is_among(value: ColumnOrName, values: Iterable[date | int]) -> Column:
+    """Like ``isin``, but dates travel as text, since PySpark cannot pass those before the year 1000."""
+    return column(value).isin([F.lit(str(one)).cast("date") if isinstance(one, date) else one for one in values])
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether any of the conditions holds; false if there are none."""
     return reduce(operator.or_, conditions, F.lit(False))

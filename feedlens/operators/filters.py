@@ -12,7 +12,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import any_of
+from feedlens.functions.columns import any_of, is_among
 from feedlens.functions.dates import date_literal, instant, midnight, utc_date
 from feedlens.periods import Period, covering_periods
 
@@ -53,7 +53,7 @@ def on_dates(events: DataFrame, dates: Collection[date]) -> DataFrame:
     covered = events.where(any_of([_within(events, period) for period in ranges]))
     if sum(period.days for period in ranges) == len(set(dates)):
         return covered
-    return covered.where(utc_date("time").isin(list(dates)))
+    return covered.where(is_among(utc_date("time"), dates))
 
 
 def except_dates(events: DataFrame, dates: Collection[date]) -> DataFrame:
@@ -61,7 +61,7 @@ def except_dates(events: DataFrame, dates: Collection[date]) -> DataFrame:
     runs = sorted(covering_periods(dates, len(dates)), key=lambda run: -run.days)
     events = events.where(~any_of([_within(events, run) for run in runs[:SCAN_RANGES]]))
     scattered = [day for run in runs[SCAN_RANGES:] for day in run.dates()]
-    return events.where(~utc_date("time").isin(scattered)) if scattered else events
+    return events.where(~is_among(utc_date("time"), scattered)) if scattered else events
 
 
 def recent_window(

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from feedlens.functions.statistics import critical_z
 from feedlens.operators.damped_trend import DampedTrend, fit, predict, tame_spikes, weights
 from feedlens.operators.frames import each_from, each_of, fan_out, spread
+from feedlens.operators.series import CAMPAIGN_KINDS, future_frame, with_campaign_flags
+from feedlens.periods import Period
 
 HORIZON = 28
 ESTIMATORS = ("best", "averaged")
@@ -148,6 +150,17 @@ def forecast(
     return predicted.select(*by, "model", "event_date", "forecast", "lower", "upper", "baseline", "recent_mean")
 
 
+def forecast_with_campaigns(
+    series: DataFrame, by: Sequence[str], campaigns: DataFrame, history: Period, horizon: int = HORIZON
+) -> DataFrame:
+    """``forecast`` with a flag per kind of campaign: past ones teach the lift that planned ones add."""
+    whole = history.joined(Period.after(history.end, horizon))
+    frame = with_campaign_flags(future_frame(series, by, ["value"], history.end, horizon), campaigns, whole)
+    return with_campaign_flags(forecast(frame, by, horizon, CAMPAIGN_KINDS), campaigns, whole).select(
+        *by, "event_date", *CAMPAIGN_KINDS, "forecast", "lower", "upper", "baseline"
+    )
+
+
 def grid_search(series: DataFrame, by: Sequence[str], model: DampedTrend = DampedTrend()) -> DataFrame:
     """Each series' squared one-step error ``sse`` at every point of the grid, marking the best."""
 

@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -145,13 +145,20 @@ def convergence(draws: DataFrame, by: Sequence[str], sampling: Sampling = Sampli
     return halves.groupBy(*by, "parameter").agg(F.avg("mean").alias("mean"), r_hat.alias("r_hat"))
 
 
+def _path_days(draws: DataFrame, by: Sequence[str]) -> GroupedData:
+    days = draws.select("*", F.posexplode("path").alias("offset", "value"))
+    return days.groupBy(*by, F.date_add("path_start", "offset").alias("event_date"))
+
+
 def posterior_bands(draws: DataFrame, by: Sequence[str]) -> DataFrame:
     """The median ``forecast`` of the paths per series and date, with their 5% and 95% points."""
     points = F.percentile("value", [0.5, 0.05, 0.95])
-    return (
-        spread(draws, *by, "path_start")
-        .select(*by, "path_start", F.posexplode("path").alias("offset", "value"))
-        .groupBy(*by, "path_start", "offset")
-        .agg(*[points[index].alias(name) for index, name in enumerate(("forecast", "lower", "upper"))])
-        .select(*by, F.date_add("path_start", "offset").alias("event_date"), "forecast", "lower", "upper")
-    )
+    gathered = spread(draws, *by) if by else draws
+    return _path_days(gathered, by).agg(*[points[i].alias(n) for i, n in enumerate(("forecast", "lower", "upper"))])
+
+
+def example_paths(draws: DataFrame, by: Sequence[str], sampling: Sampling = Sampling()) -> DataFrame:
+    """The last path of each chain as ``path_1``, ``path_2`` and so on, to draw inside the band."""
+    chains = range(1, sampling.chains + 1)
+    paths = [F.max(F.when(F.col("chain") == chain, F.col("value"))).alias(f"path_{chain}") for chain in chains]
+    return _path_days(draws.where(F.col("draw") == sampling.draws), by).agg(*paths)

@@ -1,4 +1,4 @@
-"""Analysing one experiment, from raw events to its verdict and the data for its charts."""
+"""Analysing experiments, from raw events to their verdicts and the data for their charts."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlens.functions.statistics import SIGNIFICANCE
 from feedlens.operators import resampling, sampling, scorecards
 from feedlens.operators.distributions import histogram
-from feedlens.operators.experiments import EXPERIMENT, Experiments, experiment_units
+from feedlens.operators.experiments import EXPERIMENT, Experiments, experiment_units, group_summary
 from feedlens.periods import Period
 from feedlens.sources.logs import Source, read_experiments, read_feed
 from feedlens.sources.tables import deliver, deliver_all
@@ -90,6 +90,24 @@ def run_linearized_test(
     )["verdict"]
 
 
+def run_scorecards(spark: SparkSession, feed: Source, experiments: Source, output: str) -> DataFrame:
+    """Analyse every listed experiment from a single pass over the feed.
+
+    Delivers ``units``, ``groups``, ``welch_tests``, ``mann_whitney_tests``, ``histograms`` and the
+    returned ``verdicts``.
+    """
+    listed = Experiments.from_table(read_experiments(spark, experiments))
+    units = deliver(experiment_units(read_feed(spark, feed), listed), output, "units")
+    return deliver_all(
+        output,
+        groups=group_summary(units, listed),
+        welch_tests=scorecards.welch_scorecard(units, listed),
+        mann_whitney_tests=scorecards.mann_whitney_scorecard(units, listed),
+        histograms=scorecards.metric_histograms(units, listed, ["ctr", "linear_likes"]),
+        verdicts=scorecards.method_comparison(units, listed),
+    )["verdicts"]
+
+
 def run_bootstrap(
     spark: SparkSession,
     feed: Source,

@@ -1,4 +1,4 @@
-"""Forecasting daily active users, with the evidence for choosing a model."""
+"""Forecasting the feed, with the evidence for choosing a model."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ from feedlens.operators.scoring import compare_models, forecast_scores
 from feedlens.operators.series import future_frame, overall_history, period_flag, series_coverage, slice_history
 from feedlens.operators.slices import SLICE
 from feedlens.periods import Period
-from feedlens.sources.logs import Source, read_feed
+from feedlens.sources.logs import Source, read_campaigns, read_feed
 from feedlens.sources.tables import deliver, deliver_all
 
 REGRESSOR = "flashmob"
@@ -77,6 +77,20 @@ def run_dau_forecast(
     return deliver_all(output, scores=scores, forecast=forecast)["forecast"]
 
 
+def run_slice_forecast(
+    spark: SparkSession,
+    feed: Source,
+    campaigns: Source,
+    output: str,
+    history: Period,
+    horizon: int = forecasting.HORIZON,
+) -> DataFrame:
+    """Forecast four metrics of every slice, with and without the planned campaigns, as ``forecast``."""
+    past, planned = slice_history(read_feed(spark, feed), history), read_campaigns(spark, campaigns)
+    forecast = forecasting.forecast_with_campaigns(past, [*SLICE, "metric"], planned, history, horizon)
+    return deliver(forecast, output, "forecast")
+
+
 def run_model_comparison(
     spark: SparkSession,
     feed: Source,
@@ -111,7 +125,8 @@ def run_posterior_forecast(
     """Forecast every slice's DAU from posterior draws, with skewed bands and a convergence check.
 
     Delivers the ``draws``, each with its parameters and forecast path, their ``bands``, and
-    ``convergence`` per parameter. The returned ``r_hat`` is the worst of a slice's parameters.
+    ``convergence`` per parameter. Returns the bands with one path from each chain, and as ``r_hat``
+    the worst of a slice's parameters.
     """
     past = slice_history(read_feed(spark, feed), history, ["dau"])
     frame = future_frame(past, SLICE, ["value"], history.end, horizon).withColumn(REGRESSOR, period_flag(*flashmobs))
@@ -120,4 +135,9 @@ def run_posterior_forecast(
         output, bands=posterior.posterior_bands(draws, SLICE), convergence=posterior.convergence(draws, SLICE, sampling)
     )
     worst = results["convergence"].groupBy(*SLICE).agg(F.max("r_hat").alias("r_hat"))
-    return results["bands"].join(worst, list(SLICE)).withColumn("converged", F.col("r_hat") < posterior.CONVERGED_BELOW)
+    return (
+        results["bands"]
+        .join(posterior.example_paths(draws, SLICE, sampling), [*SLICE, "event_date"])
+        .join(worst, list(SLICE))
+        .withColumn("converged", F.col("r_hat") < posterior.CONVERGED_BELOW)
+    )

@@ -1,4 +1,4 @@
-"""Loading text extracts into the event logs."""
+"""Loading text extracts into the event logs, and checking what the logs hold."""
 
 from __future__ import annotations
 
@@ -13,12 +13,15 @@ from feedlens.concurrency import together
 from feedlens.functions.dates import event_date
 from feedlens.lineage import materialize
 from feedlens.operators.extracts import LOADED, extract_fields, parse_lines
+from feedlens.operators.filters import in_period
 from feedlens.operators.frames import stack_rows
+from feedlens.operators.validation import validate_logs
+from feedlens.periods import Period
 from feedlens.sources import schemas
 from feedlens.sources.catalog import CatalogTable
-from feedlens.sources.logs import Source, read_lines
+from feedlens.sources.logs import Source, read_feed, read_lines, read_messages
 from feedlens.sources.schemas import BIGINT, DATE, TEXT, schema_of
-from feedlens.sources.tables import PartitionedTable, Table, partitioned_table
+from feedlens.sources.tables import PartitionedTable, Table, deliver, partitioned_table
 
 QUARANTINE = StructType([*schemas.LINES, *schema_of(reason=TEXT)])
 
@@ -89,3 +92,11 @@ def load_feed_lines(spark: SparkSession, lines: Source, target: str, quarantine:
 def load_message_lines(spark: SparkSession, lines: Source, target: str, quarantine: str) -> DataFrame:
     """Load extract lines into a message table, setting damaged ones aside with a reason."""
     return _load(spark, schemas.MESSAGES, lines, target, quarantine)
+
+
+def check_logs(
+    spark: SparkSession, feed: Source, messages: Source, output: str, period: Period | None = None
+) -> DataFrame:
+    """Check both logs' schemas, and deliver as ``checks`` their daily counts of doubtful rows."""
+    logs = read_feed(spark, feed), read_messages(spark, messages)
+    return deliver(validate_logs(*[in_period(log, period) for log in logs]), output, "checks")

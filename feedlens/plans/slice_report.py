@@ -9,6 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.functions.columns import is_among
 from feedlens.lineage import materialize
 from feedlens.operators.activity import COUNTS, slice_report, user_day_activity
 from feedlens.operators.filters import arrived, in_period, on_dates
@@ -89,7 +90,7 @@ def restate_report(
     if touched:
         _load_dates(logs, table, touched)
     change = (
-        F.when(~F.col("event_date").isin(touched) | (F.col("previous") == counts), "unchanged")
+        F.when(~is_among("event_date", touched) | (F.col("previous") == counts), "unchanged")
         .when(F.isnull("previous"), "inserted")
         .otherwise("updated")
     )

@@ -11,6 +11,7 @@ from feedlens.operators import audience, cohorts, diagnosis, posts, sketches
 from feedlens.operators.filters import recent_window, trailing_days
 from feedlens.operators.slices import FEED_DIMENSIONS, slice_users
 from feedlens.periods import DAY
+from feedlens.plans.dashboards import AUDIENCE_DAYS, TOP_POST_DAYS
 from feedlens.queries.dataset import CHECK_TIME, RUN_DATE, feed
 
 DROP_DAY = date(2024, 5, 7)
@@ -24,7 +25,7 @@ def rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def audience_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The last 30 days' users by OS, source, country, gender and age."""
-    return audience.audience_profile(trailing_days(feed(spark, folder), RUN_DATE, 30))
+    return audience.audience_profile(trailing_days(feed(spark, folder), RUN_DATE, AUDIENCE_DAYS))
 
 
 def intraday_comparison(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +35,7 @@ def intraday_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_posts_weekly(spark: SparkSession, folder: str) -> DataFrame:
     """The last seven days' ten most viewed posts, overall and per slice."""
-    return posts.top_posts(trailing_days(feed(spark, folder), RUN_DATE, 7))
+    return posts.top_posts(trailing_days(feed(spark, folder), RUN_DATE, TOP_POST_DAYS))
 
 
 def users_online(spark: SparkSession, folder: str) -> DataFrame:

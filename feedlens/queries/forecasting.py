@@ -13,7 +13,6 @@ from feedlens.operators.damped_trend import DampedTrend
 from feedlens.operators.forecasting import HORIZON, Folds
 from feedlens.operators.frames import date_span
 from feedlens.operators.scoring import forecast_scores
-from feedlens.operators.series import CAMPAIGN_KINDS
 from feedlens.operators.slices import ALL, FEED_DIMENSIONS, SLICE, slice_totals
 from feedlens.periods import DAY, Period
 from feedlens.plans import forecasts as jobs
@@ -26,10 +25,6 @@ def _slice_dau(spark: SparkSession, folder: str) -> DataFrame:
     return series.slice_history(feed(spark, folder), HISTORY, ["dau"])
 
 
-def _with_future(history: Period) -> Period:
-    return Period(history.start, history.end + HORIZON * DAY)
-
-
 def metric_series(spark: SparkSession, folder: str) -> DataFrame:
     """Five gap-free daily series for every slice."""
     return series.metric_series(feed(spark, folder))
@@ -47,7 +42,8 @@ def regressor_frame(spark: SparkSession, folder: str) -> DataFrame:
     daily = materialize(series.daily_metrics(feed(spark, folder), ["dau"]))
     history = date_span(daily) or HISTORY
     frame = series.future_frame(daily, SLICE, ["dau"], history.end, HORIZON)
-    return series.with_campaign_flags(frame, campaigns(spark, folder), _with_future(history))
+    whole = Period(history.start, history.end + HORIZON * DAY)
+    return series.with_campaign_flags(frame, campaigns(spark, folder), whole)
 
 
 def slice_forecasts(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,16 +55,8 @@ def slice_forecasts(spark: SparkSession, folder: str) -> DataFrame:
 
 def campaign_regressor_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each platform's load four weeks ahead, with and without the planned campaigns."""
-    by, planned = ["os", "metric"], campaigns(spark, folder)
-
-    def flagged(days: DataFrame) -> DataFrame:
-        return series.with_campaign_flags(days, planned, _with_future(HISTORY))
-
     history = series.platform_history(feed(spark, folder), HISTORY)
-    frame = flagged(series.future_frame(history, by, ["value"], HISTORY.end, HORIZON))
-    return flagged(forecasting.forecast(frame, by, regressors=CAMPAIGN_KINDS)).select(
-        *by, "event_date", *CAMPAIGN_KINDS, "forecast", "lower", "upper", "baseline"
-    )
+    return forecasting.forecast_with_campaigns(history, ["os", "metric"], campaigns(spark, folder), HISTORY)
 
 
 def damped_trend_search(spark: SparkSession, folder: str) -> DataFrame:

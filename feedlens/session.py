@@ -19,7 +19,7 @@ SETTINGS = {
     # Unlike the default INT96, this type carries the statistics that time filters prune by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Above this many groups per task, sketch aggregates sort their input. The default is 128.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # A job runs many small queries; these spare it recompiling and describing their stages.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",

@@ -6,9 +6,9 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedlens.functions.columns import is_among
 from feedlens.lineage import materialize
 from feedlens.sources.schemas import Partition
 
@@ -32,7 +32,7 @@ class CatalogTable:
         return self._table().select(*self.schema.names)
 
     def read_partitions(self, values: Collection[Partition]) -> DataFrame:
-        return self.read().where(F.col(self.partition).isin(list(values)))
+        return self.read().where(is_among(self.partition, values))
 
     def append(self, rows: DataFrame) -> None:
         rows.to(self._table().schema).write.insertInto(self.name)
@@ -43,7 +43,7 @@ class CatalogTable:
         for value in values:
             self._sql(
                 f"INSERT OVERWRITE IDENTIFIER(:name) PARTITION ({self.partition} = '{value}') SELECT * FROM {{rows}}",
-                rows=rows.where(F.col(self.partition) == F.lit(value)).drop(self.partition),
+                rows=rows.where(is_among(self.partition, [value])).drop(self.partition),
             )
 
     def mark_finished(self, values: Collection[Partition]) -> None:

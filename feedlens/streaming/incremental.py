@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from feedlens.functions.columns import is_among
 from feedlens.lineage import materialize
 from feedlens.sources import files
 from feedlens.sources.schemas import Partition
@@ -111,6 +112,6 @@ class RunningAggregate:
             merged = self.merge(merged)
         if crowded := [value for value in touched if len(newer[value]) >= pace.merge_after]:
             merged = materialize(merged)
-            totals.file(merged.where(F.col(self.partition).isin(crowded)), batch_id)
+            totals.file(merged.where(is_among(self.partition, crowded)), batch_id)
         self.publish(merged, touched)
         logger.info("batch %d updated %d partitions from %s to %s", batch_id, len(touched), touched[0], touched[-1])

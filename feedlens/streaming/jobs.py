@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from feedlens.functions.columns import sums
+from feedlens.functions.columns import is_among, sums
 from feedlens.functions.dates import event_date, utc_date
 from feedlens.functions.events import ctr
 from feedlens.functions.ratios import rounded_ratio
@@ -161,7 +161,7 @@ def stream_monitor_windows(
 
 
 def _with_neighbours(dates: Collection[date], days: int) -> set[date]:
-    return {*dates, *[day + days * DAY for day in dates]}
+    return {*dates, *[day + days * DAY for day in dates if day != (date.max if days > 0 else date.min)]}
 
 
 def stream_alerts(
@@ -190,7 +190,7 @@ def stream_alerts(
         raised = (
             monitoring.detect_anomalies(pairs, band_width, band)
             .withColumn("event_date", utc_date("window_start"))
-            .where(F.col("is_alert") & F.col("event_date").isin(list(dates)))
+            .where(F.col("is_alert") & is_among("event_date", dates))
         )
         alerts.replace(with_message_id(raised, LIVE_ALERTS, *monitoring.alert_key()), dates)
 

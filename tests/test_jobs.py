@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from feedlens.operators.frames import literal_rows
 from feedlens.periods import Period
-from feedlens.plans import alerts, database_report, experiments, ingest, morning_reports, slice_report
+from feedlens.plans import alerts, dashboards, database_report, experiments, ingest, morning_reports, slice_report
 from feedlens.plans.campaigns import run_campaign_impact
+from feedlens.plans.forecasts import run_slice_forecast
 from feedlens.plans.power_study import run_power_study
 from feedlens.plans.user_summary import merge_user_summary
-from feedlens.queries import dataset, reporting_sql
+from feedlens.queries import campaigns_sql, dashboards_sql, dataset, engagement_sql, experiments_sql, reporting_sql
 from feedlens.queries.dataset import BASELINE_WEEK, EXPERIMENT_WEEK, RUN_DATE
 from feedlens.sources import files, schemas
 from feedlens.sources.database import embedded_database
@@ -264,3 +265,31 @@ def test_the_power_and_campaign_jobs_deliver_their_detail(spark, realistic_table
     totals = {metric: 7 * effect for metric, effect in rows(effects, "metric", "abs_effect")}
     assert dict(rows(last_day, "metric", "cumulative_effect")) == pytest.approx(totals)
     assert delivered(spark, tmp_path, "lasting_effect").dropna().count() == 5 * 21
+
+
+def test_jobs_over_all_tables_deliver_what_the_standard_queries_return(spark, small_tables, tmp_path):
+    feed, messages = dataset.both_logs(spark, small_tables)
+    campaigns, output = dataset.campaigns(spark, small_tables), str(tmp_path)
+    ingest.check_logs(spark, feed, messages, output)
+    dashboards.refresh_dashboards(spark, RUN_DATE, feed, messages, campaigns, output)
+    dashboards.explain_drop(spark, day("05-07"), feed, output)
+    experiments.run_scorecards(spark, feed, dataset.experiment_table(spark, small_tables), output)
+    expected = {
+        "checks": reporting_sql.LOG_CHECKS,
+        "kpis": engagement_sql.FEED_KPIS_BY_SLICE,
+        "product_overlap": engagement_sql.PRODUCT_OVERLAP,
+        "audience": dashboards_sql.AUDIENCE_PROFILE,
+        "intraday": dashboards_sql.INTRADAY_COMPARISON,
+        "top_posts": dashboards_sql.TOP_POSTS,
+        "retention": dashboards_sql.RETENTION_BY_SOURCE,
+        "drill_down": dashboards_sql.DRILL_DOWN,
+        "campaign_cohorts": campaigns_sql.COHORT_ACTIVITY,
+        "groups": experiments_sql.GROUP_SUMMARY,
+        "histograms": experiments_sql.HISTOGRAMS,
+        "verdicts": experiments_sql.CTR_TEST_COMPARISON,
+    }
+    for name, sql in expected.items():
+        assert_matches_sql(delivered(spark, output, name), sql, small_tables)
+
+    slices = delivered(spark, output, "kpis").select("dimension", "dimension_value").distinct().count()
+    assert run_slice_forecast(spark, feed, campaigns, output, dataset.HISTORY, 7).dropna().count() == slices * 4 * 7

@@ -1,6 +1,6 @@
 """Streams give the batch answer whatever the order, the batch splits and the restarts."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
@@ -124,6 +124,15 @@ def test_late_rows_raise_amend_and_withdraw_an_alert(spark, site):
     assert after("05-18 10:07", 3) == []
 
 
+def test_rows_from_broken_clocks_do_not_stop_a_stream(spark, site):
+    times = [datetime(1, 1, 1, tzinfo=UTC), datetime(1970, 1, 1, tzinfo=UTC), datetime(9999, 12, 31, tzinfo=UTC)]
+    site.arrive(feed_actions=[action(1, time) for time in times])
+    folders = site.feed, site.messages, site.table, site.outbox, site.state
+    jobs.stream_alerts(spark, *folders, pace=Pace(merge_after=1)).awaitTermination()
+    history = Table(spark, site.table, jobs.WINDOW_HISTORY).read()
+    assert rows(history.select("window_start").distinct()) == list(zip(times))
+
+
 def test_a_running_stream_picks_up_new_files_and_loaded_dates(spark, site):
     stream = jobs.stream_both_dau(spark, site.feed, site.messages, site.table, site.state, Pace("100 milliseconds"))
     try:
