@@ -69,7 +69,12 @@ class Table:
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet, and leave stored rows as they are."""
-        self.append(rows.join(self.read(), list(key), "left_anti") if self.exists() else rows)
+        if self.exists():
+            rows = materialize(rows.join(self.read(), list(key), "left_anti"))
+            # Spark would otherwise leave an empty file behind on every run that has nothing to add.
+            if rows.isEmpty():
+                return
+        self.append(rows)
 
     def read_folders(self, paths: Sequence[str]) -> DataFrame:
         """The rows under some of the table's folders."""

@@ -16,7 +16,7 @@ from feedlens.sources.outbox import Outbox
 from feedlens.sources.schemas import BIGINT, DATE, SchemaError, schema_of
 from feedlens.sources.snapshots import SnapshotTable
 from feedlens.sources.tables import partitioned_table
-from tests.support import action, at, day, feed_of, rows, settings
+from tests.support import action, at, day, feed_of, rows, settings, stored_files
 
 DAILY = schema_of(event_date=DATE, views=BIGINT)
 FIRST, SECOND, THIRD = day("05-01"), day("05-02"), day("05-03")
@@ -109,6 +109,9 @@ def test_an_outbox_keeps_the_first_version_of_each_message(spark, tmp_path):
     outbox.post("news", literal_rows(spark, [(FIRST, "one")], schema), "event_date")
     outbox.post("news", literal_rows(spark, [(FIRST, "changed"), (SECOND, "two")], schema), "event_date")
     assert rows(outbox.read("news")) == [("news/2024-05-01", "one"), ("news/2024-05-02", "two")]
+    before = stored_files(tmp_path)
+    outbox.post("news", literal_rows(spark, [(SECOND, "two")], schema), "event_date")
+    assert stored_files(tmp_path) == before
 
 
 def test_text_survives_a_csv_export_in_order(spark, tmp_path):
