@@ -101,16 +101,17 @@ def run_model_comparison(
 ) -> DataFrame:
     """Backtest four models on every slice's DAU and name the one with the least mean absolute error.
 
-    Delivers ``history`` and the six ``scores`` per slice and model.
+    Delivers ``history``, the six ``scores`` per slice and model, and the returned ``comparison``.
     """
     past = deliver(slice_history(read_feed(spark, feed), history, ["dau"]), output, "history")
     scores = deliver(forecast_scores(_backtest_rivals(past, SLICE, flashmobs, folds), SLICE), output, "scores")
     gain = (F.col("best") - F.col("averaged")).alias("averaging_gain")
-    return (
+    comparison = (
         compare_models(scores, SLICE, RIVALS, [YARDSTICK])
         .where(F.col("metric") == "mae")
         .select(*SLICE, YARDSTICK, *RIVALS, gain, "winner")
     )
+    return deliver(comparison, output, "comparison")
 
 
 def run_posterior_forecast(

@@ -203,7 +203,12 @@ def _stream_lines(
 ) -> StreamingQuery:
     loader = LineLoader.open(spark, log, target, quarantine)
     stream = read_stream(spark, lines, schemas.LINES, "extract lines", pace.files_per_batch)
-    return start(stream.writeStream.foreachBatch(lambda batch, _: loader.load(batch)), state, pace)
+
+    def load(batch: DataFrame, _: int) -> None:
+        # A file that is delivered twice may fall into one batch.
+        loader.load(batch.dropDuplicates(["line_id"]))
+
+    return start(stream.writeStream.foreachBatch(load), state, pace)
 
 
 def stream_feed_lines(

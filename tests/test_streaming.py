@@ -110,6 +110,16 @@ def test_line_loads(spark, site, awkward_tables, start, log, lines, sql):
     assert_matches_sql(LineLoader.open(spark, log, site.table, quarantine).outcomes(), sql, awkward_tables)
 
 
+def test_a_file_delivered_twice_is_loaded_once(spark, site):
+    texts = ["1\t2\t2024-05-20 01:02:03\tiOS\tads\t1\t30", ""]
+    for _ in range(2):
+        site.arrive(message_lines=[{"line_id": n, "file_name": "a.tsv", "raw_line": t} for n, t in enumerate(texts)])
+    outputs = site.table, f"{site.root}/quarantine"
+    jobs.stream_message_lines(spark, f"{site.root}/message_lines", *outputs, site.state).awaitTermination()
+    outcomes = LineLoader.open(spark, schemas.MESSAGES, *outputs).outcomes()
+    assert rows(outcomes, "line_id", "status") == [(0, "loaded"), (1, "empty")]
+
+
 def test_late_rows_raise_amend_and_withdraw_an_alert(spark, site):
     def after(time, views):
         site.arrive(feed_actions=[action(1, time)] * views)
