@@ -9,18 +9,27 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def runs_of(texts: pa.Array, max_bytes: int, max_rows: int = 1024) -> Iterator[slice]:
+    """Cut texts into runs of about ``max_bytes``, which bounds the memory that working on them takes.
+
+    A longer text is a run of its own.
+    """
+    ends = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
+    start = 0
+    while start < len(texts):
+        fitting = np.searchsorted(ends, ends[start] + max_bytes, side="right") - 1 - start
+        rows = int(min(max(fitting, 1), max_rows))
+        yield slice(start, start + rows)
+        start += rows
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], column: str, max_bytes: int, max_rows: int = 1024
 ) -> Iterator[pa.RecordBatch]:
-    """All rows, in runs with about ``max_bytes`` in one text column. A longer text is a run of its own."""
+    """All rows of all batches, cut by ``runs_of`` on one text column."""
     for batch in batches:
-        ends = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())
-        start = 0
-        while start < batch.num_rows:
-            fitting = np.searchsorted(ends, ends[start] + max_bytes, side="right") - 1 - start
-            rows = int(min(max(fitting, 1), max_rows))
-            yield batch.slice(start, rows)
-            start += rows
+        for run in runs_of(batch[column], max_bytes, max_rows):
+            yield batch[run]
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

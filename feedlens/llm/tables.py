@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,11 @@ def text_of(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
 
 
+def computed(compute: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], kind: str, text: str = "text") -> Column:
+    """A column that Python works out from a task's batches of texts, once even if it is then filtered on."""
+    return F.arrow_udf(compute, kind).asNondeterministic()(text_of(text))
+
+
 def quotient(number: Column, divisor: Column | int) -> Column:
     """Integer division, exact beyond the range of doubles."""
     return F.call_function("div", number, F.lit(divisor))
@@ -53,19 +59,50 @@ def with_aggregates(
 ) -> DataFrame:
     """Add aggregates of each ``by`` group to its rows, for very many groups of which some may be huge.
 
-    Groups that fail ``having``, and rows with a null key, are left out. A group's rows are dealt to 64
-    salts by their ``split_by`` value. Its aggregate notes which salts occur and is copied to those only,
-    so small groups are not multiplied. Adaptive execution can split the join's partitions further.
+    Groups that fail ``having``, and rows with a null key, are left out.
     """
+    salted, groups = _salted_groups(rows, by, split_by, *figures)
+    return _join_salted(salted, groups if having is None else groups.where(having), by, "inner")
+
+
+def with_lookup(rows: DataFrame, lookup: DataFrame, by: Sequence[str], split_by: str) -> DataFrame:
+    """Left-join a lookup that is too large to broadcast, where one key may cover much of ``rows``."""
+    salted, groups = _salted_groups(rows, by, split_by)
+    return _join_salted(salted, groups.join(lookup, list(by)), by, "left")
+
+
+def _salted_groups(rows: DataFrame, by: Sequence[str], split_by: str, *figures: Column) -> tuple[DataFrame, DataFrame]:
+    """Deal each group's rows to 64 salts by their ``split_by`` value, and note per group which salts occur."""
     salted = rows.withColumn("_salt", F.pmod(F.hash(split_by), F.lit(64)))
-    groups = salted.groupBy(*by).agg(
-        *figures,
-        F.min("_salt").alias("_lowest"),
-        F.max("_salt").alias("_highest"),
-        F.bit_or(F.expr("shiftleft(1L, _salt)")).alias("_salts"),
+    occurring = F.struct(
+        F.min("_salt").alias("lowest"),
+        F.max("_salt").alias("highest"),
+        F.bit_or(F.expr("shiftleft(1L, _salt)")).alias("bits"),
+    )
+    return salted, salted.groupBy(*by).agg(*figures, occurring.alias("_salts"))
+
+
+def _join_salted(salted: DataFrame, groups: DataFrame, by: Sequence[str], how: str) -> DataFrame:
+    """Copy a group to its own salts only, so small groups are not multiplied. Spark may split the join further."""
+    salts = F.filter(F.sequence("_salts.lowest", "_salts.highest"), lambda salt: F.getbit("_salts.bits", salt) == 1)
+    copies = groups.withColumn("_salt", F.explode(salts)).drop("_salts")
+    return salted.join(copies, [*by, "_salt"], how).drop("_salt")
+
+
+def tiles(members: DataFrame, weight: Column, block_weight: int) -> DataFrame:
+    """Deal the rows of each ``group`` to tiles of bounded size, named by ``low`` and ``high``.
+
+    Rows are hashed by ``id`` into blocks of about ``block_weight``, and a tile holds the one or two blocks
+    it is named after; each row tells its own ``block``. Any two rows of a group meet in a tile, unless both
+    are ``settled``. So a group of which all rows but a few are settled is only copied once.
+    """
+    settled, open_blocks, closed_blocks = F.col("settled"), F.col("_open"), F.col("_closed")
+    counts = [F.ceil(F.sum(F.when(side, weight).otherwise(0)) / block_weight) for side in (~settled, settled)]
+    sized = with_aggregates(
+        members, ["group"], "id", counts[0].alias("_open"), counts[1].alias("_closed"), having=open_blocks > 0
     )
-    if having is not None:
-        groups = groups.where(having)
-    occurring = F.filter(F.sequence("_lowest", "_highest"), lambda salt: F.getbit("_salts", salt) == 1)
-    copies = groups.withColumn("_salt", F.explode(occurring)).drop("_lowest", "_highest", "_salts")
-    return salted.join(copies, [*by, "_salt"]).drop("_salt")
+    draw = F.xxhash64("id")
+    block = F.when(settled, open_blocks + F.pmod(draw, closed_blocks)).otherwise(F.pmod(draw, open_blocks))
+    partners = F.when(settled, open_blocks).otherwise(open_blocks + closed_blocks)
+    paired = sized.select(*members.columns, block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)))
+    return paired.withColumns({"low": F.least("block", "col"), "high": F.greatest("block", "col")}).drop("col")

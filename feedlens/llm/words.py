@@ -27,30 +27,31 @@ def chain(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
     return mix(earlier * GOLDEN_RATIO + later)
 
 
-def word_hashes(texts: pa.Array, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words in order, and the number of words of each text (null: none).
+class Words:
+    """The words of some texts, all in a row, and in ``counts`` how many each text has (null: none).
 
     A word is a longest run of characters other than the ASCII ``separators``, which include the blank.
     """
-    ended = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", " ")
-    text_starts = offsets_of(pc.binary_length(ended).to_numpy())
-    data = ended.buffers()[2].to_pybytes()[: text_starts[-1]] + b" " * 8
-    in_word = np.frombuffer(data.translate(bytes(byte not in separators for byte in range(256))), bool)
-    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
-    return _hash_spans(data, starts, ends - starts), np.diff(np.searchsorted(starts, text_starts))
-
-
-def _hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Sum a hash of every eight bytes of a span, keyed by their distance from its end."""
-    eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-
-    def chunk_hashes(at: np.ndarray, left: np.ndarray) -> np.ndarray:
-        beyond = (64 - 8 * np.minimum(left, 8)).astype(np.uint64)
-        return chain(left.astype(np.uint64), mix(eight_bytes_at[at] << beyond))
-
-    hashes = chunk_hashes(starts, lengths)
-    longer = np.flatnonzero(lengths > 8)
-    more = (lengths[longer] - 1) // 8
-    span, skipped = np.repeat(longer, more), 8 * ranges(np.ones_like(more), more)
-    np.add.at(hashes, span, chunk_hashes(starts[span] + skipped, lengths[span] - skipped))
-    return hashes
+
+    def __init__(self, texts: pa.Array, separators: bytes) -> None:
+        ended = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", " ")
+        text_starts = offsets_of(pc.binary_length(ended).to_numpy())
+        data = ended.buffers()[2].to_pybytes()[: text_starts[-1]] + b" " * 8
+        in_word = np.frombuffer(data.translate(bytes(byte not in separators for byte in range(256))), bool)
+        self.starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
+        self.lengths, self.counts = ends - self.starts, np.diff(np.searchsorted(self.starts, text_starts))
+        self.eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+
+    def hashes(self, max_bytes: int | None = None) -> np.ndarray:
+        """A hash of each word, or of its beginning: the sum of a hash of every eight bytes and their place."""
+        lengths = self.lengths.clip(0, max_bytes)
+        hashes = self._chunk_hashes(self.starts, lengths)
+        longer = np.flatnonzero(lengths > 8)
+        more = (lengths[longer] - 1) // 8
+        word, skipped = np.repeat(longer, more), 8 * ranges(np.ones_like(more), more)
+        np.add.at(hashes, word, self._chunk_hashes(self.starts[word] + skipped, lengths[word] - skipped))
+        return hashes
+
+    def _chunk_hashes(self, at: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        beyond = (64 - 8 * np.minimum(bytes_left, 8)).astype(np.uint64)
+        return chain(bytes_left.astype(np.uint64), mix(self.eight_bytes_at[at] << beyond))
