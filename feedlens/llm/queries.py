@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.lineage import scratch_folder
-from feedlens.llm import mixing, packing, shards
+from feedlens.llm import extraction, language, licenses, minhash, mixing, packing, projections, search, shards, toxicity
 from feedlens.llm.tokens import tokenize
+from feedlens.llm.training import held_out
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 SEQUENCE_LENGTH = 4096
 SOURCE_WEIGHTS = (5, 2, 1)
+QUERY_EVERY = 50
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,6 +42,23 @@ def standard_mixture(sizes: DataFrame) -> DataFrame:
     return mixing.plan_mixture(sizes, mixing.repeating_weights(sizes, SOURCE_WEIGHTS), volume=1.5, max_epochs=2)
 
 
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page, without its menus, adverts and other furniture."""
+    return extraction.extract_main_text(table(spark, folder, "pages").select("page_id", "url", "html"))
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, from a model that has not seen the ``held_out`` fifth."""
+    documents = table(spark, folder, "documents")
+    model = language.fit(documents.where(~held_out()))
+    return language.identify(documents, model).select("doc_id", held_out(), "lang_pred", "score")
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's links and component at a cosine of 0.95."""
+    return projections.near_duplicates(table(spark, folder, "embeddings"), projections.Projections(cosine=0.95))
+
+
 def training_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as shuffled shards of 16-bit ids, and list every record as read back from the files."""
     layout, target = shards.Layout(length=SEQUENCE_LENGTH, id_bytes=2), scratch_folder(spark, "shards")
@@ -53,6 +72,29 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(standard_pieces(table(spark, folder, "documents")).drop("ids"), SEQUENCE_LENGTH)
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all the others, in steps of 1/256."""
+    vectors = search.quantize(table(spark, folder, "embeddings"), scale=256)
+    return search.top_inner_products(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, k=5)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, from a model that has not seen the labels of the ``held_out`` fifth."""
+    documents = table(spark, folder, "documents")
+    model = toxicity.fit(documents, table(spark, folder, "labels").where(~held_out()))
+    return toxicity.score(documents, model).select("doc_id", held_out(), "score", "predicted")
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that every document names or quotes."""
+    return licenses.scan(table(spark, folder, "documents"))
+
+
+def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's component when sets of four-word shingles that are 80% alike are linked."""
+    return minhash.near_duplicates(table(spark, folder, "documents"), minhash.MinHash(words=4, percent=80))
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the standard mixture takes."""
     sizes = mixing.document_sizes(table(spark, folder, "documents"))
