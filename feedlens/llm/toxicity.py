@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.arrays import offsets_of, runs_of, slices, sorted_set
+from feedlens.llm.arrays import offsets_of, runs_of, slices
 from feedlens.llm.tables import computed
 from feedlens.llm.training import SHARDS, training_sample
 from feedlens.llm.words import Words, chain
@@ -36,7 +36,7 @@ STEM_BYTES = 6
 HASH_BITS = 22
 VALUES = np.float32([1, 1, 0.2, 0.2, 3])
 INTERCEPT = len(VALUES) - 1 << HASH_BITS
-# Features fade beyond this many words, so that a long text does not gather weight by its length alone.
+# Beyond this many words a feature fades unless it recurs, so a long text gathers no weight by its length alone.
 USUAL_WORDS = 300
 
 STATE = pa.schema([("feature", pa.int64()), ("z", pa.float64()), ("n", pa.float64())])
@@ -171,10 +171,10 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         kinds.append((owners[first], chain(hashes[first], hashes[first + distance])))
     shift = np.uint64(64 - HASH_BITS)
     keys = [owner | kind << HASH_BITS | (grams >> shift).view(np.int64) for kind, (owner, grams) in enumerate(kinds)]
-    distinct = sorted_set(np.concatenate([*keys, tags[:-1] | INTERCEPT]))
+    distinct, counts = np.unique(np.concatenate([*keys, tags[:-1] | INTERCEPT]), return_counts=True)
     indices, offsets = distinct & 0xFFFFFFFF, np.searchsorted(distinct, tags)
-    fading = np.sqrt(USUAL_WORDS / (words.counts + USUAL_WORDS), dtype=np.float32)
-    values = VALUES[indices >> HASH_BITS] * np.repeat(fading, np.diff(offsets))
+    share = np.repeat(USUAL_WORDS / (words.counts + USUAL_WORDS), np.diff(offsets))
+    values = VALUES[indices >> HASH_BITS] * (counts * share).clip(np.sqrt(share), 1).astype(np.float32)
     values[offsets[1:] - 1] = VALUES[-1]
     return indices, values, offsets
 
