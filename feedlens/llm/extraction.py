@@ -51,6 +51,7 @@ CLUTTER_NAMES = COMMENT_NAMES | set(
     subscribe signup login search ad ads adsbygoogle advert adverts advertisement advertising sponsor sponsored
     promo""".split()
 )
+ADVERT_LABELS = {"advertisement", "sponsored", "anzeige", "werbung", "publicité", "publicidad"}
 STATE_NAME = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -123,7 +124,7 @@ class _Page(HTMLParser):
         self.depths: dict[str, list[int]] = defaultdict(lambda: [0])
         self.pieces, self.link_chars = [], 0
         # The parser rejects unknown marked sections, which browsers read as comments.
-        self.feed(html.removeprefix("﻿").replace("<![", "<!-["))
+        self.feed(html.removeprefix("\ufeff").replace("<![", "<!-["))
         self.close()
         self._end_block()
 
@@ -176,7 +177,8 @@ class _Page(HTMLParser):
                 self.block = element.parent
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self.pieces).split()):
+        text = " ".join("".join(self.pieces).split())
+        if text and not (self.block.tag in CONTAINERS and text.lower() in ADVERT_LABELS):
             self.blocks.append((self.block, text))
             self.block.blocks += 1
             self.block.chars += len(text)

@@ -172,9 +172,9 @@ def read_shards(spark: SparkSession, folder: str, first_slot: int = 0) -> DataFr
                     columns = [pa.repeat(shard, len(place)), place, records.take(place).cast(pa.binary())]
                     yield pa.record_batch(columns, ["shard", "place", "record"])
 
-    schema = "path string, modificationTime timestamp, length long, content binary, shard long"
-    files = spark.read.format("binaryFile").schema(schema).load(f"{folder}/records")
-    wanted = files.where(F.col("shard") >= first_slot // layout.per_shard).select("shard", "content")
+    files = spark.read.load(f"{folder}/records", "binaryFile")
+    shard = (F.col("shard") if "shard" in files.columns else F.lit(None)).cast("long")
+    wanted = files.where(shard >= first_slot // layout.per_shard).select(shard.alias("shard"), "content")
     trailer = F.split(F.substring("record", payload + 1, TRAILER_BYTES - 1).cast("string"), " ").cast("array<long>")
     sequences = wanted.mapInArrow(split, "shard long, place long, record binary").select(
         (F.col("shard") * layout.per_shard + F.col("place")).alias("slot"),
