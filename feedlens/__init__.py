@@ -1,4 +1,4 @@
-"""Product analytics on Spark for an app with a news feed and a messenger.
+"""Metrics, experiments and forecasts on Spark for an app with a news feed and a messenger.
 
 ``functions`` holds column expressions, ``operators`` turns DataFrames into DataFrames, ``sources``
 reads and writes tables, ``plans`` and ``streaming`` are the jobs a scheduler starts, and

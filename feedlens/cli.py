@@ -162,7 +162,7 @@ def parse_command(argv: Sequence[str] | None = None) -> tuple[str, dict[str, obj
     """The name of the job a command line asks for, and its arguments."""
     parser = argparse.ArgumentParser(
         "feedlens",
-        description="Product analytics for a news feed and a messenger. Dates and times are UTC.",
+        description="Metrics, experiments and forecasts for a feed and a messenger. Dates and times are UTC.",
         epilog="@FILE reads more arguments from a file, one per line, which keeps passwords out of sight.",
         fromfile_prefix_chars="@",
     )
