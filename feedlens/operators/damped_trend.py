@@ -24,6 +24,9 @@ REGRESSOR_PENALTY = 0.01
 # The share of the long-run slope that survives each further day ahead.
 SLOPE_FADE = 0.9
 
+# The shares of a departure from the recent level that may survive each day, slowest reversion first.
+PERSISTENCES = 1 - np.linspace(0, 1, 101) ** 2
+
 # Added to a sum of squared errors, so that a perfect fit still has a finite likelihood.
 ERROR_FLOOR = 1e-9
 
@@ -33,8 +36,8 @@ class DampedTrend:
     """The model's settings, with the grid of smoothing parameters to try.
 
     ``plain_line`` gives the textbook variant: the line is fitted to the raw values and extended
-    undamped. It suits long, steady series, but overshoots after short ones. ``spike_limit`` is
-    explained at ``tame_spikes``; ``None`` takes every value at face value.
+    undamped. It suits long, steady series, but overshoots after short ones. A forecast's mean stays
+    within the factor ``max_shift`` of that of the last ``recent_days`` (see ``revert``); ``None`` lets it go.
     """
 
     season: int = 7
@@ -43,7 +46,8 @@ class DampedTrend:
     betas: tuple[float, ...] = (0.0, 0.05)
     gammas: tuple[float, ...] = (0.0, 0.1, 0.3)
     plain_line: bool = False
-    spike_limit: float | None = 2.0
+    recent_days: int = 28
+    max_shift: float | None = 2.0
 
     def grid(self) -> np.ndarray:
         return np.array(list(product(self.alphas, self.betas, self.gammas)))
@@ -67,22 +71,6 @@ def _mean(values: np.ndarray, seen: np.ndarray, default: np.ndarray | float) ->
     return np.where(count > 0, (values * seen).sum(-1) / np.maximum(count, 1), default)
 
 
-def tame_spikes(model: DampedTrend, values: np.ndarray, regressors: np.ndarray) -> np.ndarray:
-    """Keep a one-day burst, such as a bot or a replayed batch, from setting the level and the season.
-
-    A day is cut down to ``spike_limit`` times the greatest of its two neighbours and the series' usual
-    peak, the height it reaches about once per season. Days with a regressor on are left alone, and so
-    is a series too sparse to have a usual peak.
-    """
-    days = values.shape[1]
-    if model.spike_limit is None or days < max(model.season, 2):
-        return values
-    padded = np.pad(np.nan_to_num(values), [(0, 0), (1, 1)])
-    usual_peak = np.sort(padded)[:, -max(days // model.season, 2), None]
-    ceiling = model.spike_limit * np.maximum(usual_peak, np.maximum(padded[:, :-2], padded[:, 2:]))
-    return np.where((usual_peak > 0) & ~regressors[..., :days].any(1), np.minimum(values, ceiling), values)
-
-
 def _smooth(
     model: DampedTrend, columns: np.ndarray, seen: np.ndarray, parameters: np.ndarray, horizon: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -158,10 +146,37 @@ def weights(fitted: Fit, values: np.ndarray, estimator: str) -> np.ndarray:
     return likelihood / likelihood.sum(1, keepdims=True)
 
 
-def predict(fitted: Fit, values: np.ndarray, estimator: str) -> tuple[np.ndarray, ...]:
-    """The baseline, the regressors' lift and the predictive standard deviation per day ahead."""
+def revert(model: DampedTrend, baseline: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Let a forecast that strays from the recent level fade back into the recent average season.
+
+    Smoothing follows the last few days, which are too little evidence for a lasting change of more than
+    ``max_shift``. The fade is the slowest that keeps the mean within that factor, so most forecasts have none.
+    """
+    if model.max_shift is None:
+        return baseline
+    baseline, recent = np.maximum(baseline, 0), values[:, -model.recent_days :]
+    seen, filled, steps = ~np.isnan(recent), np.nan_to_num(recent), np.arange(baseline.shape[1])
+    level = _mean(filled, seen, baseline.mean(1))
+
+    def near(means: np.ndarray, levels: np.ndarray) -> np.ndarray:
+        return np.maximum(means, levels) * (1 + ERROR_FLOOR) <= model.max_shift * np.minimum(means, levels)
+
+    phases = [_mean(filled[:, w :: model.season], seen[:, w :: model.season], level) for w in range(model.season)]
+    usual = np.stack(phases, 1)[:, (recent.shape[1] + steps) % model.season]
+    for row in np.flatnonzero(~near(baseline.mean(1), level)):
+        goal = usual[row] if near(usual[row].mean(), level[row]) else level[row]
+        paths = goal + PERSISTENCES[:, None] ** (steps + 1) * (baseline[row] - goal)
+        baseline[row] = paths[near(paths.mean(1), level[row]).argmax()]
+    return baseline
+
+
+def predict(model: DampedTrend, fitted: Fit, values: np.ndarray, estimator: str) -> tuple[np.ndarray, ...]:
+    """The baseline, the regressors' lift and the predictive standard deviation per day ahead.
+
+    The deviation includes how far ``revert`` has moved the baseline, as the change may last after all.
+    """
     share = weights(fitted, values, estimator)[..., None]
-    baseline, lift = (share * fitted.baseline).sum(1), (share * fitted.lift).sum(1)
+    baseline, lift = revert(model, (share * fitted.baseline).sum(1), values), (share * fitted.lift).sum(1)
     seen, filled = ~np.isnan(values), np.nan_to_num(values)
     scatter = _mean((filled - _mean(filled, seen, 0.0)[:, None]) ** 2, seen, np.nan)[:, None]
     # A single season fits perfectly and says nothing about noise, so its own scatter stands in.

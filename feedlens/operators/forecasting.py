@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.statistics import critical_z
-from feedlens.operators.damped_trend import DampedTrend, fit, predict, tame_spikes, weights
+from feedlens.operators.damped_trend import DampedTrend, fit, predict, weights
 from feedlens.operators.frames import each_from, each_of, fan_out, spread
 from feedlens.operators.series import CAMPAIGN_KINDS, future_frame, with_campaign_flags
 from feedlens.periods import Period
@@ -56,6 +56,11 @@ def pack_series(series: DataFrame, by: Sequence[str], regressors: Sequence[str]
     )
 
 
+def _dealt(packed: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Packed series are so small that Spark would give all their fits to one task."""
+    return spread(packed, *by, "first_date")
+
+
 def regressor_matrix(packed: np.ndarray, regressors: int, days: int) -> np.ndarray:
     """Rows of packed ``regressors`` as series by regressor by day, with 0 on the days they do not reach."""
     padded = np.pad(packed, [(0, 0), (0, days * regressors - packed.shape[1])])
@@ -99,9 +104,8 @@ def _predict(
 
     def compute(values: np.ndarray, inputs: np.ndarray) -> list[np.ndarray]:
         inputs = regressor_matrix(inputs, regressors, values.shape[1] + horizon)
-        values = tame_spikes(model, values, inputs)
         fitted = fit(model, values, inputs, model.grid())
-        return [part for estimator in estimators for part in predict(fitted, values, estimator)]
+        return [part for estimator in estimators for part in predict(model, fitted, values, estimator)]
 
     train_days = F.col("train_days")
     fitted = _batched(compute, [f"{estimator}_{part}" for estimator in estimators for part in parts])(
@@ -143,7 +147,7 @@ def forecast(
     gives nulls.
     """
     recent = F.array_compact(F.slice(F.reverse("values"), 1, horizon))
-    packed = pack_series(series, by, regressors).withColumns(
+    packed = _dealt(pack_series(series, by, regressors), by).withColumns(
         {"train_days": F.size("values"), "recent_mean": F.try_divide(_total(recent), F.size(recent))}
     )
     predicted = _predict(packed.where(F.col("train_days") > 0), horizon, len(regressors), estimators, model)
@@ -166,7 +170,7 @@ def grid_search(series: DataFrame, by: Sequence[str], model: DampedTrend = Dampe
 
     def compute(values: np.ndarray, _: np.ndarray) -> list[np.ndarray]:
         no_regressors = np.empty((len(values), 0, values.shape[1] + 1))
-        fitted = fit(model, tame_spikes(model, values, no_regressors), no_regressors, model.grid())
+        fitted = fit(model, values, no_regressors, model.grid())
         return [fitted.sse, weights(fitted, values, "best")]
 
     points = {
@@ -175,7 +179,7 @@ def grid_search(series: DataFrame, by: Sequence[str], model: DampedTrend = Dampe
     }
     sse, share = (F.col(f"_fit.{name}")[F.col("point")] for name in ("sse", "share"))
     return (
-        pack_series(series, by)
+        _dealt(pack_series(series, by), by)
         .withColumn("_fit", _batched(compute, ["sse", "share"])("values", "regressors"))
         .select("*", fan_out("point", points))
         .select(*by, "alpha", "beta", "gamma", sse.alias("sse"), (share > 0).alias("is_best"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.dates import event_date
 from feedlens.functions.statistics import SIGNIFICANCE, critical_z, normal_tail, variance
 from feedlens.lineage import materialize
+from feedlens.operators.damped_trend import DampedTrend
 from feedlens.operators.filters import on_dates
 from feedlens.operators.forecasting import forecast
 from feedlens.operators.frames import melt
@@ -31,6 +32,9 @@ DRIFT = 1e-4
 # Half the width of a daily 95% band, in standard deviations.
 BAND_Z = 1.96
 
+# What would have happened is held near the last fortnight before the campaign.
+EVE_MODEL = DampedTrend(recent_days=14)
+
 
 def _training_values() -> Column:
     return F.when(F.col("event_date") < F.col("start_date"), F.col("value"))
@@ -168,7 +172,7 @@ def lasting_effect(series: DataFrame, by: Sequence[str], during: Period, horizon
     the series, which is read twice.
     """
     day, actual = F.col("event_date"), F.col("actual")
-    expected = forecast(series.where(day < F.lit(during.start)), by, horizon)
+    expected = forecast(series.where(day < F.lit(during.start)), by, horizon, model=EVE_MODEL)
     observed = series.select(*by, day, F.col("value").alias("actual"))
     verdict = (
         F.when(actual < F.col("lower"), "below")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedlens.functions.hashing import random_bits
-from feedlens.operators.damped_trend import DampedTrend, fit, tame_spikes
+from feedlens.operators.damped_trend import DampedTrend, fit
 from feedlens.operators.forecasting import HORIZON, pack_series, regressor_matrix
 from feedlens.operators.frames import each_from, melt, spread
 
@@ -91,7 +91,7 @@ def _run_chain(
     model: DampedTrend, values: np.ndarray, regressors: np.ndarray, sampling: Sampling, random: np.random.Generator
 ) -> dict[str, Sequence]:
     """Draws of the parameters, and for each a path with its own shocks and errors in the coefficients."""
-    fit_under = partial(fit, model, np.log1p(tame_spikes(model, values[None], regressors)), regressors)
+    fit_under = partial(fit, model, np.log1p(values[None]), regressors)
     parameters = _walk(lambda candidates: fit_under(candidates).log_evidence[0], sampling, random)
     fitted = fit_under(parameters)
     draws, coefficients, horizon = fitted.sway[0].shape

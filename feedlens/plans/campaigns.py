@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.lineage import materialize
@@ -24,16 +26,15 @@ def run_campaign_impact(
     before: Period,
     during: Period,
     follow_days: int = FOLLOW_DAYS,
-    history_days: int = 90,
 ) -> DataFrame:
     """Compare five daily feed metrics during a campaign with the level of the days before it.
 
     Delivers the returned ``average_effects``, ``daily_effects`` with their running sums, and
     ``lasting_effect``: the ``follow_days`` from the campaign's start against a seasonal forecast made
-    on its eve, from up to ``history_days`` of history.
+    on its eve, from all earlier days.
     """
     studied = Period(before.start, during.end)
-    wanted = studied.joined(Period(during.start - history_days * DAY, during.start + (follow_days - 1) * DAY))
+    wanted = studied.joined(Period(date.min, during.start + (follow_days - 1) * DAY))
     daily = materialize(daily_metrics(in_period(read_feed(spark, feed), wanted), dimensions=[ALL]))
     # Outside the two periods, dates before the log begins or after it ends are unknown rather than idle.
     series = on_every_date(daily, studied.joined(date_span(daily) or studied))

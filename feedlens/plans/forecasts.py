@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators import forecasting, posterior
+from feedlens.operators.damped_trend import DampedTrend
 from feedlens.operators.forecasting import Folds
 from feedlens.operators.frames import fan_out
 from feedlens.operators.posterior import Sampling
@@ -23,16 +24,35 @@ REGRESSOR = "flashmob"
 RIVALS = forecasting.model_names(REGRESSOR)
 YARDSTICK = "last_week"
 
+# The whole audience is steadier than its slices.
+AUDIENCE_MODEL = DampedTrend(max_shift=1.5)
+
 logger = logging.getLogger(__name__)
 
 
-def _backtest_rivals(history: DataFrame, by: Sequence[str], flashmobs: Sequence[Period], folds: Folds) -> DataFrame:
+def _backtest_rivals(
+    history: DataFrame, by: Sequence[str], flashmobs: Sequence[Period], folds: Folds, model: DampedTrend = DampedTrend()
+) -> DataFrame:
     flagged = history.withColumn(REGRESSOR, period_flag(*flashmobs))
-    rivals = forecasting.run_rivals(forecasting.backtest, flagged, by, REGRESSOR, folds=folds)
+    rivals = forecasting.run_rivals(forecasting.backtest, flagged, by, REGRESSOR, folds=folds, model=model)
     naive = forecasting.naive_backtest(history, by, folds)
     return rivals.unionByName(naive.where(F.col("model") == YARDSTICK))
 
 
+def rival_scores(
+    history: DataFrame, by: Sequence[str], flashmobs: Sequence[Period], folds: Folds = Folds()
+) -> DataFrame:
+    """Six backtest scores per series for each of the four models and the yardstick."""
+    return forecast_scores(_backtest_rivals(history, by, flashmobs, folds), by)
+
+
+def side_by_side(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """A row per series and score with all models, and what averaging gains without and with the regressor."""
+    variants = {"plain_diff": "", f"{REGRESSOR}_diff": f"_{REGRESSOR}"}
+    gains = {name: F.col(f"best{variant}") - F.col(f"averaged{variant}") for name, variant in variants.items()}
+    return compare_models(scores, by, RIVALS, [YARDSTICK]).withColumns(gains)
+
+
 def _verdicts(scores: DataFrame) -> DataFrame:
     """Each rival's WMAPE beside the yardstick's. Without any score all tie, and the first name wins."""
     wmapes = fan_out("model", {name: {"backtest_wmape": name} for name in RIVALS})
@@ -64,12 +84,12 @@ def run_dau_forecast(
     predictions = deliver_all(
         output,
         coverage=series_coverage(past.where(F.col("value") > 0), by, folds.min_train, horizon),
-        predictions=_backtest_rivals(past, by, flashmobs, folds),
+        predictions=_backtest_rivals(past, by, flashmobs, folds, AUDIENCE_MODEL),
     )["predictions"]
-    scores = compare_models(forecast_scores(predictions), (), RIVALS, [YARDSTICK])
+    scores = side_by_side(forecast_scores(predictions))
     frame = future_frame(past, by, ["value"], history.end, horizon).withColumn(REGRESSOR, period_flag(*flashmobs))
     forecast = (
-        forecasting.run_rivals(forecasting.forecast, frame, by, REGRESSOR, horizon=horizon)
+        forecasting.run_rivals(forecasting.forecast, frame, by, REGRESSOR, horizon=horizon, model=AUDIENCE_MODEL)
         .select("model", "event_date", "forecast", "lower", "upper")
         .join(_verdicts(scores), "model", "left")
         .fillna(False, ["is_best"])
@@ -101,17 +121,15 @@ def run_model_comparison(
 ) -> DataFrame:
     """Backtest four models on every slice's DAU and name the one with the least mean absolute error.
 
-    Delivers ``history``, the six ``scores`` per slice and model, and the returned ``comparison``.
+    Delivers ``history``, the six ``scores`` per slice and model, their ``differences``, and the returned
+    ``comparison``.
     """
     past = deliver(slice_history(read_feed(spark, feed), history, ["dau"]), output, "history")
-    scores = deliver(forecast_scores(_backtest_rivals(past, SLICE, flashmobs, folds), SLICE), output, "scores")
-    gain = (F.col("best") - F.col("averaged")).alias("averaging_gain")
-    comparison = (
-        compare_models(scores, SLICE, RIVALS, [YARDSTICK])
-        .where(F.col("metric") == "mae")
-        .select(*SLICE, YARDSTICK, *RIVALS, gain, "winner")
+    table = side_by_side(deliver(rival_scores(past, SLICE, flashmobs, folds), output, "scores"), SLICE)
+    comparison = table.where(F.col("metric") == "mae").select(
+        *SLICE, YARDSTICK, *RIVALS, F.col("plain_diff").alias("averaging_gain"), "winner"
     )
-    return deliver(comparison, output, "comparison")
+    return deliver_all(output, differences=table, comparison=comparison)["comparison"]
 
 
 def run_posterior_forecast(

@@ -18,7 +18,7 @@ from feedlens.periods import DAY, Period
 from feedlens.plans import forecasts as jobs
 from feedlens.queries.dataset import FLASHMOB, HISTORY, campaigns, feed
 
-TEXTBOOK_MODEL = DampedTrend(plain_line=True, spike_limit=None)
+TEXTBOOK_MODEL = DampedTrend(plain_line=True, max_shift=None)
 
 
 def _slice_dau(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,6 +90,12 @@ def forecast_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.run_model_comparison(spark, feed(spark, folder), output, HISTORY, [FLASHMOB])
 
 
+def forecast_score_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """What averaging gains over a single fit of every slice's DAU, on six scores, without and with the flashmob."""
+    scores = jobs.rival_scores(materialize(_slice_dau(spark, folder)), SLICE, [FLASHMOB])
+    return jobs.side_by_side(scores, SLICE).drop("winner").withColumnRenamed("metric", "score")
+
+
 def dau_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     """Feed DAU four weeks ahead by four models, with the best one marked."""
     output = scratch_folder(spark, "dau-forecast")

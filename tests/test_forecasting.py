@@ -4,19 +4,22 @@ from itertools import product
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from feedlens.operators import forecasting, impact, posterior, series
+from feedlens.operators import damped_trend, forecasting, impact, posterior, series
+from feedlens.operators.damped_trend import DampedTrend
 from feedlens.operators.forecasting import Folds
 from feedlens.operators.frames import literal_rows
 from feedlens.operators.scoring import SCORES, compare_models
 from feedlens.periods import DAY, Period
-from feedlens.plans.forecasts import RIVALS, run_dau_forecast
+from feedlens.plans.forecasts import AUDIENCE_MODEL, RIVALS, run_dau_forecast
 from feedlens.queries import campaigns, dataset
 from feedlens.queries import forecasting as queries
 from feedlens.queries.dataset import BEFORE_FLASHMOB, FLASHMOB, HISTORY
-from feedlens.queries.forecasting_sql import SLICE_DAYS, slice_calendar
-from tests.support import day, rows, run_sql
+from feedlens.queries.forecasting_sql import NAIVE_FORECAST_SCORES, SLICE_DAYS, slice_calendar
+from tests.support import action, at, day, rows, run_sql, write_tables
 
 WEEK = np.array([130, 120, 90, 95, 100, 100, 110], float)
 ANY_TABLES = ["realistic_tables", "awkward_tables", "empty_logs"]
@@ -95,26 +98,59 @@ def test_plain_patterns_are_continued_and_degenerate_series_survive(spark):
     assert found["weekly"][0] == pytest.approx(weekly(107)[79:])
     assert found["holed"][0] == pytest.approx(weekly(107)[79:])
     assert found["zero"][0] == pytest.approx(np.zeros(28))
-    assert found["falling"][0][7:] == pytest.approx(np.zeros(21))
+    assert found["falling"][0][0] < 10 and found["falling"][0].mean() == pytest.approx(400 * 13.5 / 78 / 2, rel=0.1)
     assert found["single"][0] == pytest.approx(np.full(28, 5))
     assert np.isnan(found["unknown"]).all()
     assert_ordered_bands(forecasts.where(F.col("name") != "unknown"))
 
 
-def test_a_one_day_burst_is_tamed_but_a_weekly_peak_or_a_new_level_is_not(spark):
-    def burst(on):
-        return weekly(79) + 5_000 * (np.arange(79) == on)
+SHOCKS = {
+    "burst": [1_500 if offset in (33, 65) else 30 for offset in range(79)],
+    "drop": [200] * 74 + [40] * 5,
+    "rise": [40] * 75 + [160] * 4,
+}
+
+
+@pytest.mark.parametrize("dau", SHOCKS.values(), ids=SHOCKS)
+def test_standard_forecasts_stay_near_the_recent_level_after_a_shock(spark, tmp_path, dau):
+    visits = [action(user, at("03-02 12:00") + n * DAY) for n, users in enumerate(dau) for user in range(users)]
+    folder = write_tables(tmp_path, feed_actions=visits)
+    recent, eve = np.mean(dau[-28:]), np.mean(dau[27:41])
+    chosen = queries.dau_forecast_job(spark, folder).where("is_best")
+    assert all(error <= 1.5 * naive for error, naive in rows(chosen, "backtest_wmape", "baseline_wmape"))
+    for forecasts, column, level, factor in [
+        (queries.slice_forecasts(spark, folder).where("metric = 'dau'"), "forecast", recent, 2),
+        (queries.campaign_regressor_forecast(spark, folder).where("metric = 'dau' AND os = 'iOS'"), "baseline", recent, 2),
+        (chosen, "forecast", recent, 1.5),
+        (campaigns.lasting_effect(spark, folder).where("metric = 'dau'"), "forecast", eve, 2),
+    ]:
+        assert 1 / factor <= np.mean(rows(forecasts, column)) / level <= factor
+
+
+@given(
+    st.lists(st.integers(0, 50) | st.integers(0, 10**9), min_size=7, max_size=79),
+    st.sampled_from([DampedTrend(), AUDIENCE_MODEL, impact.EVE_MODEL]),
+    st.sampled_from(forecasting.ESTIMATORS),
+)
+@settings(deadline=None, max_examples=300)
+def test_any_forecast_stays_within_its_factor_of_the_recent_level(values, model, estimator):
+    history = np.array([values], float)
+    fitted = damped_trend.fit(model, history, np.empty((1, 0, len(values) + 21)), model.grid())
+    baseline, _, deviation = damped_trend.predict(model, fitted, history, estimator)
+    level = np.mean(values[-model.recent_days :])
+    assert level / model.max_shift <= baseline.mean() <= level * model.max_shift
+    assert baseline.min() >= 0 and np.isfinite(deviation).all()
 
+
+def test_weekly_peaks_and_modest_changes_last_but_a_sudden_leap_fades(spark):
     peaks = np.resize([900.0, 1, 1, 1, 1, 1, 1], 107)
-    shifted = np.where(np.arange(79) < 72, 100.0, 1_000.0)
-    history = series_of(spark, first=burst(0), middle=burst(40), last=burst(78), peaks=peaks[:79], shifted=shifted)
-    found = by_name(forecasting.forecast(history, ["name"]), "forecast")
-    for name in ("first", "middle"):
-        assert found[name][0] == pytest.approx(weekly(107)[79:], rel=0.15)
-    # The very last day might be the start of a new level, so what is left of its burst still counts.
-    assert WEEK.mean() < found["last"].mean() < 2 * WEEK.mean()
+    modest, sudden = (np.where(np.arange(79) < 72, 100.0, level) for level in (150, 1_000))
+    history = series_of(spark, peaks=peaks[:79], modest=modest, sudden=sudden)
+    found = by_name(forecasting.forecast(history, ["name"]), "forecast", "upper")
     assert found["peaks"][0] == pytest.approx(peaks[79:])
-    assert found["shifted"].mean() > 900
+    assert found["modest"][0].min() > 140
+    forecast, upper = found["sudden"]
+    assert forecast[0] > 850 and forecast[-1] < 550 and upper.min() > 1_000
 
 
 def test_bands_hold_about_nine_in_ten_held_out_days(spark):
@@ -192,13 +228,26 @@ def test_forecasts_of_realistic_tables_beat_repeating_last_week(spark, realistic
     assert (comparison[RIVALS].min(axis=1) <= 1.2 * comparison.last_week + 0.1).all()
 
 
+def test_score_differences_agree_with_the_comparison_and_the_naive_scores(spark, awkward_tables):
+    keys, differences = ["dimension", "dimension_value"], queries.forecast_score_differences(spark, awkward_tables)
+    table = differences.toPandas().set_index(["score", *keys]).sort_index()
+    assert list(table) == ["last_week", *RIVALS, "plain_diff", "flashmob_diff"]
+    assert table.plain_diff.equals(table.best - table.averaged)
+    assert table.flashmob_diff.equals(table.best_flashmob - table.averaged_flashmob)
+    comparison = queries.forecast_model_comparison(spark, awkward_tables).toPandas().set_index(keys).sort_index()
+    assert np.allclose(table.loc["mae"][RIVALS], comparison[RIVALS])
+    naive = run_sql(NAIVE_FORECAST_SCORES, awkward_tables).to_pandas().query("model == 'last_week'").sort_values(keys)
+    for score in SCORES:
+        assert np.allclose(table.loc[score].last_week, naive[score], equal_nan=True)
+
+
 def test_forecasts_of_realistic_tables_stay_near_the_recent_level(spark, realistic_tables):
     means = (
         queries.slice_forecasts(spark, realistic_tables)
         .groupBy("dimension", "dimension_value", "metric", "recent_mean")
         .agg(F.avg("forecast").alias("mean"))
     )
-    assert all(0.5 < mean / recent < 2 for recent, mean in rows(means, "recent_mean", "mean") if recent >= 40)
+    assert all(0.5 < mean / recent < 2 for recent, mean in rows(means, "recent_mean", "mean") if recent > 0)
     planned = queries.campaign_regressor_forecast(spark, realistic_tables).toPandas()
     quiet, flashmob = planned.query("flashmob + ads == 0"), planned.query("flashmob == 1")
     assert (quiet.forecast == quiet.baseline).all()
