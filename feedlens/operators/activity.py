@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.columns import sums
 from feedlens.functions.dates import event_date, utc_date
 from feedlens.functions.events import action_counts, is_delivered, sighting
-from feedlens.operators.frames import each_of, stack_rows
+from feedlens.operators.frames import stack_rows
 from feedlens.operators.kpis import app_events, user_feed_activity
 from feedlens.operators.messaging import messages_sent
 from feedlens.operators.slices import SLICE, explode_slices
@@ -28,20 +28,25 @@ def _feed_part(feed: DataFrame) -> DataFrame:
 
 
 def _message_part(messages: DataFrame) -> DataFrame:
-    conversations = (
+    # One hash aggregate gives two kinds of rows: conversations, and the profiles their senders had.
+    sender, kinds = ["event_date", "user_id"], [["receiver_id"], PROFILE]
+    reduced = (
         messages.where(is_delivered())
-        .groupBy(event_date(), "user_id", "receiver_id")
-        .agg(F.count("*").alias("messages"), *[F.max(sighting(a)).alias(a) for a in PROFILE])
+        .withColumn("event_date", event_date())
+        .groupingSets([[*sender, *kind] for kind in kinds], *sender, "receiver_id", *PROFILE)
+        .agg(F.count("*").alias("messages"), F.max("time").alias("time"))
     )
-    sends = F.col("sends")
-    return conversations.withColumn("sends", each_of([True, False])).select(
+    receives = F.col("receives")
+    sends = is_delivered() & ~receives
+    ends = F.when(is_delivered(), F.lit([False, True])).otherwise(F.lit([False]))
+    return reduced.withColumn("receives", F.explode(ends)).select(
         "event_date",
-        F.when(sends, F.col("user_id")).otherwise(F.col("receiver_id")).alias("user_id"),
-        *[F.when(sends, F.col(name)).alias(name) for name in PROFILE],
+        F.when(receives, F.col("receiver_id")).otherwise(F.col("user_id")).alias("user_id"),
+        *[sighting(name).alias(name) for name in PROFILE],
         F.when(sends, F.col("messages")).alias("messages_sent"),
         F.when(sends, 1).alias("users_sent"),
-        F.when(~sends, F.col("messages")).alias("messages_received"),
-        F.when(~sends, 1).alias("users_received"),
+        F.when(receives, F.col("messages")).alias("messages_received"),
+        F.when(receives, 1).alias("users_received"),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import any_of, is_among
 from feedlens.functions.dates import date_literal, instant, midnight, utc_date
-from feedlens.periods import Period, covering_periods
+from feedlens.periods import MICROSECOND, Period, as_utc, covering_periods
 
 # How many separate time ranges one filter hands to the scan.
 SCAN_RANGES = 16
@@ -71,7 +71,10 @@ def recent_window(
     offsets: Sequence[timedelta] = (timedelta(0),),
 ) -> DataFrame:
     """The events in ``[until - length, until)``, moved back by each of ``offsets``."""
-    time, ends = F.col("time"), [until - offset for offset in offsets]
+    time, ends = F.col("time"), [as_utc(until) - offset for offset in offsets]
+    if "event_date" in events.columns:
+        days = [Period((end - length).date(), (end - MICROSECOND).date()).dates() for end in ends]
+        events = events.where(is_among("event_date", sorted(set().union(*days))))
     return events.where(any_of([(time >= instant(e - length)) & (time < instant(e)) for e in ends]))
 
 

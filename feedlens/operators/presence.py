@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import sums
-from feedlens.operators.frames import each_from
 
 BLOCK_STEPS = 64
 
@@ -52,9 +51,10 @@ def merge_presence(packed: DataFrame, counts: Sequence[str] = ()) -> DataFrame:
 def unpack_presence(packed: DataFrame) -> DataFrame:
     """One row per packed row and ``step`` it is present in, so a plain ``count`` is a distinct one."""
     offset = F.col("_offset")
-    return (
-        packed.withColumn("_offset", each_from(0, BLOCK_STEPS - 1))
-        .where(F.getbit("steps", offset) == 1)
-        .withColumn("step", F.col("block") + offset)
-        .drop("block", "steps", "_offset")
-    )
+    set_bits = F.explode(F.sequence(F.lit(1), F.bit_count("steps")))
+    rows = packed.select("*", set_bits.alias("_nth"), F.lit(0).alias("_offset"))
+    # A binary search for the nth set bit: move on while fewer than n lie below.
+    for jump in (32, 16, 8, 4, 2, 1):
+        below = F.bit_count(F.call_function("shiftleft", F.col("steps"), BLOCK_STEPS - jump - offset))
+        rows = rows.withColumn("_offset", F.when(below < F.col("_nth"), offset + jump).otherwise(offset))
+    return rows.withColumn("step", F.col("block") + offset).drop("block", "steps", "_nth", "_offset")

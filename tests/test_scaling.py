@@ -1,6 +1,9 @@
 """The shape of the physical plans: what is scanned, how often, and how hot keys are spread."""
 
 import re
+from datetime import timedelta
+from functools import partial
+from itertools import pairwise
 from unittest import mock
 
 import pytest
@@ -9,13 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from feedlens.functions.dates import event_date
+from feedlens.lineage import materialize
 from feedlens.operators import joins, kpis, ranking, sampling
-from feedlens.operators.filters import yesterday
+from feedlens.operators.filters import recent_window, yesterday
+from feedlens.operators.frames import literal_rows
+from feedlens.operators.presence import unpack_presence
 from feedlens.queries import streams
 from feedlens.queries.catalog import standard_queries
-from feedlens.queries.dataset import RUN_DATE, feed
-from feedlens.sources.logs import read_feed
-from tests.support import computed_ahead, settings
+from feedlens.queries.dataset import RUN_DATE, both_logs, feed, path
+from tests.support import at, computed_ahead, rows, settings
 
 BATCH_QUERIES = {name: query for name, query in standard_queries().items() if query.__module__ != streams.__name__}
 
@@ -25,6 +30,7 @@ FEED_SCANS = {
     "slice_report_restate": 5,
     "user_summary_merge": 4,
     "digest_outbox_catchup": 2,
+    "database_log_import": 3,
     "top_posts_weekly": 2,
     "flashmob_winners": 2,
     "impact_daily_effects": 2,
@@ -62,11 +68,11 @@ def all_plans(spark, realistic_tables):
 
         return mock.patch.object(owner, name, record)
 
-    def plans_of(name):
+    def plans_of(name, folder=realistic_tables):
         session = spark.newSession()
         session.conf.set("spark.sql.maxMetadataStringLength", "1000")
         plans = recorded[session] = []
-        plans.append(final_plan(BATCH_QUERIES[name](session, realistic_tables)))
+        plans.append(final_plan(BATCH_QUERIES[name](session, folder)))
         return "\n".join(plans)
 
     with (
@@ -98,12 +104,47 @@ def test_dates_and_columns_reach_the_scan(all_plans):
     assert "ReadSchema: struct<user_id:bigint,action:string,time:timestamp>" in plan
 
 
-def test_a_log_stored_by_date_is_pruned_to_its_partitions(spark, small_tables, tmp_path):
-    recent = feed(spark, small_tables).withColumn("event_date", event_date()).where("event_date > '2024-05-16'")
-    recent.write.partitionBy("event_date").parquet(f"{tmp_path}/feed")
+@pytest.fixture(scope="module")
+def dated_tables(spark, small_tables, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("dated")
+    for name, log in zip(("feed_actions", "message_actions"), both_logs(spark, small_tables)):
+        recent = log.withColumn("event_date", event_date()).where("event_date > '2024-05-16'")
+        recent.write.partitionBy("event_date").parquet(path(folder, name))
+    return str(folder)
+
+
+def test_a_log_stored_by_date_is_pruned_to_its_partitions(spark, dated_tables):
+    log = feed(spark, dated_tables)
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = final_plan(kpis.feed_kpis(yesterday(read_feed(spark, f"{tmp_path}/feed"), RUN_DATE)))
-    assert re.search(r"PartitionFilters: [^\]]*>= 2024-05-19[^\]]*<= 2024-05-19", plan)
+        plan = final_plan(kpis.feed_kpis(yesterday(log, RUN_DATE)))
+        assert re.search(r"PartitionFilters: [^\]]*>= 2024-05-19[^\]]*<= 2024-05-19", plan)
+        for until, dates in [("05-19 09:00", "IN (2024-05-18,2024-05-19)"), ("05-19 00:00", "= 2024-05-18")]:
+            window = partial(recent_window, until=at(until), length=timedelta(hours=20))
+            assert dates in re.search(r"PartitionFilters: [^\]]*", final_plan(window(log)))[0]
+            assert window(log).count() == window(log.drop("event_date")).count() > 0
+
+
+@pytest.mark.parametrize("name", ["alert_check_job", "users_online_now"])
+def test_frequent_checks_open_only_their_own_dates(all_plans, dated_tables, name):
+    scans = re.findall(r"FileScan.*_actions.*(PartitionFilters: [^\]]*)", all_plans(name, dated_tables))
+    assert scans and all("2024-05-19" in scan and "2024-05-17" not in scan for scan in scans)
+
+
+def test_raw_rows_are_hashed_before_anything_is_sorted(all_plans):
+    steps = re.findall("FileScan|HashAggregate|Sort", all_plans("user_day_activity"))
+    assert [above for above, step in pairwise(steps) if step == "FileScan"] == ["HashAggregate"] * 2
+
+
+def test_unpacking_presence_makes_one_row_per_set_bit_and_filters_none(spark):
+    masks = [1, 2**62, -(2**63), -1, 0b1011 << 30]
+    unpacked = unpack_presence(literal_rows(spark, [(64 * n, m) for n, m in enumerate(masks)], "block long, steps long"))
+    assert rows(unpacked) == [(64 * n + bit,) for n, mask in enumerate(masks) for bit in range(64) if mask >> bit & 1]
+    assert "Filter" not in final_plan(unpacked)
+
+
+@pytest.mark.parametrize("name", ["slice_forecasts", "damped_trend_search"])
+def test_fits_are_spread_over_the_tasks(spark, small_tables, name):
+    assert largest_share(materialize(BATCH_QUERIES[name](spark, small_tables))) < 0.4
 
 
 def test_top_lists_are_trimmed_before_they_are_shuffled(all_plans):
