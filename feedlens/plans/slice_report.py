@@ -34,10 +34,12 @@ def _open(
     return [arrived(log, before=arrived_before) for log in logs], table
 
 
-def _load_dates(logs: Sequence[DataFrame], table: PartitionedTable, dates: Sequence[date]) -> None:
+def _load_dates(
+    logs: Sequence[DataFrame], table: PartitionedTable, dates: Sequence[date], arrived_before: datetime | None = None
+) -> None:
     user_days = user_day_activity(*[on_dates(log, dates) for log in logs])
     table.replace(slice_report(user_days), dates)
-    table.mark_finished(dates)
+    table.mark_finished(dates, arrived_before)
     logger.info("stored the slice report of %d dates from %s to %s", len(dates), dates[0], dates[-1])
 
 
@@ -60,12 +62,13 @@ def backfill_report(
     """Store the slice report of every date that is not finished yet, and return the whole table.
 
     Dates are loaded in steps, each reading only its own dates and committed on its own. After a
-    stop, the next run picks up with the first step that did not finish.
+    stop, the next run picks up with the first step that did not finish. A date that was loaded with
+    ``arrived_before`` is not finished for a run that would see later arrivals.
     """
     logs, table = _open(spark, feed, messages, target, arrived_before)
-    pending = table.unfinished(dates_with_events(*[in_period(log, period) for log in logs]))
+    pending = table.unfinished(dates_with_events(*[in_period(log, period) for log in logs]), arrived_before)
     for first in range(0, len(pending), dates_per_step):
-        _load_dates(logs, table, pending[first : first + dates_per_step])
+        _load_dates(logs, table, pending[first : first + dates_per_step], arrived_before)
     return table.read()
 
 
@@ -88,7 +91,7 @@ def restate_report(
     key, counts = ["event_date", *SLICE], F.struct(*COUNTS)
     previous = materialize(table.read_partitions(touched).select(*key, counts.alias("previous")))
     if touched:
-        _load_dates(logs, table, touched)
+        _load_dates(logs, table, touched, arrived_before)
     change = (
         F.when(~is_among("event_date", touched) | (F.col("previous") == counts), "unchanged")
         .when(F.isnull("previous"), "inserted")

@@ -13,7 +13,7 @@ from feedlens.functions.dates import utc_date
 from feedlens.operators.activity import user_summary
 from feedlens.operators.filters import arrived
 from feedlens.operators.frames import stack_rows
-from feedlens.periods import from_micros
+from feedlens.periods import from_micros, to_micros
 from feedlens.sources.logs import Source, read_feed, read_messages
 from feedlens.sources.schemas import BIGINT, DATE, INSTANT, TEXT, schema_of
 from feedlens.sources.snapshots import SnapshotTable
@@ -29,19 +29,24 @@ SUMMARY = schema_of(
     messages=BIGINT,
 )
 
+NOTHING_MERGED = to_micros(datetime.min)
+
 logger = logging.getLogger(__name__)
 
 
-def _unmerged(logs: Sequence[DataFrame], table: SnapshotTable, before: datetime | None) -> list[DataFrame]:
-    position = table.position()
-    return [arrived(log, None if position is None else from_micros(position), before) for log in logs]
+def _arrivals(log: DataFrame, since: int, before: datetime | None) -> DataFrame:
+    return arrived(log, None if since == NOTHING_MERGED else from_micros(since), before)
 
 
-def _batch_ends(logs: Sequence[DataFrame]) -> list[int]:
-    """For each calendar month of arrivals, the microsecond just after its last one."""
-    arrivals = stack_rows(*[log.select("loaded_at") for log in logs])
-    months = arrivals.groupBy(F.trunc(utc_date("loaded_at"), "month"))
-    return sorted(row.end for row in months.agg((F.unix_micros(F.max("loaded_at")) + 1).alias("end")).collect())
+def _batch_ends(logs: Sequence[DataFrame], positions: Sequence[int], before: datetime | None) -> list[list[int | None]]:
+    """For each calendar month of new arrivals, the microsecond just after each log's last one, if it has any."""
+    names = [f"log_{number}" for number in range(len(logs))]
+    arrivals = [
+        _arrivals(log, since, before).select("loaded_at", F.unix_micros("loaded_at").alias(name))
+        for log, since, name in zip(logs, positions, names)
+    ]
+    months = stack_rows(*arrivals).groupBy(F.unix_date(F.trunc(utc_date("loaded_at"), "month")))
+    return [ends for _, *ends in sorted(months.agg(*[F.max(name) + 1 for name in names]).collect())]
 
 
 def read_user_summary(spark: SparkSession, target: str) -> DataFrame:
@@ -58,14 +63,18 @@ def merge_user_summary(
 ) -> DataFrame:
     """Merge newly arrived rows into the user summary, one month of arrivals at a time.
 
-    Each version of the table records up to which ``loaded_at`` it reaches, so no batch counts twice
-    and a stopped run resumes with the next. While the logs are being written to, pass as
-    ``arrived_before`` a time up to which they are complete.
+    Each version of the table records up to which ``loaded_at`` it reaches in each log, so no batch counts
+    twice, a stopped run resumes with the next, and one log may lag behind the other. If rows of one log can
+    show up out of ``loaded_at`` order, pass as ``arrived_before`` a time up to which it is complete.
     """
     logs = read_feed(spark, feed), read_messages(spark, messages)
     table = SnapshotTable(spark, target, SUMMARY)
-    for end in _batch_ends(_unmerged(logs, table, arrived_before)):
-        batch = _unmerged(logs, table, from_micros(end))
-        table.commit(user_summary(*batch, earlier=table.read()), end)
-        logger.info("merged the rows that arrived before %s", from_micros(end))
+    # A table that records a single position has reached it in both logs.
+    positions = ((table.positions() or [NOTHING_MERGED]) * len(logs))[: len(logs)]
+    for month in _batch_ends(logs, positions, arrived_before):
+        ends = [position if end is None else end for position, end in zip(positions, month)]
+        batch = [_arrivals(log, since, from_micros(end)) for log, since, end in zip(logs, positions, ends)]
+        table.commit(user_summary(*batch, earlier=table.read()), ends)
+        positions = ends
+        logger.info("merged the feed up to %s and the messages up to %s", *map(from_micros, ends))
     return read_user_summary(spark, target)

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedlens.functions.columns import is_among
 from feedlens.lineage import materialize
+from feedlens.sources.marks import finished_mark, mark_covers
 from feedlens.sources.schemas import Partition
 
+MARK_PROPERTY = "feedlens.loaded"
+
 
 @dataclass(frozen=True)
 class CatalogTable:
@@ -35,24 +40,49 @@ class CatalogTable:
         return self.read().where(is_among(self.partition, values))
 
     def append(self, rows: DataFrame) -> None:
-        rows.to(self._table().schema).write.insertInto(self.name)
+        rows.to(self._table().schema).hint("rebalance", self.partition).write.insertInto(self.name)
 
     def replace(self, rows: DataFrame, values: Collection[Partition]) -> None:
-        """Overwrite the partitions by name, so that no other is lost whatever the session's overwrite mode."""
+        """Make ``rows`` the whole content of these partitions in one job, and write no other."""
         rows = materialize(rows.to(self._table().schema))
-        for value in values:
-            self._sql(
-                f"INSERT OVERWRITE IDENTIFIER(:name) PARTITION ({self.partition} = '{value}') SELECT * FROM {{rows}}",
-                rows=rows.where(is_among(self.partition, [value])).drop(self.partition),
-            )
-
-    def mark_finished(self, values: Collection[Partition]) -> None:
-        """Nothing to do: the catalog lists a partition only once it is committed."""
-
-    def unfinished(self, values: Collection[Partition]) -> list[Partition]:
-        self.create()
+        self._set_marks(values, "")
+        filled = {row[0] for row in rows.select(self.partition).distinct().collect()}
         listed = {row[0] for row in self._sql("SHOW PARTITIONS IDENTIFIER(:name)").collect()}
-        return [value for value in values if f"{self.partition}={value}" not in listed]
+        for value in set(values) - filled:
+            if f"{self.partition}={value}" in listed:
+                self._sql(
+                    f"INSERT OVERWRITE IDENTIFIER(:name) PARTITION ({self.partition} = '{value}') TABLE {{nothing}}",
+                    nothing=rows.drop(self.partition).limit(0),
+                )
+        self._overwrite_dynamically(rows)
+
+    def mark_finished(self, values: Collection[Partition], cut: datetime | None = None) -> None:
+        self._set_marks(values, finished_mark(cut))
+
+    def unfinished(self, values: Collection[Partition], cut: datetime | None = None) -> list[Partition]:
+        self.create()
+        properties = dict(self._sql("SHOW TBLPROPERTIES IDENTIFIER(:name)").collect())
+        marks = {value: properties.get(f"{MARK_PROPERTY}.{value}") for value in values}
+        return [value for value, mark in marks.items() if not (mark and mark_covers(mark, cut))]
+
+    def _set_marks(self, values: Collection[Partition], mark: str) -> None:
+        if values:
+            properties = ", ".join(f"'{MARK_PROPERTY}.{value}' = '{mark}'" for value in values)
+            self._sql(f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ({properties})")
+
+    def _overwrite_dynamically(self, rows: DataFrame) -> None:
+        """Named tables take the overwrite mode from the session, so this write gets a session of its own."""
+        writer, view = self.spark.newSession(), f"rows_{uuid.uuid4().hex}"
+        writer.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        writer.catalog.setCurrentCatalog(self.spark.catalog.currentCatalog())
+        writer.catalog.setCurrentDatabase(self.spark.catalog.currentDatabase())
+        rows.createGlobalTempView(view)
+        try:
+            shared = writer.table(f"{writer.conf.get('spark.sql.globalTempDatabase')}.{view}")
+            shared.hint("rebalance", self.partition).write.insertInto(self.name, overwrite=True)
+        finally:
+            self.spark.catalog.dropGlobalTempView(view)
+        self.spark.catalog.refreshTable(self.name)
 
     def _table(self) -> DataFrame:
         self.create()

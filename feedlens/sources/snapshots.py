@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,32 +17,32 @@ class SnapshotTable:
     """Two folders that take turns, and a marker file per finished version.
 
     A new version is written to the idle folder and counts only once its marker exists, so a job
-    that stops midway leaves the current version intact. The marker's name carries a number that
-    tells how far the version has got through its input.
+    that stops midway leaves the current version intact. The marker's name carries a number per
+    input that tells how far the version has got through it.
     """
 
     spark: SparkSession
     location: str
     schema: StructType
 
-    def position(self) -> int | None:
-        """The number stored with the current version, or ``None`` before the first."""
-        return self._current()[1]
+    def positions(self) -> list[int]:
+        """The numbers stored with the current version; none before the first."""
+        return self._current()[1:]
 
     def read(self) -> DataFrame:
         """The current version; no rows before the first."""
-        version, _ = self._current()
+        version = self._current()[0]
         folder = self._folder(version)
         return Table(self.spark, folder, self.schema).read_folders([folder] if version else [])
 
-    def commit(self, rows: DataFrame, position: int) -> None:
+    def commit(self, rows: DataFrame, positions: Sequence[int]) -> None:
         version = self._current()[0] + 1
         rows.to(self.schema).write.mode("overwrite").parquet(self._folder(version))
-        files.touch(self.spark, f"{self.location}/versions/{version}_{position}")
+        files.touch(self.spark, f"{self.location}/versions/{'_'.join(map(str, [version, *positions]))}")
 
-    def _current(self) -> tuple[int, int | None]:
+    def _current(self) -> list[int]:
         names = [path.rpartition("/")[2] for path in files.find(self.spark, self.location, "versions/[0-9]*")]
-        return max((tuple(map(int, name.split("_"))) for name in names), default=(0, None))
+        return max((list(map(int, name.split("_"))) for name in names), default=[0])
 
     def _folder(self, version: int) -> str:
         return f"{self.location}/{'odd' if version % 2 else 'even'}"

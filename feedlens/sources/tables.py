@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,9 @@ from feedlens.lineage import materialize
 from feedlens.sources import files
 from feedlens.sources.catalog import CatalogTable
 from feedlens.sources.logs import split_source
+from feedlens.sources.marks import FINISHED, finished_mark, mark_covers
 from feedlens.sources.schemas import Partition
 
-FINISHED_MARKER = "_FINISHED"
-
 logger = logging.getLogger(__name__)
 
 
@@ -96,7 +96,8 @@ class PartitionedTable(Table):
         return self.read_folders([self._folder(value) for value in self._stored(values)])
 
     def append(self, rows: DataFrame) -> None:
-        rows.to(self.schema).write.mode("append").partitionBy(self.partition).parquet(self.location)
+        sized = rows.to(self.schema).hint("rebalance", self.partition)
+        sized.write.mode("append").partitionBy(self.partition).parquet(self.location)
 
     def replace(self, rows: DataFrame, values: Collection[Partition]) -> None:
         """Make ``rows`` the whole content of these partitions, and write no other.
@@ -113,18 +114,23 @@ class PartitionedTable(Table):
         writers = max(1, min(len(values), self.spark.sparkContext.defaultParallelism))
         overwrite_partitions(rows.repartition(writers, F.xxhash64(self.partition)), self.location, self.partition)
 
-    def mark_finished(self, values: Collection[Partition]) -> None:
-        """Record that partitions are complete. Replacing a partition removes its mark."""
-        marks = [f"{self._folder(value)}/{FINISHED_MARKER}" for value in values]
+    def dates(self) -> list[date]:
+        """The partitions of a table that is stored by date."""
+        folders = files.find(self.spark, self.location, self._name("*"))
+        return sorted(date.fromisoformat(folder.rpartition("=")[2]) for folder in folders)
+
+    def mark_finished(self, values: Collection[Partition], cut: datetime | None = None) -> None:
+        """Record that partitions hold all rows, or all that arrived before ``cut``. Replacing one removes its mark."""
+        marks = [f"{self._folder(value)}/{finished_mark(cut)}" for value in values]
         together(self.spark, *[partial(files.touch, self.spark, mark) for mark in marks])
 
-    def unfinished(self, values: Collection[Partition]) -> list[Partition]:
-        """Those of the partitions that are missing, or whose last load did not get to its end."""
-        marks = files.find(self.spark, self.location, f"*/{FINISHED_MARKER}")
-        finished = {mark.split("/")[-2] for mark in marks}
+    def unfinished(self, values: Collection[Partition], cut: datetime | None = None) -> list[Partition]:
+        """Those of the partitions that are missing, were not loaded to the end, or were cut earlier than ``cut``."""
+        marks = [path.split("/")[-2:] for path in files.find(self.spark, self.location, f"*/{FINISHED}*")]
+        finished = {name for name, mark in marks if mark_covers(mark, cut)}
         return [value for value in values if self._name(value) not in finished]
 
-    def _name(self, value: Partition) -> str:
+    def _name(self, value: Partition | str) -> str:
         return f"{self.partition}={value}"
 
     def _folder(self, value: Partition) -> str:

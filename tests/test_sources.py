@@ -95,13 +95,13 @@ def test_a_failed_replacement_leaves_the_partition_as_it_was(spark, tmp_path):
 
 def test_a_snapshot_counts_only_once_it_is_complete(spark, tmp_path):
     table = SnapshotTable(spark, f"{tmp_path}/totals", DAILY)
-    assert (table.position(), rows(table.read())) == (None, [])
-    table.commit(daily(spark, (FIRST, 1)), 10)
+    assert (table.positions(), rows(table.read())) == ([], [])
+    table.commit(daily(spark, (FIRST, 1)), [10, -1])
     for position in (20, 30):
-        table.commit(table.read().withColumn("views", F.col("views") + 1), position)
+        table.commit(table.read().withColumn("views", F.col("views") + 1), [position, -1])
     with pytest.raises(Exception, match="lost"):
-        table.commit(failing(table.read()), 40)
-    assert (table.position(), rows(table.read())) == (30, [(FIRST, 3)])
+        table.commit(failing(table.read()), [40, 5])
+    assert (table.positions(), rows(table.read())) == ([30, -1], [(FIRST, 3)])
 
 
 def test_an_outbox_keeps_the_first_version_of_each_message(spark, tmp_path):
