@@ -5,24 +5,17 @@ Everything here lies under the shared folder that the cluster names in ``spark.c
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.session import runs_in_one_process
-
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+from feedlens.session import CHECKPOINT_SETTING, private_folder
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder all executors can reach. Only a one-process session may do without the setting."""
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if not runs_in_one_process(spark):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="feedlens-")
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir() or private_folder(spark)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

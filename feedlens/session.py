@@ -6,10 +6,13 @@ time zone. These settings only affect speed and housekeeping.
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -57,3 +60,10 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether tasks run inside the application's own JVM rather than on separate executors."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def private_folder(spark: SparkSession) -> str:
+    """A stand-in for the shared folder, for a one-process session that was started without one."""
+    if not runs_in_one_process(spark):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return tempfile.mkdtemp(prefix="feedlens-")

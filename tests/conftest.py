@@ -7,6 +7,12 @@ from tests import awkward
 from tests.support import UNHELPFUL, settings, write_tables
 
 
+def given_tables(scale):
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return f"{folder}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
@@ -24,7 +30,7 @@ def unhelpful_spark(spark):
 
 @pytest.fixture(scope="session")
 def realistic_tables():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -41,4 +47,4 @@ def empty_logs(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_tables():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return given_tables("sf0.001")
