@@ -72,9 +72,9 @@ def active_users(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return events.groupBy(event_date(), *by).agg(F.count_distinct("user_id").alias("users"))
 
 
-def stack_products(feed_counts: DataFrame, messages: DataFrame) -> DataFrame:
+def stack_products(feed_counts: DataFrame, messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``app_events`` from feed rows that already carry their ``views`` and ``likes``."""
-    shared, nothing = ("time", "user_id", "os", "source"), F.lit(0)
+    shared, nothing = ("time", "user_id", "os", "source", *keep), F.lit(0)
     feed_rows = feed_counts.select(*shared, "views", "likes").withColumns(
         {"messages": nothing, "in_feed": F.lit(True), "in_messenger": F.lit(False)}
     )
@@ -84,13 +84,13 @@ def stack_products(feed_counts: DataFrame, messages: DataFrame) -> DataFrame:
     return feed_rows.unionByName(message_rows)
 
 
-def app_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
+def app_events(feed: DataFrame, messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Both logs as one, each row with the product it is ``in_`` and what it adds to the counts.
 
     Aggregating this union takes the place of joining the logs, so neither can multiply or hide the
-    other's rows.
+    other's rows. ``keep`` names more columns of both logs to carry along.
     """
-    return stack_products(feed.select("*", *action_flags()), messages)
+    return stack_products(feed.select("*", *action_flags()), messages, keep)
 
 
 def app_kpis(events: DataFrame) -> DataFrame:

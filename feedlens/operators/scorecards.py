@@ -23,6 +23,7 @@ from feedlens.operators.experiments import (
 )
 from feedlens.operators.filters import in_period
 from feedlens.operators.frames import each_of, melt
+from feedlens.operators.joins import with_group_figures
 from feedlens.operators.significance import (
     ARM_FLAGS,
     ARMS,
@@ -66,6 +67,31 @@ def ctr_scorecard(units: DataFrame) -> DataFrame:
     return tests.select(*EXPERIMENT, *ARM_SIZES, "control_ctr", "test_ctr", "t", "p")
 
 
+def ctr_scorecard_of_cells(cells: DataFrame, max_experiments: int) -> DataFrame:
+    """``ctr_scorecard`` from the number of ``users`` per experiment, arm flags, ``views`` and ``likes``."""
+    users = F.col("users")
+
+    def weighted(arm: str, value: Column) -> Column:
+        return F.sum(in_arm(arm, users * value))
+
+    means, figures = [], []
+    for arm in ARMS:
+        count = weighted(arm, one_if(F.col("views") > 0))
+        varies = (F.min(in_arm(arm, ctr())) < F.max(in_arm(arm, ctr()))).cast("int")
+        squares = weighted(arm, (ctr() - F.col(f"{arm}_mean")) ** 2)
+        means.append(F.try_divide(weighted(arm, ctr()), count).alias(f"{arm}_mean"))
+        figures += [
+            count.alias(f"n_{arm}"),
+            F.max(f"{arm}_mean").alias(f"{arm}_mean"),
+            F.try_divide(squares * varies, count - 1).alias(f"{arm}_var"),
+            F.zeroifnull(weighted(arm, F.lit(1))).alias(f"{arm}_users"),
+            F.try_divide(weighted(arm, F.col("likes")), weighted(arm, F.col("views"))).alias(f"{arm}_ctr"),
+        ]
+    centred = with_group_figures(cells, EXPERIMENT, *means, max_groups=max_experiments)
+    tests = welch_from_moments(centred.groupBy(*EXPERIMENT).agg(*figures))
+    return tests.select(*EXPERIMENT, *ARM_SIZES, "control_ctr", "test_ctr", "t", "p")
+
+
 def bucket_tests(buckets: DataFrame, experiments: Experiments) -> DataFrame:
     """Both tests on bucket CTRs, which are close to normal even where per-user CTR is not."""
     welch = welch_test(buckets, "bucket_ctr", EXPERIMENT).select(

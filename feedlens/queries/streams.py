@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.lineage import scratch_folder
@@ -13,10 +11,7 @@ from feedlens.queries.dataset import path
 from feedlens.sources import schemas
 from feedlens.sources.outbox import Outbox
 from feedlens.sources.tables import Table
-from feedlens.streaming import jobs, watermarked
-
-# How long the append-only streams wait for a window's late rows.
-LATENESS = timedelta(days=4)
+from feedlens.streaming import closing, jobs
 
 
 def _logs(folder: str) -> tuple[str, str]:
@@ -28,13 +23,6 @@ def _folders(spark: SparkSession, *names: str) -> list[str]:
     return [f"{root}/{name}" for name in names]
 
 
-def _appended(stream: DataFrame) -> DataFrame:
-    spark = stream.sparkSession
-    target, state = _folders(spark, "table", "state")
-    watermarked.append_to(stream, target, state).awaitTermination()
-    return spark.read.schema(stream.schema).parquet(target)
-
-
 def stream_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's DAU, views, likes and CTR."""
     target, state = _folders(spark, "table", "state")
@@ -80,11 +68,14 @@ def stream_message_lines_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_closed_days(spark: SparkSession, folder: str) -> DataFrame:
-    """The feed's figures for each day that the watermark has closed, emitted once."""
-    feed = jobs.feed_stream(spark, path(folder, "feed_actions"))
-    return _appended(watermarked.closed_days(feed, LATENESS))
+    """The feed's figures for each day that ended an hour or more before its newest row, emitted once."""
+    target, closed, state = _folders(spark, "table", "closed", "state")
+    closing.stream_closed_days(spark, path(folder, "feed_actions"), target, closed, state).awaitTermination()
+    return Table(spark, closed, jobs.DAILY_KPIS).read()
 
 
 def stream_closed_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """The health statistics of each quarter hour that the watermark has closed, emitted once."""
-    return _appended(watermarked.closed_windows(jobs.app_stream(spark, *_logs(folder)), LATENESS))
+    """The health statistics of each quarter hour that ended five minutes before the newest row, emitted once."""
+    history, closed, state = _folders(spark, "history", "closed", "state")
+    closing.stream_closed_windows(spark, *_logs(folder), history, closed, state).awaitTermination()
+    return Table(spark, closed, jobs.WINDOW_HISTORY).read().drop("event_date")

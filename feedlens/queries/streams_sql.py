@@ -5,7 +5,7 @@
 
 from feedlens.queries.monitoring_sql import ALERT_MESSAGE, IS_ALERT, windows
 from feedlens.queries.reporting_sql import parsed_lines
-from feedlens.queries.shared_sql import COUNTS, CTR, LIKES, LOGS, VIEWS, half_even
+from feedlens.queries.shared_sql import COUNTS, LIKES, LOGS, VIEWS, half_even
 
 DAILY_KPIS = f"""
 WITH {LOGS}
@@ -13,19 +13,17 @@ SELECT event_date, count(DISTINCT user_id) AS dau, {COUNTS}, {half_even(LIKES, V
 FROM feed GROUP BY event_date
 """
 
-CLOSED_DAYS = f"""
-WITH {LOGS}
-SELECT event_date, count(DISTINCT user_id) AS dau, {COUNTS}, {CTR} AS ctr
-FROM feed WHERE event_date + 1 <= (SELECT max(time) - INTERVAL 4 DAY FROM feed) GROUP BY event_date
-"""
+_CLOCK = "max(least(time, loaded_at))"
+
+CLOSED_DAYS = f"{DAILY_KPIS} HAVING event_date + INTERVAL 25 HOUR <= (SELECT {_CLOCK} FROM feed)"
 
 WINDOW_HISTORY = f"WITH {windows()} SELECT * EXCLUDE shown_value FROM windows WHERE points > 0"
 
 CLOSED_WINDOWS = f"""
 WITH {windows()}
 SELECT * FROM windows
-WHERE points > 0 AND window_start + INTERVAL 15 MINUTE
-    <= (SELECT max(time) - INTERVAL 4 DAY FROM points WHERE os IN ('iOS', 'Android'))
+WHERE points > 0 AND window_start + INTERVAL 20 MINUTE
+    <= (SELECT {_CLOCK} FROM (FROM feed UNION ALL BY NAME FROM messenger))
 """
 
 STANDING_ALERTS = f"""

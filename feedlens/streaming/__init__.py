@@ -1,5 +1,5 @@
 """Structured Streaming jobs over the live logs.
 
-``jobs`` keeps exact tables in which every row counts, however late it comes. ``watermarked`` emits
-each window once, from Spark's own state, for consumers that need an append-only result.
+``jobs`` keeps exact tables in which every row counts, however late it comes. ``closing`` also copies each
+window once to an append-only table, for consumers that cannot take amendments.
 """

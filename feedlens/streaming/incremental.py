@@ -1,43 +1,44 @@
 """Keeping an exact aggregate of a stream whose rows can be arbitrarily late.
 
 Spark's streaming state offers two choices: a watermark, which drops late rows, or none, which keeps
-every key on the executors for ever. Here each micro-batch is reduced and filed on shared storage
-under the partition, usually the date, that it belongs to. Only the partitions a batch touches are
-read again, so the work per batch does not grow with the history and executors hold no state.
+every key on the executors for ever. Here each micro-batch is reduced to rows per user, which are kept
+in a table on shared storage. A batch looks up only its own users there, works out what it changes about
+them, and adds that difference to small totals. No other user's rows are shuffled or written again, and
+executors hold no state.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from feedlens.functions.columns import is_among
+from feedlens.concurrency import together
+from feedlens.functions.columns import is_among, sums
 from feedlens.lineage import materialize
-from feedlens.sources import files
+from feedlens.operators.frames import stack_rows
+from feedlens.operators.joins import broadcast_if_small, join_groups
 from feedlens.sources.schemas import Partition
-from feedlens.sources.tables import Table, overwrite_partitions
+from feedlens.sources.tables import PartitionedTable, deliver, overwrite_partitions
+
+# Batches take turns in this many folders, and then move on together, so that few files are left behind.
+# A stream's state can only be resumed with the number it was started with.
+RECENT_BATCHES = 16
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream runs: every ``interval``, such as ``1 minute``, or else until it has caught up.
-
-    A partition's parts are merged into one total after ``merge_after`` batches, which bounds the
-    number of folders that a batch reads.
-    """
+    """How a stream runs: every ``interval``, such as ``1 minute``, or else until it has caught up."""
 
     interval: str | None = None
     files_per_batch: int | None = None
-    merge_after: int = 16
 
 
 def start(writer: DataStreamWriter, state: str, pace: Pace) -> StreamingQuery:
@@ -48,45 +49,21 @@ def start(writer: DataStreamWriter, state: str, pace: Pace) -> StreamingQuery:
     return writer.trigger(processingTime=pace.interval).start()
 
 
-@dataclass(frozen=True)
-class _Shelf:
-    """Partial aggregates on shared storage, in one folder per partition and batch."""
-
-    spark: SparkSession
-    location: str
-    schema: StructType
-    partition: str
-
-    def file(self, rows: DataFrame, batch_id: int) -> list[Partition]:
-        """Store rows under a batch, in place of an earlier attempt's, and return their partitions."""
-        seen = Observation()
-        sized = rows.hint("rebalance", self.partition).observe(seen, F.collect_set(self.partition).alias("partitions"))
-        overwrite_partitions(sized.withColumn("batch", F.lit(batch_id)), self.location, self.partition, "batch")
-        return sorted(seen.get["partitions"])
-
-    def batches(self, value: Partition) -> list[int]:
-        return [int(path.rpartition("=")[2]) for path in files.find(self.spark, self._folder(value), "batch=*")]
-
-    def read(self, batches: Mapping[Partition, Sequence[int]]) -> DataFrame:
-        folders = [f"{self._folder(value)}/batch={batch}" for value, numbers in batches.items() for batch in numbers]
-        return Table(self.spark, self.location, self.schema).read_folders(folders)
-
-    def _folder(self, value: Partition) -> str:
-        return f"{self.location}/{self.partition}={value}"
-
-
 @dataclass(frozen=True)
 class RunningAggregate:
-    """An aggregate that is kept up to date partition by partition.
+    """An aggregate over users that is kept up to date partition by partition.
 
-    ``reduce`` turns a batch of events into partial aggregates, and ``merge`` combines those of
-    several batches into rows of the same shape. ``publish`` receives the merged rows of the
-    partitions that a batch touched, and their list. It must replace what it writes, because a batch
-    is replayed after a failure.
+    ``reduce`` turns a batch of events into rows per partition and ``keys``, and ``merge`` combines those of
+    several batches into rows of the same shape. ``tally`` rolls such rows up to ``counts`` that add up over
+    users, by the partition and its other columns. ``publish`` receives the totals of the partitions that a
+    batch touched, and their list. It must replace what it writes, because a batch is replayed after a failure.
     """
 
+    keys: Sequence[str]
     reduce: Callable[[DataFrame], DataFrame]
     merge: Callable[[DataFrame], DataFrame]
+    tally: Callable[[DataFrame], DataFrame]
+    counts: Sequence[str]
     publish: Callable[[DataFrame, list[Partition]], None]
     partition: str = "event_date"
 
@@ -95,23 +72,57 @@ class RunningAggregate:
 
         Spark cannot prune columns across ``foreachBatch``, so select those that ``reduce`` needs first.
         """
-        return start(stream.writeStream.foreachBatch(partial(self._absorb, state, pace)), state, pace)
-
-    def _absorb(self, state: str, pace: Pace, batch: DataFrame, batch_id: int) -> None:
-        reduced = self.reduce(batch)
-        parts = _Shelf(batch.sparkSession, f"{state}/parts", reduced.schema, self.partition)
-        totals = _Shelf(batch.sparkSession, f"{state}/totals", reduced.schema, self.partition)
-        touched = parts.file(reduced, batch_id)
-        if not touched:
-            return
-        # A total stands for all parts up to its batch. One left by a failed attempt at this batch may be incomplete.
-        latest = {value: sorted(n for n in totals.batches(value) if n < batch_id)[-1:] for value in touched}
-        newer = {value: [n for n in parts.batches(value) if n > max(latest[value], default=-1)] for value in touched}
-        merged = totals.read(latest).unionByName(parts.read(newer))
-        if any(len(latest[value] + newer[value]) > 1 for value in touched):
-            merged = self.merge(merged)
-        if crowded := [value for value in touched if len(newer[value]) >= pace.merge_after]:
-            merged = materialize(merged)
-            totals.file(merged.where(is_among(self.partition, crowded)), batch_id)
-        self.publish(merged, touched)
-        logger.info("batch %d updated %d partitions from %s to %s", batch_id, len(touched), touched[0], touched[-1])
+        return start(stream.writeStream.foreachBatch(partial(self.absorb, state)), state, pace)
+
+    def absorb(self, state: str, batch: DataFrame, batch_id: int) -> None:
+        """Take in one micro-batch. Whatever a failed attempt at the same batch left behind is ignored."""
+        seen, turn, leading = Observation(), batch_id % RECENT_BATCHES, self.keys[0]
+        reach = {"touched": F.collect_set(self.partition), "low": F.min(leading), "high": F.max(leading)}
+        reduced = self._clustered(self.reduce(batch)).withColumn("batch", F.lit(batch_id).cast("long"))
+        observed = reduced.observe(seen, *[figure.alias(name) for name, figure in reach.items()])
+        added = deliver(observed, f"{state}/recent", str(turn))
+        older = PartitionedTable(batch.sparkSession, f"{state}/older", added.schema, self.partition)
+        recent = [added.sparkSession.read.schema(added.schema).parquet(f"{state}/recent/{n}") for n in range(turn)]
+
+        if touched := sorted(seen.get["touched"]):
+            changes = self.tally(added.drop("batch"))
+            if batch_id > 0:
+                earlier = stack_rows(older.read_partitions(touched), *recent).where(F.col("batch") < batch_id)
+                in_reach = F.col(leading).between(seen.get["low"], seen.get["high"]) | F.isnull(leading)
+                changes = self._changes(earlier.where(is_among(self.partition, touched) & in_reach), added.drop("batch"))
+            self._add_to_totals(f"{state}/totals", changes, touched, batch_id)
+            logger.info("batch %d updated %d partitions from %s to %s", batch_id, len(touched), touched[0], touched[-1])
+        if turn == RECENT_BATCHES - 1:
+            moving = self._clustered(stack_rows(*recent, added).hint("rebalance", self.partition))
+            moving.write.mode("append").partitionBy(self.partition).parquet(older.location)
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """In this order, lookups can skip most of a file by its statistics."""
+        return rows.sortWithinPartitions(self.partition, self.keys[0])
+
+    def _changes(self, earlier: DataFrame, added: DataFrame) -> DataFrame:
+        """What the batch's users count for now, less what they counted for before."""
+        keys = [self.partition, *self.keys]
+        theirs = join_groups(earlier, broadcast_if_small(added.select(*keys)), keys, "left_semi")
+        # A replayed batch may have moved rows on twice. Their batch number tells such copies from true repeats.
+        before = materialize(self.merge(theirs.distinct().drop("batch")))
+        undone = self.tally(before).withColumns({name: -F.col(name) for name in self.counts})
+        return self.tally(self.merge(before.unionByName(added))).unionByName(undone)
+
+    def _add_to_totals(self, location: str, changes: DataFrame, touched: list[Partition], batch_id: int) -> None:
+        """A partition's totals alternate between two copies, so the last good one is never overwritten."""
+        cells = [name for name in changes.columns if name not in self.counts]
+        stamp = {"batch": F.lit(batch_id).cast("long"), "copy": F.lit(0)}
+        table = PartitionedTable(changes.sparkSession, location, changes.withColumns(stamp).schema, self.partition)
+        if table.exists():
+            stored = table.read_partitions(touched).where(F.col("batch") < batch_id)
+            latest = stored.groupBy(self.partition).agg(F.max_by("copy", "batch")).collect()
+            stamp["copy"] = is_among(self.partition, [value for value, copy in latest if copy == 0]).cast("int")
+            changes = changes.unionByName(stored.where(F.col("copy") != stamp["copy"]).drop(*stamp))
+        totals = materialize(changes.groupBy(*cells).agg(*sums(*self.counts)))
+        filed = totals.withColumns(stamp).repartition(min(len(touched), 8), self.partition)
+        together(
+            changes.sparkSession,
+            partial(overwrite_partitions, filed, location, self.partition, "copy"),
+            partial(self.publish, totals, touched),
+        )

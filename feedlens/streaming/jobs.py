@@ -6,7 +6,7 @@ without losing or repeating a row, and late rows amend the dates they belong to.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from functools import partial
 
@@ -20,10 +20,11 @@ from feedlens.functions.dates import event_date, utc_date
 from feedlens.functions.events import ctr
 from feedlens.functions.ratios import rounded_ratio
 from feedlens.operators import kpis, monitoring
-from feedlens.operators.experiments import UNIT, Experiments, experiment_units
+from feedlens.operators.experiments import EXPERIMENT, UNIT, Experiments, experiment_units
 from feedlens.operators.presence import merge_presence
 from feedlens.operators.reports import CTR_PLACES
-from feedlens.operators.scorecards import ctr_scorecard
+from feedlens.operators.scorecards import ctr_scorecard_of_cells
+from feedlens.operators.significance import ARM_FLAGS
 from feedlens.periods import DAY
 from feedlens.plans.ingest import LineLoader
 from feedlens.sources import schemas
@@ -73,27 +74,35 @@ def feed_stream(spark: SparkSession, feed: Source, pace: Pace = Pace()) -> DataF
     return read_stream(spark, feed, schemas.FEED, "feed log", pace.files_per_batch)
 
 
-def app_stream(spark: SparkSession, feed: Source, messages: Source, pace: Pace = Pace()) -> DataFrame:
+def app_stream(
+    spark: SparkSession, feed: Source, messages: Source, pace: Pace = Pace(), keep: Sequence[str] = ()
+) -> DataFrame:
     """Both logs as one stream of ``app_events``."""
     sent = read_stream(spark, messages, schemas.MESSAGES, "message log", pace.files_per_batch)
-    return kpis.app_events(feed_stream(spark, feed, pace), sent)
+    return kpis.app_events(feed_stream(spark, feed, pace), sent, keep)
 
 
-def stream_daily_kpis(
-    spark: SparkSession, feed: Source, target: str, state: str, pace: Pace = Pace()
-) -> StreamingQuery:
-    """Keep one row per date with the feed's DAU, views, likes and rounded CTR."""
-    table = PartitionedTable(spark, target, DAILY_KPIS)
+def daily_aggregate(table: PartitionedTable) -> RunningAggregate:
+    """What keeps a table of ``DAILY_KPIS`` up to date with feed rows."""
 
     def merge(parts: DataFrame) -> DataFrame:
         return parts.groupBy("event_date", "user_id").agg(*sums("views", "likes"))
 
-    def publish(user_days: DataFrame, dates: list[date]) -> None:
-        days = kpis.kpis_of_user_days(user_days)
+    def tally(user_days: DataFrame) -> DataFrame:
+        return kpis.kpis_of_user_days(user_days).drop("ctr")
+
+    def publish(days: DataFrame, dates: list[date]) -> None:
         table.replace(days.withColumn("ctr", rounded_ratio("likes", "views", CTR_PLACES)), dates)
 
+    return RunningAggregate(["user_id"], kpis.user_feed_activity, merge, tally, ["dau", "views", "likes"], publish)
+
+
+def stream_daily_kpis(
+    spark: SparkSession, feed: Source, target: str, state: str, pace: Pace = Pace()
+) -> StreamingQuery:
+    """Keep one row per date with the feed's DAU, views, likes and rounded CTR."""
     events = feed_stream(spark, feed, pace).select("time", "user_id", "action")
-    return RunningAggregate(kpis.user_feed_activity, merge, publish).follow(events, state, pace)
+    return daily_aggregate(PartitionedTable(spark, target, DAILY_KPIS)).follow(events, state, pace)
 
 
 def stream_both_dau(
@@ -106,12 +115,15 @@ def stream_both_dau(
     def merge(rows: DataFrame) -> DataFrame:
         return rows.groupBy("event_date", "user_id").agg(*[F.bool_or(flag).alias(flag) for flag in flags])
 
-    def publish(user_days: DataFrame, dates: list[date]) -> None:
-        both = user_days.where(F.col("in_feed") & F.col("in_messenger"))
-        table.replace(both.groupBy("event_date").agg(F.count("*").alias("both_dau")), dates)
+    def tally(user_days: DataFrame) -> DataFrame:
+        both = F.count_if(F.col("in_feed") & F.col("in_messenger"))
+        return user_days.groupBy("event_date").agg(both.alias("both_dau"))
+
+    def publish(days: DataFrame, dates: list[date]) -> None:
+        table.replace(days.where(F.col("both_dau") > 0), dates)
 
     events = app_stream(spark, feed, messages, pace).select(event_date(), "user_id", *flags)
-    return RunningAggregate(merge, merge, publish).follow(events, state, pace)
+    return RunningAggregate(["user_id"], merge, merge, tally, ["both_dau"], publish).follow(events, state, pace)
 
 
 def stream_experiment_scorecard(
@@ -131,33 +143,43 @@ def stream_experiment_scorecard(
     def merge(parts: DataFrame) -> DataFrame:
         return parts.groupBy(*UNIT).agg(*sums("views", "likes"))
 
-    def publish(units: DataFrame, touched: list[int]) -> None:
-        table.replace(ctr_scorecard(units.withColumn("ctr", ctr())), touched)
+    def tally(units: DataFrame) -> DataFrame:
+        return units.groupBy(*EXPERIMENT, *ARM_FLAGS, "views", "likes").agg(F.count("*").alias("users"))
+
+    def publish(cells: DataFrame, touched: list[int]) -> None:
+        table.replace(ctr_scorecard_of_cells(cells.where(F.col("users") > 0), len(touched)), touched)
 
     events = feed_stream(spark, feed, pace).select("time", "user_id", "action", "exp_group")
-    return RunningAggregate(reduce, merge, publish, table.partition).follow(events, state, pace)
+    aggregate = RunningAggregate(["user_id"], reduce, merge, tally, ["users"], publish, table.partition)
+    return aggregate.follow(events, state, pace)
 
 
-def _pack_by_date(events: DataFrame) -> DataFrame:
-    return monitoring.pack_points(events.withColumn("event_date", event_date()), by=["event_date"])
+def window_aggregate(history: PartitionedTable, then: Callable[[list[date]], None] | None = None) -> RunningAggregate:
+    """What keeps a ``WINDOW_HISTORY`` up to date with ``app_events``. ``then`` is told the dates that changed."""
 
+    def reduce(events: DataFrame) -> DataFrame:
+        return monitoring.pack_points(events.withColumn("event_date", event_date()), by=["event_date"])
 
-def _merge_points(parts: DataFrame) -> DataFrame:
-    return merge_presence(parts, monitoring.EVENT_COUNTS)
+    def tally(packed: DataFrame) -> DataFrame:
+        return monitoring.unpack_points(packed).drop("ctr").withColumn("event_date", event_date())
 
+    def publish(points: DataFrame, dates: list[date]) -> None:
+        windows = monitoring.window_stats(points.withColumn("ctr", ctr())).where(F.col("points") > 0)
+        history.replace(windows.withColumn("event_date", utc_date("window_start")), dates)
+        if then is not None:
+            then(dates)
 
-def _store_windows(history: PartitionedTable, packed: DataFrame, dates: list[date]) -> None:
-    windows = monitoring.window_stats(monitoring.unpack_points(packed)).where(F.col("points") > 0)
-    history.replace(windows.withColumn("event_date", utc_date("window_start")), dates)
+    merge = partial(merge_presence, counts=monitoring.EVENT_COUNTS)
+    counts = [metric for metric in monitoring.HEALTH_METRICS if metric != "ctr"]
+    return RunningAggregate(["block", "user_id", "step"], reduce, merge, tally, counts, publish)
 
 
 def stream_monitor_windows(
     spark: SparkSession, feed: Source, messages: Source, history: str, state: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Keep a history of quarter-hour statistics of the six health metrics per platform."""
-    publish = partial(_store_windows, PartitionedTable(spark, history, WINDOW_HISTORY))
     events = app_stream(spark, feed, messages, pace).drop("source")
-    return RunningAggregate(_pack_by_date, _merge_points, publish).follow(events, state, pace)
+    return window_aggregate(PartitionedTable(spark, history, WINDOW_HISTORY)).follow(events, state, pace)
 
 
 def _with_neighbours(dates: Collection[date], days: int) -> set[date]:
@@ -183,8 +205,7 @@ def stream_alerts(
     windows = PartitionedTable(spark, history, WINDOW_HISTORY)
     alerts = PartitionedTable(spark, Outbox(spark, outbox).folder(LIVE_ALERTS), ALERTS)
 
-    def publish(packed: DataFrame, changed: list[date]) -> None:
-        _store_windows(windows, packed, changed)
+    def test_again(changed: list[date]) -> None:
         dates = _with_neighbours(changed, 1)
         pairs = monitoring.pair_windows(windows.read_partitions(_with_neighbours(dates, -1)))
         raised = (
@@ -195,7 +216,7 @@ def stream_alerts(
         alerts.replace(with_message_id(raised, LIVE_ALERTS, *monitoring.alert_key()), dates)
 
     events = app_stream(spark, feed, messages, pace).drop("source")
-    return RunningAggregate(_pack_by_date, _merge_points, publish).follow(events, state, pace)
+    return window_aggregate(windows, test_again).follow(events, state, pace)
 
 
 def _stream_lines(

@@ -1,7 +1,9 @@
 """Streams give the batch answer whatever the order, the batch splits and the restarts."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from feedlens.operators.frames import literal_rows
@@ -12,7 +14,7 @@ from feedlens.queries.dataset import path
 from feedlens.sources import schemas
 from feedlens.sources.outbox import Outbox
 from feedlens.sources.tables import PartitionedTable, Table
-from feedlens.streaming import jobs, watermarked
+from feedlens.streaming import closing, incremental, jobs
 from feedlens.streaming.incremental import Pace
 from tests import awkward
 from tests.support import (
@@ -21,6 +23,7 @@ from tests.support import (
     assert_matches_sql,
     at,
     day,
+    feed_of,
     message,
     rows,
     stopped_at,
@@ -28,7 +31,7 @@ from tests.support import (
     write_file,
 )
 
-FILE_BY_FILE = Pace(files_per_batch=1, merge_after=2)
+FILE_BY_FILE = Pace(files_per_batch=1)
 
 
 class Site:
@@ -59,7 +62,8 @@ class Site:
 
 
 @pytest.fixture
-def site(tmp_path):
+def site(tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "RECENT_BATCHES", 2)
     return Site(tmp_path)
 
 
@@ -74,8 +78,7 @@ def test_daily_kpis(spark, site, awkward_tables):
 
 
 def test_users_of_both_products(spark, site, awkward_tables):
-    pace = Pace(merge_after=1)
-    site.run_in_pieces(lambda: jobs.stream_both_dau(spark, site.feed, site.messages, site.table, site.state, pace))
+    site.run_in_pieces(lambda: jobs.stream_both_dau(spark, site.feed, site.messages, site.table, site.state))
     assert_matches_sql(Table(spark, site.table, jobs.BOTH_DAU).read(), engagement_sql.BOTH_PRODUCTS_DAU, awkward_tables)
 
 
@@ -138,7 +141,7 @@ def test_rows_from_broken_clocks_do_not_stop_a_stream(spark, site):
     times = [datetime(1, 1, 1, tzinfo=UTC), datetime(1970, 1, 1, tzinfo=UTC), datetime(9999, 12, 31, tzinfo=UTC)]
     site.arrive(feed_actions=[action(1, time) for time in times])
     folders = site.feed, site.messages, site.table, site.outbox, site.state
-    jobs.stream_alerts(spark, *folders, pace=Pace(merge_after=1)).awaitTermination()
+    jobs.stream_alerts(spark, *folders).awaitTermination()
     history = Table(spark, site.table, jobs.WINDOW_HISTORY).read()
     assert rows(history.select("window_start").distinct()) == list(zip(times))
 
@@ -156,13 +159,52 @@ def test_a_running_stream_picks_up_new_files_and_loaded_dates(spark, site):
     assert rows(Table(spark, site.table, jobs.BOTH_DAU).read()) == [(day("05-19"), 1)]
 
 
-def test_a_closed_day_is_emitted_once_and_never_changes(spark, site):
+def test_a_batch_that_is_replayed_after_all_its_writes_counts_once(spark, site):
+    table = PartitionedTable(spark, site.table, jobs.DAILY_KPIS)
+    for batch_id in (0, 0, 1, 1, 2):
+        batch = feed_of(spark, [action(1, "05-01 10:00"), action(10 + batch_id, "05-01 10:00")])
+        jobs.daily_aggregate(table).absorb(site.state, batch, batch_id)
+    assert rows(table.read(), "dau", "views") == [(4, 6)]
+
+
+def test_a_late_row_moves_and_rewrites_no_other_users_rows(spark, site, monkeypatch):
+    monkeypatch.setattr(incremental, "RECENT_BATCHES", 16)
+
+    def run(events):
+        """The most rows that any stage shuffled, and the rows of all the files that were written."""
+        site.arrive(feed_actions=events)
+        before = stored_files(site.root)
+        stream = jobs.stream_monitor_windows(spark, site.feed, site.messages, site.table, site.state)
+        stream.awaitTermination()
+        tracker, store = spark.sparkContext.statusTracker(), spark._jsc.sc().statusStore()
+        stages = {n for job in tracker.getJobIdsForGroup(stream.runId) for n in tracker.getJobInfo(job).stageIds}
+        written = [pq.read_metadata(site.root / name).num_rows for name in stored_files(site.root) - before]
+        return max(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages), sum(written)
+
+    assert min(run([action(user, f"05-01 10:0{user % 2}") for user in range(5_000)])) >= 5_000
+    assert max(run([action(7, "05-01 10:00", loaded_at=at("05-05 10:00"))])) < 20
+    users = Table(spark, site.table, jobs.WINDOW_HISTORY).read().where("metric = 'feed_users'")
+    assert rows(users, "window_value") == [(5_001,)]
+
+
+def test_forty_batches_leave_a_bounded_number_of_folders(spark, site, monkeypatch):
+    monkeypatch.setattr(incremental, "RECENT_BATCHES", 8)
+    for number in range(40):
+        site.arrive(feed_actions=[action(number % 25, "05-01 10:00")])
+    jobs.stream_daily_kpis(spark, site.feed, site.table, site.state, FILE_BY_FILE).awaitTermination()
+    assert rows(Table(spark, site.table, jobs.DAILY_KPIS).read(), "dau", "views") == [(25, 40)]
+    assert len({Path(name).parent for name in stored_files(site.state)}) == 8 + 1 + 2
+
+
+def test_a_day_is_closed_once_a_wild_clock_closes_nothing_and_no_row_is_lost(spark, site):
     def after(*events):
         site.arrive(feed_actions=events)
-        days = watermarked.closed_days(jobs.feed_stream(spark, site.feed), timedelta(hours=2))
-        watermarked.append_to(days, site.table, site.state).awaitTermination()
-        return rows(spark.read.schema(days.schema).parquet(site.table), "event_date", "dau", "views")
+        closing.stream_closed_days(spark, site.feed, site.table, site.outbox, site.state, 120).awaitTermination()
+        return rows(Table(spark, site.outbox, jobs.DAILY_KPIS).read(), "event_date", "dau", "views")
 
-    assert after(action(1, "05-18 10:00"), action(1, "05-19 01:00")) == []
+    wild = action(9, datetime(2030, 1, 1, tzinfo=UTC), loaded_at=at("05-19 01:00"))
+    assert after(action(1, "05-18 10:00"), action(1, "05-19 01:00"), wild) == []
     assert after(action(1, "05-18 23:30"), action(2, "05-18 23:45"), action(1, "05-19 03:00")) == [(day("05-18"), 2, 3)]
-    assert after(action(3, "05-18 12:00")) == [(day("05-18"), 2, 3)]
+    assert after(action(3, "05-18 12:00"), action(1, "05-20 02:00")) == [(day("05-18"), 2, 3), (day("05-19"), 1, 2)]
+    exact = rows(Table(spark, site.table, jobs.DAILY_KPIS).read(), "event_date", "views")
+    assert [views for _, views in exact] == [4, 2, 1, 1]
