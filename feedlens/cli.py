@@ -23,6 +23,7 @@ from feedlens.plans import (
     alerts,
     campaigns,
     dashboards,
+    database_import,
     database_report,
     experiments,
     forecasts,
@@ -34,12 +35,14 @@ from feedlens.plans import (
 )
 from feedlens.queries.catalog import run_query
 from feedlens.session import build_session
+from feedlens.streaming import closing
 from feedlens.streaming import jobs as streams
 
 JOBS: dict[str, Callable[..., object]] = {
     "query": run_query,
     "load-feed-lines": ingest.load_feed_lines,
     "load-message-lines": ingest.load_message_lines,
+    "import-logs": database_import.import_logs,
     "check-logs": ingest.check_logs,
     "slice-report": slice_report.load_daily_report,
     "backfill-slice-report": slice_report.backfill_report,
@@ -72,6 +75,8 @@ JOBS: dict[str, Callable[..., object]] = {
     "stream-scorecard": streams.stream_experiment_scorecard,
     "stream-windows": streams.stream_monitor_windows,
     "stream-alerts": streams.stream_alerts,
+    "stream-closed-days": closing.stream_closed_days,
+    "stream-closed-windows": closing.stream_closed_windows,
 }
 
 

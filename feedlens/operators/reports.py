@@ -36,6 +36,14 @@ APP_CHARTS = {
     "messenger_traffic": {"ads": "messenger_ads", "organic": "messenger_organic"},
     "messenger": {"messages": "messages"},
 }
+APP_CHART_TITLES = {
+    "dau": "Daily users of the feed and the messenger",
+    "feed": "Views and likes",
+    "ctr": "CTR",
+    "feed_traffic": "Feed users by traffic source",
+    "messenger_traffic": "Messenger users by traffic source",
+    "messenger": "Messages",
+}
 
 
 def digests(days: DataFrame, title: str, figures: Mapping[str, str]) -> DataFrame:
@@ -58,8 +66,8 @@ def app_digests(app_days: DataFrame) -> DataFrame:
     return digests(app_days, "App report", APP_FIGURES)
 
 
-def trend_heading(period: Period) -> str:
-    return f"Feed metrics from {spell_date(period.start)} to {spell_date(period.end)}"
+def trend_heading(period: Period, title: str = "Feed metrics") -> str:
+    return f"{title} from {spell_date(period.start)} to {spell_date(period.end)}"
 
 
 def with_idle_days(days: DataFrame, period: Period) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.concurrency import together
 from feedlens.functions.dates import midnight
 from feedlens.lineage import materialize
 from feedlens.operators import reports
@@ -15,15 +16,19 @@ from feedlens.operators.filters import arrived, between_dates, except_dates, in_
 from feedlens.operators.frames import literal_rows, stack_rows
 from feedlens.operators.kpis import app_events, app_kpis, feed_kpis, stack_products
 from feedlens.periods import DAY, Period, as_utc
-from feedlens.sources.exports import export_csv
+from feedlens.sources.exports import export_csv, read_export
 from feedlens.sources.logs import Source, read_feed, read_messages
 from feedlens.sources.outbox import Outbox
-from feedlens.sources.schemas import BIGINT, DATE, DOUBLE, TEXT, schema_of
+from feedlens.sources.schemas import BIGINT, DATE, DOUBLE, INT, TEXT, schema_of
 
 # A report's week has eight dates, so that yesterday can be compared with the same weekday.
 WEEK_DAYS = 8
 
-FEED_DIGEST, FEED_TREND, APP_DIGEST = "feed_digest", "feed_trend", "app_digest"
+FEED_DIGEST, FEED_TREND, APP_DIGEST, APP_WEEK = "feed_digest", "feed_trend", "app_digest", "app_week"
+
+REPORT_ITEM = schema_of(
+    position=INT, item=TEXT, first_date=DATE, last_date=DATE, message=TEXT, location=TEXT, records=BIGINT
+)
 
 STORED_APP_DIGEST = schema_of(
     event_date=DATE,
@@ -66,34 +71,83 @@ def send_feed_report(spark: SparkSession, run_date: date, feed: Source, outbox:
     ).select("section", *days.columns, "message")
 
 
+def _user_rows(feed: DataFrame, messages: DataFrame, week: Period) -> DataFrame:
+    return materialize(user_export(in_period(feed, week), in_period(messages, week)))
+
+
+def _export(rows: DataFrame, folder: str, week: Period) -> str:
+    return export_csv(rows, folder, "user info", week, order=["event_date", "user_id"])
+
+
 def export_users(spark: SparkSession, run_date: date, feed: Source, messages: Source, export_folder: str) -> DataFrame:
     """Write the past week's activity per user and day as CSV, and return the exported rows."""
     week = Period.before(run_date, WEEK_DAYS)
-    logs = read_feed(spark, feed), read_messages(spark, messages)
-    rows = materialize(user_export(*[in_period(log, week) for log in logs]))
-    export_csv(rows, export_folder, "user info", week, order=["event_date", "user_id"])
+    rows = _user_rows(read_feed(spark, feed), read_messages(spark, messages), week)
+    _export(rows, export_folder, week)
     return rows
 
 
+def _week_items(mail: Outbox, week: Period) -> DataFrame:
+    return mail.read(APP_WEEK, REPORT_ITEM).where(F.col("last_date") == F.lit(week.end))
+
+
+def _send_week(mail: Outbox, week: Period, charts: DataFrame, users: DataFrame, export_folder: str) -> None:
+    """Store the charts and the export, and only then announce them, with the records that can be read back."""
+    spark, chart_folder = mail.spark, mail.attachment(APP_WEEK, str(week.end))
+
+    def store_charts() -> dict[str, int]:
+        mail.attach(APP_WEEK, str(week.end), charts, "section")
+        return dict(spark.read.schema(charts.schema).parquet(chart_folder).groupBy("section").count().collect())
+
+    def store_file() -> tuple[str, int]:
+        path = _export(users, export_folder, week)
+        return path, read_export(spark, path, users.schema).count()
+
+    points, (file, records) = together(spark, store_charts, store_file)
+    titles = reports.APP_CHART_TITLES
+    items = [
+        ("heading", "App metrics", None, None),
+        *[(chart, title, f"{chart_folder}/section={chart}", points[chart]) for chart, title in titles.items()],
+        ("file", f"{file.rpartition('/')[2]}: activity per user", file, records),
+    ]
+    announcements = [
+        (position, item, week.start, week.end, reports.trend_heading(week, title), *stored)
+        for position, (item, title, *stored) in enumerate(items, 2)
+    ]
+    mail.post(APP_WEEK, literal_rows(spark, announcements, REPORT_ITEM).coalesce(1), "last_date", "item")
+
+
 def send_app_report(
     spark: SparkSession, run_date: date, feed: Source, messages: Source, outbox: str, export_folder: str
 ) -> DataFrame:
-    """Put yesterday's digest of both products and six weekly charts into the outbox, with the export.
+    """Put yesterday's digest of both products, the week's heading, six charts and the export into the outbox.
 
-    Returns the digest's figures and every chart's points as ``section``, ``series`` and ``value``.
+    What has been announced is never written again. Returns the digest's figures and every chart's points
+    as ``section``, ``series`` and ``value``.
     """
     week, mail = Period.before(run_date, WEEK_DAYS), Outbox(spark, outbox)
     message_log = read_messages(spark, messages)
+    users = _user_rows(read_feed(spark, feed), message_log, week)
     # The export holds all that the report needs of the feed, which is therefore read only once.
-    readers = export_users(spark, run_date, feed, message_log, export_folder).withColumn("time", midnight("event_date"))
+    readers = users.withColumn("time", midnight("event_date"))
     days = materialize(reports.with_idle_days(app_kpis(stack_products(readers, in_period(message_log, week))), week))
     digest, charts = reports.app_digests(_last_day(days, week)), reports.chart_data(days, reports.APP_CHARTS)
-    mail.attach(APP_DIGEST, str(week.end), charts)
     _post_app_digests(mail, digest, run_date)
+    if _week_items(mail, week).isEmpty():
+        _send_week(mail, week, charts, users, export_folder)
     figures = {"digest": {name: name for name in reports.APP_FIGURES.values()}}
     return reports.chart_data(digest, figures).unionByName(charts)
 
 
+def read_app_report(spark: SparkSession, run_date: date, outbox: str) -> DataFrame:
+    """One morning's app report as it waits in the outbox, item by item in the order of sending."""
+    week, mail = Period.before(run_date, WEEK_DAYS), Outbox(spark, outbox)
+    digest = _last_day(mail.read(APP_DIGEST, STORED_APP_DIGEST), week).withColumns(
+        {"position": F.lit(1), "item": F.lit("digest"), **dict.fromkeys(["first_date", "last_date"], F.lit(week.end))}
+    )
+    return stack_rows(digest, _week_items(mail, week)).select(*REPORT_ITEM.names).orderBy("position")
+
+
 def catch_up_digests(spark: SparkSession, run_at: datetime, feed: Source, messages: Source, outbox: str) -> DataFrame:
     """Add the digest of both products for every past date the outbox lacks, and return them all.
 

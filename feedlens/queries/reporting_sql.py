@@ -217,3 +217,17 @@ SELECT event_date, exp_group, count(DISTINCT (user_id, gender)) AS users, {COUNT
 FROM feed WHERE exp_group IS NOT NULL AND event_date BETWEEN '2024-03-22' AND '2024-04-04'
 GROUP BY ALL
 """
+
+
+def _log_figures(log: str, texts: str) -> str:
+    return f"""
+SELECT '{log}' AS log_name, event_date, count(*) AS total_rows, count(DISTINCT whole) AS distinct_rows,
+       count(DISTINCT user_id) AS users, sum(nulls)::BIGINT AS null_values,
+       sum(length(concat({texts})))::BIGINT AS text_length, min(time) AS first_time, max(loaded_at) AS last_loaded_at
+FROM (SELECT *, {log} AS whole, list_sum([UNPACK((COLUMNS(*) IS NULL)::INT)]) AS nulls FROM {log})
+GROUP BY event_date"""
+
+
+LOG_FIGURES = f"""
+WITH {LOGS} {_log_figures("feed", "action, os, source, country")} UNION ALL {_log_figures("messenger", "os, source")}
+"""

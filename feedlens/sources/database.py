@@ -1,20 +1,33 @@
-"""Loading reports into a SQL database and reading query results back, over JDBC."""
+"""Reading logs and query results from a SQL database, and loading reports into it, over JDBC."""
 
 from __future__ import annotations
 
 import logging
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
-from dataclasses import dataclass, field
+from contextlib import closing, contextmanager, suppress
+from dataclasses import dataclass, field, replace
+from functools import partial
+from typing import Literal
+from urllib.parse import parse_qsl
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from feedlens.concurrency import together
+from feedlens.functions.dates import date_literal, midnight
+from feedlens.periods import Period
 from feedlens.session import runs_in_one_process
+from feedlens.sources.schemas import INSTANT, conform
 
 SCHEMA_PLACEHOLDER = "{db}"
 
+# Without a fetch size, some databases' clients hold a whole result in memory.
+FETCH_ROWS = 10_000
+
 logger = logging.getLogger(__name__)
 
 
@@ -23,6 +36,7 @@ class Database:
     """Connection settings. ``properties`` are passed to JDBC, such as ``user`` and ``password``.
 
     ``text_type`` replaces Spark's column type for text where that is a CLOB, which cannot be compared.
+    ``times`` tells how the logs' instants are stored: as SQL timestamps, or as microseconds since the epoch.
     """
 
     url: str
@@ -30,6 +44,60 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     text_type: str | None = None
+    times: Literal["timestamps", "micros"] = "timestamps"
+
+    @classmethod
+    def of_source(cls, source: str) -> tuple[Database, str]:
+        """The database and table that ``<jdbc url>#<schema>.<table>[?<name>=<value>&...]`` stands for.
+
+        The names are ``connections``, ``times`` and any JDBC properties.
+        """
+        url, _, place = source.rpartition("#")
+        name, _, options = place.partition("?")
+        schema, _, table = name.rpartition(".")
+        if not (url and schema):
+            raise ValueError("a database source must end in #<schema>.<table>")
+        properties = dict(parse_qsl(options))
+        connections, times = int(properties.pop("connections", cls.connections)), properties.pop("times", cls.times)
+        return cls(url, schema, properties, connections, times=times), table
+
+    def read_log(self, spark: SparkSession, table: str, schema: StructType, period: Period | None = None) -> DataFrame:
+        """A table under its declared schema, whatever the case of its column names. It is checked at once.
+
+        A log is read in ranges of ``time`` over several connections, and the database selects the ``period``.
+        """
+        query = f"SELECT * FROM {SCHEMA_PLACEHOLDER}.{table}"
+        rows = self.read_query(spark, query)
+        whole = self._conformed(rows, schema, table)
+        if "time" not in schema.names:
+            return whole
+        (time,) = [name for name in rows.columns if name.lower() == "time"]
+        as_stored = F.unix_micros if self.times == "micros" else F.to_timestamp
+        if period is None:
+            with self._transaction(spark) as statement:
+                quoted = "{0}{1}{0}".format(statement.getConnection().getMetaData().getIdentifierQuoteString(), time)
+            limits = self.read_query(spark, query.replace("*", f"MIN({quoted}) AS low, MAX({quoted}) AS high"))
+            wanted = F.lit(True)
+        else:
+            low, high = (as_stored(midnight(day)) for day in (date_literal(period.start), date_literal(period.end) + 1))
+            limits, wanted = spark.range(1).select(low, high), (F.col(time) >= low) & (F.col(time) < high)
+        bounds = limits.toDF("low", "high").selectExpr("string(low)", "string(high)").first()
+        if None in bounds:
+            return whole
+        return self._conformed(self.read_query(spark, query, (time, *bounds)).where(wanted), schema, table)
+
+    def _conformed(self, rows: DataFrame, schema: StructType, table: str) -> DataFrame:
+        rows = rows.toDF(*[name.lower() for name in rows.columns])
+        instants = [field.name for field in schema if field.dataType == INSTANT and self.times == "micros"]
+        rows = rows.withColumns({name: F.timestamp_micros(name) for name in instants if (name, "bigint") in rows.dtypes})
+        # Many databases ignore case or trailing blanks. Behind a function, text is compared by Spark instead.
+        rows = rows.withColumns({name: F.substr(name, F.lit(1)) for name, kind in rows.dtypes if kind == "string"})
+        return conform(rows, schema, f"table {self.schema}.{table}").select(*schema.names)
+
+    def append_log(self, log: DataFrame, table: str) -> None:
+        """Add all rows of a log to a table, as the live system would. A retried task may add its rows twice."""
+        instants = [name for name, kind in log.dtypes if kind == "timestamp" and self.times == "micros"]
+        self._append(log.withColumns({name: F.unix_micros(name) for name in instants}), f"{self.schema}.{table}")
 
     def read_query(self, spark: SparkSession, query: str, split: tuple[str, object, object] | None = None) -> DataFrame:
         """A query's result with the database's column types. ``{db}`` stands for the schema.
@@ -38,7 +106,8 @@ class Database:
         several connections at once. Rows outside the bounds are still returned.
         """
         table = f"({query.replace(SCHEMA_PLACEHOLDER, self.schema)}) query_result"
-        reader = spark.read.format("jdbc").options(**self.properties, url=self.url, dbtable=table)
+        reader = spark.read.format("jdbc").option("fetchsize", FETCH_ROWS).options(**self.properties)
+        reader = reader.options(url=self.url, dbtable=table)
         if split is not None:
             name, low, high = split
             reader = reader.options(
@@ -99,7 +168,25 @@ def embedded_database(spark: SparkSession) -> Database:
     limit = "an embedded database is visible only to the process that opened it"
     if not runs_in_one_process(spark):
         raise RuntimeError(f"{limit}; on a cluster, pass the settings of a shared database")
-    logger.warning("using a stand-in for the report database: %s", limit)
+    logger.warning("using a stand-in for the database: %s", limit)
     # Derby would otherwise leave a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return Database(f"jdbc:derby:memory:feedlens_{uuid.uuid4().hex};create=true", "reports", text_type="VARCHAR(32672)")
+    url = f"jdbc:derby:memory:feedlens_{uuid.uuid4().hex};create=true"
+    # Derby's timestamps are local times, which repeat when the clocks go back.
+    return Database(url, "reports", text_type="VARCHAR(32672)", times="micros")
+
+
+@contextmanager
+def embedded_logs(spark: SparkSession, **logs: DataFrame) -> Iterator[Database]:
+    """An ``embedded_database`` with each log in the table of its keyword. Its memory is freed afterwards."""
+    # Texts stay CLOBs, which hold any length.
+    database = replace(embedded_database(spark), text_type=None)
+    try:
+        with database._transaction(spark) as statement:
+            statement.execute(f"CREATE SCHEMA {database.schema}")
+        together(spark, *[partial(database.append_log, log, table) for table, log in logs.items()])
+        yield database
+    finally:
+        # Derby reports a successful drop as an error.
+        with suppress(Py4JJavaError):
+            spark._jvm.java.sql.DriverManager.getConnection(database.url.replace("create=true", "drop=true"))

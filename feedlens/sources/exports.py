@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from feedlens.periods import Period, spell_date
 
@@ -30,3 +31,8 @@ def export_csv(rows: DataFrame, folder: str, prefix: str, period: Period, order:
     path = f"{folder}/{export_name(prefix, period)}"
     rows.orderBy(*order).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return path
+
+
+def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """An export's records, which may hold line breaks."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True, lineSep="\n").csv(path)

@@ -1,7 +1,8 @@
 """Reading the input tables, as batches or as streams, under their declared schemas.
 
-A source is a path, ``table:<catalog name>`` or a DataFrame. Paths hold Parquet unless they start
-with ``orc:``, ``json:`` or ``csv:``. Columns and types are checked before any row is read.
+A source is a path, ``table:<catalog name>`` or a DataFrame, and for a batch also
+``<jdbc url>#<schema>.<table>``. Paths hold Parquet unless they start with ``orc:``, ``json:`` or ``csv:``.
+Columns and types are checked before any row is read.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedlens.sources import files, schemas
+from feedlens.sources.database import Database
 
 Source = str | DataFrame
 
@@ -38,6 +40,9 @@ def read(spark: SparkSession, source: Source, schema: StructType, name: str) ->
     """Open a source, raising a ``SchemaError`` that mentions ``name`` if it does not fit."""
     if isinstance(source, DataFrame):
         return schemas.conform(source, schema, name)
+    if source.startswith("jdbc:"):
+        database, table = Database.of_source(source)
+        return database.read_log(spark, table, schema)
     kind, location = split_source(source)
     if kind == "table":
         df = spark.read.table(location)

@@ -42,9 +42,9 @@ class Outbox:
         """A topic's messages, with the columns of ``schema``."""
         return Table(self.spark, self.folder(topic), schema).read()
 
-    def attach(self, topic: str, name: str, chart: DataFrame) -> None:
-        """Store the data of a chart that goes with a topic's messages, replacing an earlier copy."""
-        chart.write.mode("overwrite").parquet(self.attachment(topic, name))
+    def attach(self, topic: str, name: str, chart: DataFrame, *split_by: str) -> None:
+        """Store the data of charts that go with a topic's messages, replacing an earlier copy."""
+        chart.write.mode("overwrite").partitionBy(*split_by).parquet(self.attachment(topic, name))
 
     def attachment(self, topic: str, name: str) -> str:
         return f"{self.location}/charts/{topic}/{name}"
