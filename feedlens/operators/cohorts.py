@@ -1,4 +1,4 @@
-"""Following users from their first day on: retention, and what ad campaigns bought.
+"""Following users from their first day on: retention, weekly flows, and what ad campaigns bought.
 
 Users are reduced to counts per first date and active date, a table that the calendar bounds.
 Everything after that, such as joining campaigns and filling idle days, works on those counts.
@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import sums
-from feedlens.functions.dates import dates_between, event_date
+from feedlens.functions.dates import dates_between, event_date, utc_date, week_start
 from feedlens.functions.events import TRAFFIC_SOURCES, action_counts
 from feedlens.lineage import materialize
+from feedlens.operators.frames import fan_out, stack_rows
+
+FLOWS = ("new", "retained", "returned", "lost")
 
 
 def _last_date(activity: DataFrame) -> Column:
@@ -69,6 +72,41 @@ def retention_by_source(feed: DataFrame) -> DataFrame:
     )
 
 
+def weekly_audience_flows(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each log's weekly users per first-known source, as new, retained or returned, and those who were lost.
+
+    A user is lost in the week after an active one if they are not active in it. Flows end with the log's last week.
+    """
+    logs = {"feed": feed, "messenger": messages}
+    week, sighting = F.col("week_start"), _source_sighting().alias("sighting")
+    monday = week_start(utc_date("time")).alias("week_start")
+    events = [log.select(F.lit(name).alias("log_name"), "user_id", monday, sighting) for name, log in logs.items()]
+    visits = stack_rows(*events).groupBy("log_name", "user_id", week).agg(F.min("sighting").alias("sighting"))
+
+    lifetime = Window.partitionBy("log_name", "user_id")
+    previous, following = F.lag(week).over(lifetime.orderBy(week)), F.lead(week).over(lifetime.orderBy(week))
+    described = visits.select(
+        "log_name",
+        _sighted_source(F.min("sighting").over(lifetime)).alias("source"),
+        week,
+        F.when(previous.isNull(), "new").when(previous == week - 7, "retained").otherwise("returned").alias("arrival"),
+        F.when(~following.eqNullSafe(week + 7), "lost").alias("departure"),
+    )
+    moves = {True: {"week_start": week, "flow": "arrival"}, False: {"week_start": week + 7, "flow": "departure"}}
+    counts = [F.count_if(F.col("flow") == flow).alias(f"{flow}_users") for flow in FLOWS]
+    last_week = F.max(F.when(F.col("active_users") > 0, week)).over(Window.partitionBy("log_name"))
+    return (
+        described.select("log_name", "source", fan_out("is_active", moves))
+        .where(F.isnotnull("flow"))
+        .groupBy("log_name", "source", week)
+        .agg(F.count_if("is_active").alias("active_users"), *counts)
+        .withColumn("is_known", week <= last_week)
+        .where("is_known")
+        .drop("is_known")
+        .withColumn("churn_rate", F.try_divide("lost_users", F.col("retained_users") + F.col("lost_users")))
+    )
+
+
 def _activity_by_arrival(feed: DataFrame) -> DataFrame:
     """Active users, views and likes per date, by first date and whether ads were seen on it."""
     paid = F.bool_or(F.col("source").eqNullSafe("ads")).alias("paid")

@@ -16,6 +16,8 @@ from feedlens.operators.joins import join_figures, salt, with_group_figures
 # Keeps a value that lies on a bin's edge from slipping into the bin below by rounding.
 EDGE_TOLERANCE = 1e-9
 
+DENSITY_POINTS = 200
+
 
 def value_distribution(
     units: DataFrame, value: str, by: Sequence[str] = (), max_groups: int | None = None
@@ -68,10 +70,23 @@ def histogram(
     return ranged.groupBy(*by, *split, number, "low", "high").count()
 
 
+def with_empty_bins(bars: DataFrame, bins: int) -> DataFrame:
+    """A ``histogram`` with a row for every bin of each of its curves, the ``count`` being 0 where it had none."""
+    curves = bars.groupBy(*[name for name in bars.columns if name not in ("bin", "count")])
+    counts = curves.agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"))
+    every = counts.withColumn("bin", each_from(0, bins - 1))
+    return every.withColumn("count", F.zeroifnull(F.try_element_at("counts", "bin"))).select(*bars.columns)
+
+
 def density(
-    df: DataFrame, value: str, by: Sequence[str] = (), points: int = 200, max_groups: int | None = None
+    df: DataFrame,
+    value: str,
+    by: Sequence[str] = (),
+    points: int = DENSITY_POINTS,
+    max_groups: int | None = None,
+    limits: tuple[float, float] | None = None,
 ) -> DataFrame:
-    """A Gaussian kernel density per group, on a grid from its least to its greatest value.
+    """A Gaussian kernel density per group, on a grid between ``limits`` or else its least and greatest value.
 
     The bandwidth follows Scott's rule. Equal values share one weighted kernel, so the work grows
     with the distinct values rather than the rows. A constant group has no curve.
@@ -85,7 +100,8 @@ def density(
     )
     kernels = spread(values.groupBy(*by, value).count(), *by, salt(value))
     low, high, bandwidth = F.col("low"), F.col("high"), F.col("bandwidth")
-    x = low + (high - low) * F.col("grid_point") / (points - 1)
+    first, last = limits or (low, high)
+    x = first + (last - first) * F.col("grid_point") / (points - 1)
     distance = (x - F.col(value)) / bandwidth
     height = F.exp(-distance * distance / 2) / (bandwidth * math.sqrt(2 * math.pi))
     return (

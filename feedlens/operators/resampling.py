@@ -9,8 +9,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.operators.experiments import EXPERIMENT, arm_ctrs, by_arm
-from feedlens.operators.frames import each_from
+from feedlens.operators.distributions import DENSITY_POINTS, density, histogram, with_empty_bins
+from feedlens.operators.experiments import EXPERIMENT, GROUP, Experiments, arm_ctrs, by_arm, unit_buckets
+from feedlens.operators.frames import each_from, fan_out
 from feedlens.operators.replicates import merge_cells, replicate_sums
 from feedlens.operators.sampling import subsamples
 from feedlens.operators.significance import ARMS, mann_whitney, welch_test
@@ -58,6 +59,15 @@ def p_value_histogram(p_values: DataFrame, sizes: DataFrame, bins: int = 100) ->
     return every.join(hits, [*EXPERIMENT, "bin"], "left").fillna(0, ["hits"])
 
 
+def p_value_density(p_values: DataFrame, sizes: DataFrame, experiments: Experiments) -> DataFrame:
+    """A smooth density of the p-values over [0, 1], null if they are all equal. An undefined ``p`` counts as 1."""
+    curves = density(p_values.fillna(1.0, ["p"]), "p", EXPERIMENT, max_groups=experiments.count, limits=(0, 1))
+    grid = sizes.withColumn("grid_point", each_from(0, DENSITY_POINTS - 1)).select(
+        *EXPERIMENT, "grid_point", (F.col("grid_point") / (DENSITY_POINTS - 1)).alias("x"), "sample_size"
+    )
+    return grid.join(curves.drop("x"), [*EXPERIMENT, "grid_point"], "left")
+
+
 def poisson_bootstrap(units: DataFrame, replicates: int = BOOTSTRAP_REPLICATES, seed: int = 0) -> DataFrame:
     """Both arms' pooled CTR and their ``diff`` per replicate, with Poisson(1) weights on units.
 
@@ -96,3 +106,20 @@ def bootstrap_interval(units: DataFrame, bootstrap: DataFrame, confidence: float
         *[points[i].alias(name) for i, name in enumerate(("ci_low", "median_diff", "ci_high"))],
     )
     return observed.join(intervals, list(EXPERIMENT))
+
+
+def arm_ctr_histograms(units: DataFrame, bootstrap: DataFrame, experiments: Experiments, bins: int = 50) -> DataFrame:
+    """How far each experiment's groups overlap: their pooled CTR over user buckets and over bootstrap replicates.
+
+    The two groups share the bins of a ``method``. A group without views has no rows.
+    """
+    arms = fan_out("arm", {arm: {"exp_group": f"{arm}_group", "ctr": f"{arm}_ctr"} for arm in ARMS})
+    replicates = (
+        bootstrap.join(experiments.table, list(EXPERIMENT))
+        .select("*", arms)
+        .where((F.col("arm") == "control") | (F.col("control_group") != F.col("test_group")))
+        .select(*GROUP, "ctr", F.lit("bootstrap").alias("method"))
+    )
+    values = replicates.union(unit_buckets(units).select(*GROUP, "bucket_ctr", F.lit("bucket")))
+    bars = histogram(values, "ctr", [*EXPERIMENT, "method"], ["exp_group"], bins, 2 * experiments.count)
+    return with_empty_bins(bars, bins).withColumnRenamed("count", "hits")

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators import audience, cohorts, diagnosis, kpis, messaging, posts
-from feedlens.operators.filters import between_dates, select_slice, trailing_days
+from feedlens.operators.filters import between_dates, select_slice, trailing_days, yesterday
 from feedlens.periods import DAY
 from feedlens.sources.logs import Source, read_campaigns, read_feed, read_messages
 from feedlens.sources.tables import deliver_all
@@ -22,7 +22,8 @@ def refresh_dashboards(
     """Rebuild the dashboards' tables from the events before the run date.
 
     Delivers ``kpis``, ``active_users``, ``audience``, ``intraday``, ``top_posts``, ``product_overlap``,
-    ``engagement_by_messaging``, ``retention`` and ``campaign_cohorts``.
+    ``messenger_users`` by OS, yesterday's ``receivers``, ``engagement_by_messaging``, ``retention``,
+    ``audience_flows`` and ``campaign_cohorts``.
     """
     last_date = run_date - DAY
     actions = between_dates(read_feed(spark, feed), end=last_date)
@@ -36,8 +37,11 @@ def refresh_dashboards(
         intraday=audience.intraday_comparison(actions, last_date),
         top_posts=posts.top_posts(trailing_days(actions, run_date, TOP_POST_DAYS)),
         product_overlap=kpis.product_overlap(actions, sent),
+        messenger_users=kpis.active_users(sent, ["os"]),
+        receivers=messaging.messages_received(yesterday(sent, run_date)),
         engagement_by_messaging=messaging.engagement_by_messaging(actions, sent),
         retention=cohorts.retention_by_source(actions),
+        audience_flows=cohorts.weekly_audience_flows(actions, sent),
         campaign_cohorts=cohorts.campaign_cohort_activity(actions, bought),
     )
 

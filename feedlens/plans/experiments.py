@@ -37,7 +37,7 @@ def run_aa_test(
     """Check the split: how often do subsamples of two untreated groups differ in CTR?
 
     A sound split gives about the significance level. Delivers ``units``, ``sample_sizes``,
-    ``p_values``, ``p_value_histogram`` and the returned ``verdict``.
+    ``p_values``, ``p_value_histogram``, ``p_value_density``, ``ctr_histograms`` and the returned ``verdict``.
     """
     units, experiments = _deliver_units(spark, feed, output, period, [groups])
     sizes = deliver(sampling.sample_sizes(units, experiments, sample_size), output, "sample_sizes")
@@ -45,6 +45,8 @@ def run_aa_test(
     return deliver_all(
         output,
         p_value_histogram=resampling.p_value_histogram(p_values, sizes),
+        p_value_density=resampling.p_value_density(p_values, sizes, experiments).drop(*EXPERIMENT),
+        ctr_histograms=histogram(units, "ctr", split=["exp_group"]),
         verdict=resampling.false_positive_rate(p_values, sizes, significance).drop(*EXPERIMENT),
     )["verdict"]
 
@@ -60,7 +62,8 @@ def run_ab_test(
 ) -> DataFrame:
     """Test whether CTR differs between a control and a test group, by five tests and a bootstrap.
 
-    Delivers ``units``, ``bootstrap``, ``bootstrap_histogram``, ``ctr_histograms`` and the returned ``verdict``.
+    Delivers ``units``, ``bootstrap``, ``bootstrap_histogram`` of the difference, ``ctr_histograms`` of users,
+    ``arm_histograms`` of each group's bootstrap and bucket CTR, and the returned ``verdict``.
     """
     units, experiments = _deliver_units(spark, feed, output, period, [groups])
     results = deliver_all(
@@ -69,7 +72,11 @@ def run_ab_test(
         ctr_histograms=scorecards.metric_histograms(units, experiments, ["ctr", "smoothed_ctr"]),
         verdict=scorecards.method_comparison(units, experiments).drop(*EXPERIMENT),
     )
-    deliver(histogram(results["bootstrap"], "diff"), output, "bootstrap_histogram")
+    deliver_all(
+        output,
+        bootstrap_histogram=histogram(results["bootstrap"], "diff"),
+        arm_histograms=resampling.arm_ctr_histograms(units, results["bootstrap"], experiments),
+    )
     return results["verdict"]
 
 

@@ -12,7 +12,7 @@ from feedlens.operators.filters import recent_window, trailing_days
 from feedlens.operators.slices import FEED_DIMENSIONS, slice_users
 from feedlens.periods import DAY
 from feedlens.plans.dashboards import AUDIENCE_DAYS, TOP_POST_DAYS
-from feedlens.queries.dataset import CHECK_TIME, RUN_DATE, feed
+from feedlens.queries.dataset import CHECK_TIME, RUN_DATE, both_logs, feed
 
 DROP_DAY = date(2024, 5, 7)
 
@@ -53,6 +53,11 @@ def retention_by_source(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.retention_by_source(feed(spark, folder))
 
 
+def weekly_audience_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each product's weekly users are new, stayed, came back or were lost, paid against organic."""
+    return cohorts.weekly_audience_flows(*both_logs(spark, folder))
+
+
 def drop_drill_down(spark: SparkSession, folder: str) -> DataFrame:
     """Slices ranked by their change in users on the day of the drop."""
     return diagnosis.drill_down(feed(spark, folder), DROP_DAY)

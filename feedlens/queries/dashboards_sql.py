@@ -83,6 +83,29 @@ LEFT JOIN (SELECT DISTINCT user_id, event_date, true AS active FROM feed) USING
 GROUP BY ALL
 """
 
+WEEKLY_AUDIENCE_FLOWS = f"""
+WITH {LOGS},
+events AS (
+    SELECT *, date_trunc('week', time)::DATE AS week
+    FROM (SELECT 'feed' AS log_name, * FROM feed UNION ALL BY NAME SELECT 'messenger' AS log_name, * FROM messenger)),
+users AS (
+    SELECT log_name, user_id, list(DISTINCT week) AS weeks,
+           first(source ORDER BY time, source) FILTER (source IS NOT NULL) AS origin
+    FROM events GROUP BY ALL),
+calendar AS (
+    SELECT log_name, unnest(generate_series(min(week), max(week), INTERVAL 7 DAY))::DATE AS week_start
+    FROM events GROUP BY log_name)
+SELECT log_name, if(origin IN ('ads', 'organic'), origin, 'other') AS source, week_start,
+       count(*) FILTER (here) AS active_users,
+       count(*) FILTER (week_start = list_min(weeks)) AS new_users,
+       count(*) FILTER (here AND was_here) AS retained_users,
+       active_users - new_users - retained_users AS returned_users,
+       count(*) FILTER (NOT here) AS lost_users,
+       lost_users / nullif(count(*) FILTER (was_here), 0) AS churn_rate
+FROM (SELECT *, week_start IN weeks AS here, week_start - 7 IN weeks AS was_here FROM users JOIN calendar USING (log_name))
+WHERE here OR was_here GROUP BY 1, 2, 3
+"""
+
 DRILL_DOWN = f"""
 WITH {LOGS}
 SELECT dimension, dimension_value, users, earlier / 7 AS baseline_users, users - earlier / 7 AS change,

@@ -157,3 +157,17 @@ def aa_pvalue_histogram(spark: SparkSession, folder: str) -> DataFrame:
     checks = Experiments.from_table(select_slice(dataset.experiment_table(spark, folder), kind="aa"))
     units, sizes = _sampling_frame(spark, folder, checks)
     return resampling.p_value_histogram(resampling.aa_p_values(units, sizes, test="welch"), sizes)
+
+
+def aa_pvalue_density(spark: SparkSession, folder: str) -> DataFrame:
+    """The smooth density of the split check's 10,000 p-values. Both groups' CTR histogram is stored beside it."""
+    output = scratch_folder(spark, "aa-test")
+    jobs.run_aa_test(spark, feed(spark, folder), output, BASELINE_WEEK, UNTREATED_GROUPS)
+    return spark.read.parquet(f"{output}/p_value_density")
+
+
+def arm_ctr_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    """Each experiment group's pooled CTR over 2,000 bootstrap replicates and over 50 user buckets, in 50 bins."""
+    units, listed = _units(spark, folder)
+    units = materialize(units)
+    return resampling.arm_ctr_histograms(units, materialize(resampling.poisson_bootstrap(units)), listed)

@@ -58,5 +58,5 @@ def test_batch_jobs_queries_and_streams_run(spark, awkward_tables, tmp_path, cap
 
 def test_queries_are_found_by_name_and_documented(spark):
     assert all(query.__doc__ for query in standard_queries().values())
-    with pytest.raises(ValueError, match="choose from aa_pvalue_histogram"):
+    with pytest.raises(ValueError, match="choose from aa_pvalue_density"):
         run_query(spark, "nothing", "anywhere")

@@ -1,15 +1,27 @@
 """What the batch jobs store, and that retries and stops leave it right."""
 
 import csv
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
+from statistics import NormalDist, mean, stdev
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from feedlens.operators.frames import literal_rows
 from feedlens.periods import Period
-from feedlens.plans import alerts, dashboards, database_report, experiments, ingest, morning_reports, slice_report
+from feedlens.plans import (
+    alerts,
+    dashboards,
+    database_import,
+    database_report,
+    experiments,
+    ingest,
+    morning_reports,
+    slice_report,
+)
 from feedlens.plans.campaigns import run_campaign_impact
 from feedlens.plans.forecasts import run_slice_forecast
 from feedlens.plans.power_study import run_power_study
@@ -17,11 +29,11 @@ from feedlens.plans.user_summary import merge_user_summary
 from feedlens.queries import campaigns_sql, dashboards_sql, dataset, engagement_sql, experiments_sql, reporting_sql
 from feedlens.queries.dataset import BASELINE_WEEK, EXPERIMENT_WEEK, RUN_DATE
 from feedlens.sources import files, schemas
-from feedlens.sources.database import embedded_database
-from feedlens.sources.logs import read_feed, read_lines
+from feedlens.sources.database import embedded_database, embedded_logs
+from feedlens.sources.logs import read_feed, read_lines, read_messages
 from feedlens.sources.outbox import Outbox
 from feedlens.sources.schemas import SchemaError
-from feedlens.sources.tables import PartitionedTable, Table
+from feedlens.sources.tables import PartitionedTable, Table, partitioned_table
 from tests.support import (
     action,
     assert_matches_sql,
@@ -88,6 +100,19 @@ def test_a_stopped_backfill_loads_only_what_is_unfinished(spark, awkward_logs, a
     assert stored_files(tmp_path) & set(written) == finished
 
 
+@pytest.mark.parametrize("target", ["{}/report", "table:cut_report"])
+def test_a_date_that_was_cut_by_arrival_is_loaded_again(spark, tmp_path, target):
+    target, cut = target.format(tmp_path), at("05-01 07:00")
+    logs = feed_of(spark, [action(1, f"05-01 {hour}:00") for hour in ("06", "12", "18")]), messages_of(spark, [])
+
+    def views(arrived_before):
+        return set(rows(slice_report.backfill_report(spark, *logs, target, arrived_before=arrived_before), "views"))
+
+    assert views(cut) == {(1,)}
+    assert partitioned_table(spark, target, slice_report.REPORT).unfinished([day("05-01")], cut) == []
+    assert views(None) == views(cut) == {(3,)}
+
+
 def test_restating_rewrites_only_touched_dates_and_drops_vanished_slices(spark, tmp_path):
     cutoff, target = at("05-04 07:00"), str(tmp_path)
     events = [action(1, "05-01 10:00"), action(1, "05-02 10:00")]
@@ -116,6 +141,14 @@ def test_the_user_summary_survives_stops_repeats_and_half_months(spark, awkward_
         assert_matches_sql(table, reporting_sql.USER_SUMMARY, awkward_tables)
 
 
+def test_the_user_summary_waits_for_a_log_that_lags(spark, tmp_path):
+    feed = feed_of(spark, [action(1, "05-01 12:00")])
+    early, late = message(1, 2, "05-01 10:00"), message(2, 1, "05-01 11:00")
+    for sent in ([], [early], [early, late], [early, late]):
+        table = merge_user_summary(spark, feed, messages_of(spark, sent), str(tmp_path))
+    assert rows(table, "user_id", "views", "messages") == [(1, 1, 1), (2, 0, 1)]
+
+
 def test_a_retried_feed_report_sends_each_message_once(spark, small_logs, tmp_path):
     outbox = Outbox(spark, str(tmp_path))
     with stopped_at(Outbox, "post", call=2):
@@ -132,13 +165,22 @@ def test_a_retried_feed_report_sends_each_message_once(spark, small_logs, tmp_pa
 
 def test_a_retried_app_report_completes_its_outputs(spark, small_logs, tmp_path):
     outbox, exports = Outbox(spark, f"{tmp_path}/outbox"), tmp_path / "exports"
-    with stopped_at(Outbox, "post"):
+    with stopped_at(Outbox, "post", call=2):
         morning_reports.send_app_report(spark, RUN_DATE, *small_logs, outbox.location, str(exports))
     for _ in range(2):
         morning_reports.send_app_report(spark, RUN_DATE, *small_logs, outbox.location, str(exports))
     digest = "App report for 19 May 2024\nUsers of both products: 2\nMessages: 5\nFeed DAU: 3\nViews: 6\nLikes: 2"
     assert rows(outbox.read("app_digest"), "message") == [(f"{digest}\nCTR: 0.3333",)]
-    assert spark.read.parquet(outbox.attachment("app_digest", "2024-05-19")).count() == 80
+    items = morning_reports.read_app_report(spark, RUN_DATE, outbox.location).collect()
+    charts = {"dau": 16, "feed": 16, "ctr": 8, "feed_traffic": 16, "messenger_traffic": 16, "messenger": 8}
+    expected = [("digest", None), ("heading", None), *charts.items(), ("file", 4)]
+    assert [(item.position, (item.item, item.records)) for item in items] == list(enumerate(expected, 1))
+    assert all(item.message.endswith(" from 12 May 2024 to 19 May 2024") for item in items[1:])
+    assert items[8].message.startswith("user_info_12_May_2024-19_May_2024") and Path(items[8].location).is_dir()
+    assert [value for _, value in rows(spark.read.parquet(items[7].location), "event_date", "value")] == [0] * 7 + [5]
+    announced = stored_files(tmp_path)
+    morning_reports.send_app_report(spark, RUN_DATE, feed_of(spark, []), small_logs[1], outbox.location, str(exports))
+    assert stored_files(tmp_path) == announced
     parts = sorted((exports / "user_info_12_May_2024-19_May_2024").glob("part-*"))
     lines = [line for part in parts for line in csv.DictReader(part.read_text().splitlines())]
     assert [(line["event_date"], line["user_id"], line["views"], line["messages"]) for line in lines] == [
@@ -229,6 +271,39 @@ def test_the_slice_report_makes_the_trip_to_a_database_intact(spark, awkward_log
     assert rows(database.read_query(spark, "SELECT * FROM {db}.slice_report")) == rows(stored)
 
 
+def test_logs_are_imported_from_a_database_intact_and_date_by_date(unhelpful_spark, tmp_path):
+    spark, texts = unhelpful_spark, ["", "like ", "two\r\nlines 🙂", "x" * 40_000, None]
+    feed = feed_of(spark, [action(1, "03-10 02:30:00.000001", text) for text in texts] + [action(2, "03-11 00:00")] * 2)
+    sent = messages_of(spark, [message(1, None, "03-10 23:59:59.999999", os="iOS ")])
+    with embedded_logs(spark, feed_actions=feed, message_actions=sent) as database:
+        first = database_import.import_logs(spark, database, str(tmp_path), Period.parse("2024-03-10"))
+        assert rows(first, "log_name", "total_rows") == [("feed", 5), ("messenger", 1)]
+        kept = stored_files(tmp_path)
+        for _ in range(2):
+            database_import.import_logs(spark, database, str(tmp_path), Period.parse("2024-03-11"))
+        assert kept < stored_files(tmp_path)
+        assert rows(read_feed(spark, f"{tmp_path}/feed_actions"), *feed.columns) == rows(feed)
+
+        sources = [f"{database.url}#{database.schema}.{table}?times=micros" for table in database_import.LOG_TABLES]
+        assert read_messages(spark, sources[1]).where("os = 'iOS'").isEmpty()
+        reports = [
+            rows(slice_report.load_daily_report(spark, day("03-11"), *logs, f"{tmp_path}/report"))
+            for logs in (sources, (feed, sent))
+        ]
+        assert reports[0] == reports[1] != []
+
+
+def test_an_import_reads_sql_timestamps_and_checks_both_tables_first(spark, small_logs, tmp_path):
+    database, (feed, sent) = replace(embedded_database(spark), times="timestamps"), small_logs
+    database.append_log(feed.toDF(*map(str.upper, feed.columns)), "feed_actions")
+    database.append_log(sent.drop("age"), "message_actions")
+    assert rows(database.read_log(spark, "feed_actions", schemas.FEED)) == rows(feed)
+    assert database.read_log(spark, "feed_actions", schemas.FEED, Period.parse("2024-05-18")).count() == 1
+    with pytest.raises(SchemaError, match="message_actions: column age is missing"):
+        database_import.import_logs(spark, database, str(tmp_path))
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_the_aa_job_delivers_every_p_value_and_their_histogram(spark, realistic_tables, tmp_path):
     feed = dataset.feed(spark, realistic_tables)
     verdict = experiments.run_aa_test(spark, feed, str(tmp_path), BASELINE_WEEK, (2, 3), 20, replicates=500).first()
@@ -237,6 +312,23 @@ def test_the_aa_job_delivers_every_p_value_and_their_histogram(spark, realistic_
     assert verdict.significant_percent == sum(p <= 0.05 for p in p_values) / 5
     hits = [sum(min(int(100 * p), 99) == number for p in p_values) for number in range(100)]
     assert rows(delivered(spark, tmp_path, "p_value_histogram"), "bin", "hits") == list(enumerate(hits))
+    bandwidth = stdev(p_values) * 500**-0.2
+    curve = [mean(NormalDist(p, bandwidth).pdf(point / 199) for p in p_values) for point in range(200)]
+    found = rows(delivered(spark, tmp_path, "p_value_density"), "x", "density")
+    assert found == [(point / 199, pytest.approx(height)) for point, height in enumerate(curve)]
+    bars = rows(delivered(spark, tmp_path, "ctr_histograms").groupBy("exp_group").sum("count"))
+    assert bars == [(2, verdict.control_users), (3, verdict.test_users)]
+
+
+def test_the_density_of_undefined_p_values_is_null_on_the_whole_grid(spark, tmp_path):
+    experiments.run_aa_test(spark, feed_of(spark, []), str(tmp_path), BASELINE_WEEK, (2, 3), replicates=10)
+    assert rows(delivered(spark, tmp_path, "p_value_density")) == [(n, n / 199, 0, None, None) for n in range(200)]
+
+
+def binned(groups):
+    low, high = min(map(min, groups.values())), max(map(max, groups.values()))
+    bins = {group: [min(49, int(50 * (x - low) / (high - low) + 1e-9)) for x in xs] for group, xs in groups.items()}
+    return [(group, number, low, high, bins[group].count(number)) for group in groups for number in range(50)]
 
 
 def test_the_ab_jobs_deliver_replicates_and_histograms(spark, realistic_tables, tmp_path):
@@ -248,6 +340,12 @@ def test_the_ab_jobs_deliver_replicates_and_histograms(spark, realistic_tables,
     assert rows(delivered(spark, tmp_path, "bootstrap_histogram").groupBy().sum("count")) == [(2_000,)]
     bars = dict(rows(delivered(spark, tmp_path, "ctr_histograms").groupBy("metric").sum("users")))
     assert bars["ctr"] <= bars["smoothed_ctr"] == users
+    replicates, units = (delivered(spark, tmp_path, name).toPandas() for name in ("bootstrap", "units"))
+    bucket = units.user_id.map(lambda user: xxhash.xxh64_intdigest(user.to_bytes(8, "little")) % 50)
+    buckets = units.groupby(["exp_group", bucket])[["likes", "views"]].sum().query("views > 0").eval("likes / views")
+    methods = {"bootstrap": {1: replicates.control_ctr, 2: replicates.test_ctr}, "bucket": {1: buckets[1], 2: buckets[2]}}
+    expected = [(1, method, *bar) for method, groups in methods.items() for bar in binned(groups)]
+    assert rows(delivered(spark, tmp_path, "arm_histograms")) == expected
 
     experiments.run_linearized_test(spark, feed, str(tmp_path), EXPERIMENT_WEEK, [(1, 2)])
     linear_bars = dict(rows(delivered(spark, tmp_path, "histograms").groupBy("metric").sum("users")))
@@ -282,6 +380,7 @@ def test_jobs_over_all_tables_deliver_what_the_standard_queries_return(spark, sm
         "intraday": dashboards_sql.INTRADAY_COMPARISON,
         "top_posts": dashboards_sql.TOP_POSTS,
         "retention": dashboards_sql.RETENTION_BY_SOURCE,
+        "audience_flows": dashboards_sql.WEEKLY_AUDIENCE_FLOWS,
         "drill_down": dashboards_sql.DRILL_DOWN,
         "campaign_cohorts": campaigns_sql.COHORT_ACTIVITY,
         "groups": experiments_sql.GROUP_SUMMARY,
