@@ -29,7 +29,8 @@ ARRANGEMENTS = set("ul ol li dl dt dd table thead tbody tfoot tr blockquote figu
 CONTAINERS = set("div section article main center td th fieldset".split())
 FURNITURE = set("nav menu header footer aside form dialog".split())
 BLOCKS = PARAGRAPHS | ARRANGEMENTS | CONTAINERS | FURNITURE
-NO_TEXT = set("script style title noscript template iframe object svg canvas audio video button select textarea".split())
+CONTROLS = {"button", "select", "textarea"}
+NO_TEXT = CONTROLS | set("script style title noscript template iframe object svg canvas audio video".split())
 NEVER_OPEN = set("html head body area base br col embed hr img input link meta param source track wbr".split())
 
 # A start tag closes an open element of the first set, unless one of the second was opened inside that.
@@ -42,7 +43,8 @@ IMPLIED_ENDS = {
 }
 
 # Words in class names, ids and roles.
-CONTENT_NAMES = set("article main content post entry story body text".split())
+ARTICLE_NAMES = {"article", "post", "entry", "story"}
+CONTENT_NAMES = ARTICLE_NAMES | {"main", "content"}
 COMMENT_NAMES = set("comment comments commentlist replies reply respond discussion disqus".split())
 CLUTTER_NAMES = COMMENT_NAMES | set(
     """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar header masthead
@@ -61,6 +63,7 @@ SHORTEST_PARAGRAPH = 25
 TITLE_POINTS = 10
 MARKUP_POINTS = 25
 OUTSIDE_MARKUP_SHARE = 0.25
+SIBLING_POINTS = 8
 SIBLING_SHARE = 0.2
 PROSE_LINK_DENSITY = 0.33
 MENU_LINK_DENSITY = 0.7
@@ -192,15 +195,18 @@ def _names(attributes: dict[str, str | None]) -> frozenset[str]:
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    style = attributes.get("style")
-    return "hidden" in attributes or attributes.get("aria-hidden") == "true" or bool(style and HIDING_STYLE.search(style))
+    styled_away = HIDING_STYLE.search(attributes.get("style") or "")
+    return "hidden" in attributes or attributes.get("aria-hidden") == "true" or bool(styled_away)
 
 
 def _is_clutter(element: _Element) -> bool:
     """Whether an element's tag or name says so. An article's own header holds its title, and is no clutter."""
     signs = element.names & CLUTTER_NAMES | {element.tag} & FURNITURE
-    titled = element.in_article or not element.names.isdisjoint({"article", "post", "entry", "story"})
-    return element.tag != "main" and bool(signs - {"header"} if titled else signs)
+    if not signs or element.tag == "main" or element.tag in HEADINGS:
+        return False
+    parent = element.parent
+    titled = element.in_article or parent.tag == "main" or (element.names | parent.names) & ARTICLE_NAMES
+    return bool(signs - {"header"} if titled else signs)
 
 
 def main_text(html: str) -> str:
@@ -246,7 +252,7 @@ def _count_text(elements: list[_Element]) -> None:
 
 
 def _pass_points(elements: list[_Element], blocks: list[tuple[_Element, str]]) -> None:
-    """Credit each paragraph to its nearest containers. One that adds no text to another is not counted."""
+    """Credit each paragraph to its nearest containers. Wrappers that add no text count as one level at most."""
     largest_child: dict[_Element | None, int] = defaultdict(lambda: 1)
     for element in elements:
         if element.tag not in PARAGRAPHS and element.tag not in ARRANGEMENTS and not element.clutter:
@@ -263,6 +269,9 @@ def _pass_points(elements: list[_Element], blocks: list[tuple[_Element, str]]) -
         points += TITLE_POINTS * (element.tag == "h1" and element.link_density < 1)
         if has_article and not element.in_article:
             points *= OUTSIDE_MARKUP_SHARE
+        wrapper = element if element.tag in CONTAINERS else element.parent
+        if wrapper and wrapper.tag in CONTAINERS and containers[wrapper][0] is not wrapper:
+            points *= ANCESTOR_SHARES[1]
         for container, share in zip(containers[element], ANCESTOR_SHARES):
             container.points += points * share
 
@@ -280,9 +289,10 @@ def _continues(sibling: _Element, best: _Element) -> bool:
     """Whether a sibling of the best container is more of the article. An ``<article>`` is taken to be complete."""
     if sibling.link_density > PROSE_LINK_DENSITY:
         return False
-    weighty = sibling.score >= SIBLING_SHARE * best.score
+    weighty = sibling.score >= max(SIBLING_POINTS, SIBLING_SHARE * best.score)
     if best.tag in ("article", "main"):
         return weighty and sibling.marked
     alike = (sibling.tag, sibling.names) == (best.tag, best.names) and (bool(best.names) or best.tag == "section")
     running_text = sibling.tag in PARAGRAPHS or sibling.tag in ARRANGEMENTS
-    return weighty or alike or running_text or sibling.marked
+    holds_title = sibling.landmarks > 0 and best.landmarks == 0
+    return weighty or alike or running_text or holds_title or sibling.marked

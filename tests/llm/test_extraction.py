@@ -40,6 +40,8 @@ CHATTER = "<p>Well, I think, for what it is worth, that this, and much else, cou
         f"<div><div><h1>Flood</h1></div><div><div><p>{FIRST}</p></div></div><div><p>{SECOND}</p></div></div>",
         f"<title>Gazette</title><script>if (a < b) write('<p>no</p>')</script><style>p {{}}</style>{STORY}<!-- no -->",
         f"<div>{STORY}<p hidden>no</p><p style='display: none'>no</p><button>no</button><svg><text>no</text></svg></div>",
+        f"<div><p>We use cookies, as all do.</p></div><div>{STORY}</div><div><p>About, us.</p><p>Since 1900.</p></div>",
+        f"<main><header><h1 class='page-header'>Flood</h1></header><p>{FIRST}</p><p>{SECOND}</p></main>",
         f"<div>{LINKS}</div><div>Flood<br>{FIRST}<br/><br>{SECOND}</div>",
     ],
 )
