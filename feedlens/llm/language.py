@@ -32,6 +32,7 @@ BATCH_ROWS = 1 << 32 - GRAM_BITS
 SCORING_BYTES = 64 * 1024
 FITTING_BYTES = 512 * 1024
 CHARACTERS_AT_ONCE = 128 * 1024
+GRAMS_AT_ONCE = 8192
 MULTIPLIER = np.uint32(0x9E3779B1)
 
 # ASCII digits and punctuation say little about a language, and read as blanks.
@@ -48,6 +49,26 @@ class LanguageModel:
     max_n: int
 
 
+class _Landmarks:
+    """Which landmark holds which of the ``grams``, one bit each, and the ``scales`` that normalize the kernel."""
+
+    def __init__(self, hashes: np.ndarray, sizes: np.ndarray) -> None:
+        self.grams, gram_of = np.unique(hashes, return_inverse=True)
+        self.scales, owners = sizes**-0.5, np.repeat(np.arange(len(sizes)), sizes)
+        self.bits = np.zeros((len(self.grams), -(-len(sizes) // 8)), np.uint8)
+        np.add.at(self.bits, (gram_of, owners // 8), (128 >> owners % 8).astype(np.uint8))
+
+    def presence(self, rows: np.ndarray | slice) -> np.ndarray:
+        return np.unpackbits(self.bits[rows], axis=1, count=len(self.scales))
+
+    def scaled_blocks(self) -> Iterator[np.ndarray]:
+        return (self.presence(block) * self.scales for block in _blocks(len(self.grams)))
+
+
+def _blocks(grams: int) -> list[slice]:
+    return [slice(start, start + GRAMS_AT_ONCE) for start in range(0, grams, GRAMS_AT_ONCE)]
+
+
 def fit(
     labelled: DataFrame, max_rows: int = 8000, landmarks: int = 256, max_n: int = 4, ridge: float = 0.1, seed: int = 0
 ) -> LanguageModel:
@@ -62,18 +83,12 @@ def fit(
     if not languages:
         return LanguageModel((UNDETERMINED,), np.zeros(0, np.int32), np.zeros((0, 1), np.float32), max_n)
 
-    hashes, sizes = _landmark_spectra(sample.orderBy("turn", "draw").limit(landmarks), max_n)
-    grams, gram_of = np.unique(hashes, return_inverse=True)
-    held = np.zeros((len(grams), len(sizes)), bool)
-    held[gram_of, np.repeat(np.arange(len(sizes)), sizes)] = True
-    blocks, scales = np.array_split(held, len(grams) // 65536 + 1), sizes**-0.5
-    among_landmarks = sum((block * scales).T @ (block * scales) for block in blocks)
-
-    sums = _normal_equations(sample, languages, grams, np.packbits(held, axis=1), scales, max_n)
-    products, targets = np.hsplit(sums, [len(sizes)])
+    basis = _Landmarks(*_landmark_spectra(sample.orderBy("turn", "draw").limit(landmarks), max_n))
+    among_landmarks = sum(block.T @ block for block in basis.scaled_blocks())
+    products, targets = np.hsplit(_normal_equations(sample, languages, basis, max_n), [len(basis.scales)])
     coefficients = np.linalg.lstsq(products + ridge * among_landmarks, targets, rcond=1e-10)[0]
-    weights = np.vstack([(block * scales) @ coefficients for block in blocks])
-    return LanguageModel(languages, grams, weights.astype(np.float32), max_n)
+    weights = np.vstack([block @ coefficients for block in basis.scaled_blocks()])
+    return LanguageModel(languages, basis.grams, weights.astype(np.float32), max_n)
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -157,21 +172,21 @@ def _landmark_spectra(landmarks: DataFrame, max_n: int) -> tuple[np.ndarray, np.
     return ragged(landmarks.select("text").mapInArrow(describe, "grams array<int>").toArrow()["grams"])
 
 
-def _normal_equations(
-    sample: DataFrame, languages: tuple[str, ...], grams: np.ndarray, bits: np.ndarray, scales: np.ndarray, max_n: int
-) -> np.ndarray:
+def _normal_equations(sample: DataFrame, languages: tuple[str, ...], basis: _Landmarks, max_n: int) -> np.ndarray:
     """K'K beside K'Y, for the kernel K of the sample with the landmarks and the 0/1 targets Y."""
-    shared = sample.sparkSession.sparkContext.broadcast((grams, bits))
+    shared = sample.sparkSession.sparkContext.broadcast(basis)
+    shape = len(basis.scales), len(basis.scales) + len(languages)
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, bits = shared.value
-        row_of, sums = _index(grams), np.zeros((len(scales), len(scales) + len(languages)))
+        basis, sums = shared.value, np.zeros(shape)
+        row_of = _index(basis.grams)
         for batch in slices(batches, "text", FITTING_BYTES, BATCH_ROWS // 4):
-            present, rows, own_scales = _presence(batch["text"], row_of, max_n, np.float32)
-            kernel = own_scales * (present @ np.unpackbits(bits[rows], axis=1, count=len(scales))) * scales
+            present, rows, scales = _presence(batch["text"], row_of, max_n, np.float32)
+            common = sum(present[:, block] @ basis.presence(rows[block]) for block in _blocks(len(rows)))
+            kernel = scales * common * basis.scales
             labels = pc.index_in(batch["label"], pa.array(languages)).to_numpy()
             sums += kernel.T @ np.hstack([kernel, labels[:, None] == np.arange(len(languages))])
         yield pa.record_batch({"sums": rows_array(sums.reshape(1, -1))})
 
     per_shard, _ = ragged(sample.select("label", "text").mapInArrow(accumulate, "sums array<double>").toArrow()["sums"])
-    return per_shard.reshape(-1, len(scales), len(scales) + len(languages)).sum(axis=0)
+    return per_shard.reshape(-1, *shape).sum(axis=0)
