@@ -27,20 +27,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.lineage import materialize
-from feedlens.llm.arrays import list_array, offsets_of, ragged, rows_array, slices, sorted_set
+from feedlens.llm.arrays import list_array, offsets_of, rows_array, slices, sorted_set
 from feedlens.llm.components import components, lowest_reachable, with_component
-from feedlens.llm.tables import text_of, tiles, with_aggregates, with_lookup
+from feedlens.llm.tables import among, not_among, text_of, tiles, with_aggregates, with_lookup
 from feedlens.llm.words import WHITE_SPACE, Words, chain
 from feedlens.operators.frames import spread
-from feedlens.operators.joins import broadcast_if_small
 
 TEXT_BYTES = 256 * 1024
 UNIVERSE = 1 << 20
 SHINGLES_AT_ONCE = 2048
+MEMBER = ("group", "id")
 
 # A block holds about this many shingles, each document counting for ``DOCUMENT_WEIGHT`` more.
-BLOCK_WEIGHT = 400_000
+BLOCK_WEIGHT = 150_000
 DOCUMENT_WEIGHT = 1000
+# Tiles take larger blocks, because each block is copied once for every other.
+TILE_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -107,19 +109,20 @@ def near_duplicates(documents: DataFrame, method: MinHash = MinHash()) -> DataFr
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), text_of())
     sketches = materialize(_sketches(texts, method))
-    distinct = sketches.where(F.isnotnull("fingerprint")).groupBy("fingerprint").agg(F.min("id").alias("id"))
-    leaders = materialize(distinct)
-    members = materialize(_groups(sketches.join(leaders, ["id", "fingerprint"], "left_semi"), method))
-    sets = materialize(_sets(texts.join(broadcast_if_small(members.select("id").distinct()), "id"), method))
-
-    classes = components(_links(_blocks(members), sets, ["group", "block"], method))
-    left_over = _unconnected(members, classes)
+    alike = sketches.where(F.isnotnull("fingerprint")).groupBy("fingerprint", "n_shingles")
+    leaders = materialize(alike.agg(F.min("id").alias("id"), F.first("bands").alias("bands")))
+    members = materialize(_groups(leaders, method))
+    # Texts take half the room of their shingle sets, so they travel and are shingled again.
+    candidates = materialize(among(texts, members.select("id")).join(members, "id"))
+
+    classes = components(_links(_blocks(candidates), ["group", "block"], method))
+    left_over = _unconnected(candidates, classes)
     if not left_over.isEmpty():
-        dealt = tiles(_able_to_link(left_over, sets, method), F.col("weight"), method.block_weight)
-        more = _links(dealt, sets, ["group", "low", "high"], method)
+        dealt = tiles(_able_to_link(left_over, method), F.col("weight"), TILE_BLOCKS * method.block_weight)
+        more = _links(dealt.join(left_over.select(*MEMBER, "text"), list(MEMBER)), ["group", "low", "high"], method)
         classes = components(more.union(classes))
 
-    by_set = with_component(leaders, classes).drop("id")
+    by_set = with_component(leaders.select("fingerprint", "id"), classes).drop("id")
     doc_id, component = F.col("id"), F.coalesce("component", "id")
     return with_lookup(sketches.drop("bands"), by_set, ["fingerprint"], "id").select(
         doc_id.alias("doc_id"),
@@ -132,13 +135,12 @@ def near_duplicates(documents: DataFrame, method: MinHash = MinHash()) -> DataFr
 def drop_near_duplicates(documents: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     """One row of each group of near duplicates, that with the smallest id, with all its columns."""
     figures = [F.bool_or("kept").alias("kept"), F.count("doc_id").alias("rows")]
-    found = near_duplicates(documents, method).groupBy("doc_id").agg(*figures)
+    found = near_duplicates(documents, method).groupBy(F.col("doc_id").alias("id")).agg(*figures)
     copies = materialize(found.where(~F.col("kept") | (F.col("rows") > 1)))
-    rows = documents.select("doc_id", F.struct("*").alias("row"))
-    staying = rows.join(broadcast_if_small(copies.select("doc_id")), "doc_id", "left_anti")
-    repeated = copies.where("kept")
+    rows = documents.select(F.col("doc_id").alias("id"), F.struct("*").alias("row"))
+    staying, repeated = not_among(rows, copies), copies.where("kept")
     if not repeated.isEmpty():
-        staying = staying.union(rows.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+        staying = staying.union(among(rows, repeated).dropDuplicates(["id"]))
     return staying.select("row.*")
 
 
@@ -167,7 +169,7 @@ def _sketches(texts: DataFrame, method: MinHash) -> DataFrame:
 def _groups(sketches: DataFrame, method: MinHash) -> DataFrame:
     """Each document under the pivot of every bucket that it shares, and the ``blocks`` which that group needs."""
     weight = (F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight")
-    placed = sketches.dropDuplicates(["id", "fingerprint"]).select("id", weight, F.explode("bands").alias("bucket"))
+    placed = sketches.select("id", weight, F.explode("bands").alias("bucket"))
     shared = with_aggregates(placed, ["bucket"], "id", F.count("*").alias("size"), having=F.col("size") > 1)
     central = materialize(shared.withColumn("centrality", F.sum("size").over(Window.partitionBy("id"))))
     pivot = F.max_by("id", F.struct("centrality", "id")).alias("group")
@@ -175,40 +177,39 @@ def _groups(sketches: DataFrame, method: MinHash) -> DataFrame:
     return with_aggregates(members, ["group"], "id", F.ceil(F.sum("weight") / method.block_weight).alias("blocks"))
 
 
-def _sets(texts: DataFrame, method: MinHash) -> DataFrame:
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", TEXT_BYTES):
-            sets = method.shingle_sets(batch["text"])
-            yield pa.record_batch({"id": batch["id"], "shingles": list_array(np.concatenate(sets), [*map(len, sets)])})
-
-    return texts.mapInArrow(shingle, "id long, shingles array<long>")
-
-
-def _blocks(members: DataFrame) -> DataFrame:
+def _blocks(candidates: DataFrame) -> DataFrame:
     own = F.array(F.pmod(F.xxhash64("id"), "blocks"))
     blocks = F.when(F.col("id") == F.col("group"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own)
-    return members.select("group", "id", F.explode(blocks).alias("block"))
+    return candidates.withColumn("block", F.explode(blocks))
 
 
-def _unconnected(members: DataFrame, classes: DataFrame) -> DataFrame:
+def _unconnected(candidates: DataFrame, classes: DataFrame) -> DataFrame:
     """The members of groups with several blocks and components. Those connected to the pivot are ``settled``."""
-    split = materialize(with_component(members.where(F.col("blocks") > 1), classes))
+    split = candidates.where(F.col("blocks") > 1).drop("blocks")
+    labelled = materialize(with_component(split.select(*MEMBER).distinct(), classes))
     main = F.max(F.when(F.col("id") == F.col("group"), F.col("component"))).alias("main")
     mixed = (F.min("component") < F.max("component")).alias("mixed")
-    unconnected = with_aggregates(split, ["group"], "id", main, mixed, having=F.col("mixed"))
+    unconnected = with_aggregates(labelled, ["group"], "id", main, mixed, having=F.col("mixed"))
     settled = (F.col("component") == F.col("main")).alias("settled")
-    return materialize(unconnected.select("group", "id", "weight", "component", settled))
+    return materialize(split.join(unconnected.select(*MEMBER, "component", settled), list(MEMBER)))
 
 
-def _able_to_link(members: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
+def _able_to_link(candidates: DataFrame, method: MinHash) -> DataFrame:
     """Leave out unsettled documents of which too few shingles occur in other components for any new link.
 
     This is exact and takes linear time. It empties the buckets that unrelated documents fill because they
-    share a passage.
+    share a passage. The result has no texts.
     """
-    held = members.join(sets, "id").select(
-        *members.columns, F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
-    )
+    members = candidates.drop("text")
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", TEXT_BYTES):
+            sets = method.shingle_sets(batch["text"])
+            shingles = list_array(np.concatenate(sets), [*map(len, sets)])
+            yield batch.drop_columns(["text"]).append_column("shingles", shingles)
+
+    sets = materialize(candidates.mapInArrow(shingle, f"{members.schema.toDDL()}, shingles array<long>"))
+    held = sets.select(*members.columns, F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     mixed = (F.min("component") < F.max("component")).alias("mixed")
     shared = with_aggregates(held, ["group", "shingle"], "id", mixed, having=F.col("mixed")).where(~F.col("settled"))
     counted = shared.groupBy(*members.columns, "size").count()
@@ -216,17 +217,17 @@ def _able_to_link(members: DataFrame, sets: DataFrame, method: MinHash) -> DataF
     return materialize(members.where("settled").union(able.select(*members.columns)))
 
 
-def _links(dealt: DataFrame, sets: DataFrame, by: list[str], method: MinHash) -> DataFrame:
-    """A spanning forest of all links among the documents that were dealt to the same ``by`` values."""
+def _links(dealt: DataFrame, by: list[str], method: MinHash) -> DataFrame:
+    """A spanning forest of all links among the texts that were dealt to the same ``by`` values."""
 
     def verify(block: pa.Table) -> pa.Table:
-        ids, (shingles, sizes) = block["id"].to_numpy(), ragged(block["shingles"])
-        common, sizes = _intersections(shingles, sizes), sizes.astype(np.int64)
+        sets = method.shingle_sets(block["text"].combine_chunks())
+        ids, sizes = block["id"].to_numpy(), np.array([len(shingles) for shingles in sets])
+        common = _intersections(np.concatenate(sets), sizes)
         linked = 100 * common >= method.percent * (sizes[:, None] + sizes - common)
         return pa.table({"id": ids, "other": lowest_reachable(ids, *np.nonzero(linked))})
 
-    full = dealt.select(*by, "id").join(sets, "id")
-    return spread(full, *by).groupBy(*by).applyInArrow(verify, "id long, other long")
+    return spread(dealt.select(*by, "id", "text"), *by).groupBy(*by).applyInArrow(verify, "id long, other long")
 
 
 def _intersections(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:

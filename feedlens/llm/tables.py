@@ -16,6 +16,9 @@ from feedlens.operators.frames import literal_rows
 # ``monotonically_increasing_id`` keeps a row's place in its partition in this many low bits.
 ROW_BITS = 33
 
+# An id filter has at most 2^20 words of 64 bits.
+FILTER_WORD_BITS = 20
+
 
 def text_of(name: str = "text") -> Column:
     """A text column with null as the empty text, and bytes that are not UTF-8 as U+FFFD."""
@@ -89,6 +92,32 @@ def _join_salted(salted: DataFrame, groups: DataFrame, by: Sequence[str], how: s
     return salted.join(copies, [*by, "_salt"], how).drop("_salt")
 
 
+def among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is in ``ids``, without shuffling most of the others."""
+    return _screened(rows, ids).where("_possible").drop("_possible").join(ids, "id", "left_semi")
+
+
+def not_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is not in ``ids``, most of them without a shuffle. ``rows`` is read twice."""
+    screened = _screened(rows, ids)
+    doubtful = screened.where("_possible").join(ids, "id", "left_anti")
+    return screened.where("NOT _possible").unionByName(doubtful).drop("_possible")
+
+
+def _screened(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Mark the rows that may be among ``ids``, by a broadcast bit per hashed id.
+
+    The filter has a fixed greatest size. Beyond some ten million ids it lets ever more rows through to the join.
+    """
+    hashed = F.xxhash64(F.col("id").cast("long"))
+    word = F.shiftrightunsigned(hashed, 64 - FILTER_WORD_BITS).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
+    words = ids.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    possible = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    looked_up = rows.select("*", word).join(F.broadcast(words), "_word", "left")
+    return looked_up.select(*rows.columns, possible.alias("_possible"))
+
+
 def tiles(members: DataFrame, weight: Column, block_weight: int) -> DataFrame:
     """Deal the rows of each ``group`` to tiles of bounded size, named by ``low`` and ``high``.
 
