@@ -62,8 +62,8 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def training_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as shuffled shards of 16-bit ids, and list every record as read back from the files."""
     layout, target = shards.Layout(length=SEQUENCE_LENGTH, id_bytes=2), scratch_folder(spark, "shards")
-    tokens = tokenize(table(spark, folder, "documents"), tokenizer_file(), END_ID, layout.id_bytes)
-    shards.write_shards(shards.concatenate(tokens, layout.length, layout.id_bytes), target, layout)
+    pieces = shards.concatenate(table(spark, folder, "documents"), tokenizer_file(), END_ID, layout)
+    shards.write_shards(pieces, target, layout)
     return shards.read_shards(spark, target).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 

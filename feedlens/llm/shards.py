@@ -17,14 +17,13 @@ from dataclasses import astuple, dataclass, fields
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.lineage import materialize
-from feedlens.llm.arrays import offsets_of
 from feedlens.llm.packing import assemble
 from feedlens.llm.tables import quotient, stored
+from feedlens.llm.tokens import TOKENS, batch_encoder, numbered_texts
 from feedlens.llm.words import mix
 from feedlens.operators.frames import literal_rows
 from feedlens.operators.joins import broadcast_if_small
@@ -79,18 +78,21 @@ def permute(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
     return values.astype(np.int64)
 
 
-def concatenate(tokens: DataFrame, length: int = 4096, id_bytes: int = 2) -> DataFrame:
-    """Lay the rows of ``tokens.tokenize`` end to end by ``doc_id``, and cut them into sequences of ``length``.
+def concatenate(documents: DataFrame, tokenizer_file: str, end_id: int, layout: Layout = Layout()) -> DataFrame:
+    """Tokenize the documents, lay them end to end by ``doc_id``, and cut them into the layout's sequences.
 
     Gives pieces with ``doc_id``, ``sequence_id``, ``offset``, ``length`` and ``ids``. Only the last sequence
-    can be short. Rows without an id come first, and repeated rows are each laid out; the order of those two
-    kinds follows the input.
+    can be short. A null text is ``end_id`` alone. Rows without an id come first, and repeated rows are each laid
+    out; the order of those two kinds follows the input. Other columns are ignored.
 
     Positions are summed per run of consecutive ids. A table stored in id order has few runs, so that they
     can be broadcast and the tokens are not shuffled here.
     """
-    marked = tokens.select("doc_id", "ids", "doc_tokens").mapInArrow(
-        _mark_runs, "doc_id long, ids binary, doc_tokens long, rows_before long, tokens_before long"
+    length, id_bytes = layout.length, layout.id_bytes
+    encode = batch_encoder(documents.sparkSession, tokenizer_file, end_id, id_bytes)
+    # Both steps share one call, or each task would hold two Python workers.
+    marked = numbered_texts(documents).mapInArrow(
+        lambda batches: _mark_runs(encode(batches)), f"{TOKENS}, rows_before long, tokens_before long"
     )
     rows = stored(marked.withColumn("run", F.monotonically_increasing_id() - F.col("rows_before")), "tokens")
     runs = rows.groupBy("run").agg(F.min("doc_id").alias("first_id"), F.sum("doc_tokens").alias("tokens"))
@@ -112,14 +114,16 @@ def concatenate(tokens: DataFrame, length: int = 4096, id_bytes: int = 2) -> Dat
 
 def _mark_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add how many rows and tokens precede each row in its run of consecutive ids."""
+    expected, rows, tokens = None, 0, 0
     for batch in batches:
-        follows = pc.equal(pc.pairwise_diff(batch["doc_id"]), 1).fill_null(False).to_numpy(zero_copy_only=False)
-        row = np.arange(batch.num_rows)
-        opener = np.maximum.accumulate(np.where(follows, 0, row))
-        offsets = offsets_of(batch["doc_tokens"].to_numpy())
-        yield batch.append_column("rows_before", pa.array(row - opener)).append_column(
-            "tokens_before", pa.array(offsets[:-1] - offsets[opener])
-        )
+        marks = []
+        for doc_id, count in zip(batch["doc_id"].tolist(), batch["doc_tokens"].tolist()):
+            if doc_id != expected:
+                rows = tokens = 0
+            marks.append((rows, tokens))
+            expected, rows, tokens = None if doc_id is None else doc_id + 1, rows + 1, tokens + count
+        names = [*batch.schema.names, "rows_before", "tokens_before"]
+        yield pa.record_batch([*batch.columns, *map(pa.array, zip(*marks))], names)
 
 
 def write_shards(pieces: DataFrame, folder: str, layout: Layout = Layout()) -> int:

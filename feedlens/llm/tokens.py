@@ -13,18 +13,20 @@ from itertools import batched, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedlens.llm.arrays import slices
-from feedlens.llm.tables import quotient, text_of
+from feedlens.llm.tables import text_of
 
-# A word is encoded once per this much text. Whole texts take far more memory, so fewer go at once.
-WORDWISE_BYTES = 32 * 1024 * 1024
-TEXTWISE_BYTES = 512 * 1024
+# A word is encoded once per ``VOCABULARY_BYTES`` of text. All other work takes ``TEXT_BYTES`` at a time.
+VOCABULARY_BYTES = 32 * 1024 * 1024
+TEXT_BYTES = 512 * 1024
 WORDS_PER_CALL = 256
 
+TOKENS = "doc_id long, ids binary, doc_tokens long"
+
 CLOSING_MARK = r"([a-zß-öø-ÿ])([.,])$"
 PROBE = " It's a  probe,\tof\nwords: 1234, déjà. (ends) e.g., x's.\r\n"
 
@@ -32,25 +34,39 @@ PROBE = " It's a  probe,\tof\nwords: 1234, déjà. (ends) e.g., x's.\r\n"
 def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int, id_bytes: int = 4) -> DataFrame:
     """One row of ``doc_id``, ``ids`` and ``doc_tokens`` per input row. The last id is always ``end_id``.
 
-    A null text is empty, and so has that id alone. Other columns are ignored. The tokenizer file is
-    read by the caller's process only, and broadcast.
+    A null text is empty, and so has that id alone. Other columns are ignored.
     """
+    encode = batch_encoder(documents.sparkSession, tokenizer_file, end_id, id_bytes)
+    return numbered_texts(documents).mapInArrow(encode, TOKENS)
+
+
+def numbered_texts(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long"), text_of())
+
+
+def batch_encoder(
+    spark: SparkSession, tokenizer_file: str, end_id: int, id_bytes: int
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What a task runs to turn ``numbered_texts`` into ``TOKENS``. The file is read here only, and broadcast."""
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     if id_bytes not in (2, 4) or max(tokenizer.get_vocab_size() - 1, end_id) >> 8 * id_bytes:
         raise ValueError(f"id_bytes must be 2 or 4 and hold every id, not {id_bytes}")
-    definition = documents.sparkSession.sparkContext.broadcast(tokenizer.to_str())
+    definition = spark.sparkContext.broadcast(tokenizer.to_str())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = _Encoder(Tokenizer.from_str(definition.value), id_bytes)
-        for batch in slices(batches, "text", encoder.batch_bytes, max_rows=1 << 20):
-            ids = pc.binary_join_element_wise(encoder(batch["text"]), end_id.to_bytes(id_bytes, "little"), b"")
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+        for batch in slices(batches, "text", VOCABULARY_BYTES, max_rows=1 << 20):
+            runs = list(slices([batch], "text", TEXT_BYTES))
+            for run, ids in zip(runs, encoder([run["text"] for run in runs])):
+                ended = pc.binary_join_element_wise(ids, end_id.to_bytes(id_bytes, "little"), b"")
+                counts = pc.divide(pc.binary_length(ended), id_bytes)
+                yield pa.record_batch({"doc_id": run["doc_id"], "ids": ended, "doc_tokens": counts})
+            pa.default_memory_pool().release_unused()
 
-    encoded = documents.select(F.col("doc_id").cast("long"), text_of()).mapInArrow(encode, "doc_id long, ids binary")
-    return encoded.withColumn("doc_tokens", quotient(F.octet_length("ids"), id_bytes))
+    return encode
 
 
 class _Encoder:
@@ -62,14 +78,13 @@ class _Encoder:
         self.ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
         if suffix:
             self.ends_word[[number for token, number in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
-        probe = pa.array([PROBE])
-        self.wordwise = bool(suffix) and _by_distinct_word(probe, self._words).to_pylist() == self._each([PROBE])
-        self.batch_bytes = WORDWISE_BYTES if self.wordwise else TEXTWISE_BYTES
+        (probed,) = _by_distinct_word([pa.array([PROBE])], self._words)
+        self.wordwise = bool(suffix) and probed.to_pylist() == self._each([PROBE])
 
-    def __call__(self, texts: pa.Array) -> pa.Array:
+    def __call__(self, runs: list[pa.Array]) -> Iterator[pa.Array]:
         if self.wordwise:
-            return _by_distinct_word(texts, self._words)
-        return pa.array(self._each(texts.to_pylist()), pa.binary())
+            return _by_distinct_word(runs, self._words)
+        return (pa.array(self._each(texts.to_pylist()), pa.binary()) for texts in runs)
 
     def _each(self, texts: list[str]) -> list[bytes]:
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -77,7 +92,8 @@ class _Encoder:
 
     def _words(self, words: pa.Array) -> pa.Array:
         """Set a closing comma or full stop apart, so that the word before it is not encoded again."""
-        return _by_distinct_word(pc.replace_substring_regex(words, CLOSING_MARK, r"\1 \2"), self._parts)
+        (ids,) = _by_distinct_word([pc.replace_substring_regex(words, CLOSING_MARK, r"\1 \2")], self._parts)
+        return ids
 
     def _parts(self, parts: pa.Array) -> pa.Array:
         letters = pc.utf8_is_alpha(parts).to_numpy(zero_copy_only=False)
@@ -96,7 +112,12 @@ class _Encoder:
         return [ids[start:end] for start, end in pairwise([0, *ends.tolist()])]
 
 
-def _by_distinct_word(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
-    words = pc.ascii_split_whitespace(texts)
-    coded = words.flatten().dictionary_encode()
-    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, encode(coded.dictionary).take(coded.indices)), b"")
+def _by_distinct_word(runs: list[pa.Array], encode: Callable[[pa.Array], pa.Array]) -> Iterator[pa.Array]:
+    """The ids of each run of texts, from one call of ``encode`` on the distinct words of all of them."""
+    split = [(words.offsets, words.flatten().dictionary_encode()) for words in map(pc.ascii_split_whitespace, runs)]
+    unified = pa.chunked_array([coded.dictionary for _, coded in split]).combine_chunks().dictionary_encode()
+    ids, start = encode(unified.dictionary), 0
+    for offsets, coded in split:
+        own_ids = ids.take(unified.indices.slice(start, len(coded.dictionary)))
+        yield pc.binary_join(pa.ListArray.from_arrays(offsets, own_ids.take(coded.indices)), b"")
+        start += len(coded.dictionary)

@@ -2,7 +2,6 @@
 
 import zlib
 from collections import Counter
-from itertools import groupby
 from pathlib import Path
 
 import numpy as np
@@ -126,7 +125,7 @@ def test_the_permutation_depends_on_its_key_and_scatters_neighbours():
 def test_shards_hold_the_token_stream_in_permuted_order(spark, tokenizer, tmp_path, step):
     layout, ids = Layout(length=100, per_shard=40, pad_id=9, key=5), range(0, step * len(TEXTS), step)
     documents = with_clashing_columns(documents_of(spark, TEXTS, ids=ids)).orderBy("doc_id")
-    pieces = shards.concatenate(tokens.tokenize(documents, queries.tokenizer_file(), 2, id_bytes=2), 100)
+    pieces = shards.concatenate(documents, queries.tokenizer_file(), 2, layout)
     count = shards.write_shards(pieces, str(tmp_path), layout)
 
     stream = [token for _, text in sorted(zip(ids, TEXTS)) for token in ids_of(tokenizer, text)]
@@ -148,7 +147,10 @@ def test_repeated_and_unnumbered_rows_reach_the_shards_packed_or_not(spark, toke
     documents = documents_of(spark, ["a b", "a b", "c d e"], ids=[1, 1, None])
     encoded = tokens.tokenize(documents, queries.tokenizer_file(), 2, id_bytes=2)
     expected = Counter(ids_of(tokenizer, "a b") * 2 + ids_of(tokenizer, "c d e"))
-    ways = {"joined": shards.concatenate(encoded, 8), "packed": packing.pack(packing.cut(encoded, 8, 2), 8, grain=1)}
+    ways = {
+        "joined": shards.concatenate(documents, queries.tokenizer_file(), 2, Layout(length=8)),
+        "packed": packing.pack(packing.cut(encoded, 8, 2), 8, grain=1),
+    }
     for name, pieces in ways.items():
         assert shards.write_shards(pieces, f"{tmp_path}/{name}", Layout(length=8)) == 2
         stored = rows(shards.read_shards(spark, f"{tmp_path}/{name}"), "ids")
@@ -156,9 +158,9 @@ def test_repeated_and_unnumbered_rows_reach_the_shards_packed_or_not(spark, toke
 
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
-    encoded = tokens.tokenize(documents_of(spark, []), queries.tokenizer_file(), 2, id_bytes=2)
-    assert rows(packing.pack(packing.cut(encoded, id_bytes=2))) == []
-    assert shards.write_shards(shards.concatenate(encoded), str(tmp_path)) == 0
+    documents = documents_of(spark, [])
+    assert rows(packing.pack(queries.standard_pieces(documents))) == []
+    assert shards.write_shards(shards.concatenate(documents, queries.tokenizer_file(), 2), str(tmp_path)) == 0
     assert rows(shards.read_shards(spark, str(tmp_path))) == []
 
 
