@@ -4,9 +4,9 @@ Features are hashed words (whole, and cut to a stem), word pairs, and pairs with
 coordinate has its own learning rate, and the L1 penalty holds nearly all weights at exactly zero. So the
 model is small enough to broadcast, and scoring needs no shuffle.
 
-In every epoch each shard of the training sample learns online from the shared state. That state is two sums
-over the examples, so Spark merges the shards by adding up their changes. Meanwhile each shard steps as if the
-others saw what it sees, or they would all correct the same error (as in CoCoA+; Ma et al. 2015).
+In every epoch each shard of the training sample learns online from the shared state, stepping as if the other
+shards saw what it sees (as in CoCoA+; Ma et al. 2015). The state is two sums over the examples, so when Spark
+averages the shards' states, every example has counted once.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.arrays import offsets_of, runs_of, slices
+from feedlens.functions.columns import sums
+from feedlens.llm.arrays import offsets_of, runs_of, slices, sorted_set
 from feedlens.llm.tables import computed
 from feedlens.llm.training import SHARDS, training_sample
 from feedlens.llm.words import Words, chain
@@ -66,10 +67,10 @@ class Ftrl:
         return (np.minimum(np.maximum(z, -penalty), penalty) - z) / ((self.beta + noise) / self.alpha + self.l2)
 
     def learn(self, state: pa.Table, examples: Iterable[pa.RecordBatch], seed: int) -> pa.RecordBatch:
-        """One shard's pass: the changes to coordinates that were kept before, or came halfway to a weight."""
+        """One shard's pass: its share of the coordinates that were kept before, or came halfway to a weight."""
         random, (known, known_z, known_n) = np.random.default_rng(seed), (column.to_numpy() for column in state)
-        sums = np.zeros((INTERCEPT + 1, 2), np.float32)
-        z, n = sums.T
+        pairs = np.zeros((INTERCEPT + 1, 2), np.float32)
+        z, n = pairs.T
         z[known], n[known] = known_z, known_n
         for batch in slices(examples, "text", TEXT_BYTES):
             indices, values, offsets = features(batch["text"])
@@ -82,11 +83,10 @@ class Ftrl:
                 gradient = (_logistic((weights * x).sum()) - label) * x
                 n[at] = new_n = old_n + SHARDS * gradient * gradient
                 z[at] = old_z + SHARDS * gradient - (np.sqrt(new_n) - np.sqrt(old_n)) / self.alpha * weights
-        changed = np.union1d(known, np.flatnonzero((z > self.l1 / 2) | (z < -self.l1 / 2)))
-        sums[known] -= np.column_stack([known_z, known_n])
-        # On this grid the shards' changes add up exactly, in whatever order they arrive.
-        changes = np.rint(sums[changed].T.astype(float) / SHARDS * 2**20) / 2**20
-        return pa.record_batch([changed, *changes], schema=STATE)
+        kept = sorted_set(np.concatenate([known, np.flatnonzero((z > self.l1 / 2) | (z < -self.l1 / 2))]))
+        # On this grid the shares add up exactly, in whatever order they arrive.
+        shares = np.rint(pairs[kept].T.astype(float) / SHARDS * 2**20) / 2**20
+        return pa.record_batch([kept, *shares], schema=STATE)
 
 
 @dataclass(frozen=True)
@@ -116,16 +116,13 @@ def fit(
 
 
 def _epoch(sample: DataFrame, state: pa.Table, method: Ftrl, seed: int) -> pa.Table:
-    spark, columns = sample.sparkSession, "feature long, z double, n double"
-    shared = spark.sparkContext.broadcast(state)
+    shared = sample.sparkSession.sparkContext.broadcast(state)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield method.learn(shared.value, batches, seed)
 
-    merged = sample.mapInArrow(learn, columns).union(spark.createDataFrame(state, columns))
-    summed = merged.groupBy("feature").agg(F.sum("z").alias("z"), F.greatest(F.sum("n"), F.lit(0.0)).alias("n"))
-    evidence = F.abs("z") - method.l1_per_noise * F.sqrt("n")
-    return summed.orderBy(evidence.desc(), "feature").limit(method.max_features).toArrow()
+    averaged = sample.mapInArrow(learn, "feature long, z double, n double").groupBy("feature").agg(*sums("z", "n"))
+    return averaged.orderBy(F.abs("z").desc(), "feature").limit(method.max_features).toArrow()
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
