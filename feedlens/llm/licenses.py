@@ -49,7 +49,9 @@ def scan(documents: DataFrame, rules: Sequence[Rule] = RULES, base: Mapping[str,
     )
 
 
-def detections(documents: DataFrame, rules: Sequence[Rule] = RULES, base: Mapping[str, str] = BASE_PHRASES) -> DataFrame:
+def detections(
+    documents: DataFrame, rules: Sequence[Rule] = RULES, base: Mapping[str, str] = BASE_PHRASES
+) -> DataFrame:
     """Every match with its ``label``, ``priority``, ``first`` and ``last`` word, and whether it is ``suppressed``.
 
     A match is suppressed if it overlaps one of higher priority, or lies within one of the same priority; of
@@ -66,8 +68,9 @@ def detections(documents: DataFrame, rules: Sequence[Rule] = RULES, base: Mappin
 
     suppressed = F.lit(False)
     for level in PRIORITIES:
-        outranked = (reach(priority > level, last, earlier) >= first) | (reach(priority > level, -first, later) >= -last)
-        suppressed |= (priority == level) & (outranked | (reach(priority == level, last, earlier) >= last))
+        higher, equal = priority > level, priority == level
+        outranked = (reach(higher, last, earlier) >= first) | (reach(higher, -first, later) >= -last)
+        suppressed |= equal & (outranked | (reach(equal, last, earlier) >= last))
     verdict = F.coalesce(suppressed & ~F.col("base"), F.lit(False))
     return _matches(_gated(documents, rules, base)).withColumn("suppressed", verdict)
 
@@ -111,7 +114,8 @@ def _matches(gated: DataFrame) -> DataFrame:
     def blanks(part: str) -> Column:
         return F.octet_length(part) - F.octet_length(F.replace(part, F.lit(" ")))
 
-    described = [F.when(F.isnotnull("number"), F.col(name)).alias(name) for name in ("rule", "label", "priority", "base")]
+    is_match = F.isnotnull("number")
+    described = [F.when(is_match, F.col(name)).alias(name) for name in ("rule", "label", "priority", "base")]
     narrow = exploded.select(
         *DOCUMENT, *described, "number", blanks("piece.gap").alias("skipped"), blanks("piece.match").alias("spanned")
     )

@@ -99,7 +99,8 @@ def _cutoffs(sizes: DataFrame, targets: DataFrame, seed: int, block_bits: int) -
 
 def _planned(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """Each input row as the struct ``row``, beside its source's plan and its number of ``copies``."""
-    joined = join_lookup(rows.select("doc_id", "source", F.struct("*").alias("row")), plan, ["source"], nulls_match=True)
+    wrapped = rows.select("doc_id", "source", F.struct("*").alias("row"))
+    joined = join_lookup(wrapped, plan, ["source"], nulls_match=True)
     extra = F.when(_draw(F.col("seed")) <= F.col("cutoff"), 1).otherwise(0)
     return joined.withColumn("copies", F.col("epochs") + extra)
 

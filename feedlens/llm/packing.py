@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.llm.cutting_stock import Pattern, cutting_plan
@@ -89,7 +89,7 @@ def assemble(
     packed: DataFrame, capacity: int = 4096, pad_id: int = 0, id_bytes: int = 4, by: Sequence[str] = ("sequence_id",)
 ) -> DataFrame:
     """Join the placed pieces of each sequence into its ``ids``, padded to ``capacity``, and count ``n_tokens``."""
-    ordered: Column = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
+    ordered = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
     # Spark joins arrays of strings only; the casts leave the bytes as they are.
     joined = F.array_join(ordered.cast("array<string>"), "").cast("binary")
     padding = F.lit(bytearray(pad_id.to_bytes(id_bytes, "little")))

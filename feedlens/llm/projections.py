@@ -112,7 +112,7 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 def _window_links(vectors: DataFrame, count: int, width: int, method: Projections) -> DataFrame:
     """A spanning forest of the pairs that some pass finds close, or in one crowd."""
-    passes, window = method.passes(count), method.window
+    passes, window, least_cosine = method.passes(count), method.window, math.cos(REACH * method.angle)
     crowd_shift = max(KEY_BITS - method.window_bits(count) - CROWD_BITS, 0)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +129,7 @@ def _window_links(vectors: DataFrame, count: int, width: int, method: Projection
         codes = np.frombuffer(b"".join(stretch["code"].to_numpy()), np.int8).reshape(-1, width)
         units, pairs = _unit(codes.astype(float)), []
         for start in range(0, len(ids), window):
-            close = units[start : start + window] @ units[start : start + 2 * window].T >= math.cos(REACH * method.angle)
+            close = units[start : start + window] @ units[start : start + 2 * window].T >= least_cosine
             pairs.append(np.argwhere(np.tril(np.triu(close, 1), window)) + start)
         crowded = np.isin(prefixes, prefixes[window:][prefixes[window:] == prefixes[:-window]])
         pairs.append(np.argwhere(crowded[1:] & (prefixes[1:] == prefixes[:-1])) + [0, 1])

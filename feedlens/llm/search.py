@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.lineage import materialize
@@ -65,7 +65,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, block_
 
     def search(asked: DataFrame, offered: DataFrame) -> DataFrame:
         def scan(asking: pa.Table, offering: pa.Table) -> pa.Table:
-            return _scan(_Block(asking, rotation.value), _Block(offering, rotation.value), asking["floor"].to_numpy(), k)
+            floors = asking["floor"].to_numpy()
+            return _scan(_Block(asking, rotation.value), _Block(offering, rotation.value), floors, k)
 
         tile = ["query_block", "block"]
         asked = asked.withColumn("query_block", F.pmod(F.hash("vec_id"), F.lit(query_blocks)))
@@ -86,7 +87,7 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, block_
         hopeful = join_lookup(asking.withColumn("block", each_from(1, blocks - 1)), longest, ["block"], max_rows=blocks)
         hopeful = hopeful.where(F.col("norm") * F.col("longest") * (1 + SLACK) >= F.col("floor"))
         found = found.union(search(hopeful, ordered.where("block > 0")))
-    rank: Column = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 

@@ -4,7 +4,6 @@ import random
 import zlib
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -151,7 +150,8 @@ def test_without_labels_nothing_is_toxic(spark):
 
 
 def test_the_standard_queries_are_accurate_on_held_out_documents(spark, realistic_tables):
-    languages, scores = (query(spark, realistic_tables) for query in (queries.predicted_languages, queries.toxicity_scores))
+    languages = queries.predicted_languages(spark, realistic_tables)
+    scores = queries.toxicity_scores(spark, realistic_tables)
     assert "Exchange" not in plan_of(languages) + plan_of(scores)
     documents, labels = (queries.table(spark, realistic_tables, name) for name in ("documents", "labels"))
     found = languages.where("held_out").join(documents, "doc_id").toPandas()

@@ -18,7 +18,7 @@ FIRST = "The river rose in the night, and by dawn, the lower fields, the mill an
 SECOND = "Nobody was hurt, the council said, but the bridge will stay closed until engineers have seen it."
 STORY = f"<h1>Flood</h1><p>{FIRST}</p><p>{SECOND}</p>"
 STORY_TEXT = f"Flood\n{FIRST}\n{SECOND}"
-LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Another story, number {n}, of some length</a>' for n in range(9)) + "</ul>"
+LINKS = "<ul>" + '<li><a href="/other">Another story, with commas, of some length</a>' * 9 + "</ul>"
 CHATTER = "<p>Well, I think, for what it is worth, that this, and much else, could have been foreseen.</p>" * 8
 
 
@@ -39,7 +39,7 @@ CHATTER = "<p>Well, I think, for what it is worth, that this, and much else, cou
         f"<div><h1>Flood</h1><div><p>{FIRST}</p><p>{SECOND}</p></div><div>Advertisement</div></div>",
         f"<div><div><h1>Flood</h1></div><div><div><p>{FIRST}</p></div></div><div><p>{SECOND}</p></div></div>",
         f"<title>Gazette</title><script>if (a < b) write('<p>no</p>')</script><style>p {{}}</style>{STORY}<!-- no -->",
-        f"<div>{STORY}<p hidden>no</p><p style='display: none'>no</p><button>no</button><svg><text>no</text></svg></div>",
+        f"<div>{STORY}<p hidden>no</p><p style='display:none'>no<button>no</button><svg><text>no</text></svg></div>",
         f"<div><p>We use cookies, as all do.</p></div><div>{STORY}</div><div><p>About, us.</p><p>Since 1900.</p></div>",
         f"<main><header><h1 class='page-header'>Flood</h1></header><p>{FIRST}</p><p>{SECOND}</p></main>",
         f"<div>{LINKS}</div><div>Flood<br>{FIRST}<br/><br>{SECOND}</div>",
@@ -58,7 +58,8 @@ def test_siblings_that_continue_the_article_are_kept():
 def test_nothing_within_the_article_is_dropped():
     page = f"""<article>{STORY}<p>Ok.<p><a href="/x">A link alone</a></p><ul><li>one<li>two <ol><li>three</ol></ul>
         loose <b>te</b>xt<blockquote>said</blockquote><table><tr><th>a<td>b</table>
-        <pre>x  =\n 1 <span class="comment"># one</span></pre><p>caf&eacute; &amp;amp; &#x1F642; &lt;p&gt;</p></article>"""
+        <pre>x  =\n 1 <span class="comment"># one</span></pre>
+        <p>caf&eacute; &amp;amp; &#x1F642; &lt;p&gt;</p></article>"""
     rest = "Ok.|A link alone|one|two|three|loose text|said|a|b|x = 1 # one|café &amp; 🙂 <p>"
     assert main_text(page) == "\n".join([STORY_TEXT, *rest.split("|")])
 
@@ -73,10 +74,11 @@ def test_deep_and_long_pages_are_read_whole():
     assert main_text(f"<article>{STORY * 5_000}</article>") == "\n".join([STORY_TEXT] * 5_000)
 
 
-FRAGMENTS = "<p> </p> <div> </div> <a> </a> <li> <td> <tr> <nav> <article> </article> <h1> <b> </b> <svg> <![x]> <! <? < & x"
+TAGS = "<p> </p> <div> </div> <a> </a> <li> <td> <tr> <nav> <article> </article> <h1> <b> </b> <svg>".split()
+FRAGMENTS = [*TAGS, "<div hidden>", "<i class=ad>", "<![x]>", "<!", "<?", "<", "&", "&#99999999999;", "x"]
 
 
-@given(st.lists(st.sampled_from([*FRAGMENTS.split(), "<div hidden>", "<i class=ad>", "&#99999999999;"]), max_size=30))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=30))
 @settings(deadline=None, max_examples=500)
 def test_broken_markup_gives_tidy_text(fragments):
     text = main_text("".join(fragments))

@@ -74,7 +74,8 @@ def test_the_seed_alone_decides_the_sample(spark):
 
 def test_unlisted_sources_repeated_rows_and_a_budget_beyond_the_caps(spark):
     documents = documents_of(spark, ["a b"] * 4, sources=["in", "in", "in", "out"], ids=[1, 1, None, 2])
-    sizes, weights = mixing.document_sizes(documents), literal_rows(spark, [("in", 1.0)], "source string, weight double")
+    sizes = mixing.document_sizes(documents)
+    weights = literal_rows(spark, [("in", 1.0)], "source string, weight double")
     allocation = mixing.allocation(sizes, mixing.plan_mixture(sizes, weights, volume=10, max_epochs=3))
     assert rows(allocation, "doc_id", "target", "taken") == [(1, 18, 6), (1, 18, 6), (2, 0, 0), (None, 18, 6)]
 

@@ -16,7 +16,8 @@ def best_of_all(vectors, every, k):
     steps = np.floor(256 * np.float32(vectors).astype(float)).astype(int)
     expected = []
     for query in range(0, len(steps), every):
-        ranked = sorted((-score, other) for other, score in enumerate((steps @ steps[query]).tolist()) if other != query)
+        scores = (steps @ steps[query]).tolist()
+        ranked = sorted((-score, other) for other, score in enumerate(scores) if other != query)
         expected += [(query, rank, other, -score) for rank, (score, other) in enumerate(ranked[:k], 1)]
     return expected
 
