@@ -102,7 +102,8 @@ SELECT log_name, if(origin IN ('ads', 'organic'), origin, 'other') AS source, we
        active_users - new_users - retained_users AS returned_users,
        count(*) FILTER (NOT here) AS lost_users,
        lost_users / nullif(count(*) FILTER (was_here), 0) AS churn_rate
-FROM (SELECT *, week_start IN weeks AS here, week_start - 7 IN weeks AS was_here FROM users JOIN calendar USING (log_name))
+FROM (SELECT *, week_start IN weeks AS here, week_start - 7 IN weeks AS was_here
+      FROM users JOIN calendar USING (log_name))
 WHERE here OR was_here GROUP BY 1, 2, 3
 """
 

@@ -88,8 +88,10 @@ class Database:
 
     def _conformed(self, rows: DataFrame, schema: StructType, table: str) -> DataFrame:
         rows = rows.toDF(*[name.lower() for name in rows.columns])
-        instants = [field.name for field in schema if field.dataType == INSTANT and self.times == "micros"]
-        rows = rows.withColumns({name: F.timestamp_micros(name) for name in instants if (name, "bigint") in rows.dtypes})
+        if self.times == "micros":
+            instants = [column.name for column in schema if column.dataType == INSTANT]
+            counted = [name for name in instants if (name, "bigint") in rows.dtypes]
+            rows = rows.withColumns({name: F.timestamp_micros(name) for name in counted})
         # Many databases ignore case or trailing blanks. Behind a function, text is compared by Spark instead.
         rows = rows.withColumns({name: F.substr(name, F.lit(1)) for name, kind in rows.dtypes if kind == "string"})
         return conform(rows, schema, f"table {self.schema}.{table}").select(*schema.names)

@@ -89,7 +89,8 @@ class RunningAggregate:
             if batch_id > 0:
                 earlier = stack_rows(older.read_partitions(touched), *recent).where(F.col("batch") < batch_id)
                 in_reach = F.col(leading).between(seen.get["low"], seen.get["high"]) | F.isnull(leading)
-                changes = self._changes(earlier.where(is_among(self.partition, touched) & in_reach), added.drop("batch"))
+                earlier = earlier.where(is_among(self.partition, touched) & in_reach)
+                changes = self._changes(earlier, added.drop("batch"))
             self._add_to_totals(f"{state}/totals", changes, touched, batch_id)
             logger.info("batch %d updated %d partitions from %s to %s", batch_id, len(touched), touched[0], touched[-1])
         if turn == RECENT_BATCHES - 1:

@@ -116,11 +116,12 @@ def test_standard_forecasts_stay_near_the_recent_level_after_a_shock(spark, tmp_
     visits = [action(user, at("03-02 12:00") + n * DAY) for n, users in enumerate(dau) for user in range(users)]
     folder = write_tables(tmp_path, feed_actions=visits)
     recent, eve = np.mean(dau[-28:]), np.mean(dau[27:41])
+    planned = queries.campaign_regressor_forecast(spark, folder)
     chosen = queries.dau_forecast_job(spark, folder).where("is_best")
     assert all(error <= 1.5 * naive for error, naive in rows(chosen, "backtest_wmape", "baseline_wmape"))
     for forecasts, column, level, factor in [
         (queries.slice_forecasts(spark, folder).where("metric = 'dau'"), "forecast", recent, 2),
-        (queries.campaign_regressor_forecast(spark, folder).where("metric = 'dau' AND os = 'iOS'"), "baseline", recent, 2),
+        (planned.where("metric = 'dau' AND os = 'iOS'"), "baseline", recent, 2),
         (chosen, "forecast", recent, 1.5),
         (campaigns.lasting_effect(spark, folder).where("metric = 'dau'"), "forecast", eve, 2),
     ]:

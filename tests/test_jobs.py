@@ -343,7 +343,10 @@ def test_the_ab_jobs_deliver_replicates_and_histograms(spark, realistic_tables,
     replicates, units = (delivered(spark, tmp_path, name).toPandas() for name in ("bootstrap", "units"))
     bucket = units.user_id.map(lambda user: xxhash.xxh64_intdigest(user.to_bytes(8, "little")) % 50)
     buckets = units.groupby(["exp_group", bucket])[["likes", "views"]].sum().query("views > 0").eval("likes / views")
-    methods = {"bootstrap": {1: replicates.control_ctr, 2: replicates.test_ctr}, "bucket": {1: buckets[1], 2: buckets[2]}}
+    methods = {
+        "bootstrap": {1: replicates.control_ctr, 2: replicates.test_ctr},
+        "bucket": {1: buckets[1], 2: buckets[2]},
+    }
     expected = [(1, method, *bar) for method, groups in methods.items() for bar in binned(groups)]
     assert rows(delivered(spark, tmp_path, "arm_histograms")) == expected
 

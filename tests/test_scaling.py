@@ -137,7 +137,8 @@ def test_raw_rows_are_hashed_before_anything_is_sorted(all_plans):
 
 def test_unpacking_presence_makes_one_row_per_set_bit_and_filters_none(spark):
     masks = [1, 2**62, -(2**63), -1, 0b1011 << 30]
-    unpacked = unpack_presence(literal_rows(spark, [(64 * n, m) for n, m in enumerate(masks)], "block long, steps long"))
+    packed = literal_rows(spark, [(64 * n, mask) for n, mask in enumerate(masks)], "block long, steps long")
+    unpacked = unpack_presence(packed)
     assert rows(unpacked) == [(64 * n + bit,) for n, mask in enumerate(masks) for bit in range(64) if mask >> bit & 1]
     assert "Filter" not in final_plan(unpacked)
 
