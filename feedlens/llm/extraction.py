@@ -56,6 +56,8 @@ CLUTTER_NAMES = COMMENT_NAMES | set(
 ADVERT_LABELS = {"advertisement", "sponsored", "anzeige", "werbung", "publicité", "publicidad"}
 STATE_NAME = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Python refuses to read numbers of thousands of digits, and eight already lie beyond Unicode.
+LONG_REFERENCE = re.compile(r"&#([0-9]{20,})")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -127,8 +129,11 @@ class _Page(HTMLParser):
         self.depths: dict[str, list[int]] = defaultdict(lambda: [0])
         self.pieces, self.link_chars = [], 0
         # The parser rejects unknown marked sections, which browsers read as comments.
-        self.feed(html.removeprefix("\ufeff").replace("<![", "<!-["))
-        self.close()
+        html = html.removeprefix("\ufeff").replace("<![", "<!-[")
+        self.feed(LONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", html) + "\n")
+        # A tag or comment that never ends holds no text. Closing would rescan it from each of its brackets.
+        if not self.rawdata.startswith("<"):
+            self.close()
         self._end_block()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

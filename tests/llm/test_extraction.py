@@ -74,6 +74,15 @@ def test_deep_and_long_pages_are_read_whole():
     assert main_text(f"<article>{STORY * 5_000}</article>") == "\n".join([STORY_TEXT] * 5_000)
 
 
+@pytest.mark.parametrize("ending", ["<a ", "<!--", "<?", "</"])
+def test_markup_that_never_ends_is_skipped_in_one_pass(ending):
+    assert main_text(STORY + ending * 50_000) == STORY_TEXT
+
+
+def test_endless_references_and_text_at_the_very_end_are_read():
+    assert main_text(f"<p>&#{'9' * 5_000}; &#{'0' * 5_000}65; R&D <") == "\ufffd A R&D <"
+
+
 TAGS = "<p> </p> <div> </div> <a> </a> <li> <td> <tr> <nav> <article> </article> <h1> <b> </b> <svg>".split()
 FRAGMENTS = [*TAGS, "<div hidden>", "<i class=ad>", "<![x]>", "<!", "<?", "<", "&", "&#99999999999;", "x"]
 
