@@ -219,15 +219,17 @@ GROUP BY ALL
 """
 
 
-def _log_figures(log: str, texts: str) -> str:
+def _log_figures(log: str, texts: str, numbers: str) -> str:
+    nulls = " + ".join(f"({name} IS NULL)::INT" for name in f"{texts}, {numbers}, user_id, time, loaded_at".split(", "))
     return f"""
 SELECT '{log}' AS log_name, event_date, count(*) AS total_rows, count(DISTINCT whole) AS distinct_rows,
        count(DISTINCT user_id) AS users, sum(nulls)::BIGINT AS null_values,
        sum(length(concat({texts})))::BIGINT AS text_length, min(time) AS first_time, max(loaded_at) AS last_loaded_at
-FROM (SELECT *, {log} AS whole, list_sum([UNPACK((COLUMNS(*) IS NULL)::INT)]) AS nulls FROM {log})
+FROM (SELECT *, {log} AS whole, {nulls} AS nulls FROM {log})
 GROUP BY event_date"""
 
 
 LOG_FIGURES = f"""
-WITH {LOGS} {_log_figures("feed", "action, os, source, country")} UNION ALL {_log_figures("messenger", "os, source")}
+WITH {LOGS} {_log_figures("feed", "action, os, source, country", "post_id, exp_group, gender, age")}
+UNION ALL {_log_figures("messenger", "os, source", "receiver_id, gender, age")}
 """

@@ -82,7 +82,7 @@ class Database:
             low, high = (as_stored(midnight(day)) for day in (date_literal(period.start), date_literal(period.end) + 1))
             limits, wanted = spark.range(1).select(low, high), (F.col(time) >= low) & (F.col(time) < high)
         bounds = limits.toDF("low", "high").selectExpr("string(low)", "string(high)").first()
-        if None in bounds:
+        if bounds[0] is None:
             return whole
         return self._conformed(self.read_query(spark, query, (time, *bounds)).where(wanted), schema, table)
 

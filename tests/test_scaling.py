@@ -105,9 +105,9 @@ def test_dates_and_columns_reach_the_scan(all_plans):
 
 
 @pytest.fixture(scope="module")
-def dated_tables(spark, small_tables, tmp_path_factory):
+def dated_tables(spark, realistic_tables, tmp_path_factory):
     folder = tmp_path_factory.mktemp("dated")
-    for name, log in zip(("feed_actions", "message_actions"), both_logs(spark, small_tables)):
+    for name, log in zip(("feed_actions", "message_actions"), both_logs(spark, realistic_tables)):
         recent = log.withColumn("event_date", event_date()).where("event_date > '2024-05-16'")
         recent.write.partitionBy("event_date").parquet(path(folder, name))
     return str(folder)
