@@ -37,6 +37,8 @@ TEXT_BYTES = 256 * 1024
 UNIVERSE = 1 << 20
 SHINGLES_AT_ONCE = 2048
 MEMBER = ("group", "id")
+HOLDING = np.dtype([(name, np.int64) for name in ("shingle", "component", *MEMBER)] + [("settled", bool)])
+PACKED = pa.schema([(name, pa.int64()) for name in (*MEMBER, "shared", "part")] + [("holdings", pa.binary())])
 
 # A block holds about this many shingles, each document counting for ``DOCUMENT_WEIGHT`` more.
 BLOCK_WEIGHT = 150_000
@@ -198,23 +200,50 @@ def _able_to_link(candidates: DataFrame, method: MinHash) -> DataFrame:
     """Leave out unsettled documents of which too few shingles occur in other components for any new link.
 
     This is exact and takes linear time. It empties the buckets that unrelated documents fill because they
-    share a passage. The result has no texts.
+    share a passage. Each task settles the common shingles itself; the others travel in packed arrays to bounded
+    parts. The result has no texts.
     """
     members = candidates.drop("text")
+    parts = members.agg(F.sum("weight")).first()[0] // (TILE_BLOCKS * method.block_weight) + 1
+    counts = "group long, id long, shared long"
 
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def settle_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", TEXT_BYTES):
             sets = method.shingle_sets(batch["text"])
-            shingles = list_array(np.concatenate(sets), [*map(len, sets)])
-            yield batch.drop_columns(["text"]).append_column("shingles", shingles)
+            sizes = [len(shingles) for shingles in sets]
+            holders = [np.repeat(batch[name].to_numpy(zero_copy_only=False), sizes) for name in HOLDING.names[1:]]
+            counted, rest = _count_shared(np.rec.fromarrays([np.concatenate(sets), *holders], dtype=HOLDING))
+            rest = rest[np.argsort(rest["shingle"] % parts, kind="stable")]
+            numbers, starts = np.unique(rest["shingle"] % parts, return_index=True)
+            packs = [{"part": n, "holdings": pack.tobytes()} for n, pack in zip(numbers, np.split(rest, starts[1:]))]
+            yield pa.RecordBatch.from_pylist(counted.to_pylist() + packs, PACKED)
 
-    sets = materialize(candidates.mapInArrow(shingle, f"{members.schema.toDDL()}, shingles array<long>"))
-    held = sets.select(*members.columns, F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    mixed = (F.min("component") < F.max("component")).alias("mixed")
-    shared = with_aggregates(held, ["group", "shingle"], "id", mixed, having=F.col("mixed")).where(~F.col("settled"))
-    counted = shared.groupBy(*members.columns, "size").count()
-    able = counted.where(100 * F.col("count") >= method.percent * F.col("size").cast("long"))
-    return materialize(members.where("settled").union(able.select(*members.columns)))
+    def settle(packs: pa.Table) -> pa.Table:
+        return _count_shared(np.frombuffer(b"".join(packs["holdings"].to_pylist()), HOLDING))[0]
+
+    local = materialize(candidates.mapInArrow(settle_locally, f"{counts}, part long, holdings binary"))
+    across = spread(local.where(F.isnotnull("part")), "part").groupBy("part").applyInArrow(settle, counts)
+    found = across.union(local.where(F.isnull("part")).select(*across.columns))
+    counted = members.join(found.groupBy(*MEMBER).agg(F.sum("shared").alias("shared")), list(MEMBER), "left")
+    able = 100 * F.col("shared") >= method.percent * (F.col("weight") - DOCUMENT_WEIGHT)
+    return materialize(counted.where(F.col("settled") | able).drop("shared"))
+
+
+def _count_shared(holdings: np.ndarray) -> tuple[pa.Table, np.ndarray]:
+    """Per unsettled member, its shingles that two components hold here; and the holdings that matter elsewhere.
+
+    Those are the ones still in doubt, and at most two witnesses of every other shingle, however common it is.
+    """
+    holdings = holdings[np.lexsort((holdings["component"], holdings["shingle"]))]
+    _, firsts, lengths = np.unique(holdings["shingle"], return_index=True, return_counts=True)
+    lasts = firsts + lengths - 1
+    mixed = np.repeat(holdings["component"][firsts] < holdings["component"][lasts], lengths)
+    shared = holdings[mixed & ~holdings["settled"]]
+    counted = pa.table({name: shared[name] for name in MEMBER}).group_by(MEMBER, use_threads=False)
+    holdings["settled"] |= mixed
+    matters = ~holdings["settled"]
+    matters[firsts] = matters[lasts] = True
+    return counted.aggregate([([], "count_all")]).rename_columns({"count_all": "shared"}), holdings[matters]
 
 
 def _links(dealt: DataFrame, by: list[str], method: MinHash) -> DataFrame:
