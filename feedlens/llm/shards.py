@@ -3,7 +3,7 @@
 A keyed Feistel permutation gives each sequence a slot, without sorting random keys. Slot ``s`` is record
 ``s % per_shard`` of the one file in ``records/shard=<s // per_shard>``, so a reader goes straight through
 the files and resumes with a single seek. A record has the sequence's ids (little-endian, unsigned, padded)
-and then 32 bytes of text: its ``sequence_id``, a blank, its number of real tokens, and a line feed.
+and then a 48-byte line of text: its slot, its ``sequence_id`` and its number of real tokens.
 
 Spark's own file committer writes the shards, so retried tasks leave nothing behind and every file system
 works. The ``manifest`` is written last: a folder that has one is complete.
@@ -28,11 +28,12 @@ from feedlens.llm.words import mix
 from feedlens.operators.frames import literal_rows
 from feedlens.operators.joins import broadcast_if_small
 from feedlens.operators.ranking import running_total
+from feedlens.sources import files
 
 FEISTEL_STEPS = 8
-TRAILER = "%020d %010d"
-TRAILER_BYTES = 32
-RECORDS_PER_BATCH = 512
+TRAILER = "%018d %018d %09d"
+TRAILER_BYTES = 48
+SEQUENCES = "slot long, shard long, byte_offset long, sequence_id long, n_tokens long, ids binary"
 
 
 @dataclass(frozen=True)
@@ -145,7 +146,7 @@ def write_shards(pieces: DataFrame, folder: str, layout: Layout = Layout()) -> i
         max(1, -(-count // layout.per_shard)), "shard"
     )
     sequences = assemble(ranges, layout.length, layout.pad_id, layout.id_bytes, by=["shard", "slot", "sequence_id"])
-    record = F.concat(F.col("ids").cast("string"), F.format_string(TRAILER, "sequence_id", "n_tokens"))
+    record = F.concat(F.col("ids").cast("string"), F.format_string(TRAILER, "slot", "sequence_id", "n_tokens"))
     records = sequences.sortWithinPartitions("shard", "slot").select("shard", record.alias("record"))
     records.write.partitionBy("shard").options(maxRecordsPerFile=0).text(f"{folder}/records", "none", "\n")
     manifest = literal_rows(pieces.sparkSession, [(*astuple(layout), layout.stride, count)], MANIFEST)
@@ -164,28 +165,16 @@ def read_shards(spark: SparkSession, folder: str, first_slot: int = 0) -> DataFr
     Gives ``slot``, ``shard``, ``byte_offset``, ``sequence_id``, ``n_tokens`` and ``ids`` without their padding.
     """
     layout = read_layout(spark, folder)
-    stride, payload = layout.stride, layout.stride - TRAILER_BYTES
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard, content in zip(batch["shard"], batch["content"]):
-                data = content.as_buffer()
-                records = pa.Array.from_buffers(pa.binary(stride), data.size // stride, [None, data])
-                for start in range(0, len(records), RECORDS_PER_BATCH):
-                    place = np.arange(start, min(start + RECORDS_PER_BATCH, len(records)))
-                    columns = [pa.repeat(shard, len(place)), place, records.take(place).cast(pa.binary())]
-                    yield pa.record_batch(columns, ["shard", "place", "record"])
-
-    files = spark.read.load(f"{folder}/records", "binaryFile")
-    shard = (F.col("shard") if "shard" in files.columns else F.lit(None)).cast("long")
-    wanted = files.where(shard >= first_slot // layout.per_shard).select(shard.alias("shard"), "content")
-    trailer = F.split(F.substring("record", payload + 1, TRAILER_BYTES - 1).cast("string"), " ").cast("array<long>")
-    sequences = wanted.mapInArrow(split, "shard long, place long, record binary").select(
-        (F.col("shard") * layout.per_shard + F.col("place")).alias("slot"),
-        "shard",
-        (F.col("place") * stride).alias("byte_offset"),
-        trailer[0].alias("sequence_id"),
-        trailer[1].alias("n_tokens"),
-        F.substring("record", 1, (trailer[1] * layout.id_bytes).cast("int")).alias("ids"),
-    )
-    return sequences.where(F.col("slot") >= first_slot)
+    first_shard, _ = layout.locate(first_slot)
+    folders = files.find(spark, f"{folder}/records", "shard=*")
+    wanted = [files.escape_glob(path) for path in folders if int(path.rpartition("=")[2]) >= first_shard]
+    if not wanted:
+        return literal_rows(spark, [], SEQUENCES)
+
+    def parse(record: bytes) -> tuple:
+        slot, sequence_id, tokens = map(int, record[-TRAILER_BYTES:].split())
+        return slot, *layout.locate(slot), sequence_id, tokens, record[: tokens * layout.id_bytes]
+
+    # The DataFrame reader for binary files would hold a whole shard as one value; this one streams its records.
+    records = spark.sparkContext.binaryRecords(",".join(wanted), layout.stride)
+    return spark.createDataFrame(records.map(parse), SEQUENCES, verifySchema=False).where(F.col("slot") >= first_slot)
