@@ -12,20 +12,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.functions.columns import sums
 from feedlens.lineage import materialize
 from feedlens.llm.tables import numbered
 from feedlens.operators.joins import join_groups, join_lookup
-from feedlens.operators.ranking import running_total
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# A source's running total is taken in blocks of about this many documents.
-BLOCK_ROWS = 1024
-MAX_BLOCK_BITS = 16
-
 
 def document_sizes(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``source`` and ``size``, the number of words (null text: 0), stored for several reads."""
@@ -63,7 +59,7 @@ def plan_mixture(
     target = F.least(cap, F.col("weight") * _water_level(sources, cap, volume * words))
     epochs = F.zeroifnull(F.floor(F.try_divide(target, "source_size")))
     targets = sources.select("source", "source_size", target.alias("target"), epochs.alias("epochs"))
-    cutoffs = _cutoffs(sizes, targets, seed, min((most_rows // BLOCK_ROWS).bit_length() + 1, MAX_BLOCK_BITS))
+    cutoffs = _cutoffs(sizes, targets, seed, max((most_rows.bit_length() + 1) // 2, 1))
     return join_groups(targets, cutoffs, ["source"], "left").withColumn("seed", F.lit(seed))
 
 
@@ -85,16 +81,29 @@ def _draw(seed: Column) -> Column:
 
 
 def _cutoffs(sizes: DataFrame, targets: DataFrame, seed: int, block_bits: int) -> DataFrame:
-    """Take each source's documents in the order of their draws, as long as that brings it nearer its target."""
-    drawn = sizes.select("source", "size", _draw(F.lit(seed)).alias("draw"))
-    summed = running_total(drawn, "size", ["source"], F.shiftright("draw", 64 - block_bits), "draw")
+    """Take each source's documents in the order of their draws, as long as that brings it nearer its target.
+
+    Sums over blocks of draws tell in which block the target is reached, and only that block's documents are
+    sorted. With about the square root of a source's rows in blocks, no window holds more than that root.
+    """
+    draw, shift = _draw(F.lit(seed)), 64 - block_bits
+    drawn = sizes.select("source", "size", draw.alias("draw"), F.shiftright(draw, shift).alias("block"))
     missing = targets.select("source", (F.col("target") - F.col("epochs") * F.col("source_size")).alias("missing"))
-    return (
-        join_lookup(summed, missing, ["source"], nulls_match=True)
-        .where(F.col("before") + F.col("tied") / 2 < F.col("missing"))
-        .groupBy("source")
-        .agg(F.max("draw").alias("cutoff"))
-    )
+    blocks = join_lookup(drawn.groupBy("source", "block").agg(*sums("size")), missing, ["source"], nulls_match=True)
+    begun = _missing_before(blocks, "block").where(F.col("missing") > 0)
+    last = begun.groupBy("source").agg(F.max("block").alias("last"), F.min("missing").alias("missing"))
+
+    in_last = join_lookup(drawn, last, ["source"], nulls_match=True).where(F.col("block") == F.col("last"))
+    documents = _missing_before(in_last.groupBy("source", "last", "missing", "draw").agg(*sums("size")), "draw")
+    last_taken = F.max(F.when(F.col("size") / 2 < F.col("missing"), F.col("draw")))
+    earlier_blocks = F.try_subtract(F.shiftleft(F.max("last"), shift), F.lit(1))
+    return documents.groupBy("source").agg(F.coalesce(last_taken, earlier_blocks).alias("cutoff"))
+
+
+def _missing_before(rows: DataFrame, order: str) -> DataFrame:
+    """Lower the words ``missing`` by the ``size`` of the source's earlier rows."""
+    so_far = F.sum("size").over(Window.partitionBy("source").orderBy(order))
+    return rows.withColumn("missing", F.col("missing") - (so_far - F.col("size")))
 
 
 def _planned(rows: DataFrame, plan: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from fractions import Fraction
 from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedlens.llm import mixing, queries
 from feedlens.operators.frames import literal_rows
@@ -72,6 +73,19 @@ def test_the_seed_alone_decides_the_sample(spark):
     assert len(first) == 30 and first == chosen(7, 0) != chosen(1, 1)
 
 
+@pytest.mark.parametrize("volume", [0.002, 0.5, 0.998])
+def test_the_sample_is_the_first_documents_by_draw(spark, volume):
+    chance = random.Random(1)
+    listed = [(n, f"s{min(chance.randrange(60), 40)}", chance.choice([0, 1, 30, 900])) for n in range(3000)]
+    sizes = literal_rows(spark, listed, "doc_id long, source string, size long")
+    weights = sizes.groupBy("source").agg(F.sum("size").alias("weight"))
+    allocation = mixing.allocation(sizes, mixing.plan_mixture(sizes, weights, volume=volume, seed=3))
+    before = Counter()
+    for row in allocation.orderBy(F.xxhash64(F.lit(3), "doc_id")).collect():
+        assert row.copies == (before[row.source] + row.size / 2 < row.target)
+        before[row.source] += row.size
+
+
 def test_unlisted_sources_repeated_rows_and_a_budget_beyond_the_caps(spark):
     documents = documents_of(spark, ["a b"] * 4, sources=["in", "in", "in", "out"], ids=[1, 1, None, 2])
     sizes = mixing.document_sizes(documents)
