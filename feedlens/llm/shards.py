@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from feedlens.lineage import materialize
 from feedlens.llm.packing import assemble
-from feedlens.llm.tables import quotient, stored
+from feedlens.llm.tables import quotient, short_lived_shuffles, stored
 from feedlens.llm.tokens import TOKENS, batch_encoder, numbered_texts
 from feedlens.llm.words import mix
 from feedlens.operators.frames import literal_rows
@@ -127,33 +127,48 @@ def _mark_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([*batch.columns, *map(pa.array, zip(*marks))], names)
 
 
-def write_shards(pieces: DataFrame, folder: str, layout: Layout = Layout()) -> int:
+def write_shards(pieces: DataFrame, folder: str, layout: Layout = Layout(), waves: int = 3) -> int:
     """Write the pieces of ``concatenate`` or ``packing.pack`` as shuffled shards, and count the sequences.
 
     One shuffle both gathers each sequence's pieces and sends each range of slots to the task that writes it.
+    The shards are written in ``waves``, each of which reads ``pieces`` again, so that executors' disks hold only
+    that share of the tokens at a time. The files do not depend on the number of waves.
+
     No pieces give a manifest and no shards. Shards that are already in the folder are never replaced: that
     is an error.
     """
+    if waves < 1:
+        raise ValueError(f"waves must be positive, not {waves}")
+    spark, key = pieces.sparkSession, layout.key
     count = pieces.agg(F.zeroifnull(F.max("sequence_id") + 1)).first()[0]
-    key = layout.key
+    shards = max(1, -(-count // layout.per_shard))
+    per_wave = -(-shards // waves)
 
     @F.arrow_udf("long")
     def slot_of(sequence_ids: pa.Array) -> pa.Array:
         return pa.array(permute(sequence_ids.to_numpy(), count, key))
 
-    slotted = pieces.select("sequence_id", "offset", "length", "ids", slot_of("sequence_id").alias("slot"))
-    ranges = slotted.withColumn("shard", quotient(F.col("slot"), layout.per_shard).cast("int")).repartitionById(
-        max(1, -(-count // layout.per_shard)), "shard"
-    )
-    sequences = assemble(ranges, layout.length, layout.pad_id, layout.id_bytes, by=["shard", "slot", "sequence_id"])
-    record = F.concat(F.col("ids").cast("string"), F.format_string(TRAILER, "slot", "sequence_id", "n_tokens"))
-    records = sequences.sortWithinPartitions("shard", "slot").select("shard", record.alias("record"))
-    records.write.partitionBy("shard").options(maxRecordsPerFile=0).text(f"{folder}/records", "none", "\n")
-    manifest = literal_rows(pieces.sparkSession, [(*astuple(layout), layout.stride, count)], MANIFEST)
-    manifest.write.json(f"{folder}/manifest")
+    # Left unmarked, the slot would be computed a second time for each wave's filter.
+    slot = slot_of.asNondeterministic()("sequence_id").alias("slot")
+    slotted = pieces.select("sequence_id", "offset", "length", "ids", slot)
+    slotted = slotted.withColumn("shard", quotient(F.col("slot"), layout.per_shard).cast("int"))
+    with short_lived_shuffles(spark):
+        for first in range(0, shards, per_wave):
+            wave = slotted.where(F.col("shard").between(first, first + per_wave - 1))
+            writer = _records(wave.repartitionById(per_wave, "shard"), layout).write.partitionBy("shard")
+            writer = writer.mode("append" if first else "error").options(maxRecordsPerFile=0)
+            writer.text(f"{folder}/records", "none", "\n")
+    literal_rows(spark, [(*astuple(layout), layout.stride, count)], MANIFEST).write.json(f"{folder}/manifest")
     return count
 
 
+def _records(pieces: DataFrame, layout: Layout) -> DataFrame:
+    """Each ``shard``'s ``record``s in the order of their slots, from pieces that are partitioned by shard."""
+    sequences = assemble(pieces, layout.length, layout.pad_id, layout.id_bytes, by=["shard", "slot", "sequence_id"])
+    record = F.concat(F.col("ids").cast("string"), F.format_string(TRAILER, "slot", "sequence_id", "n_tokens"))
+    return sequences.sortWithinPartitions("shard", "slot").select("shard", record.alias("record"))
+
+
 def read_layout(spark: SparkSession, folder: str) -> Layout:
     manifest = spark.read.schema(MANIFEST).json(f"{folder}/manifest").first()
     return Layout(*[manifest[field.name] for field in fields(Layout)])

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import ColumnOrName
@@ -19,6 +20,8 @@ ROW_BITS = 33
 # An id filter has at most 2^20 words of 64 bits.
 FILTER_WORD_BITS = 20
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def text_of(name: str = "text") -> Column:
     """A text column with null as the empty text, and bytes that are not UTF-8 as U+FFFD."""
@@ -42,6 +45,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when the query ends, not at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def numbered(df: DataFrame, *order: ColumnOrName) -> DataFrame:
     """Add ``rank``, each row's place from 0 in the given order. ``df`` is read twice, so it should be stored.
 

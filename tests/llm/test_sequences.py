@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from feedlens.llm import packing, queries, shards, tokens
 from feedlens.llm.cutting_stock import cutting_plan
 from feedlens.llm.shards import Layout
+from feedlens.llm.tables import SHUFFLE_CLEANUP
 from tests.llm.support import ODD_TEXTS, documents_of, invented_words, with_clashing_columns
 from tests.support import rows
 
@@ -143,6 +144,21 @@ def test_shards_hold_the_token_stream_in_permuted_order(spark, tokenizer, tmp_pa
         shards.write_shards(pieces, str(tmp_path), layout)
 
 
+def test_the_number_of_waves_changes_neither_the_files_nor_the_session(spark, tmp_path):
+    layout, cleanup = Layout(length=100, per_shard=20), spark.conf.get(SHUFFLE_CLEANUP)
+    pieces = shards.concatenate(documents_of(spark, TEXTS), queries.tokenizer_file(), 2, layout)
+
+    def written(waves):
+        shards.write_shards(pieces, f"{tmp_path}/{waves}", layout, waves)
+        return sorted((file.parent.name, file.read_bytes()) for file in tmp_path.glob(f"{waves}/records/*/part-*"))
+
+    at_once = written(1)
+    assert len(at_once) > 3 and at_once == written(3)
+    assert spark.conf.get(SHUFFLE_CLEANUP) == cleanup
+    with pytest.raises(ValueError, match="waves"):
+        written(0)
+
+
 def test_repeated_and_unnumbered_rows_reach_the_shards_packed_or_not(spark, tokenizer, tmp_path):
     documents = documents_of(spark, ["a b", "a b", "c d e"], ids=[1, 1, None])
     encoded = tokens.tokenize(documents, queries.tokenizer_file(), 2, id_bytes=2)
