@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from feedlens.llm.arrays import slices
 from feedlens.llm.tables import text_of
@@ -27,8 +27,11 @@ WORDS_PER_CALL = 256
 
 TOKENS = "doc_id long, ids binary, doc_tokens long"
 
-CLOSING_MARK = r"([a-zß-öø-ÿ])([.,])$"
-PROBE = " It's a  probe,\tof\nwords: 1234, déjà. (ends) e.g., x's.\r\n"
+# Small Latin letters, which normalizing leaves alone; and a word of such letters in any case, with closing marks.
+PLAIN_WORD = "^[a-zß-öø-ÿ]+$"
+CLOSING_MARKS = "[!-&(-/:;?]+$"
+MARKED_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+($|{CLOSING_MARKS})"
+PROBE = " It's a  Probe,\tof\nWORDS: 1234, déjà. (ends) Ça?! e.g., x's.\r\n"
 
 
 def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int, id_bytes: int = 4) -> DataFrame:
@@ -70,45 +73,59 @@ def batch_encoder(
 
 
 class _Encoder:
-    """Encodes each distinct word once, if the vocabulary marks word ends and drops white space."""
+    """Encodes each distinct word once, if the vocabulary marks word ends and ignores case and white space.
+
+    Plain words then go straight to the ``bare`` model. A vocabulary that fails the probe gets whole texts.
+    """
 
     def __init__(self, tokenizer: Tokenizer, id_bytes: int) -> None:
-        self.tokenizer, self.id_type = tokenizer, np.dtype(f"<u{id_bytes}")
+        self.tokenizer, self.bare, self.id_type = tokenizer, Tokenizer(tokenizer.model), np.dtype(f"<u{id_bytes}")
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.bare.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), as_bytes])
         suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
         self.ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
         if suffix:
             self.ends_word[[number for token, number in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        adds_words = any(not token.content.startswith("<") for token in tokenizer.get_added_tokens_decoder().values())
         (probed,) = _by_distinct_word([pa.array([PROBE])], self._words)
-        self.wordwise = bool(suffix) and probed.to_pylist() == self._each([PROBE])
+        self.wordwise = bool(suffix) and not adds_words and probed.to_pylist() == self._each([PROBE], tokenizer)
 
     def __call__(self, runs: list[pa.Array]) -> Iterator[pa.Array]:
         if self.wordwise:
             return _by_distinct_word(runs, self._words)
-        return (pa.array(self._each(texts.to_pylist()), pa.binary()) for texts in runs)
+        return (pa.array(self._each(texts.to_pylist(), self.tokenizer), pa.binary()) for texts in runs)
 
-    def _each(self, texts: list[str]) -> list[bytes]:
-        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _each(self, texts: list[str], tokenizer: Tokenizer) -> list[bytes]:
+        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(encoding.ids, self.id_type).tobytes() for encoding in encodings]
 
     def _words(self, words: pa.Array) -> pa.Array:
-        """Set a closing comma or full stop apart, so that the word before it is not encoded again."""
-        (ids,) = _by_distinct_word([pc.replace_substring_regex(words, CLOSING_MARK, r"\1 \2")], self._parts)
+        """Lower a word's case and set its closing marks apart, so that its variants are not encoded again."""
+        plain = pc.utf8_lower(pc.replace_substring_regex(words, CLOSING_MARKS, r" \0"))
+        variants = pc.match_substring_regex(words, MARKED_WORD)
+        (ids,) = _by_distinct_word([pc.if_else(variants, plain, words)], self._parts)
         return ids
 
     def _parts(self, parts: pa.Array) -> pa.Array:
         letters = pc.utf8_is_alpha(parts).to_numpy(zero_copy_only=False)
+        plain = pc.match_substring_regex(parts, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        ways = (
+            (plain, self._together, self.bare),
+            (letters & ~plain, self._together, self.tokenizer),
+            (~letters, self._each, self.tokenizer),
+        )
         encoded = np.empty(len(parts), object)
-        for chosen, encode in ((letters, self._together), (~letters, self._each)):
+        for chosen, encode, tokenizer in ways:
             calls = batched(parts.filter(chosen).to_numpy(zero_copy_only=False), WORDS_PER_CALL)
-            encoded[chosen] = np.fromiter((ids for call in calls for ids in encode(list(call))), object)
+            encoded[chosen] = np.fromiter((ids for call in calls for ids in encode(list(call), tokenizer)), object)
         return pa.array(encoded, pa.binary())
 
-    def _together(self, words: list[str]) -> list[bytes]:
+    def _together(self, words: list[str], tokenizer: Tokenizer) -> list[bytes]:
         """Encode words as one text and cut at the word ends, unless some word turns out to have several."""
-        (ids,) = self._each([" ".join(words)])
+        (ids,) = self._each([" ".join(words)], tokenizer)
         ends = (np.flatnonzero(self.ends_word[np.frombuffer(ids, self.id_type)]) + 1) * self.id_type.itemsize
         if len(ends) != len(words):
-            return self._each(words)
+            return self._each(words, tokenizer)
         return [ids[start:end] for start, end in pairwise([0, *ends.tolist()])]
 
 

@@ -3,6 +3,7 @@
 import zlib
 from collections import Counter
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,12 @@ def test_encoding_word_by_word_changes_no_id(tokenizer, encoder, texts):
         assert [unpacked(ids) for ids in encoded.to_pylist()] == [ids_of(tokenizer, text)[:-1] for text in texts]
 
 
+def test_every_latin_letter_keeps_its_ids_before_every_mark(tokenizer, encoder):
+    texts = [f"Ab{chr(code)}{mark} {chr(code)}{mark}{mark}s" for code in range(32, 384) for mark in [*punctuation, ""]]
+    (encoded,) = encoder([pa.array(texts)])
+    assert [unpacked(ids) for ids in encoded.to_pylist()] == [ids_of(tokenizer, text)[:-1] for text in texts]
+
+
 def test_a_vocabulary_that_keeps_white_space_is_encoded_text_by_text(spark):
     file = str(Path(queries.tokenizer_file()).with_name("byte_bpe_50k.json"))
     found, plain = rows(tokens.tokenize(documents_of(spark, TEXTS), file, 2)), Tokenizer.from_file(file)
