@@ -61,7 +61,7 @@ def relaxation(sizes: np.ndarray, wanted: np.ndarray, capacity: int) -> tuple[np
     wherever the search ends.
     """
     columns = _starting_basis(sizes, wanted, capacity)
-    inverse = np.linalg.inv(columns.T)
+    inverse = _inverse(columns.T)
     uses, prices = np.maximum(inverse @ wanted, 0), inverse.sum(axis=0)
     proven = sizes / capacity
     for _ in range(MAX_PRICINGS):
@@ -84,6 +84,18 @@ def relaxation(sizes: np.ndarray, wanted: np.ndarray, capacity: int) -> tuple[np
     return columns, uses
 
 
+def _inverse(basis: np.ndarray) -> np.ndarray:
+    """Gauss-Jordan elimination. ``np.linalg.inv`` can deadlock in a process that has forked, as starting Spark does."""
+    table = np.hstack([basis, np.eye(len(basis))])
+    for at in range(len(basis)):
+        pivot = at + np.abs(table[at:, at]).argmax()
+        table[[at, pivot]] = table[[pivot, at]]
+        row, touched = table[at] / table[at, at], np.flatnonzero(table[:, at])
+        table[touched] -= np.outer(table[touched, at], row)
+        table[at] = row
+    return table[:, len(basis) :].copy()
+
+
 def _improving(offers: np.ndarray, prices: np.ndarray) -> Iterator[np.ndarray]:
     """The offer worth most, again and again as the caller updates ``prices``, while it is worth over a bin."""
     for _ in range(PIVOTS_PER_PRICING):
