@@ -78,8 +78,11 @@ def subsamples(units: DataFrame, sizes: DataFrame, replicates: int, seed: int) -
         .select("*", arms)
         .select(*EXPERIMENT, "replicate", "is_test", F.posexplode(places).alias("draw", "place"))
     )
+    # Spark takes the draws to be as few as the requests they were exploded from, and would broadcast them
+    # whenever the line is large. The hint has them sorted instead; it yields to the broadcast of a small line.
     return (
-        draws.join(broadcast_if_small(line), [*EXPERIMENT, "is_test", "place"])
+        draws.hint("merge")
+        .join(broadcast_if_small(line), [*EXPERIMENT, "is_test", "place"])
         .withColumns({"draw": F.col("draw") + 1, "is_control": ~F.col("is_test")})
         .drop("place")
     )

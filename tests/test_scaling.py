@@ -13,14 +13,14 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from feedlens.functions.dates import event_date
 from feedlens.lineage import materialize
-from feedlens.operators import joins, kpis, ranking, sampling
+from feedlens.operators import joins, kpis, ranking, resampling, sampling
 from feedlens.operators.filters import recent_window, yesterday
 from feedlens.operators.frames import literal_rows
 from feedlens.operators.presence import unpack_presence
 from feedlens.queries import streams
 from feedlens.queries.catalog import standard_queries
 from feedlens.queries.dataset import RUN_DATE, both_logs, feed, path
-from tests.support import at, computed_ahead, rows, settings
+from tests.support import at, computed_ahead, rows, settings, units_of
 
 BATCH_QUERIES = {name: query for name, query in standard_queries().items() if query.__module__ != streams.__name__}
 
@@ -174,3 +174,27 @@ def test_a_key_with_half_of_the_rows_or_weight_is_spread_over_the_tasks(wide_spa
     assert [row.place for row in places.orderBy("key", "id").collect()] == list(range(1, 60_001))
     weighted = wide_spark.range(20_000).withColumn("weight", F.when(number == 0, 20_000).otherwise(1))
     assert largest_share(sampling.weighted_sample(weighted, "id", "weight", 30_000, seed=0)) < 0.15
+
+
+# Too little for a thousand users, but enough for the few requests from which all draws are exploded.
+SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "32k"}
+
+
+def draw_lookups(plan):
+    """How a plan joins draws to their users: the method, and the side that it holds in memory, if any."""
+    return set(re.findall(r"(\w+Join) .*place#.*Inner(?:, Build(\w+))?", plan))
+
+
+def test_draws_are_not_broadcast_when_the_users_are_too_many_to_be(spark):
+    arm = [(user % 7, 10) for user in range(500)]
+    units, listed = units_of(spark, arm, arm)
+    sizes = sampling.sample_sizes(units, listed)
+
+    def histogram():
+        bars = resampling.p_value_histogram(resampling.aa_p_values(units, sizes, 40, "welch"), sizes)
+        return draw_lookups(final_plan(bars)), rows(bars)
+
+    lookups, bars = histogram()
+    assert lookups == {("BroadcastHashJoin", "Right")}
+    with settings(spark, SMALL_BROADCASTS):
+        assert histogram() == ({("SortMergeJoin", "")}, bars)
