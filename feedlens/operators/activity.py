@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import sums
 from feedlens.functions.dates import event_date, utc_date
-from feedlens.functions.events import action_counts, is_delivered, sighting
-from feedlens.operators.frames import stack_rows
+from feedlens.functions.events import action_flags, is_delivered, sighting
+from feedlens.operators.frames import spread, stack_rows
+from feedlens.operators.joins import salt
 from feedlens.operators.kpis import app_events, user_feed_activity
 from feedlens.operators.messaging import messages_sent
 from feedlens.operators.slices import SLICE, explode_slices
@@ -20,13 +21,6 @@ COUNTS = ("views", "likes", "messages_received", "messages_sent", "users_receive
 EXPORT_ATTRIBUTES = ("country", "exp_group", "os", "source")
 
 
-def _feed_part(feed: DataFrame) -> DataFrame:
-    # Grouping by the profile keeps this pass over the largest table a hash aggregate; taking the
-    # latest sighting directly would sort every row.
-    profiles = feed.groupBy(event_date(), "user_id", *PROFILE).agg(F.max("time").alias("time"), *action_counts())
-    return profiles.withColumns({name: sighting(name) for name in PROFILE}).drop("time")
-
-
 def _message_part(messages: DataFrame) -> DataFrame:
     # One hash aggregate gives two kinds of rows: conversations, and the profiles their senders had.
     sender, kinds = ["event_date", "user_id"], [["receiver_id"], PROFILE]
@@ -39,15 +33,19 @@ def _message_part(messages: DataFrame) -> DataFrame:
     receives = F.col("receives")
     sends = is_delivered() & ~receives
     ends = F.when(is_delivered(), F.lit([False, True])).otherwise(F.lit([False]))
-    return reduced.withColumn("receives", F.explode(ends)).select(
+    sides = reduced.withColumn("receives", F.explode(ends)).select(
         "event_date",
         F.when(receives, F.col("receiver_id")).otherwise(F.col("user_id")).alias("user_id"),
-        *[sighting(name).alias(name) for name in PROFILE],
+        salt("user_id", "receiver_id").alias("_salt"),
+        *PROFILE,
+        F.when(~is_delivered(), F.col("time")).alias("time"),
         F.when(sends, F.col("messages")).alias("messages_sent"),
         F.when(sends, 1).alias("users_sent"),
         F.when(receives, F.col("messages")).alias("messages_received"),
         F.when(receives, 1).alias("users_received"),
     )
+    # Summing these per user in the same task would double its hash tables. The salt splits users with many partners.
+    return spread(sides, *sender, "_salt").drop("_salt")
 
 
 def user_day_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -56,9 +54,14 @@ def user_day_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
     Each profile attribute is the last non-null value on the user's own rows of that date, in
     either log, so a user falls into exactly one slice of each dimension.
     """
-    parts = stack_rows(_feed_part(feed), _message_part(messages))
-    return parts.groupBy("event_date", "user_id").agg(
-        *[F.max(name)["value"].alias(name) for name in PROFILE],
+    user_day = ["event_date", "user_id"]
+    actions = feed.select(event_date(), "user_id", *PROFILE, "time", *action_flags())
+    parts = stack_rows(actions, _message_part(messages))
+    # Taking the latest sighting sorts its input, so a hash aggregate first leaves one row per profile of a user-day.
+    # Those are dealt out over all tasks, as they take several times their shuffled size in memory.
+    profiles = parts.groupBy(*user_day, *PROFILE).agg(F.max("time").alias("time"), *sums(*COUNTS))
+    return spread(profiles, *user_day).groupBy(*user_day).agg(
+        *[F.max(sighting(name))["value"].alias(name) for name in PROFILE],
         *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in COUNTS],
     )
 

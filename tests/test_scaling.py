@@ -13,14 +13,14 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from feedlens.functions.dates import event_date
 from feedlens.lineage import materialize
-from feedlens.operators import joins, kpis, ranking, resampling, sampling
+from feedlens.operators import activity, joins, kpis, ranking, resampling, sampling
 from feedlens.operators.filters import recent_window, yesterday
 from feedlens.operators.frames import literal_rows
 from feedlens.operators.presence import unpack_presence
 from feedlens.queries import streams
 from feedlens.queries.catalog import standard_queries
 from feedlens.queries.dataset import RUN_DATE, both_logs, feed, path
-from tests.support import at, computed_ahead, rows, settings, units_of
+from tests.support import action, at, computed_ahead, day, feed_of, message, messages_of, rows, settings, units_of
 
 BATCH_QUERIES = {name: query for name, query in standard_queries().items() if query.__module__ != streams.__name__}
 
@@ -198,3 +198,17 @@ def test_draws_are_not_broadcast_when_the_users_are_too_many_to_be(spark):
     assert lookups == {("BroadcastHashJoin", "Right")}
     with settings(spark, SMALL_BROADCASTS):
         assert histogram() == ({("SortMergeJoin", "")}, bars)
+
+
+def test_user_days_are_sorted_once_and_no_task_holds_two_tables_or_a_whole_inbox(wide_spark):
+    views = feed_of(wide_spark, [action(0, "05-01 09:00", os="Android")])
+    letters = messages_of(wide_spark, [message(fan, 0, "05-01 10:00") for fan in range(1, 3_001)])
+    user_days = activity.user_day_activity(views, letters)
+    steps = re.findall(r"Sort |HashAggregate|Exchange|Scan", final_plan(user_days))
+    assert steps.count("Sort ") == 1
+    assert all({"Exchange", "Scan"} & set(neighbours) for neighbours in pairwise(steps))
+    assert largest_share(activity._message_part(letters)) < 0.15
+    assert rows(user_days) == [
+        (day("05-01"), 0, "Android", 1, 30, 1, 0, 3_000, 0, 3_000, 0),
+        *[(day("05-01"), fan, "iOS", 1, 30, 0, 0, 0, 1, 0, 1) for fan in range(1, 3_001)],
+    ]
