@@ -17,6 +17,8 @@ from feedlens.operators import activity, joins, kpis, ranking, resampling, sampl
 from feedlens.operators.filters import recent_window, yesterday
 from feedlens.operators.frames import literal_rows
 from feedlens.operators.presence import unpack_presence
+from feedlens.periods import Period
+from feedlens.plans import experiments as jobs
 from feedlens.queries import streams
 from feedlens.queries.catalog import standard_queries
 from feedlens.queries.dataset import RUN_DATE, both_logs, feed, path
@@ -212,3 +214,30 @@ def test_user_days_are_sorted_once_and_no_task_holds_two_tables_or_a_whole_inbox
         (day("05-01"), 0, "Android", 1, 30, 1, 0, 3_000, 0, 3_000, 0),
         *[(day("05-01"), fan, "iOS", 1, 30, 0, 0, 0, 1, 0, 1) for fan in range(1, 3_001)],
     ]
+
+
+@pytest.fixture(scope="module")
+def split_checks(spark, tmp_path_factory):
+    """The lookups and the output folder of one A/A job, run with users that fit a broadcast and that do not."""
+    events = [
+        action(user, "05-01 10:00", kind, exp_group=user % 2)
+        for user in range(1_000)
+        for kind in ["view"] * (1 + user % 5) + ["like"] * (user % 3)
+    ]
+
+    def run(values):
+        output, period = str(tmp_path_factory.mktemp("aa")), Period(day("05-01"), day("05-01"))
+        with settings(spark, values), mock.patch.object(jobs, "deliver", wraps=jobs.deliver) as deliver:
+            jobs.run_aa_test(spark, feed_of(spark, events), output, period, (0, 1), replicates=40)
+            delivered = {call.args[2]: call.args[0] for call in deliver.call_args_list}
+            return draw_lookups(final_plan(delivered["p_values"])), output
+
+    return run({}), run(SMALL_BROADCASTS)
+
+
+def test_the_charts_of_a_large_split_check_need_no_broadcast_of_draws(spark, split_checks):
+    (_, small), (lookups, large) = split_checks
+    assert lookups == {("SortMergeJoin", "")}
+    for chart in ("p_value_density", "ctr_histograms"):
+        expected = rows(spark.read.parquet(f"{small}/{chart}"))
+        assert rows(spark.read.parquet(f"{large}/{chart}")) == [pytest.approx(row, rel=1e-12) for row in expected]
