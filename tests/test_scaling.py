@@ -241,3 +241,11 @@ def test_the_charts_of_a_large_split_check_need_no_broadcast_of_draws(spark, spl
     for chart in ("p_value_density", "ctr_histograms"):
         expected = rows(spark.read.parquet(f"{small}/{chart}"))
         assert rows(spark.read.parquet(f"{large}/{chart}")) == [pytest.approx(row, rel=1e-12) for row in expected]
+
+
+def test_a_split_check_gives_the_same_verdict_however_its_draws_are_looked_up(spark, split_checks):
+    lookups, outputs = zip(*split_checks)
+    assert lookups == ({("BroadcastHashJoin", "Right")}, {("SortMergeJoin", "")})
+    for table, count in {"p_values": 40, "p_value_histogram": 100, "verdict": 1}.items():
+        small, large = (rows(spark.read.parquet(f"{output}/{table}")) for output in outputs)
+        assert large == small and len(large) == count
