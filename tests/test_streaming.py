@@ -177,7 +177,14 @@ def test_a_late_row_moves_and_rewrites_no_other_users_rows(spark, site, monkeypa
         stream = jobs.stream_monitor_windows(spark, site.feed, site.messages, site.table, site.state)
         stream.awaitTermination()
         tracker, store = spark.sparkContext.statusTracker(), spark._jsc.sc().statusStore()
-        stages = {n for job in tracker.getJobIdsForGroup(stream.runId) for n in tracker.getJobInfo(job).stageIds}
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        stages = set()
+        for job in tracker.getJobIdsForGroup(stream.runId):
+            # A full status store forgets skipped stages first. They moved no rows; all that ran must be found.
+            known = [tracker.getStageInfo(stage) for stage in tracker.getJobInfo(job).stageIds]
+            ran = {stage.stageId for stage in known if stage and stage.numCompletedTasks}
+            assert len(ran) >= store.job(job).numCompletedStages()
+            stages |= ran
         written = [pq.read_metadata(site.root / name).num_rows for name in stored_files(site.root) - before]
         return max(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages), sum(written)
 
