log_validation: count repeated rows in small tasks

Symptom: log_validation spilled to disk on large logs, because each scan task held its whole file split in a hash table.
Evidence: On 0.14 GB that table took 151 MB a task and only reduced 11,142,186 feed rows to 11,065,536. Nothing spills at that size; a tenfold copy with default splits does, in this stage.
Fix: Deal rows out by user and minute before grouping them, to at least four tasks per scan task, so the number of tasks grows with the log.
Effect: at 1 GB of input CPU 948 -> 604 s, shuffle 5.36 -> 3.62 GB, spill 2.08 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 38 -> 9 s, peak JVM execution memory of a task 839 -> 252 MB; at 6 GB of input CPU 4604 -> 2878 s, shuffle 32.28 -> 21.68 GB, spill 14.05 -> 0.00 GB, read 8.12 -> 8.12 GB, longest task 37 -> 22 s, peak JVM execution memory of a task 839 -> 906 MB; with hot keys, at 1 GB of input CPU 931 -> 494 s, shuffle 5.34 -> 3.97 GB, spill 2.47 -> 0.00 GB, read 1.34 -> 1.34 GB, longest task 34 -> 12 s, peak JVM execution memory of a task 973 -> 252 MB.

@@ -16,6 +16,10 @@ from feedlens.functions.columns import ColumnOrName, column
 from feedlens.functions.dates import date_literal, event_date
 from feedlens.periods import Period
 
+# Grouping rows that were dealt out beforehand takes two hash tables. With a quarter of a scan task's rows
+# each, they are together half the size of the one table that the scan task would have built.
+TASKS_PER_SCAN_TASK = 4
+
 
 def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: str | StructType) -> DataFrame:
     """A few rows of parameters as a local relation, which needs no Python worker to be read."""
@@ -68,6 +72,14 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def grouping_tasks(log: DataFrame) -> int:
+    """How many tasks should group a log's rows, so that each one's share stays the same as the log grows.
+
+    A stored log is only planned for this, not read. Any shuffle within ``log`` would be run.
+    """
+    return max(parallelism(log.sparkSession), TASKS_PER_SCAN_TASK * log.rdd.getNumPartitions())
+
+
 def spread(df: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Deal rows out over all cores by key, ahead of work that is heavy for their small size.
 

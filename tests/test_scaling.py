@@ -13,7 +13,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from feedlens.functions.dates import event_date
 from feedlens.lineage import materialize
-from feedlens.operators import activity, joins, kpis, ranking, resampling, sampling
+from feedlens.operators import activity, joins, kpis, ranking, resampling, sampling, validation
 from feedlens.operators.filters import recent_window, yesterday
 from feedlens.operators.frames import literal_rows
 from feedlens.operators.presence import unpack_presence
@@ -249,3 +249,39 @@ def test_a_split_check_gives_the_same_verdict_however_its_draws_are_looked_up(sp
     for table, count in {"p_values": 40, "p_value_histogram": 100, "verdict": 1}.items():
         small, large = (rows(spark.read.parquet(f"{output}/{table}")) for output in outputs)
         assert large == small and len(large) == count
+
+
+def busy_feed(spark, size, partitions):
+    """One user's views of one post, a second apart. They are stored, so that Spark sees no constants."""
+    fields = {name: F.lit(value) for name, value in action(1, "05-01 00:00").items()}
+    views = spark.range(0, size, 1, partitions).withColumns(fields | {"time": F.timestamp_seconds("id")})
+    return materialize(views.drop("id"))
+
+
+@pytest.mark.parametrize("scan_tasks", [5, 10])
+def test_log_checks_group_no_rows_before_dealing_them_to_tasks_that_follow_the_log(wide_spark, scan_tasks):
+    log = busy_feed(wide_spark, 1_000, scan_tasks)
+    plan = final_plan(validation.count_failures(log, ["user_id", "post_id", "time"], {}, validation.LOAD_DELAY))
+    steps = re.findall(r"Sort |HashAggregate|Exchange|Scan", plan)
+    assert steps[-2:] == ["Exchange", "Scan"] and steps.count("Exchange") == 2 and "Sort " not in steps
+    assert f", {4 * scan_tasks}), REPARTITION_BY_NUM" in plan
+
+
+def test_log_checks_spread_a_busy_account_over_the_tasks(wide_spark):
+    events = validation._distinct_events(busy_feed(wide_spark, 60_000, 1), ["user_id", "time"], F.lit(False))
+    assert largest_share(events) < 0.15
+
+
+def test_log_checks_find_copies_across_tasks_with_nulls_equal_and_texts_exact(wide_spark):
+    blank = dict.fromkeys(["post_id", "os", "source", "country", "exp_group", "gender", "age"])
+    events = [
+        *[action(1, "05-01 23:59:59", None, **blank)] * 20,
+        action(1, "05-01 23:59:59", None, **blank, loaded_at=at("05-02 07:00")),
+        action(1, "05-01 23:59:59", None, **blank, loaded_at=None),
+        action(1, "05-01 23:59:58", None, **blank),
+        *[action(None, "05-01 10:00", os=name) for name in ("iOS", "iOS", "ios", "", None)],
+    ]
+    checks = validation.validate_logs(feed_of(wide_spark, events).repartition(5), messages_of(wide_spark, []))
+    assert set(rows(checks, "log_name", "event_date", "total_rows")) == {("feed", day("05-01"), 28)}
+    incomplete = dict.fromkeys(["bad_source", "no_profile", "bad_action", "no_post", "no_group"], 23)
+    assert dict(rows(checks, "check_name", "failed_rows")) == {"repeated": 22, "late": 1, "bad_os": 26, **incomplete}
