metric_series: cut rows into slices after the shuffle

Symptom: metric_series shuffled 3.28 times as many bytes as it read.
Evidence: On 0.11 GB, 221 of 363 MB came from one stage, which repeated each post's and user's row for all four dimensions and shuffled the 7,663,748 copies.
Fix: Send each row once, with equal attributes side by side, to the task that holds its user or its post and day, and slice and merge it there. The number of these tasks grows with the feed, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 651 -> 544 s, shuffle 4.51 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 872 -> 503 MB; at 6 GB of input CPU 3138 -> 2211 s, shuffle 30.03 -> 15.34 GB, spill 0.00 -> 0.00 GB, read 5.77 -> 5.77 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 705 -> 487 MB; with hot keys, at 1 GB of input CPU 564 -> 552 s, shuffle 4.14 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 872 -> 503 MB.

@@ -16,7 +16,7 @@ from feedlens.functions.columns import any_of
 from feedlens.functions.dates import dates_between, event_date
 from feedlens.functions.events import PLATFORMS, action_flags, ctr, one_if
 from feedlens.operators.filters import in_period
-from feedlens.operators.frames import each_from, literal_rows, melt, stack_rows
+from feedlens.operators.frames import each_from, grouping_tasks, literal_rows, melt, stack_rows
 from feedlens.operators.joins import join_lookup
 from feedlens.operators.presence import merge_presence, pack_presence, unpack_presence
 from feedlens.operators.slices import ALL, FEED_DIMENSIONS, SLICE, attributes, explode_slices
@@ -46,6 +46,12 @@ def daily_metrics(
         counts=counts,
         detail=["post_id"] if per_post else [],
     )
+    if per_post and attributes(dimensions):
+        # A post's day has a row per combination of attributes, however many events lie behind it. Brought into
+        # one task, these rows are sliced and merged there instead of being shuffled once for every dimension.
+        # The sort only sends equal attributes side by side, where they compress well.
+        alike = packed.sortWithinPartitions(F.hash(*attributes(dimensions)))
+        packed = alike.repartition(grouping_tasks(feed), "user_id", "post_id", "step")
     sliced = explode_slices(packed, dimensions)
     if attributes(dimensions):
         sliced = merge_presence(sliced, counts)

@@ -13,7 +13,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from feedlens.functions.dates import event_date
 from feedlens.lineage import materialize
-from feedlens.operators import activity, joins, kpis, ranking, resampling, sampling, validation
+from feedlens.operators import activity, joins, kpis, ranking, resampling, sampling, series, validation
 from feedlens.operators.filters import recent_window, yesterday
 from feedlens.operators.frames import literal_rows
 from feedlens.operators.presence import unpack_presence
@@ -285,3 +285,31 @@ def test_log_checks_find_copies_across_tasks_with_nulls_equal_and_texts_exact(wi
     assert set(rows(checks, "log_name", "event_date", "total_rows")) == {("feed", day("05-01"), 28)}
     incomplete = dict.fromkeys(["bad_source", "no_profile", "bad_action", "no_post", "no_group"], 23)
     assert dict(rows(checks, "check_name", "failed_rows")) == {"repeated": 22, "late": 1, "bad_os": 26, **incomplete}
+
+
+@pytest.mark.parametrize("scan_tasks", [5, 10])
+def test_posts_and_users_are_not_shuffled_once_per_slice(wide_spark, scan_tasks):
+    plan = final_plan(series.metric_series(busy_feed(wide_spark, 1_000, scan_tasks)))
+    shuffles = re.findall("Exchange .*", plan)
+    assert not [keys for keys in shuffles if "dimension" in keys and re.search("post_id|user_id", keys)]
+    gathered = rf"\(user_id#\w+, post_id#\w+, step#\w+, {4 * scan_tasks}\)"
+    assert re.search(rf"Exchange hashpartitioning{gathered}.*\n.*Sort ", plan)
+
+
+def test_slices_merge_null_attributes_repeated_rows_and_users_seen_with_several_values(wide_spark):
+    events = [
+        *[action(1, "05-01 09:00", os=None)] * 2,
+        action(1, "05-01 10:00", "like", os="unknown", country=None),
+        action(1, "05-01 11:00", os=None, post_id=2, source=""),
+        action(1, "05-01 12:00"),
+        action(None, "05-01 13:00", os=None, post_id=None),
+        action(2, "05-03 09:00", None, os=None, post_id=None),
+    ]
+    found = series.metric_series(feed_of(wide_spark, events).repartition(5))
+    unknown = found.where("dimension = 'os' AND dimension_value = 'unknown'")
+    assert rows(unknown.groupBy("event_date", "is_gap").pivot("metric", list(series.METRICS)).sum("value")) == [
+        (day("05-01"), False, 1, 2, 4, 1, 0.25),
+        (day("05-02"), True, 0, 0, 0, 0, None),
+        (day("05-03"), False, 1, 0, 0, 0, None),
+    ]
+    assert series.metric_series(feed_of(wide_spark, [])).isEmpty()
