@@ -6,13 +6,14 @@ against the rest, in the span of a few landmark texts (the Nyström method). Exe
 equations, whose size depends on the landmarks only.
 
 The kernel is a product of presence matrices, so the landmarks' matrix and the coefficients are multiplied
-once in advance. Scoring a batch of texts is then a single matrix product, and needs no shuffle.
+once in advance. Scoring a text is then a sum over the weights of its own n-grams, and needs no shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.arrays import list_array, ragged, rows_array, runs_of, slices, sorted_set
+from feedlens.llm.arrays import list_array, offsets_of, ragged, rows_array, runs_of, slices, sorted_set
 from feedlens.llm.tables import computed
 from feedlens.llm.training import training_sample
 
 UNDETERMINED = "und"
 
-# An n-gram's hash and its row in the batch share 32 bits, which sort twice as fast as 64.
 GRAM_BITS = 22
-BATCH_ROWS = 1 << 32 - GRAM_BITS
+BATCH_ROWS = 1024
 SCORING_BYTES = 64 * 1024
 FITTING_BYTES = 512 * 1024
 CHARACTERS_AT_ONCE = 128 * 1024
@@ -116,9 +116,8 @@ def _prediction(documents: DataFrame, model: LanguageModel) -> Column:
         for texts in batches:
             values = np.zeros((len(texts), len(names)))
             for run in runs_of(texts, SCORING_BYTES, BATCH_ROWS):
-                present, rows, scales = _presence(texts[run], row_of, model.max_n, np.float64)
-                # Rounding hides the last bits, which vary with the other texts of the batch.
-                values[run] = (scales * (present @ model.weights[rows])).round(6)
+                # Rounding hides the last bits, which vary with the order in which a machine adds.
+                values[run] = _regression_values(texts[run], model, row_of).round(6)
             lettered = pc.match_substring_regex(texts, r"\p{L}")
             language = pc.if_else(lettered, names.take(values.argmax(axis=1)), UNDETERMINED)
             score = pc.if_else(lettered, values.max(axis=1).clip(0, 1), 0.0)
@@ -127,22 +126,41 @@ def _prediction(documents: DataFrame, model: LanguageModel) -> Column:
     return computed(predict, "lang_pred string, score double")
 
 
+def _regression_values(texts: pa.Array, model: LanguageModel, row_of: np.ndarray) -> np.ndarray:
+    """Per text and language, the scaled sum of the weights of the text's known n-grams."""
+    if not len(model.grams):
+        return np.zeros((len(texts), len(model.languages)))
+    hashes, sizes = spectra(texts, model.max_n)
+    rows = row_of.take(hashes)
+    # An unknown n-gram fetches the last weights, and counts them zero times.
+    known, weights = (rows > 0).astype(np.float64), model.weights.take(rows - 1, axis=0)
+    sums = [known[first:end] @ weights[first:end] for first, end in pairwise(offsets_of(sizes).tolist())]
+    return sizes[:, None] ** -0.5 * sums
+
+
 def spectra(texts: pa.Array, max_n: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's distinct n-grams, text after text, and how many each text has."""
     margin = b" " * max_n
     padded = [(margin + text).translate(LETTERS_ONLY).decode() for text in pc.utf8_lower(texts).cast("binary").tolist()]
     characters = np.frombuffer("".join([*padded, margin.decode()]).encode("utf-32-le"), np.uint32)
-    tags = np.arange(len(padded), dtype=np.uint32) << GRAM_BITS
-    owners = np.repeat(tags, [len(text) for text in padded])
-    found = np.zeros(0, np.uint32)
-    for start in range(0, len(owners), CHARACTERS_AT_ONCE):
-        owner = owners[start : start + CHARACTERS_AT_ONCE]
-        rolling, keys = np.ones(len(owner), np.uint32), [found]
-        for first in range(start, start + max_n):
-            rolling = (rolling ^ (rolling >> 15) ^ characters[first : first + len(owner)]) * MULTIPLIER
-            keys.append(owner | (rolling >> 32 - GRAM_BITS))
-        found = sorted_set(np.concatenate(keys))
-    return (found & (1 << GRAM_BITS) - 1).astype(np.int32), np.diff(np.searchsorted(found, tags), append=len(found))
+    offsets = offsets_of([len(text) for text in padded])
+    found: dict[int, np.ndarray] = {}
+    for start in range(0, offsets[-1], CHARACTERS_AT_ONCE):
+        hashes = _gram_hashes(characters[start : start + CHARACTERS_AT_ONCE + max_n], max_n)
+        for text, (first, end) in enumerate(pairwise((offsets - start).clip(0, CHARACTERS_AT_ONCE).tolist())):
+            if first < end:
+                grams = sorted_set(hashes[:, first:end])
+                found[text] = sorted_set(np.concatenate([found[text], grams])) if text in found else grams
+    return np.concatenate(list(found.values()), dtype=np.int32), np.array([len(grams) for grams in found.values()])
+
+
+def _gram_hashes(characters: np.ndarray, max_n: int) -> np.ndarray:
+    """A row per n-gram length, and a column for each character but the last ``max_n``, at which the n-grams start."""
+    hashes, rolling = np.empty((max_n, len(characters) - max_n), np.uint32), np.uint32(1)
+    for last, row in enumerate(hashes):
+        rolling = np.multiply(rolling ^ (rolling >> 15) ^ characters[last : last - max_n], MULTIPLIER, out=row)
+    hashes >>= 32 - GRAM_BITS
+    return hashes
 
 
 def _index(grams: np.ndarray) -> np.ndarray:
@@ -152,14 +170,14 @@ def _index(grams: np.ndarray) -> np.ndarray:
     return row_of
 
 
-def _presence(texts: pa.Array, row_of: np.ndarray, max_n: int, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _presence(texts: pa.Array, row_of: np.ndarray, max_n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A 0/1 matrix of texts by the known n-grams that occur, which n-grams those are, and each text's scale."""
     hashes, sizes = spectra(texts, max_n)
     rows = row_of[hashes]
     occurs = np.zeros(rows.max() + 1, bool)
     occurs[rows] = occurs[0] = True
     column_of = np.cumsum(occurs) - 1
-    present = np.zeros((len(sizes), column_of[-1] + 1), kind)
+    present = np.zeros((len(sizes), column_of[-1] + 1), np.float32)
     present[np.repeat(np.arange(len(sizes)), sizes), column_of[rows]] = 1
     return present[:, 1:], np.flatnonzero(occurs[1:]), sizes[:, None] ** -0.5
 
@@ -181,7 +199,7 @@ def _normal_equations(sample: DataFrame, languages: tuple[str, ...], basis: _Lan
         basis, sums = shared.value, np.zeros(shape)
         row_of = _index(basis.grams)
         for batch in slices(batches, "text", FITTING_BYTES, BATCH_ROWS // 4):
-            present, rows, scales = _presence(batch["text"], row_of, max_n, np.float32)
+            present, rows, scales = _presence(batch["text"], row_of, max_n)
             common = sum(present[:, block] @ basis.presence(rows[block]) for block in _blocks(len(rows)))
             kernel = scales * common * basis.scales
             labels = pc.index_in(batch["label"], pa.array(languages)).to_numpy()

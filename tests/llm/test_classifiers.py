@@ -1,9 +1,13 @@
 """Language and toxicity models, by their accuracy on held-out rows. Languages and insults are made up."""
 
 import random
+import tracemalloc
 import zlib
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,6 +90,56 @@ def test_the_model_is_kernel_ridge_regression_when_every_text_is_a_landmark(spar
     assert [score for *_, score in found] == pytest.approx(values.max(axis=1).clip(0, 1), abs=0.005)
 
 
+def plain_spectrum(text):
+    lowered = pc.utf8_lower(text or "").as_py()
+    padded = "".join(letter if letter.isalpha() or not letter.isascii() else " " for letter in f"    {lowered}    ")
+    hashes = set()
+    for start in range(len(padded) - 4):
+        rolling = 1
+        for letter in padded[start : start + 4]:
+            rolling = (rolling ^ rolling >> 15 ^ ord(letter)) * int(language.MULTIPLIER) % 2**32
+            hashes.add(rolling >> 32 - language.GRAM_BITS)
+    return sorted(hashes)
+
+
+@pytest.mark.parametrize("at_once", [3, 50, language.CHARACTERS_AT_ONCE])
+def test_spectra_do_not_depend_on_where_the_characters_are_cut(at_once):
+    texts = [prose("cc", 40, random.Random(3)), *[text or "" for text in ODD_TEXTS], "one", "one"]
+    with mock.patch.object(language, "CHARACTERS_AT_ONCE", at_once):
+        hashes, sizes = language.spectra(pa.array(texts), 4)
+    assert [part.tolist() for part in np.split(hashes, np.cumsum(sizes)[:-1])] == list(map(plain_spectrum, texts))
+
+
+def test_odd_and_repeated_texts_score_the_weights_of_their_known_grams_once(spark, multilingual):
+    chance, (_, model) = random.Random(4), multilingual
+    texts = [*ODD_TEXTS, *[f"{prose(name, 30, chance)} xyzzy" for name in ALPHABETS]] * 2
+    expected = []
+    for number, text in enumerate(texts):
+        grams = plain_spectrum(text)
+        values = (model.weights[np.isin(model.grams, grams)].sum(axis=0, dtype=float) / len(grams) ** 0.5).round(6)
+        best = model.languages[values.argmax()], values.max().clip(0, 1)
+        expected.append((number // 2, *(best if any(map(str.isalpha, text or "")) else ("und", 0))))
+    documents = documents_of(spark, texts, ids=[number // 2 for number in range(len(texts))])
+    assert rows(language.identify(documents, model)) == sorted(expected)
+
+
+def test_scoring_holds_no_matrix_of_all_texts_by_all_their_grams(multilingual):
+    chance, (documents, model) = random.Random(5), multilingual
+    with mock.patch.object(language, "computed") as computed:
+        language._prediction(documents, model)
+    predict, _ = computed.call_args.args
+    batch = pa.array([prose(name, 5, chance) for name in list(ALPHABETS) * 340])
+    predictions = predict(iter([batch[:1], batch]))
+    next(predictions)
+    tracemalloc.start()
+    try:
+        assert len(next(predictions)) == len(batch)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 200 * batch.nbytes
+
+
 def abusive(text, chance):
     words = text.split()
     for _ in range(1 + len(words) // 40):
